@@ -3,10 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept 'NaN', 'Infinity', '1.5d' or a bare year, so text must match these first.
-_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_PLAIN_NUMBER = rf"^{_DECIMAL}\z"
-_NUMBER = rf"^ *+{_DECIMAL}(?:[eE][+-]?\d++)? *+\z"
+# Spark's casts also accept 'NaN', '1.5d' or a bare year, so text must match these first.
+_PLAIN_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"
 _ISO_MOMENT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?\z"
 
 
@@ -23,7 +21,13 @@ def has_text(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent, and nothing else."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = F.trim(text)
+    # This runs on every logger row, where a regular expression would cost several times the cast. What the
+    # cast accepts beyond decimals starts or ends with a letter or a control character, or is hexadecimal.
+    starts_well, ends_well = (number >= "+") & (number < ":"), F.substring(number, -1, 1).between(".", "9")
+    is_decimal = starts_well & ends_well & ~text.contains("x") & ~text.contains("X")
+    # The remainder turns an overflow into NaN and leaves all else as it is, without casting twice.
+    return F.when(is_decimal, F.nanvl(number.try_cast("double") % float("inf"), F.lit(None)))
 
 
 def parse_locale_number(text: Column) -> Column:

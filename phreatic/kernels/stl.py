@@ -8,7 +8,7 @@ import numpy as np
 def interpolate(values: np.ndarray) -> np.ndarray:
     """Fill the NaNs of a series that starts with a value: linearly, and with the last value at its end."""
     known = np.flatnonzero(~np.isnan(values))
-    return np.interp(np.arange(len(values)), known, values[known])
+    return np.interp(np.arange(len(values)), known, values[known]) if len(known) else values
 
 
 class Stl:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from phreatic.functions.parsing import finite
 from phreatic.stations import StationKind
 
+# With more means per row than this, the generated aggregation code grows too large to run fast.
+_MEANS_PER_BLOCK = 18
+
 
 def by_day(key: str) -> WindowSpec:
     """Each station's rows in date order. All panel operators use it, so they share one shuffle."""
@@ -56,7 +59,7 @@ def daily_panel(
     start: date | Column | None = None,
     end: date | Column | None = None,
 ) -> DataFrame:
-    """Daily means on each station's calendar, cut to the days from ``start`` to ``end``.
+    """``daily_means`` on each station's full calendar, cut to the days from ``start`` to ``end``.
 
     Rows outside the range cannot be filtered at the scan, because they show that a calendar reaches
     into it. They are moved onto the day just outside, where they collapse before the shuffle.
@@ -66,8 +69,36 @@ def daily_panel(
         day, inside = F.greatest(day, F.date_sub(F.lit(start), 1)), inside & (F.col("ds") >= start)
     if end is not None:
         day, inside = F.least(day, F.date_add(F.lit(end), 1)), inside & (F.col("ds") <= end)
-    dated = rows.where(F.col("ds").isNotNull()).withColumn("ds", day)
-    return fill_calendar(daily_means(dated, key, measures), key).where(inside)
+    dated = rows.where(F.col("ds").isNotNull()).select(key, day.alias("ds"), *measures)
+    return _unpack_blocks(_block_means(null_non_finite(dated), key, measures), key, measures).where(inside)
+
+
+def _block_means(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """Daily means with one row per station and block of consecutive days, and an array per measure.
+
+    Landed rows are mostly one a day already, so grouping by day would send them all through both shuffles.
+    """
+    n_days = max(1, _MEANS_PER_BLOCK // len(measures))
+
+    def means(measure: str) -> Column:
+        days = ", ".join(f"avg(`{measure}`) filter (where _place = {place})" for place in range(n_days))
+        return F.expr(f"array({days})").alias(measure)
+
+    return (
+        rows.withColumn("_place", F.pmod(F.unix_date("ds"), F.lit(n_days)))
+        .groupBy(key, F.date_sub("ds", "_place").alias("_block"))
+        .agg(F.min("ds").alias("_since"), F.max("ds").alias("_until"), *map(means, measures))
+    )
+
+
+def _unpack_blocks(blocks: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """One row per day; a block brings along all days up to the first dated row of the next."""
+    before_next = F.date_sub(F.lead("_since").over(Window.partitionBy(key).orderBy("_block")), 1)
+    return (
+        blocks.withColumn("_until", F.coalesce(before_next, "_until"))
+        .withColumn("_place", F.explode(F.sequence(F.datediff("_since", "_block"), F.datediff("_until", "_block"))))
+        .select(key, F.date_add("_block", "_place").alias("ds"), *[F.get(name, "_place").alias(name) for name in measures])
+    )
 
 
 def history_start(rows: DataFrame, history_length: int) -> Column:

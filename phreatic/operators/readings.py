@@ -1,6 +1,6 @@
 """Raw logger, hand and weather readings: typing, validation and daily means.
 
-The row-by-row functions accept streams as well as tables.
+The checks of logger and hand rows accept streams as well as tables.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from phreatic.functions.labels import clean_label, sheet_variable
 from phreatic.functions.parsing import finite, has_text, parse_day, parse_locale_number, parse_number
 from phreatic.operators.panel import daily_means
+from phreatic.session import stash, with_columns_once
 from phreatic.stations import WEATHER_DATE_HEADER, WEATHER_VALUE_HEADER, WELL_LEVELS
 
+_SPELLING = ["sheet", "date_header", "value_header"]
+
 
 def check_logger_rows(rows: DataFrame) -> DataFrame:
     """Add each logger row's day ``ds``, its numeric ``level`` and the ``reason`` it is bad, if any."""
@@ -19,8 +22,8 @@ def check_logger_rows(rows: DataFrame) -> DataFrame:
         .when(~has_text(F.col("nivel")), "blank")
         .when(F.col("level").isNull(), "not_a_number")
     )
-    typed = rows.withColumns({"ds": F.to_date("fecha"), "level": parse_number(F.col("nivel"))})
-    return typed.withColumn("reason", reason)
+    typed = with_columns_once(rows, level=parse_number(F.col("nivel")))
+    return typed.withColumns({"ds": F.to_date("fecha"), "reason": reason})
 
 
 def good_logger_rows(rows: DataFrame) -> DataFrame:
@@ -78,8 +81,7 @@ def _has_weather_headers() -> Column:
 
 def weather_sheets(rows: DataFrame) -> DataFrame:
     """Each station's distinct sheets, with their ``label``, ``variable`` and whether they are ``usable``."""
-    sheet = ["meteo_id", "sheet", "date_header", "value_header"]
-    return rows.groupBy(*sheet).agg(
+    return rows.groupBy("meteo_id", *_SPELLING).agg(
         clean_label(F.col("sheet")).alias("label"),
         sheet_variable(F.col("sheet")).alias("variable"),
         _has_weather_headers().alias("usable"),
@@ -88,14 +90,14 @@ def weather_sheets(rows: DataFrame) -> DataFrame:
 
 
 def weather_readings(rows: DataFrame) -> DataFrame:
-    """The dated rows of usable sheets, with their ``variable``, day ``ds`` and finite ``value``."""
-    return rows.where(F.col("fecha").isNotNull() & _has_weather_headers()).select(
-        "meteo_id",
-        sheet_variable(F.col("sheet")).alias("variable"),
-        F.to_date("fecha").alias("ds"),
-        "fecha",
-        finite("valor").alias("value"),
-        "received_at",
+    """The dated rows of usable sheets, with their ``variable``, day ``ds`` and finite ``value``.
+
+    Cleaning names costs far more than looking them up, so each spelling is cleaned only once.
+    """
+    spellings = rows.groupBy(*_SPELLING).agg(F.when(_has_weather_headers(), sheet_variable(F.col("sheet"))).alias("variable"))
+    usable = rows.where(F.col("fecha").isNotNull()).join(stash(spellings).dropna(), _SPELLING)
+    return usable.select(
+        "meteo_id", "variable", F.to_date("fecha").alias("ds"), "fecha", finite("valor").alias("value"), "received_at"
     )
 
 

@@ -7,9 +7,13 @@ hundreds at once, and can pass through several models without another shuffle or
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.kernels.arrays import from_vectors, to_vectors
+
 
 def to_series(panel: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Pack each of a panel's ``columns`` into a series per station; the calendar bounds its length."""
@@ -85,11 +89,17 @@ def series_mean(values: Column | str) -> Column:
     return F.try_divide(F.aggregate(values, F.lit(0.0), add), count_values(values))
 
 
-def trailing_means(values: str, window: int) -> Column:
+def trailing_means(values: Column | str, window: int) -> Column:
     """Each day's mean of the non-null values of the last ``window`` days of a series."""
 
-    def mean_until(_: Column, index: Column) -> Column:
-        n_days = F.least(index + 1, F.lit(window))
-        return series_mean(F.slice(values, index + 2 - n_days, n_days))
+    def smooth(vector: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([np.full(window, np.nan), vector])
+        sums, counts = (np.convolve(part, np.ones(window), "valid")[1:] for part in (np.nan_to_num(padded), ~np.isnan(padded)))
+        return sums / np.where(counts > 0, counts, np.nan)
+
+    # Spark's own array functions are interpreted element by element and take longer than the forecast itself.
+    @F.arrow_udf("array<double>")
+    def smooth_all(column: pa.Array) -> pa.Array:
+        return from_vectors([smooth(vector) for vector in to_vectors(column)])
 
-    return F.transform(values, mean_until)
+    return smooth_all(values)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.cells import cell_day, cell_locale_number, cell_number, header_position, is_filled
-from phreatic.functions.failures import failed
+from phreatic.functions.failures import FAILURE_TYPE, failed
 from phreatic.functions.labels import clean_label, sheet_variable
-from phreatic.session import materialize
+from phreatic.session import stash
 from phreatic.stations import WEATHER_DATE_HEADER, WEATHER_VALUE_HEADER, WELL_LEVELS
 
 # Sheet names and headers of a well workbook; they must match exactly.
@@ -19,6 +19,8 @@ DATE_HEADER = "Fecha"
 LEVEL_HEADER = "Nivel (msnm)"
 HEIGHT_HEADER = "Cota Punto Referencia (msnm)"
 
+VERDICT_SCHEMA = f"failure {FAILURE_TYPE}, n_days bigint, skipped_sheets array<string>"
+
 
 @dataclass(frozen=True)
 class ParsedWorkbooks:
@@ -154,7 +156,7 @@ def _unparsable(name: str, parsed: str) -> Column:
 def _summarise(readings: DataFrame, key: str, dimensions: Sequence[str], measures: Sequence[str]) -> ParsedWorkbooks:
     """Reduce readings to days in a single pass; failures and skipped sheets ride along as groups."""
     groups = readings.groupBy(key, "ds", *dimensions, "failure", "skipped")
-    reduced = materialize(groups.agg(*[F.avg(name).alias(name) for name in measures]))
+    reduced = stash(groups.agg(*[F.avg(name).alias(name) for name in measures]))
     n_days = F.size(F.collect_set("ds")).cast("bigint")
     verdicts = reduced.groupBy(key).agg(
         F.coalesce(F.min("failure"), F.when(n_days == 0, failed("invalid", "no dated row"))).alias("failure"),

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.operators.catalog import STATION, is_stale, stations_of, with_landing_age
-from phreatic.operators.sheets import parse_weather_workbooks, parse_well_workbooks
+from phreatic.operators.sheets import VERDICT_SCHEMA, parse_weather_workbooks, parse_well_workbooks
 from phreatic.plans.downloading import join_answers
-from phreatic.session import materialize
+from phreatic.session import empty_frame, materialize
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
 from phreatic.sources.store import KeyedStore
@@ -54,28 +54,31 @@ def ingest(
     landings = store.history().select(
         F.lit(kind.name).alias("station_type"), F.col(kind.key).alias("station_id"), "landed_on"
     )
-    stations = materialize(with_landing_age(stations_of(catalog, kind), manifest, settings.run_date, landings))
+    aged = with_landing_age(stations_of(catalog, kind), manifest, settings.run_date, landings)
+    untried = empty_frame(catalog.sparkSession, VERDICT_SCHEMA)
+    stations = materialize(aged.withColumn("passes", F.lit(0)).unionByName(untried, allowMissingColumns=True))
 
-    def land(pending: DataFrame, timeout: float, pass_no: int) -> DataFrame:
+    def land(pending: DataFrame, timeout: float) -> DataFrame:
+        if pending.isEmpty():
+            return pending
         # Stations may share a URL, so workbooks are fetched, parsed and reduced to days per URL.
         parsed = _PARSERS[kind](scan_sheets(source.fetch(pending, timeout, settings.retries), "url"), "url")
-        outcomes = materialize(join_answers(pending.select(*stations.columns), parsed.verdicts))
-        good = outcomes.where(F.col("failure").isNull())
+        tried = materialize(join_answers(pending.drop(*untried.columns), parsed.verdicts))
+        good = tried.where(F.col("failure").isNull())
         if not good.isEmpty():
             rows = parsed.days.join(good.withColumnRenamed("station_id", kind.key), "url")
             store.replace(rows.withColumn("landed_on", F.lit(settings.run_date)))
-        return outcomes.withColumn("passes", F.lit(pass_no))
+        return tried.withColumn("passes", F.col("passes") + 1)
 
     stale, wave = stations.where(is_stale(settings.expiry_days)), F.pmod(F.xxhash64("url"), F.lit(settings.waves))
-    first = reduce(DataFrame.union, [land(stale.where(wave == no), settings.timeout, 1) for no in range(settings.waves)])
-    second = land(first.where(F.col("failure").isNotNull()), settings.retry_timeout, 2)
-    fresh = stations.where(~is_stale(settings.expiry_days)).withColumn("passes", F.lit(0))
+    first = reduce(DataFrame.union, [land(stale.where(wave == no), settings.timeout) for no in range(settings.waves)])
+    second = land(first.where(F.col("failure").isNotNull()), settings.retry_timeout)
 
     has_landed = F.col("failure").isNull() & (F.col("passes") > 0)
     outcomes = (
         first.where(F.col("failure").isNull())
         .union(second)
-        .unionByName(fresh, allowMissingColumns=True)
+        .union(stations.where(~is_stale(settings.expiry_days)))
         .select(
             *STATION,
             F.coalesce("failure.status", F.when(has_landed, "landed"), F.lit("fresh")).alias("status"),

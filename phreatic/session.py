@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Station rows compress to a few bytes each, so even a megabyte of them is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # One preparation generates more classes than the default cache holds, and iterations reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,6 +60,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stash(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose true size the optimiser then knows.
+
+    Use it before joining a result whose size cannot be told from its input, so that a small one is
+    broadcast and a large one never is.
+    """
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly new ``columns`` through a generator, so that a later filter on them does not compute them again."""
+    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimiser can see through."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

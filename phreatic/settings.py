@@ -15,6 +15,16 @@ class UtmZone:
         if not 1 <= self.number <= 60:
             raise ValueError(f"UTM zones run from 1 to 60, got {self.number}")
 
+    def __str__(self) -> str:
+        return f"{self.number}{'S' if self.south else 'N'}"
+
+    @classmethod
+    def parse(cls, text: str) -> "UtmZone":
+        """The zone written as its number and hemisphere, such as ``19S``."""
+        if not text.endswith(("N", "S")):
+            raise ValueError(f"a UTM zone ends in N or S, got {text}")
+        return cls(int(text[:-1]), south=text.endswith("S"))
+
 
 @dataclass(frozen=True)
 class IngestionSettings:

@@ -1,12 +1,13 @@
 """Named Parquet tables. The table ``name`` of a folder lives at ``<folder>/<name>.parquet``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import empty_frame, in_parallel
 from phreatic.sources.files import exists
+from phreatic.stations import StationKind
 
 _WELL_DAYS = (
     "well_id string, ds date, system string, subsystem string, "
@@ -66,12 +67,15 @@ def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
-def require_columns(spark: SparkSession, folder: str, name: str, columns: Iterable[str]) -> None:
-    """Fail if the stored table lacks a column, which a declared schema would silently read as null."""
-    stored = spark.read.parquet(table_path(folder, name)).columns
-    missing = [column for column in columns if column not in stored]
-    if missing:
-        raise ValueError(f"table {name} in {folder} lacks the columns {', '.join(missing)}")
+def read_landed(spark: SparkSession, folder: str, kind: StationKind) -> DataFrame:
+    """Read the landed rows of one kind of station.
+
+    Fails if the stored table lacks a column, which the declared schema would silently read as null.
+    """
+    stored = spark.read.parquet(table_path(folder, kind.landed_table)).columns
+    if missing := [column for column in kind.columns if column not in stored]:
+        raise ValueError(f"table {kind.landed_table} in {folder} lacks the columns {', '.join(missing)}")
+    return read_table(spark, folder, kind.landed_table)
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

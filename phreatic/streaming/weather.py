@@ -11,6 +11,10 @@ from phreatic.sources.store import KeyedStore
 from phreatic.streaming.jobs import StreamingJob, for_each_change
 
 _DAY = ["meteo_id", "variable", "ds"]
+_LOG_SCHEMA = (
+    "batch_id bigint, meteo_id string, variable string, ds date, "
+    "fecha timestamp_ntz, value double, received_at timestamp_ntz"
+)
 _DAILY_SCHEMA = "meteo_id string, variable string, ds date, n_readings bigint, value double"
 _RAIN_SCHEMA = "meteo_id string, ds date, prec double, evap double, prec_acum double, evap_acum double"
 
@@ -18,28 +22,28 @@ _RAIN_SCHEMA = "meteo_id string, ds date, prec double, evap double, prec_acum do
 def corrected_daily_weather(rows: DataFrame, folder: str) -> StreamingJob:
     """Daily means per station and variable in which a resent reading replaces the earlier one.
 
-    The value received last wins, the greater one on a tie. The winners are kept in a store of their own,
-    from which each batch recomputes just the days it touches.
+    The value received last wins, the greater one on a tie. Each batch is added to a log of typed readings,
+    from which just the days that it touches are computed again.
     """
-    spark = rows.sparkSession
-    readings = weather_readings(rows).where(F.col("value").isNotNull())
-    winners = KeyedStore(spark, f"{folder}/readings", readings.schema, [*_DAY, "fecha"])
-    days = KeyedStore(spark, f"{folder}/daily_weather", _DAILY_SCHEMA, _DAY)
+    log = KeyedStore(rows.sparkSession, f"{folder}/readings", _LOG_SCHEMA, ["batch_id"])
+    days = KeyedStore(rows.sparkSession, f"{folder}/daily_weather", _DAILY_SCHEMA, _DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.withColumn("is_new", F.lit(True)))
+        typed = weather_readings(batch).dropna(subset="value").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        log.replace(typed.sortWithinPartitions("ds"), batch_id)
+        arrived = log.history().where(F.col("batch_id") == batch_id)
+        # Literal bounds let Parquet statistics skip the parts of the log that lie before or after the batch.
         first_day, last_day = arrived.agg(F.min("ds"), F.max("ds")).first()
-        earlier = winners.history().where(F.col("ds").between(first_day, last_day)).join(arrived, _DAY, "left_semi")
-        current = materialize(
-            arrived.unionByName(earlier, allowMissingColumns=True)
+        winners = (
+            log.history()
+            .where(F.col("ds").between(first_day, last_day))
+            .join(arrived.select(*_DAY).distinct(), _DAY, "left_semi")
             .groupBy(*_DAY, "fecha")
-            .agg(F.max(F.struct("received_at", "value", "is_new")).alias("winner"))
-            .select(*_DAY, "fecha", "winner.*")
+            .agg(F.max(F.struct("received_at", "value"))["value"].alias("value"))
         )
-        winners.replace(current.where("is_new"), batch_id)
-        days.replace(current.groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value")), batch_id)
+        days.replace(winners.groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value")), batch_id)
 
-    return StreamingJob([for_each_change(readings, days, apply)], days.read)
+    return StreamingJob([for_each_change(rows, days, apply)], days.read)
 
 
 def rain_state(rows: DataFrame, folder: str) -> StreamingJob:
