@@ -7,19 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.plans.consolidation import consolidate_files, run_consolidation
+from phreatic.frames import materialize
+from phreatic.plans.consolidation import consolidate_files, publish_consolidated, run_consolidation
 from phreatic.plans.end_to_end import EndToEnd
 from phreatic.plans.features import FeatureTables, export_wide, run_preparation
-from phreatic.plans.ingestion import ingest_network
-from phreatic.session import build_session, materialize
+from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
+from phreatic.session import build_session
 from phreatic.settings import IngestionSettings, PreparationSettings, UtmZone
 from phreatic.sources.catalogs import read_yaml_catalog, rejected_entries, usable_entries
 from phreatic.sources.downloads import HttpSource, MirrorSource, WorkbookSource
-from phreatic.sources.files import exists, read_folder
-from phreatic.sources.tables import read_table, read_table_if_present, table_path, write_table
-from phreatic.stations import KINDS, StationKind
-
-_PARSERS = {date: date.fromisoformat, UtmZone: UtmZone.parse}
+from phreatic.sources.files import read_folder
+from phreatic.sources.tables import has_table, read_table, write_table
+from phreatic.stations import KINDS, WEATHER, StationKind
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,16 +34,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         _source(spark, options),
         options.output,
         _settings(IngestionSettings, options),
-        read_table_if_present(spark, options.input, "landing_manifest"),
+        _optional_table(spark, options, "landing_manifest"),
         _kinds(options),
     )
     outcomes.groupBy("station_type", "status").count().orderBy("station_type", "status").show()
 
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Put the landed rows on gap-free daily calendars."""
+    """Put landed rows, from an ingestion folder or from Parquet tables, on gap-free daily calendars."""
     for kind in _kinds(options):
-        table = run_consolidation(spark, kind, options.input, options.output)
+        kind = kind.measuring(options.variables) if kind == WEATHER else kind
+        store = landing_store(spark, options.input, kind)
+        if store.exists():
+            table = publish_consolidated(landed_days(store, kind), kind, options.output)
+        else:
+            table = run_consolidation(spark, kind, options.input, options.output)
         print(f"{kind.consolidated_table}: {table.count()} rows")
 
 
@@ -54,7 +58,7 @@ def _consolidate_files(spark: SparkSession, options: argparse.Namespace) -> None
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build the feature tables from the landed rows."""
+    """Build the feature tables from consolidated or landed rows."""
     settings = _settings(PreparationSettings, options)
     tables = run_preparation(spark, options.input, options.output, settings, _catalog(spark, options))
     _finish(tables, options.output, options)
@@ -62,33 +66,38 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, consolidate and prepare; started again, it skips the stages that have finished."""
+    stored = {kind.name: _optional_table(spark, options, kind.landed_table) for kind in KINDS}
     job = EndToEnd(
         _catalog(spark, options),
         _source(spark, options),
         options.output,
         _settings(IngestionSettings, options),
         _settings(PreparationSettings, options),
-        {kind: read_table_if_present(spark, options.input, kind.landed_table) for kind in KINDS},
-        read_table_if_present(spark, options.input, "landing_manifest"),
+        {name: rows for name, rows in stored.items() if rows is not None},
+        _optional_table(spark, options, "landing_manifest"),
     )
     _finish(job.run(), job.run_folder, options)
 
 
 def _finish(tables: FeatureTables, folder: str, options: argparse.Namespace) -> None:
     if options.wide:
-        export_wide(tables, folder)
+        export_wide(tables, folder, options.variables)
     print(f"{folder}: {tables.train.count()} training rows, {tables.test.count()} test rows")
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """The input folder's table ``station_catalog``, or else its ``wells.yaml`` and ``meteo.yaml``."""
-    if exists(spark, table_path(options.input, "station_catalog")):
+    if has_table(spark, options.input, "station_catalog"):
         return read_table(spark, options.input, "station_catalog")
     scanned = materialize(read_yaml_catalog(spark, options.input))
     write_table(rejected_entries(scanned), options.output, "catalog_rejects")
     return usable_entries(scanned)
 
 
+def _optional_table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame | None:
+    return read_table(spark, options.input, name) if has_table(spark, options.input, name) else None
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> WorkbookSource:
     return MirrorSource(read_table(spark, options.input, "source_workbooks")) if options.mirror else HttpSource()
 
@@ -101,7 +110,12 @@ def _settings[Settings](settings_class: type[Settings], options: argparse.Namesp
     return settings_class(**{field.name: getattr(options, field.name) for field in fields(settings_class)})
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 def _parser() -> argparse.ArgumentParser:
+    value_parsers = {date: date.fromisoformat, UtmZone: UtmZone.parse, tuple[str, ...]: _names}
     parser = argparse.ArgumentParser(prog="phreatic", description="Daily feature tables from station readings.")
     commands = parser.add_subparsers(required=True)
 
@@ -116,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
                 is_required = field.default is MISSING
                 group.add_argument(
                     f"--{field.name.replace('_', '-')}",
-                    type=_PARSERS.get(field.type, field.type),
+                    type=value_parsers.get(field.type, field.type),
                     required=is_required,
                     default=field.default,
                     help="yyyy-mm-dd" if is_required else "default: %(default)s",
@@ -125,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add_command("ingest", _ingest, IngestionSettings)
     consolidate = add_command("consolidate", _consolidate)
+    consolidate.add_argument("--variables", type=_names, default=WEATHER.measures, help="default: %(default)s")
     add_command("consolidate-files", _consolidate_files)
     prepare = add_command("prepare", _prepare, PreparationSettings)
     run = add_command("run", _run, IngestionSettings, PreparationSettings)

@@ -33,7 +33,9 @@ def _predict(first_day: int, values: np.ndarray, start: int, n_days: int) -> tup
         return nothing
 
 
-def forecast_series(series: DataFrame, start: date | Column, n_days: Column, non_negative: Collection[str] = ()) -> DataFrame:
+def forecast_series(
+    series: DataFrame, start: date | Column, n_days: Column, non_negative: Collection[str] = ()
+) -> DataFrame:
     """Fit each series' ``values`` and predict ``n_days`` from ``start`` on.
 
     Adds the arrays ``trend``, ``yearly`` and their sum ``yhat``, which is raised to 0 for the
@@ -88,15 +90,15 @@ def baseline_forecast(
     return days.select(key, "variable", "ds", "value.actual", clip(F.col("value.yhat"), non_negative).alias("yhat"))
 
 
-def score_forecasts(days: DataFrame, key: str) -> DataFrame:
+def score_forecasts(days: DataFrame, key: str, rank_decimals: int | None = None) -> DataFrame:
     """Errors of ``yhat`` against ``actual`` per station and variable, over the days that hold both.
 
     ``wmape`` is the plain mean percentage error over non-zero actuals; ``error_rank`` orders a
-    station's variables by it.
+    station's variables by it, compared to ``rank_decimals`` if given, and then by name.
     """
     error, is_zero = F.col("actual") - F.col("yhat"), F.abs("actual") < _ZERO
-    # Rounding keeps the order of summation from deciding between equal errors.
-    by_error = Window.partitionBy(key).orderBy(F.round("wmape", 6).asc_nulls_last(), "variable")
+    compared = F.col("wmape") if rank_decimals is None else F.round("wmape", rank_decimals)
+    by_error = Window.partitionBy(key).orderBy(compared.asc_nulls_last(), "variable")
     return (
         days.where(error.isNotNull())
         .groupBy(key, "variable")
@@ -138,7 +140,12 @@ def forecast_readiness(panel: DataFrame, key: str, columns: Sequence[str], train
 
 
 def backtest_forecasts(
-    series: DataFrame, key: str, train_ends: Sequence[date], train_length: int, horizon: int, non_negative: Collection[str] = ()
+    series: DataFrame,
+    key: str,
+    train_ends: Sequence[date],
+    train_length: int,
+    horizon: int,
+    non_negative: Collection[str] = (),
 ) -> DataFrame:
     """Split, fit and score every series at each of ``train_ends``, all in one pass.
 

@@ -7,17 +7,18 @@ collected.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import empty_frame, materialize
 from phreatic.kernels.arrays import from_vectors, to_matrix
 from phreatic.kernels.dtw import aligned_totals, contending_costs, pair_costs
 from phreatic.kernels.euclid import squared_distances
 from phreatic.operators.shapes import Shapes
-from phreatic.session import empty_frame, materialize
 
 # Values on this grid add up exactly, so sums do not depend on row order or partitioning.
 _GRID = 2.0**-24
@@ -97,15 +98,18 @@ def assign_clusters(shapes: Shapes, models: KMeansModels) -> DataFrame:
             yield pa.record_batch({key: members, "centroid_no": winners.ravel(), "distance": np.sqrt(costs).ravel()})
 
     members = materialize(shapes.vectors.mapInArrow(assign, f"{key} string, centroid_no bigint, distance double"))
-    owners = models.owners.astype(np.int32)
-    centroids = pa.table({"centroid_no": range(len(owners)), "k": owners, "centroid": from_vectors(models.stacked)})
-    clusters = (
-        members.groupBy("centroid_no")
-        .agg(F.min(key).alias("least_member"))
-        .join(spark.createDataFrame(centroids), "centroid_no")
-        .withColumn("cluster", F.row_number().over(Window.partitionBy("k").orderBy("least_member")).cast("bigint") - 1)
-    )
-    return members.join(F.broadcast(clusters), "centroid_no").select("k", key, "cluster", "distance", "centroid")
+    least_members = dict(members.groupBy("centroid_no").agg(F.min(key)).collect())
+    numbers = {k: count() for k in models.centroids}
+    ordered = np.array(sorted(least_members, key=least_members.get))
+    owners = models.owners[ordered].astype(np.int32)
+    clusters = {
+        "centroid_no": ordered,
+        "k": owners,
+        "cluster": [next(numbers[k]) for k in owners],
+        "centroid": from_vectors(models.stacked[ordered]),
+    }
+    labelled = members.join(F.broadcast(spark.createDataFrame(pa.table(clusters))), "centroid_no")
+    return labelled.select("k", key, "cluster", "distance", "centroid")
 
 
 def _snap(values: np.ndarray) -> np.ndarray:
@@ -132,7 +136,9 @@ def _average_members(shapes: Shapes, models: KMeansModels) -> tuple[np.ndarray,
         members = np.arange(len(series)).repeat(winners.shape[1])
         sizes = np.bincount(winners.ravel(), minlength=n_centroids)
         total_costs = np.bincount(winners.ravel(), _snap(costs).ravel(), n_centroids)
-        return np.column_stack([sizes, total_costs, *aligned_totals(_snap(series), models.stacked, members, winners.ravel())])
+        return np.column_stack(
+            [sizes, total_costs, *aligned_totals(_snap(series), models.stacked, members, winners.ravel())]
+        )
 
     totals = _sum_over_series(shapes, statistics).reshape(n_centroids, -1)
     sums, counts = np.hsplit(totals[:, 2:], 2)

@@ -67,23 +67,24 @@ def level_changes(stored: DataFrame, download: DataFrame) -> DataFrame:
 
 
 def attribute_drift(rows: DataFrame) -> DataFrame:
-    """Wells with days whose system or reference height differs from the one consolidation keeps."""
-    attributes = ("system", "reference_level")
-    kept = station_profiles(rows, "well_id", attributes)
-    seen = null_non_finite(rows.select("well_id", "ds", *attributes)).where(F.col("ds").isNotNull())
-    seen = seen.distinct().toDF("well_id", "ds", "seen_system", "seen_height")
+    """Wells with days whose system or reference height differs from the one consolidation keeps.
 
-    def day_if_differs(seen_value: str, kept_value: str) -> Column:
-        return F.when(F.col(seen_value).isNotNull() & ~F.col(seen_value).eqNullSafe(F.col(kept_value)), F.col("ds"))
-
-    system_day, height_day = day_if_differs("seen_system", "system"), day_if_differs("seen_height", "reference_level")
+    Attributes seldom change, so the days of each combination travel as bitmaps of 64 days, not as rows.
+    """
+    attributes = {"system": "n_system_days", "reference_level": "n_reference_days"}
+    seen = (
+        null_non_finite(rows.where(F.col("ds").isNotNull()))
+        .groupBy("well_id", F.shiftright(F.unix_date("ds"), 6).alias("word"), *attributes)
+        .agg(F.min("ds").alias("since"), F.expr("bit_or(shiftleft(1L, pmod(unix_date(ds), 64)))").alias("days"))
+        .select("well_id", "word", "since", "days", F.struct(*attributes).alias("seen"))
+    )
+    differs = {name: F.col("seen")[name].isNotNull() & ~F.equal_null(F.col("seen")[name], name) for name in attributes}
+    n_days = [F.bit_count(F.bit_or(F.when(differs[name], F.col("days")))).alias(n) for name, n in attributes.items()]
     return (
-        seen.join(kept, "well_id")
-        .where(F.coalesce(system_day, height_day).isNotNull())
+        seen.join(station_profiles(rows, "well_id", list(attributes)), "well_id")
+        .where(differs["system"] | differs["reference_level"])
+        .groupBy("well_id", *attributes, "word")
+        .agg(*n_days, F.min("since").alias("since"))
         .groupBy("well_id", *attributes)
-        .agg(
-            F.size(F.collect_set(system_day)).cast("bigint").alias("n_system_days"),
-            F.size(F.collect_set(height_day)).cast("bigint").alias("n_reference_days"),
-            F.min("ds").alias("first_change"),
-        )
+        .agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in attributes.values()], F.min("since").alias("first_change"))
     )

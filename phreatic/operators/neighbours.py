@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours of every series under time warping, in linear work.
+"""Approximate nearest neighbours of every series under time warping, in nearly linear work.
 
 Series are sorted along several random space-filling curves, and each order is cut into blocks of
 equal size. Within a block a cheap sketch shortlists each series' partners, and only those are warped.
@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize, spread
 from phreatic.kernels.arrays import to_matrix
 from phreatic.kernels.dtw import pair_costs
 from phreatic.kernels.euclid import squared_distances
 from phreatic.operators.shapes import Shapes
 from phreatic.operators.tiling import with_position
-from phreatic.session import materialize, spread
 
 _CURVE_AXES = 8
 _CURVE_BITS = 7
@@ -41,18 +41,17 @@ def _curve_codes(series: np.ndarray, n_curves: int, seed: int) -> np.ndarray:
     return sum((((cells >> bit) & 1) << (bit * _CURVE_AXES + axes)).sum(axis=2) for bit in range(_CURVE_BITS))
 
 
-def similar_series(
-    shapes: Shapes, count: int, seed: int, n_curves: int = 4, block_rows: int = 2048, shortlist: int = 16
-) -> DataFrame:
+def similar_series(shapes: Shapes, count: int, seed: int, block_rows: int = 1024, shortlist: int = 16) -> DataFrame:
     """For each series ``count`` others (``other_id``), by ``nearness``, with their true DTW ``distance``.
 
-    More curves, larger blocks and a longer shortlist all bring the result closer to the exact one.
+    Every doubling of the series adds a curve. Larger blocks and a longer shortlist bring the result closer
+    to the exact one, which it is if both hold all series.
     """
     if block_rows < 2 * (count + 1) or shortlist < count:
         raise ValueError("blocks and shortlists must be large enough to hold all neighbours")
     key = shapes.key
     n_blocks = max(1, math.ceil(shapes.count / block_rows))
-    n_curves = n_curves if n_blocks > 1 else 1
+    n_curves = 1 if n_blocks == 1 else 1 + n_blocks.bit_length()
 
     @F.arrow_udf("array<bigint>")
     def codes(z: pa.Array) -> pa.Array:
@@ -74,7 +73,9 @@ def similar_series(
     placed = materialize(shapes.vectors.select(key, F.posexplode(codes("z")).alias("curve", "code")))
     block = F.expr(f"position * {n_blocks} div {max(shapes.count, 1)}")
     blocks = with_position(placed, "curve", "code", key).select(key, block.alias("block")).join(shapes.vectors, key)
-    pairs = spread(blocks, "block").groupBy("block").applyInArrow(search, f"{key} string, other_id string, distance double")
+    pairs = spread(blocks, "block").groupBy("block").applyInArrow(
+        search, f"{key} string, other_id string, distance double"
+    )
     nearness = F.dense_rank().over(Window.partitionBy(key).orderBy("distance", "other_id"))
     ranked = pairs.select(key, nearness.alias("nearness"), "other_id", "distance")
     return ranked.where(F.col("nearness") <= count).distinct()

@@ -97,7 +97,9 @@ def _unpack_blocks(blocks: DataFrame, key: str, measures: Sequence[str]) -> Data
     return (
         blocks.withColumn("_until", F.coalesce(before_next, "_until"))
         .withColumn("_place", F.explode(F.sequence(F.datediff("_since", "_block"), F.datediff("_until", "_block"))))
-        .select(key, F.date_add("_block", "_place").alias("ds"), *[F.get(name, "_place").alias(name) for name in measures])
+        .select(
+            key, F.date_add("_block", "_place").alias("ds"), *[F.get(name, "_place").alias(name) for name in measures]
+        )
     )
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phreatic.frames import materialize, spread
 from phreatic.kernels.arrays import to_matrix
 from phreatic.kernels.dtw import aligned_totals, contending_costs, pair_costs
 from phreatic.operators.shapes import Shapes
 from phreatic.operators.tiling import every_part, map_tiles, part_of
-from phreatic.session import materialize, spread
 
 # Distances closer than this are a tie.
 _TIE = 1e-9
@@ -72,7 +72,9 @@ def nearest_centroids(shapes: Shapes, centroids: DataFrame, label: str, part_row
     )
 
 
-def barycenters(shapes: Shapes, labels: DataFrame, label: str, iterations: int = 4, part_rows: int = _PART_ROWS) -> DataFrame:
+def barycenters(
+    shapes: Shapes, labels: DataFrame, label: str, iterations: int = 4, part_rows: int = _PART_ROWS
+) -> DataFrame:
     """Improve each of the ``mean_shapes`` by averaging its series as warped onto it.
 
     Adds ``start_cost`` and ``cost``, the mean squared DTW distance of the group's series to the mean and to
@@ -84,7 +86,9 @@ def barycenters(shapes: Shapes, labels: DataFrame, label: str, iterations: int =
     sized = members.join(centroids.select(label, "size"), label)
     parts = materialize(sized.select(F.col(label).alias("group"), part_of(shapes.key, n_parts).alias("part"), "z"))
     for _ in range(iterations):
-        centroids = materialize(_warp_groups(parts, centroids, label, n_parts).withColumn("centroid", F.col("improved")))
+        centroids = materialize(
+            _warp_groups(parts, centroids, label, n_parts).withColumn("centroid", F.col("improved"))
+        )
     measured = _warp_groups(parts, centroids, label, n_parts)
     # No iteration can raise the cost, but rounding can.
     return measured.select(label, "size", "start_cost", F.least("cost", "start_cost").alias("cost"), "centroid")
@@ -100,10 +104,19 @@ def _warp_groups(parts: DataFrame, centroids: DataFrame, label: str, n_parts: Co
         sums, counts = aligned_totals(matrix, centroid, rows, np.zeros_like(rows))
         cost = pair_costs(matrix, centroid, rows, np.zeros_like(rows)).sum()
         carried = own.select([label, "size", "start_cost"]).take(np.zeros(length, dtype=int))
-        found = {"position": np.arange(length), "value": centroid[0], "total": sums[0], "weight": counts[0], "cost": np.full(length, cost)}
+        found = {
+            "position": np.arange(length),
+            "value": centroid[0],
+            "total": sums[0],
+            "weight": counts[0],
+            "cost": np.full(length, cost),
+        }
         return pa.table(dict(zip(carried.column_names, carried.columns)) | found)
 
-    schema = f"{label} string, size bigint, start_cost double, position bigint, value double, total double, weight double, cost double"
+    schema = (
+        f"{label} string, size bigint, start_cost double, "
+        "position bigint, value double, total double, weight double, cost double"
+    )
     copies = centroids.select(label, "size", "start_cost", "centroid", every_part(n_parts).alias("copy"))
     return (
         spread(parts, "group", "part")

@@ -6,10 +6,10 @@ The checks of logger and hand rows accept streams as well as tables.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import stash, with_columns_once
 from phreatic.functions.labels import clean_label, sheet_variable
 from phreatic.functions.parsing import finite, has_text, parse_day, parse_locale_number, parse_number
 from phreatic.operators.panel import daily_means
-from phreatic.session import stash, with_columns_once
 from phreatic.stations import WEATHER_DATE_HEADER, WEATHER_VALUE_HEADER, WELL_LEVELS
 
 _SPELLING = ["sheet", "date_header", "value_header"]
@@ -94,7 +94,9 @@ def weather_readings(rows: DataFrame) -> DataFrame:
 
     Cleaning names costs far more than looking them up, so each spelling is cleaned only once.
     """
-    spellings = rows.groupBy(*_SPELLING).agg(F.when(_has_weather_headers(), sheet_variable(F.col("sheet"))).alias("variable"))
+    spellings = rows.groupBy(*_SPELLING).agg(
+        F.when(_has_weather_headers(), sheet_variable(F.col("sheet"))).alias("variable")
+    )
     usable = rows.where(F.col("fecha").isNotNull()).join(stash(spellings).dropna(), _SPELLING)
     return usable.select(
         "meteo_id", "variable", F.to_date("fecha").alias("ds"), "fecha", finite("valor").alias("value"), "received_at"

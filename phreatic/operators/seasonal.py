@@ -96,7 +96,9 @@ def decompose_series(series: DataFrame, key: str, period: int = WEEK) -> DataFra
     def decompose(values: pa.Array) -> pa.Array:
         filled = [interpolate(vector) for vector in to_vectors(values)]
         trends, seasonals = zip(*map(model.decompose, filled))
-        return pa.StructArray.from_arrays(map(from_vectors, (filled, trends, seasonals)), ["value", "trend", "seasonal"])
+        return pa.StructArray.from_arrays(
+            map(from_vectors, (filled, trends, seasonals)), ["value", "trend", "seasonal"]
+        )
 
     long_enough = trim_leading_nulls(series).where(F.size("values") >= model.min_length)
     parts = {name: F.col("parts")[name] for name in ("value", "trend", "seasonal")}

@@ -34,7 +34,7 @@ def to_days(series: DataFrame, keys: Sequence[str], start: Column | str, **array
 def to_panel(series: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
     """Undo ``to_series``."""
     columns = [F.first(F.when(F.col("variable") == name, F.col("values")), True).alias(name) for name in variables]
-    stations = series.groupBy(key, "first_day").agg(*columns)
+    stations = series.groupBy(key).agg(F.min("first_day").alias("first_day"), *columns)
     return to_days(stations, [key], "first_day", **{name: name for name in variables})
 
 
@@ -67,7 +67,9 @@ def between(start: date | Column, end: date | Column) -> Column:
     return F.slice("values", first + 1, n_days)
 
 
-def hold_out(series: DataFrame, train_start: date | Column, train_end: date | Column, test_end: date | Column) -> DataFrame:
+def hold_out(
+    series: DataFrame, train_start: date | Column, train_end: date | Column, test_end: date | Column
+) -> DataFrame:
     """Keep the training days in ``values`` and move the test days to ``held_out``, which no model reads.
 
     Series without a training day are dropped.
@@ -94,7 +96,9 @@ def trailing_means(values: Column | str, window: int) -> Column:
 
     def smooth(vector: np.ndarray) -> np.ndarray:
         padded = np.concatenate([np.full(window, np.nan), vector])
-        sums, counts = (np.convolve(part, np.ones(window), "valid")[1:] for part in (np.nan_to_num(padded), ~np.isnan(padded)))
+        sums, counts = (
+            np.convolve(part, np.ones(window), "valid")[1:] for part in (np.nan_to_num(padded), ~np.isnan(padded))
+        )
         return sums / np.where(counts > 0, counts, np.nan)
 
     # Spark's own array functions are interpreted element by element and take longer than the forecast itself.

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize, spread
 from phreatic.operators.series import leading_nulls, to_days
-from phreatic.session import materialize, spread
 
 # A series that varies less than this is a stuck sensor and has no shape.
 _FLAT = 1e-9
@@ -38,26 +40,31 @@ def date_coverage(series: DataFrame) -> DataFrame:
     )
 
 
-def standardise(series: DataFrame, key: str) -> Shapes:
+def standardise(series: DataFrame, key: str, segment_days: int = 1) -> Shapes:
     """The shapes of a materialised table with one series per station; none if no date is shared.
 
-    Values are centred and divided by their population standard deviation; a flat series is all 0.
+    Every ``segment_days`` shared dates are averaged into one point. Points are then centred and divided by
+    their population standard deviation; a flat series is all 0.
     """
-    shared = date_coverage(series).where(F.col("n_absent") == 0).collect()
-    dates = sorted(row.ds for row in shared)
-    days = to_days(series, [key], "first_day", value="values")
+    shared = date_coverage(series).where(F.col("n_absent") == 0).toArrow().sort_by("ds")
+    dates = shared["ds"].to_pylist()
+    segments = pa.table({"ds": shared["ds"], "segment": np.arange(len(dates)) // segment_days})
+    days = to_days(series, [key], "first_day", value="values").where(F.col("value").isNotNull())
     moments = (
-        spread(days.where(F.col("ds").isin(dates) & F.col("value").isNotNull()), key)
+        spread(days.join(F.broadcast(series.sparkSession.createDataFrame(segments)), "ds"), key)
+        .groupBy(key, "segment")
+        .agg(F.avg("value").alias("value"))
         .groupBy(key)
         .agg(
-            F.sort_array(F.collect_list(F.struct("ds", "value")))["value"].alias("values"),
+            F.sort_array(F.collect_list(F.struct("segment", "value")))["value"].alias("values"),
             F.avg("value").alias("mean"),
             F.stddev_pop("value").alias("deviation"),
         )
     )
     mean, deviation = F.col("mean"), F.col("deviation")
     z = F.transform("values", lambda value: F.when(deviation < _FLAT, 0.0).otherwise((value - mean) / deviation))
-    return Shapes(materialize(moments.select(key, z.alias("z"))), key, dates, shared[0].n_present if shared else 0)
+    count = shared["n_present"][0].as_py() if dates else 0
+    return Shapes(materialize(moments.select(key, z.alias("z"))), key, dates[::segment_days], count)
 
 
 def shapes_by_group(shapes: Shapes, labels: DataFrame, label: str) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import stash
 from phreatic.functions.cells import cell_day, cell_locale_number, cell_number, header_position, is_filled
 from phreatic.functions.failures import FAILURE_TYPE, failed
 from phreatic.functions.labels import clean_label, sheet_variable
-from phreatic.session import stash
 from phreatic.stations import WEATHER_DATE_HEADER, WEATHER_VALUE_HEADER, WELL_LEVELS
 
 # Sheet names and headers of a well workbook; they must match exactly.

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phreatic.frames import materialize
 from phreatic.kernels.arrays import to_matrix
 from phreatic.kernels.euclid import squared_distances
 from phreatic.operators.shapes import Shapes
 from phreatic.operators.tiling import map_tiles
-from phreatic.session import materialize
 
 # With this many landmarks per group, a mean distance is off by about one percent.
 LANDMARKS = 1000
@@ -21,7 +21,9 @@ LANDMARKS = 1000
 _TILE_ROWS = 2048
 
 
-def silhouettes(shapes: Shapes, labels: DataFrame, landmarks: int | None = None, tile_rows: int = _TILE_ROWS) -> DataFrame:
+def silhouettes(
+    shapes: Shapes, labels: DataFrame, landmarks: int | None = None, tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """The Euclidean silhouette of every series under every labelling that has two or more groups.
 
     ``labels`` has the station key, a ``labelling`` and a non-null ``label``. Each of its rows gains

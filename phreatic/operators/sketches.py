@@ -42,5 +42,10 @@ def monthly_coverage(rows: DataFrame) -> DataFrame:
         .groupBy("month_start", "measure")
         .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("identity", _COUNT_DEVIATION).alias("estimate"))
         .groupBy("month_start", "n_rows")
-        .agg(*[F.max(F.when(F.col("measure") == place, F.col("estimate"))).alias(name) for place, name in enumerate(identities)])
+        .agg(
+            *[
+                F.max(F.when(F.col("measure") == place, F.col("estimate"))).alias(name)
+                for place, name in enumerate(identities)
+            ]
+        )
     )

@@ -50,7 +50,9 @@ def compare_smoothing(
     """``raw_value`` beside ``smoothed`` by variable and day, for series with no null once smoothed."""
     after = {name: trailing_mean(key, name, window) for name in smoothed} | {name: F.col(name) for name in untouched}
     pairs = panel.select(
-        key, "ds", *[F.struct(F.col(name).alias("raw_value"), after[name].alias("smoothed")).alias(name) for name in after]
+        key, "ds", *[
+            F.struct(F.col(name).alias("raw_value"), after[name].alias("smoothed")).alias(name) for name in after
+        ]
     )
 
     def with_completeness(name: str) -> Column:

@@ -39,7 +39,9 @@ def staged_rows(files: DataFrame) -> DataFrame:
 
     def measurement(variable: Column) -> Column:
         found = cell(variable["position"])
-        return F.struct(variable["name"].alias("variable"), cell_number(found).alias("value"), is_filled(found).alias("is_filled"))
+        return F.struct(
+            variable["name"].alias("variable"), cell_number(found).alias("value"), is_filled(found).alias("is_filled")
+        )
 
     return rows.select(
         "file_path",

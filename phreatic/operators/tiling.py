@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from phreatic.session import materialize, spread
+from phreatic.frames import materialize, spread
 
 _TILE = ["_tile_row", "_tile_column"]
 
@@ -25,7 +25,7 @@ def every_part(n_parts: Column | int) -> Column:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, tile: tuple[int, int] = (2048, 256)
+    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, tile: tuple[int, int] = (1024, 128)
 ) -> DataFrame:
     """A many-to-many inner join in which no key can overload a task.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize
 from phreatic.operators.catalog import STATION
 from phreatic.operators.sheets import read_failure
-from phreatic.session import materialize
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
 from phreatic.sources.tables import write_table
@@ -18,7 +18,9 @@ def join_answers(stations: DataFrame, answers: DataFrame) -> DataFrame:
     return stations.join(answers, F.col("url").eqNullSafe(F.col("_asked")), "left").drop("_asked")
 
 
-def archive_workbooks(stations: DataFrame, source: WorkbookSource, folder: str, settings: IngestionSettings) -> DataFrame:
+def archive_workbooks(
+    stations: DataFrame, source: WorkbookSource, folder: str, settings: IngestionSettings
+) -> DataFrame:
     """Fetch each URL once, keep the bytes in the table ``downloads`` and describe them per station.
 
     ``status`` is ``fetched``, ``unreachable`` or ``timeout``.

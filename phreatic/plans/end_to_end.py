@@ -6,30 +6,29 @@ starting a run again skips what it has already done.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from phreatic.operators.panel import to_wide
+from phreatic.frames import empty_frame
 from phreatic.plans.consolidation import open_station_store, publish_consolidated
 from phreatic.plans.features import FeatureTables, prepare_features
-from phreatic.plans.ingestion import ingest_network, landing_store
-from phreatic.session import empty_frame, in_parallel
+from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
+from phreatic.session import in_parallel
 from phreatic.settings import IngestionSettings, PreparationSettings
 from phreatic.sources.downloads import WorkbookSource
 from phreatic.sources.files import create_marker, exists
 from phreatic.sources.store import KeyedStore
-from phreatic.sources.tables import SCHEMAS, read_table_if_present
-from phreatic.stations import KINDS, WEATHER, StationKind
+from phreatic.sources.tables import has_table, read_days
+from phreatic.stations import StationKind
 
 
 @dataclass(frozen=True)
 class EndToEnd:
     """One run from published workbooks to feature tables.
 
-    ``initial_rows`` holds, per kind of station, the rows that a new store starts with, and ``manifest``
+    ``initial_rows`` holds, by station type, the rows that a new store starts with, and ``manifest``
     says when those were landed.
     """
 
@@ -38,7 +37,7 @@ class EndToEnd:
     folder: str
     ingestion: IngestionSettings
     preparation: PreparationSettings
-    initial_rows: Mapping[StationKind, DataFrame] | None = None
+    initial_rows: Mapping[str, DataFrame] = field(default_factory=dict)
     manifest: DataFrame | None = None
 
     @property
@@ -51,7 +50,9 @@ class EndToEnd:
 
     def run(self) -> FeatureTables:
         """Run the stages that have not finished yet and return the feature tables."""
-        for name, stage in (("ingest", self.refresh_stores), ("consolidate", self.consolidate), ("prepare", self.prepare)):
+        for name, stage in (
+            ("ingest", self.refresh_stores), ("consolidate", self.consolidate), ("prepare", self.prepare)
+        ):
             marker = f"{self.run_folder}/finished/{name}"
             if not exists(self.spark, marker):
                 stage()
@@ -66,23 +67,30 @@ class EndToEnd:
         def refresh(kind: StationKind) -> None:
             landed, store = landing_store(self.spark, landing, kind), self._store(kind)
             # Version n of a station store holds the first n landings, whichever run made them.
-            rows = landed.read_with_versions().where(F.col("version") >= store.version())
-            if kind == WEATHER:
-                rows = to_wide(rows, [kind.key, "ds", *kind.attributes], kind.measures)
-            store.replace(rows, landed.version() + 1)
+            store.replace(landed_days(landed, kind, since_version=store.version()), landed.version() + 1)
 
-        in_parallel(self.spark, *[partial(refresh, kind) for kind in KINDS])
+        in_parallel(self.spark, *[partial(refresh, kind) for kind in self.preparation.kinds])
 
     def consolidate(self) -> None:
         """Write ``wells_data`` and ``meteo_data`` from the station stores."""
-        writes = [partial(publish_consolidated, self._store(kind).read(), kind, self.run_folder) for kind in KINDS]
-        in_parallel(self.spark, *writes)
+
+        def publish(kind: StationKind) -> None:
+            publish_consolidated(self._store(kind).read(), kind, self.run_folder)
+
+        in_parallel(self.spark, *[partial(publish, kind) for kind in self.preparation.kinds])
 
     def prepare(self) -> None:
         """Write the feature tables from the consolidated ones."""
-        wells, weather = (read_table_if_present(self.spark, self.run_folder, kind.consolidated_table) for kind in KINDS)
-        prepare_features(self.catalog, wells, weather, self.run_folder, self.preparation)
+
+        def read(kind: StationKind) -> DataFrame:
+            if not has_table(self.spark, self.run_folder, kind.consolidated_table):
+                return empty_frame(self.spark, kind.schema)
+            return read_days(self.spark, self.run_folder, kind.consolidated_table, kind)
+
+        prepare_features(self.catalog, *map(read, self.preparation.kinds), self.run_folder, self.preparation)
 
     def _store(self, kind: StationKind) -> KeyedStore:
-        initial = (self.initial_rows or {}).get(kind) or empty_frame(self.spark, SCHEMAS[kind.landed_table])
+        initial = empty_frame(self.spark, kind.schema)
+        if kind.name in self.initial_rows:
+            initial = initial.unionByName(self.initial_rows[kind.name], allowMissingColumns=True)
         return open_station_store(initial, kind, f"{self.folder}/stores/{kind.name}")

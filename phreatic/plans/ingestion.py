@@ -11,29 +11,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import empty_frame, materialize
 from phreatic.operators.catalog import STATION, is_stale, stations_of, with_landing_age
+from phreatic.operators.panel import to_wide
 from phreatic.operators.sheets import VERDICT_SCHEMA, parse_weather_workbooks, parse_well_workbooks
 from phreatic.plans.downloading import join_answers
-from phreatic.session import empty_frame, materialize
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
 from phreatic.sources.store import KeyedStore
-from phreatic.sources.tables import SCHEMAS, write_table
+from phreatic.sources.tables import write_table
 from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import KINDS, WEATHER, WELL_LEVELS, WELLS, StationKind
 
-_PARSERS = {WELLS: parse_well_workbooks, WEATHER: parse_weather_workbooks}
+_PARSERS = {WELLS.name: parse_well_workbooks, WEATHER.name: parse_weather_workbooks}
 # Weather lands with one row per variable, so that a sheet never seen before needs no new column.
 _LANDED_SCHEMAS = {
-    WELLS: SCHEMAS[WELLS.landed_table],
-    WEATHER: "meteo_id string, ds date, variable string, system string, value double",
+    WELLS.name: WELLS.schema,
+    WEATHER.name: "meteo_id string, ds date, variable string, system string, value double",
 }
-_LANDED_VALUES = {WELLS: WELL_LEVELS, WEATHER: ("value",)}
+_LANDED_VALUES = {WELLS.name: WELL_LEVELS, WEATHER.name: ("value",)}
 
 
 def landing_store(spark: SparkSession, folder: str, kind: StationKind) -> KeyedStore:
     """The rows that ingestion has landed for one kind of station, each with its ``landed_on`` day."""
-    return KeyedStore(spark, f"{folder}/{kind.name}/landed", f"{_LANDED_SCHEMAS[kind]}, landed_on date", [kind.key])
+    return KeyedStore(
+        spark, f"{folder}/{kind.name}/landed", f"{_LANDED_SCHEMAS[kind.name]}, landed_on date", [kind.key]
+    )
+
+
+def landed_days(store: KeyedStore, kind: StationKind, since_version: int = 0) -> DataFrame:
+    """The current rows of a ``landing_store`` with a column per measure, as consolidation takes them."""
+    rows = store.read_with_versions().where(F.col("version") >= since_version)
+    if "variable" in rows.columns:
+        return to_wide(rows, [kind.key, "ds", *kind.attributes], kind.measures)
+    return rows.select(*kind.columns)
 
 
 def ingest(
@@ -62,7 +73,7 @@ def ingest(
         if pending.isEmpty():
             return pending
         # Stations may share a URL, so workbooks are fetched, parsed and reduced to days per URL.
-        parsed = _PARSERS[kind](scan_sheets(source.fetch(pending, timeout, settings.retries), "url"), "url")
+        parsed = _PARSERS[kind.name](scan_sheets(source.fetch(pending, timeout, settings.retries), "url"), "url")
         tried = materialize(join_answers(pending.drop(*untried.columns), parsed.verdicts))
         good = tried.where(F.col("failure").isNull())
         if not good.isEmpty():
@@ -111,7 +122,7 @@ def landing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed station, the days and values it holds and how often it landed since the last snapshot."""
 
     def summarise(kind: StationKind) -> DataFrame:
-        n_values = reduce(lambda left, right: left + right, map(F.count, _LANDED_VALUES[kind]))
+        n_values = reduce(lambda left, right: left + right, map(F.count, _LANDED_VALUES[kind.name]))
         landing = F.struct(
             "version",
             F.size(F.collect_set("ds")).cast("bigint").alias("n_days"),

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize
 from phreatic.operators.forecasting import forecast_days, forecast_series
 from phreatic.operators.kmeans import assign_clusters, fit_kmeans
 from phreatic.operators.levels import daily_levels
@@ -16,7 +17,6 @@ from phreatic.operators.series import hold_out, to_days, to_series
 from phreatic.operators.shapes import Shapes, standardise
 from phreatic.operators.silhouette import LANDMARKS, score_cluster_counts
 from phreatic.operators.smoothing import interpolate
-from phreatic.session import materialize, spread
 from phreatic.settings import PreparationSettings
 
 
@@ -50,13 +50,13 @@ class WellBranch:
     @cached_property
     def imputed(self) -> DataFrame:
         """The series table of ``trimmed_levels``, filled by seasonal decomposition; sparse wells are blank."""
-        series = spread(to_series(self.trimmed_levels(), "well_id", ["level"]), "well_id")
+        series = to_series(self.trimmed_levels(), "well_id", ["level"])
         return materialize(impute_series(series, protected=(), sparse_share=self.settings.sparse_share))
 
     @cached_property
     def shapes(self) -> Shapes:
         """The shapes of the imputed wells that have any level."""
-        return standardise(self.imputed, "well_id")
+        return standardise(self.imputed, "well_id", self.settings.segment_days)
 
     @cached_property
     def clusterings(self) -> DataFrame:
@@ -91,7 +91,7 @@ class WellBranch:
         """``yhat`` beside ``actual`` on each well's test days, fitted on its unimputed training levels."""
         settings = self.settings
         levels = self.trimmed_levels().where(F.col("ds").between(settings.train_start, settings.test_end))
-        series = spread(to_series(levels, "well_id", ["level"]), "well_id")
+        series = to_series(levels, "well_id", ["level"])
         split = hold_out(series, settings.train_start, settings.train_end, settings.test_end)
         forecasts = forecast_series(split, settings.test_start, F.size("held_out"))
         return forecast_days(forecasts, "well_id", settings.test_start, "held_out").drop("variable")

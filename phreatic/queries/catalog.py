@@ -12,9 +12,10 @@ from phreatic.operators.catalog import (
     rows_of_stations,
     with_landing_age,
 )
+from phreatic.frames import materialize
 from phreatic.operators.panel import null_non_finite
 from phreatic.queries.defaults import RUN_DATE, STALE_AFTER_DAYS
-from phreatic.session import materialize, scratch_folder
+from phreatic.session import scratch_folder
 from phreatic.sources.catalogs import rejected_entries, scan_catalogs, usable_entries
 from phreatic.sources.tables import read_table, write_table
 from phreatic.stations import KINDS, WELLS

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize
 from phreatic.operators.kmeans import assign_clusters, fit_kmeans
 from phreatic.operators.neighbours import similar_series
 from phreatic.operators.panel import station_profiles
@@ -12,7 +13,7 @@ from phreatic.operators.shapes import Shapes, date_coverage, shapes_by_group, st
 from phreatic.operators.silhouette import LANDMARKS, score_cluster_counts, silhouettes
 from phreatic.queries.defaults import PREPARATION
 from phreatic.queries.wells import well_branch
-from phreatic.session import materialize, scratch_folder
+from phreatic.session import scratch_folder
 from phreatic.sources.tables import read_table, write_table
 
 N_CLUSTERS = 5
@@ -34,8 +35,12 @@ def _systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _system_silhouettes(spark: SparkSession, data_dir: str, landmarks: int | None) -> DataFrame:
-    labels = _systems(spark, data_dir).select("well_id", F.lit("system").alias("labelling"), F.col("system").alias("label"))
-    return silhouettes(_shapes(spark, data_dir), labels, landmarks).drop("labelling").withColumnRenamed("label", "system")
+    labels = _systems(spark, data_dir).select(
+        "well_id", F.lit("system").alias("labelling"), F.col("system").alias("label")
+    )
+    return silhouettes(
+        _shapes(spark, data_dir), labels, landmarks
+    ).drop("labelling").withColumnRenamed("label", "system")
 
 
 def _clusters(shapes: Shapes) -> DataFrame:
@@ -67,7 +72,9 @@ def dtw_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtw_barycenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's typical shape, as an average under time warping."""
-    return barycenters(_shapes(spark, data_dir), _systems(spark, data_dir), "system").withColumnRenamed("size", "n_wells")
+    return barycenters(
+        _shapes(spark, data_dir), _systems(spark, data_dir), "system"
+    ).withColumnRenamed("size", "n_wells")
 
 
 def dtw_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

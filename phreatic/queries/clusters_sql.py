@@ -35,7 +35,8 @@ scored AS (
     SELECT well_id, system,
            min(distance) FILTER (other_system = system) AS own_distance,
            min(distance) FILTER (other_system <> system) AS other_distance,
-           coalesce((other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0), 0) AS silhouette
+           coalesce((other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0), 0)
+               AS silhouette
     FROM means GROUP BY well_id, system HAVING other_distance IS NOT NULL
 )
 SELECT *, avg(silhouette) OVER () AS mean_silhouette FROM scored

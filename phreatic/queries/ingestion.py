@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phreatic.frames import materialize
 from phreatic.operators.catalog import STATION, first_entries
 from phreatic.operators.sheets import sheet_summary
 from phreatic.operators.staging import check_staged_files, staged_rows
@@ -9,7 +10,7 @@ from phreatic.plans.downloading import archive_workbooks, retry_failed_downloads
 from phreatic.plans.ingestion import ingest, ingest_network, landing_store
 from phreatic.queries.catalog import stale_stations
 from phreatic.queries.defaults import INGESTION
-from phreatic.session import materialize, scratch_folder
+from phreatic.session import scratch_folder
 from phreatic.sources.downloads import HttpSource, MirrorSource
 from phreatic.sources.tables import read_table, write_table
 from phreatic.sources.workbooks import scan_sheets, sheet_cells, unreadable_files

@@ -83,7 +83,8 @@ STATION_DISTANCES = f"WITH RECURSIVE {_DISTANCES} SELECT * FROM distances"
 
 NEAREST_STATIONS = f"""
 WITH RECURSIVE {_DISTANCES}
-SELECT well_id, (row_number() OVER (PARTITION BY well_id ORDER BY distance, meteo_id))::INT AS nearness, meteo_id, distance
+SELECT well_id, (row_number() OVER (PARTITION BY well_id ORDER BY distance, meteo_id))::INT AS nearness,
+       meteo_id, distance
 FROM distances QUALIFY nearness <= 3
 """
 

@@ -1,6 +1,14 @@
 """What the queries of ``phreatic.queries.stores`` return."""
 
-from phreatic.queries.shared_sql import CALENDAR_DAY, FINITE, WEATHER_DOWNLOAD, WEATHER_PANEL, WELL_DOWNLOAD, WELL_PANEL, each
+from phreatic.queries.shared_sql import (
+    CALENDAR_DAY,
+    FINITE,
+    WEATHER_DOWNLOAD,
+    WEATHER_PANEL,
+    WELL_DOWNLOAD,
+    WELL_PANEL,
+    each,
+)
 from phreatic.stations import WELL_LEVELS
 
 CONSOLIDATE_WELLS = f"WITH {WELL_PANEL} SELECT * FROM well_panel"
@@ -53,7 +61,8 @@ SELECT well_id,
        count(*) FILTER (old_level IS NOT NULL AND new_level IS NOT NULL) AS n_kept,
        avg(new_level - old_level) AS mean_change, max(abs(new_level - old_level)) AS max_abs_change
 FROM (SELECT well_id, ds, level AS old_level FROM levels)
-FULL JOIN (SELECT well_id, ds, coalesce(manual_level, continue_level) AS new_level FROM well_download) USING (well_id, ds)
+FULL JOIN (SELECT well_id, ds, coalesce(manual_level, continue_level) AS new_level FROM well_download)
+    USING (well_id, ds)
 WHERE well_id IN (SELECT well_id FROM well_download)
 GROUP BY well_id
 """

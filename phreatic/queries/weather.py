@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize, spread
 from phreatic.operators import seasonal, smoothing, sparsity
 from phreatic.operators.features import DERIVED_FEATURES, add_weather_features
 from phreatic.operators.panel import daily_means, daily_panel
 from phreatic.operators.series import to_series
 from phreatic.plans.weather import WeatherBranch
 from phreatic.queries.defaults import PREPARATION
-from phreatic.session import materialize, scratch_folder, spread
+from phreatic.session import scratch_folder
 from phreatic.sources.tables import read_table, write_table, write_tables
 from phreatic.stations import (
     KINDS,
@@ -54,7 +55,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def profile(kind: StationKind) -> DataFrame:
         rows = read_table(spark, data_dir, kind.landed_table).withColumnRenamed(kind.key, "station_id")
-        counts = sparsity.station_null_profile(daily_means(rows, "station_id", kind.measures), "station_id", kind.measures)
+        counts = sparsity.station_null_profile(
+            daily_means(rows, "station_id", kind.measures), "station_id", kind.measures
+        )
         return counts.select(F.lit(kind.name).alias("station_type"), "*")
 
     return reduce(DataFrame.union, map(profile, KINDS))
@@ -64,15 +67,21 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily weather without the variables that the network mostly lacks; returns the evidence."""
     days = daily_means(read_table(spark, data_dir, "meteo_days"), "meteo_id", WEATHER_VARIABLES)
     profile = materialize(
-        sparsity.network_null_profile(days, "meteo_id", WEATHER_VARIABLES, PROTECTED_VARIABLES, PREPARATION.sparse_share)
+        sparsity.network_null_profile(
+            days, "meteo_id", WEATHER_VARIABLES, PROTECTED_VARIABLES, PREPARATION.sparse_share
+        )
+    )
+    write_table(
+        sparsity.drop_sparse_columns(daily_weather(spark, data_dir), profile), scratch_folder(spark), "daily_weather"
     )
-    write_table(sparsity.drop_sparse_columns(daily_weather(spark, data_dir), profile), scratch_folder(spark), "daily_weather")
     return profile
 
 
 def mask_sparse_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily weather with each optional variable blanked at the stations that mostly lack it."""
-    return sparsity.mask_sparse_series(daily_weather(spark, data_dir), "meteo_id", OPTIONAL_VARIABLES, PREPARATION.sparse_share)
+    return sparsity.mask_sparse_series(
+        daily_weather(spark, data_dir), "meteo_id", OPTIONAL_VARIABLES, PREPARATION.sparse_share
+    )
 
 
 def interpolate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +91,17 @@ def interpolate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily weather with every variable but rain replaced by its trailing mean."""
-    return smoothing.smooth(daily_weather(spark, data_dir), "meteo_id", SMOOTHED_VARIABLES, PREPARATION.smoothing_window)
+    return smoothing.smooth(
+        daily_weather(spark, data_dir), "meteo_id", SMOOTHED_VARIABLES, PREPARATION.smoothing_window
+    )
 
 
 def raw_vs_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training window's values before and after smoothing, to inspect what smoothing does."""
     panel = daily_weather(spark, data_dir, PREPARATION.train_start, PREPARATION.train_end)
-    return smoothing.compare_smoothing(panel, "meteo_id", SMOOTHED_VARIABLES, RAIN_VARIABLES, PREPARATION.smoothing_window)
+    return smoothing.compare_smoothing(
+        panel, "meteo_id", SMOOTHED_VARIABLES, RAIN_VARIABLES, PREPARATION.smoothing_window
+    )
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,9 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and variable, the training dates that are missing and how many imputation would fill."""
     panel = daily_weather(spark, data_dir, PREPARATION.train_start, PREPARATION.train_end)
     series = to_series(panel, "meteo_id", WEATHER_VARIABLES)
-    return seasonal.imputation_log(seasonal.audit_series(series, PROTECTED_VARIABLES, PREPARATION.sparse_share), "meteo_id")
+    return seasonal.imputation_log(
+        seasonal.audit_series(series, PROTECTED_VARIABLES, PREPARATION.sparse_share), "meteo_id"
+    )
 
 
 def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:

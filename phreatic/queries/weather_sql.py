@@ -25,7 +25,9 @@ FROM weather_long GROUP BY variable
 
 MASK_SPARSE_SERIES = f"""
 WITH {WEATHER_PANEL},
-sparse AS (SELECT meteo_id, {each("10 * count(@) <= 3 * count(*) AS no_@", OPTIONAL_VARIABLES)} FROM weather GROUP BY ALL)
+sparse AS (
+    SELECT meteo_id, {each("10 * count(@) <= 3 * count(*) AS no_@", OPTIONAL_VARIABLES)} FROM weather GROUP BY ALL
+)
 SELECT meteo_id, ds, prec, if(no_prec_1, NULL, prec_1) AS prec_1, t_prom, evap, velvto,
        if(no_hum_rel, NULL, hum_rel) AS hum_rel,
        {each("(no_@ AND weather.@ IS NOT NULL)::INT", OPTIONAL_VARIABLES, " + ")} AS n_masked

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize, spread
 from phreatic.functions.calendar import split_label
 from phreatic.operators import outages
 from phreatic.operators.encoding import add_dummies, dense_layout, indicator_names, indicator_vector
@@ -12,7 +13,7 @@ from phreatic.operators.seasonal import imputed_days
 from phreatic.plans.features import publish_split
 from phreatic.plans.wells import WellBranch
 from phreatic.queries.defaults import PREPARATION
-from phreatic.session import materialize, scratch_folder, spread
+from phreatic.session import scratch_folder
 from phreatic.sources.tables import read_table, write_table, write_tables
 
 LARGEST_GAP_LIMIT = 60
@@ -60,7 +61,9 @@ def truncate_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much recent history survives each choice of the longest tolerated gap."""
-    swept = outages.sweep_gap_limits(well_branch(spark, data_dir).recent_levels(), "well_id", "level", LARGEST_GAP_LIMIT)
+    swept = outages.sweep_gap_limits(
+        well_branch(spark, data_dir).recent_levels(), "well_id", "level", LARGEST_GAP_LIMIT
+    )
     return swept.withColumnsRenamed({"n_kept": "n_wells_kept", "n_cut": "n_wells_cut", "n_lost": "n_wells_lost"})
 
 

@@ -51,13 +51,16 @@ FROM levels JOIN numbered USING (well_id) WHERE ds BETWEEN gap_start AND gap_end
 TRUNCATE_AFTER_GAP = f"""
 WITH {WELL_PANEL}, {gaps_of("levels")},
 cuts AS (SELECT well_id, max(gap_end) AS cut_after FROM gaps WHERE gap_length > 25 GROUP BY ALL)
-SELECT well_id, ds, level, cut_after FROM levels LEFT JOIN cuts USING (well_id) WHERE cut_after IS NULL OR ds > cut_after
+SELECT well_id, ds, level, cut_after FROM levels LEFT JOIN cuts USING (well_id)
+WHERE cut_after IS NULL OR ds > cut_after
 """
 
 GAP_LIMIT_SWEEP = f"""
 WITH {WELL_PANEL}, {gaps_of("recent")},
 limits AS (SELECT unnest(range(1, 61))::INT AS max_days),
-cuts AS (SELECT max_days, well_id, max(gap_end) AS cut_after FROM limits JOIN gaps ON gap_length > max_days GROUP BY ALL),
+cuts AS (
+    SELECT max_days, well_id, max(gap_end) AS cut_after FROM limits JOIN gaps ON gap_length > max_days GROUP BY ALL
+),
 wells AS (
     SELECT max_days, well_id, cut_after,
            count(*) FILTER (cut_after IS NULL OR ds > cut_after) AS n_days,

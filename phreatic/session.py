@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space and helpers that shape how work is run."""
+"""The Spark session and its shared scratch space."""
 
 import tempfile
 import uuid
@@ -7,9 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,6 +20,11 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One preparation generates more classes than the default cache holds, and iterations reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep state for every station day, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,44 +57,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def stash(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose true size the optimiser then knows.
-
-    Use it before joining a result whose size cannot be told from its input, so that a small one is
-    broadcast and a large one never is.
-    """
-    path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly new ``columns`` through a generator, so that a later filter on them does not compute them again."""
-    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows that the optimiser can see through."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
-
-
-def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash-partition rows that are small but costly to process over all cores.
-
-    Adaptive execution sizes partitions by bytes and would hand such rows to a handful of tasks.
-    """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     inherit = inheritable_thread_target(spark)

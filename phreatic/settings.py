@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from phreatic.stations import WEATHER, WEATHER_VARIABLES, WELLS, StationKind
+
 
 @dataclass(frozen=True)
 class UtmZone:
@@ -53,7 +55,8 @@ class PreparationSettings:
     """Windows and limits of feature preparation; all lengths are in days.
 
     Both ends of a window count, so training holds ``train_length + 1`` days ending on ``train_end``
-    and the test window the ``horizon + 1`` days after it.
+    and the test window the ``horizon + 1`` days after it. Clustering takes time with the square of the
+    dates that all wells share; if they share years, average them over ``segment_days`` first.
     """
 
     train_end: date
@@ -65,18 +68,27 @@ class PreparationSettings:
     smoothing_window: int = 15
     min_clusters: int = 5
     max_clusters: int = 14
+    segment_days: int = 1
     seed: int = 42
     zone: UtmZone = UtmZone()
+    variables: tuple[str, ...] = WEATHER_VARIABLES
 
     def __post_init__(self) -> None:
         for name in ("horizon", "train_length", "max_gap", "history_length"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
-        if self.smoothing_window < 1:
-            raise ValueError("smoothing_window must be at least 1")
+        if min(self.smoothing_window, self.segment_days) < 1:
+            raise ValueError("smoothing_window and segment_days must be at least 1")
+        if not {"prec", "t_prom", "evap"} <= set(self.variables) or not all(map(str.isidentifier, self.variables)):
+            raise ValueError("variables must be plain names and include prec, t_prom and evap")
         if not 2 <= self.min_clusters <= self.max_clusters:
             raise ValueError("cluster counts must satisfy 2 <= min_clusters <= max_clusters")
 
+    @property
+    def kinds(self) -> tuple[StationKind, StationKind]:
+        """Wells, and weather stations that measure the ``variables``."""
+        return WELLS, WEATHER.measuring(self.variables)
+
     @property
     def train_start(self) -> date:
         return self.train_end - timedelta(days=self.train_length)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from phreatic.session import spread
+from phreatic.frames import spread
 from phreatic.stations import KINDS
 
 _TEXT_FIELDS = ("station_id", "url", "system", "subsystem")

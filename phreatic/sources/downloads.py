@@ -1,13 +1,17 @@
 """Where workbooks come from: the publishers' servers, or a table that mirrors them."""
 
 import http.client
+import re
+import socket
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -16,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phreatic.frames import spread, stash
 from phreatic.functions.failures import FAILURE_TYPE, failed
-from phreatic.session import spread
 
 _ANSWER_SCHEMA = f"url string, body binary, failure {FAILURE_TYPE}"
 # Client errors that asking again may cure: request timeout and too many requests.
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
+_TRANSPORT_ERRORS = (OSError, ValueError, http.client.HTTPException)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
 Transport = Callable[[str, float], bytes]
@@ -65,64 +70,81 @@ class MirrorSource:
         return answers.select("url", F.when(failure.isNull(), F.col("body")).alias("body"), failure.alias("failure"))
 
 
-def read_direct(url: str, timeout: float) -> bytes:
-    """GET ``url`` without any proxy."""
-    opener = urllib.request.build_opener(urllib.request.ProxyHandler({}))
-    with opener.open(urllib.request.Request(url, headers={"User-Agent": "phreatic"}), timeout=timeout) as answer:
-        return answer.read()
+def web_transports() -> tuple[Transport, Transport]:
+    """A direct connection and, to fall back on, one through the machine's proxy settings. Both verify TLS."""
 
+    def read(opener: urllib.request.OpenerDirector, url: str, timeout: float) -> bytes:
+        with opener.open(urllib.request.Request(url, headers={"User-Agent": "phreatic"}), timeout=timeout) as answer:
+            return answer.read()
 
-def read_with_defaults(url: str, timeout: float) -> bytes:
-    """GET ``url`` with the machine's own proxy settings."""
-    with urllib.request.urlopen(url, timeout=timeout) as answer:
-        return answer.read()
+    direct, proxied = urllib.request.build_opener(urllib.request.ProxyHandler({})), urllib.request.build_opener()
+    return partial(read, direct), partial(read, proxied)
 
 
 @dataclass(frozen=True)
 class HttpSource:
     """Downloads on the executors, ``connections`` URLs at a time in each task.
 
-    A download is tried with ``transport``, repeated up to ``retries`` times with pauses that double
-    from ``backoff`` seconds, and tried once more with ``fallback``. The result is lazy: write or
-    checkpoint it, or every use downloads again.
+    The answers are kept in the shared folder, so losing an executor later on repeats no download.
     """
 
-    transport: Transport = read_direct
-    fallback: Transport = read_with_defaults
+    open_transports: Callable[[], tuple[Transport, Transport]] = web_transports
     connections: int = 16
-    backoff: float = 0.05
 
     def fetch(self, urls: DataFrame, timeout: float, retries: int) -> DataFrame:
         schema = StructType.fromDDL(_ANSWER_SCHEMA)
         arrow_schema = to_arrow_schema(schema)
 
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            downloader = Downloader(*self.open_transports(), timeout, retries)
             with ThreadPoolExecutor(self.connections) as pool:
                 for batch in batches:
-                    for start in range(0, batch.num_rows, self.connections):
-                        chunk = batch["url"].slice(start, self.connections).to_pylist()
-                        answers = pool.map(lambda url: self.download(url, timeout, retries), chunk)
-                        yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
+                    for chunk in batched(batch["url"].to_pylist(), self.connections):
+                        yield pa.RecordBatch.from_pylist(list(pool.map(downloader.answer, chunk)), arrow_schema)
+
+        return stash(spread(urls.select("url").distinct(), "url").mapInArrow(download_all, schema))
+
+
+@dataclass
+class Downloader:
+    """One task's downloads.
 
-        return spread(urls.select("url").distinct(), "url").mapInArrow(download_all, schema)
+    A URL is tried with ``transport``, again up to ``retries`` times with pauses that double from ``backoff``
+    seconds, and once more with ``fallback``. A host whose name none of these could resolve is not asked again.
+    """
+
+    transport: Transport
+    fallback: Transport
+    timeout: float
+    retries: int
+    backoff: float = 0.05
+    unknown_hosts: set[str] = field(default_factory=set)
 
-    def download(self, url: str | None, timeout: float, retries: int) -> dict:
-        """The answer for one URL; a failure is a result, never an exception."""
-        if not (url or "").lower().startswith(("http://", "https://")):
+    def answer(self, url: str | None) -> dict:
+        """The row for one URL; a failure is a result, never an exception."""
+        site = re.match(r"(?i)https?://[^/?#]+", url or "")
+        if not site:
             return {"url": url, "failure": ("unreachable", "the catalog gives no HTTP URL")}
-        address = urllib.parse.quote(url, safe=_URL_PUNCTUATION)
-        for attempt in range(retries + 1):
-            time.sleep(self.backoff * 2 ** (attempt - 1) if attempt else 0)
+        if site[0] not in self.unknown_hosts:
+            try:
+                return {"url": url, "body": self._read(urllib.parse.quote(url, _URL_PUNCTUATION))}
+            except _TRANSPORT_ERRORS as error:
+                cause = getattr(error, "reason", error)
+                if not isinstance(cause, socket.gaierror):
+                    status = "timeout" if isinstance(cause, TimeoutError) else "unreachable"
+                    return {"url": url, "failure": (status, str(error))}
+                self.unknown_hosts.add(site[0])
+        return {"url": url, "failure": ("unreachable", "the name of the host cannot be resolved")}
+
+    def _read(self, url: str) -> bytes:
+        for attempt in range(self.retries + 1):
             try:
-                return {"url": url, "body": self.transport(address, timeout)}
-            except (OSError, ValueError, http.client.HTTPException) as error:
+                return self.transport(url, self.timeout)
+            except _TRANSPORT_ERRORS as error:
                 if _is_final(error):
                     break
-        try:
-            return {"url": url, "body": self.fallback(address, timeout)}
-        except (OSError, ValueError, http.client.HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return {"url": url, "failure": ("timeout" if timed_out else "unreachable", str(error))}
+                time.sleep(self.backoff * 2**attempt)
+        return self.fallback(url, self.timeout)
 
 
 def _is_final(error: Exception) -> bool:

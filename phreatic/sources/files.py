@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears at once or not at all even on object stores."""
     file_system, path = _resolve(spark, location)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phreatic.session import empty_frame
-from phreatic.sources.files import create_marker, list_markers
+from phreatic.frames import empty_frame
+from phreatic.sources.files import create_marker, list_markers, total_bytes
 
 
 class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
+    """A folder that holds the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     name: str
 
 
@@ -23,23 +25,23 @@ class KeyedStore:
 
     A write goes to a folder of its own and counts only once its marker exists. A stop at any moment
     therefore leaves every key wholly old or wholly new, and a write costs what it changes: there is
-    no folder per key and no rewrite of untouched rows. After ``max_changes`` writes the table is
-    folded into a new snapshot, which bounds the work of readers. Nothing is ever deleted;
-    ``obsolete_paths`` lists what a retention job may remove.
+    no folder per key and no rewrite of untouched rows. Beyond ``max_folders``, the recent folders are
+    merged into one, which bounds the work of readers. Nothing is ever deleted; ``obsolete_paths`` lists
+    what a retention job may remove.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], max_changes: int = 64
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], max_folders: int = 32
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.max_folders = max_folders
 
     def version(self) -> int:
         """Number of the last completed write, or -1 before the first."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return max((commit.last for commit in self._commits()), default=-1)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -54,11 +56,9 @@ class KeyedStore:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        versioned = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("version"))
-        self._write(versioned, version, is_snapshot=latest < 0)
-        live = self._live_commits()
-        if len(live) > self.max_changes:
-            self._write(self._current(live), version, is_snapshot=True)
+        self._write(rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("version")), version, version)
+        if len(live := self._live_commits()) > self.max_folders:
+            self._merge(live)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -69,27 +69,36 @@ class KeyedStore:
         return self._current(self._live_commits())
 
     def history(self) -> DataFrame:
-        """Every row written since the last snapshot, replaced ones included."""
+        """The current rows and those replaced since their folder was last merged; needs no join."""
         return self._scan(self._live_commits())
 
     def obsolete_paths(self) -> list[str]:
-        """Markers and data folders that a later snapshot has made unnecessary."""
+        """Markers and data folders that a merge has made unnecessary."""
         live = self._live_commits()
         names = [commit.name for commit in self._commits() if commit not in live]
         return [f"{self.folder}/{part}/{name}" for name in names for part in ("commits", "data")]
 
-    def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        name = f"{version:010d}-{'snapshot' if is_snapshot else 'change'}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/data/{name}")
         create_marker(self.spark, f"{self.folder}/commits/{name}")
 
+    def _merge(self, live: Sequence[_Commit]) -> None:
+        """Leave alone the folders that outweigh all later ones, so that a row is rewritten only a few times."""
+        sizes = [total_bytes(self.spark, f"{self.folder}/data/{commit.name}") for commit in live]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
+        self._write(self._current(live[start:]), live[start].first, live[-1].last)
+
     def _commits(self) -> list[_Commit]:
         names = list_markers(self.spark, f"{self.folder}/commits")
-        return sorted(_Commit(int(name.split("-")[0]), "-snapshot-" in name, name) for name in names)
+        return [_Commit(*map(int, name.split("-")[:2]), name) for name in names]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+        live = []
+        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last)):
+            if not live or commit.first > live[-1].last:
+                live.append(commit)
+        return live
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long")
@@ -97,12 +106,10 @@ class KeyedStore:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/data/{commit.name}" for commit in commits])
 
-    def _current(self, live: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(live)
-        if len(live) <= 1:
+    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if len(commits) <= 1:
             return rows
-        # Parquet statistics let this filter skip the snapshot, so only changed keys are aggregated.
-        changed = rows.where(F.col("version") > live[0].version)
-        newest = changed.groupBy(*self.keys).agg(F.max("version").alias("_newest"))
+        newest = self._scan(commits[1:]).groupBy(*self.keys).agg(F.max("version").alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col("version") == F.col("_newest"))
         return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns)

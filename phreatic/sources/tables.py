@@ -5,18 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.session import empty_frame, in_parallel
+from phreatic.session import in_parallel
 from phreatic.sources.files import exists
-from phreatic.stations import StationKind
-
-_WELL_DAYS = (
-    "well_id string, ds date, system string, subsystem string, "
-    "reference_level double, manual_level double, continue_level double"
-)
-_WEATHER_DAYS = (
-    "meteo_id string, ds date, system string, "
-    "prec double, prec_1 double, t_prom double, evap double, velvto double, hum_rel double"
-)
+from phreatic.stations import WEATHER, WELLS, StationKind
 
 SCHEMAS = {
     "station_catalog": (
@@ -38,10 +29,8 @@ SCHEMAS = {
         "meteo_id string, sheet string, date_header string, value_header string, "
         "fecha timestamp_ntz, valor double, received_at timestamp_ntz"
     ),
-    "well_days": _WELL_DAYS,
-    "meteo_days": _WEATHER_DAYS,
-    "wells_data": _WELL_DAYS,
-    "meteo_data": _WEATHER_DAYS,
+    WELLS.landed_table: WELLS.schema,
+    WEATHER.landed_table: WEATHER.schema,
 }
 
 
@@ -55,11 +44,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_table``, but a table that was never written has no rows."""
-    if not exists(spark, table_path(folder, name)):
-        return empty_frame(spark, SCHEMAS[name])
-    return read_table(spark, folder, name)
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds the table ``name``."""
+    return exists(spark, table_path(folder, name))
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -67,15 +54,16 @@ def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
-def read_landed(spark: SparkSession, folder: str, kind: StationKind) -> DataFrame:
-    """Read the landed rows of one kind of station.
+def read_days(spark: SparkSession, folder: str, name: str, kind: StationKind) -> DataFrame:
+    """Read a landed or consolidated table with the declared schema of its kind of station.
 
     Fails if the stored table lacks a column, which the declared schema would silently read as null.
     """
-    stored = spark.read.parquet(table_path(folder, kind.landed_table)).columns
+    path = table_path(folder, name)
+    stored = spark.read.parquet(path).columns
     if missing := [column for column in kind.columns if column not in stored]:
-        raise ValueError(f"table {kind.landed_table} in {folder} lacks the columns {', '.join(missing)}")
-    return read_table(spark, folder, kind.landed_table)
+        raise ValueError(f"table {name} in {folder} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(kind.schema).parquet(path)
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

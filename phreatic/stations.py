@@ -1,6 +1,7 @@
 """The two kinds of station in a network and the columns that describe them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 # Rain at two gauges, mean temperature, evaporation, wind speed and relative humidity.
 WEATHER_VARIABLES = ("prec", "prec_1", "t_prom", "evap", "velvto", "hum_rel")
@@ -38,6 +39,16 @@ class StationKind:
         """Columns of the landed and of the consolidated table, in order."""
         return (self.key, "ds", *self.attributes, *self.measures)
 
+    @property
+    def schema(self) -> str:
+        """The ``columns`` with their types, as DDL."""
+        types = {self.key: "string", "ds": "date", "system": "string", "subsystem": "string"}
+        return ", ".join(f"{name} {types.get(name, 'double')}" for name in self.columns)
+
+    def measuring(self, measures: Sequence[str]) -> "StationKind":
+        """The same kind of station with other measures, such as weather variables beyond the usual six."""
+        return replace(self, measures=tuple(measures))
+
 
 WELLS = StationKind(
     name="wells",

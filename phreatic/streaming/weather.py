@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize
 from phreatic.operators.features import add_rain_state
 from phreatic.operators.panel import daily_means, fill_calendar
 from phreatic.operators.readings import weather_readings
-from phreatic.session import materialize
 from phreatic.sources.store import KeyedStore
 from phreatic.streaming.jobs import StreamingJob, for_each_change
 
@@ -41,7 +41,9 @@ def corrected_daily_weather(rows: DataFrame, folder: str) -> StreamingJob:
             .groupBy(*_DAY, "fecha")
             .agg(F.max(F.struct("received_at", "value"))["value"].alias("value"))
         )
-        days.replace(winners.groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value")), batch_id)
+        days.replace(
+            winners.groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value")), batch_id
+        )
 
     return StreamingJob([for_each_change(rows, days, apply)], days.read)
 

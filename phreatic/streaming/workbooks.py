@@ -10,7 +10,9 @@ from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import WELLS
 from phreatic.streaming.jobs import StreamingJob, for_each_change
 
-_LEVELS_SCHEMA = "well_id string, ds date, file_id bigint, reference_level double, manual_level double, continue_level double"
+_LEVELS_SCHEMA = (
+    "well_id string, ds date, file_id bigint, reference_level double, manual_level double, continue_level double"
+)
 _QUARANTINE_SCHEMA = "file_id bigint, url string, status string, reason string"
 
 

@@ -22,7 +22,9 @@ def records(cells: dict, rename=str) -> list[dict]:
     headers, rows = headers_of(cells), {}
     for (row, column), value in sorted(cells.items()):
         if row > 1 and str(value).strip():
-            rows.setdefault(row, {})[rename(headers.get(column, ""))] = value.strip() if isinstance(value, str) else value
+            rows.setdefault(row, {})[
+                rename(headers.get(column, ""))
+            ] = value.strip() if isinstance(value, str) else value
     return list(rows.values())
 
 
@@ -45,7 +47,9 @@ def daily_values(station_type: str, sheets: dict) -> dict[tuple[date, str], floa
         headers = set(headers_of(cells).values())
         if station_type == "meteo" and {"fecha", "valor"} <= set(map(clean, headers)):
             variable = clean(name).replace("meteorologia_", "")
-            readings += [(to_day(row.get("fecha")), variable, to_number(row.get("valor"))) for row in records(cells, clean)]
+            readings += [
+                (to_day(row.get("fecha")), variable, to_number(row.get("valor"))) for row in records(cells, clean)
+            ]
         elif station_type == "wells" and name in ("Nivel Manual", "Nivel Continuo"):
             by_hand = name == "Nivel Manual"
             if not headers >= set(MANUAL_HEADERS if by_hand else LOGGER_HEADERS):
@@ -53,7 +57,9 @@ def daily_values(station_type: str, sheets: dict) -> dict[tuple[date, str], floa
             for row in records(cells):
                 moment, level, height = map(row.get, MANUAL_HEADERS)
                 readings.append((to_day(moment), "manual_level" if by_hand else "continue_level", to_number(level)))
-                readings.append((to_day(moment), "reference_level", to_number(height, locale=True) if by_hand else None))
+                readings.append(
+                    (to_day(moment), "reference_level", to_number(height, locale=True) if by_hand else None)
+                )
     groups = {}
     for ds, measure, value in readings:
         groups.setdefault((ds, measure), []).extend([] if value is None else [value])
@@ -62,7 +68,9 @@ def daily_values(station_type: str, sheets: dict) -> dict[tuple[date, str], floa
 
 def answered_stations(folder: str) -> list[tuple[dict, dict]]:
     """Each station's first entry with what its URL serves."""
-    served = {file["url"]: file for file in sorted(read_rows(folder, "source_workbooks"), key=lambda file: file["file_id"])}
+    served = {
+        file["url"]: file for file in sorted(read_rows(folder, "source_workbooks"), key=lambda file: file["file_id"])
+    }
     entries = sorted(read_rows(folder, "station_catalog"), key=lambda entry: -entry["entry_no"])
     firsts = {(entry["station_type"], entry["station_id"]): entry for entry in entries}
     return [(entry, served.get(entry["url"], {"body": None})) for entry in firsts.values()]

@@ -75,7 +75,11 @@ def _published() -> list[tuple]:
         ("u/html", 1.0, good),
         ("u/html", 20.0, b"<html>gone</html>"),
         ("u/bad-cell", 1.0, logger_workbook((MARCH[0], 1.0), (MARCH[1], "12,5"))),
-        ("u/no-header", 1.0, workbook({"Nivel Manual": [LOGGER_HEADERS], "Nivel Continuo": [LOGGER_HEADERS, [45000, 1]]})),
+        (
+            "u/no-header",
+            1.0,
+            workbook({"Nivel Manual": [LOGGER_HEADERS], "Nivel Continuo": [LOGGER_HEADERS, [45000, 1]]}),
+        ),
         ("u/undated", 1.0, workbook({"Nivel Continuo": [LOGGER_HEADERS, [None, 1.0]], "nivel manual ": []})),
         ("u/withdrawn", 1.0, good),
         ("u/withdrawn", 99.0, None),
@@ -155,7 +159,10 @@ def _weather_days(chance: random.Random) -> list[tuple]:
             warmth = round(8 * math.cos(day.timetuple().tm_yday / 58))
             rain = chance.choice([0, 0, 0, 0, 2.5, 0.5, -0.25])
             values = [rain, rain / 2, warmth, 5 + warmth / 4, chance.randint(1, 6), chance.randint(10, 60)]
-            kept = [float(value) if chance.random() < share else chance.choice([None, NAN]) for value, share in zip(values, shares)]
+            kept = [
+                float(value) if chance.random() < share else chance.choice([None, NAN])
+                for value, share in zip(values, shares)
+            ]
             rows.append((station, day, "A", *kept))
         return rows
 
@@ -176,7 +183,16 @@ def _weather_days(chance: random.Random) -> list[tuple]:
 def _readings() -> dict[str, list[tuple]]:
     noon, soon, late = datetime(2025, 1, 10, 12), datetime(2025, 1, 25, 23, 59), datetime(2025, 3, 17)
     levels = ["1.5", "1.5", " 2 ", "+3.", "-.5", "1E+2", "1e999", "12,5", "1.5d", "0x1p3", "\t1", "NaN", "", " ", None]
-    moments = [" 2025-01-10 ", "2025-01-12T08:00", "2025-01-12 08:00:59", "2025-02-30", "2025-01-10 24:00", "10/01/2025", "", None]
+    moments = [
+        " 2025-01-10 ",
+        "2025-01-12T08:00",
+        "2025-01-12 08:00:59",
+        "2025-02-30",
+        "2025-01-10 24:00",
+        "10/01/2025",
+        "",
+        None,
+    ]
     heights = [("2.300,45", None), ("2300.45", NAN), ("1,2,3", None), ("1,2,3", 7.0), (" ", INFINITY), ("1e3", None)]
     spellings = [
         ("Meteorología - T Prom", "Fecha", "Valor"),
@@ -186,7 +202,9 @@ def _readings() -> dict[str, list[tuple]]:
         ("Prec", " Fecha", "Valor"),
         ("Prec", None, None),
     ]
-    values = [(noon, 1.0, soon), (noon, 1.0, soon), (noon, 4.0, late), (noon, 2.0, late), (soon, NAN, late), (None, 9.0, late)]
+    values = [
+        (noon, 1.0, soon), (noon, 1.0, soon), (noon, 4.0, late), (noon, 2.0, late), (soon, NAN, late), (None, 9.0, late)
+    ]
     manual = [(moment, *height) for moment in moments for height in heights]
     return {
         "logger_readings": [
@@ -198,10 +216,21 @@ def _readings() -> dict[str, list[tuple]]:
             ("nowhere", noon, "ERR " + "0F" * 5000, datetime(2025, 3, 16, 23, 59)),
         ],
         "manual_readings": [
-            (number, ["W 1", "fresh", "w 1 "][number % 3], moment, [number, NAN][number % 7 == 3], text, height, "", soon)
+            (
+                number,
+                ["W 1", "fresh", "w 1 "][number % 3],
+                moment,
+                [number, NAN][number % 7 == 3],
+                text,
+                height,
+                "",
+                soon,
+            )
             for number, (moment, text, height) in enumerate(manual)
         ],
-        "meteo_readings": [(station, *spelling, *value) for station in ("M.1", "m.1") for spelling in spellings for value in values],
+        "meteo_readings": [
+            (station, *spelling, *value) for station in ("M.1", "m.1") for spelling in spellings for value in values
+        ],
     }
 
 

@@ -7,6 +7,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from phreatic.frames import materialize
 from phreatic.kernels.dtw import pair_costs
 from phreatic.operators.kmeans import assign_clusters, fit_kmeans
 from phreatic.operators.neighbours import similar_series
@@ -18,7 +19,6 @@ from phreatic.plans.wells import WellBranch
 from phreatic.queries import clusters
 from phreatic.queries.clusters_sql import SERIES_VECTORS, SILHOUETTE_BY_SYSTEM
 from phreatic.queries.stores_sql import CONSOLIDATE_WELLS
-from phreatic.session import materialize
 from phreatic.settings import PreparationSettings
 from tests.brute_force import dtw_distance, silhouette_values
 from tests.support import as_rows, assert_same_rows, day, frame, panel, run_sql
@@ -34,7 +34,9 @@ def planted(n_each: int, length: int = 24) -> dict[str, list[float]]:
     random = np.random.default_rng(1)
     forms = {"fall": np.negative, "hill": lambda t: 1 - 2 * t * t, "rise": np.positive, "wave": lambda t: np.cos(6 * t)}
     return {
-        f"{name} {number}": list(form(np.linspace(0, 1, length) ** random.uniform(0.7, 1.4) * 2 - 1) + random.normal(0, 0.1, length))
+        f"{name} {number}": list(
+            form(np.linspace(0, 1, length) ** random.uniform(0.7, 1.4) * 2 - 1) + random.normal(0, 0.1, length)
+        )
         for name, form in forms.items()
         for number in range(n_each)
     }
@@ -71,7 +73,10 @@ def systems(data_dir, vectors) -> dict[str, str | None]:
 
 @pytest.fixture(scope="module")
 def members(vectors, systems) -> dict[str, list[list[float]]]:
-    return {system: [z for well, z in vectors.items() if systems[well] == system] for system in set(systems.values()) - {None}}
+    return {
+        system: [z for well, z in vectors.items() if systems[well] == system]
+        for system in set(systems.values()) - {None}
+    }
 
 
 def test_shapes_use_the_dates_that_all_series_with_a_value_share(spark):
@@ -81,13 +86,21 @@ def test_shapes_use_the_dates_that_all_series_with_a_value_share(spark):
     assert_same_rows(shapes.vectors, [("a", [-1.0, 1.0]), ("flat", [0.0, 0.0])])
 
 
+def test_segments_shorten_the_shapes(spark):
+    shapes = standardise(to_series(panel(spark, a=[1, 5, 0, 9, 7]), "id", ["value"]), "id", segment_days=3)
+    assert shapes.dates == [day(0), day(3)]
+    assert_same_rows(shapes.vectors, [("a", [-1.0, 1.0])])
+
+
 def test_planted_groups_are_recovered_whatever_the_partitioning(spark):
     series = planted(20)
     results = []
     for shapes in (shapes_of(spark, series, 1), shapes_of(spark, dict(reversed(series.items())), 5)):
         results.append(sorted(assign_clusters(shapes, fit_kmeans(shapes, [4], seed=42)).collect()))
     assert results[0] == results[1]
-    assert {(row.id.split()[0], row.cluster) for row in results[0]} == {("fall", 0), ("hill", 1), ("rise", 2), ("wave", 3)}
+    assert {(row.id.split()[0], row.cluster) for row in results[0]} == {
+        ("fall", 0), ("hill", 1), ("rise", 2), ("wave", 3)
+    }
 
 
 def test_there_are_no_more_clusters_than_distinct_series(spark):
@@ -122,20 +135,30 @@ def test_every_k_is_scored_and_the_best_marked(spark, data_dir, vectors):
         assert wells.cluster.nunique() == k
         assert_numbered_by_least_member(dict(zip(wells.well_id, wells.cluster)))
         assert np.allclose(wells.inertia, (wells.distance**2).mean())
-        assert np.allclose(wells.silhouette, fmean(silhouette_values([vectors[w] for w in wells.well_id], list(wells.cluster))))
+        assert np.allclose(
+            wells.silhouette, fmean(silhouette_values([vectors[w] for w in wells.well_id], list(wells.cluster)))
+        )
     ks = result.groupby("k").first()
-    score = (ks.silhouette - ks.silhouette.min()) / np.ptp(ks.silhouette) + (ks.inertia.max() - ks.inertia) / np.ptp(ks.inertia)
+    score = (ks.silhouette - ks.silhouette.min()) / np.ptp(ks.silhouette) + (
+        ks.inertia.max() - ks.inertia
+    ) / np.ptp(ks.inertia)
     assert list(ks.index) == list(range(2, 16)) and np.allclose(ks.score, score)
     assert list(ks.index[ks.is_best]) == [score.idxmax()]
 
 
 @pytest.mark.parametrize(
     ("inertias", "qualities", "scores", "best"),
-    [([10, 4, 2], [0.5, 0.4, 0.1], [1.0, 1.5, 1.0], 6), ([3, 2, 1], [1, 0.5, 0], [1.0] * 3, 5), ([3, 2, 1], [1] * 3, [None] * 3, 5)],
+    [
+        ([10, 4, 2], [0.5, 0.4, 0.1], [1.0, 1.5, 1.0], 6),
+        ([3, 2, 1], [1, 0.5, 0], [1.0] * 3, 5),
+        ([3, 2, 1], [1] * 3, [None] * 3, 5),
+    ],
 )
 def test_ties_and_constant_measures_choose_the_smallest_k(spark, inertias, qualities, scores, best):
     ranked = rank_ks(frame(spark, "k int, inertia double, silhouette double", zip([5, 6, 7], inertias, qualities)))
-    assert_same_rows(ranked.select("k", "score", "is_best"), [(k, score, k == best) for k, score in zip([5, 6, 7], scores)])
+    assert_same_rows(
+        ranked.select("k", "score", "is_best"), [(k, score, k == best) for k, score in zip([5, 6, 7], scores)]
+    )
 
 
 def test_the_clustering_job_finds_tight_groups(spark, data_dir, vectors):
@@ -154,14 +177,22 @@ def test_the_clustering_job_finds_tight_groups(spark, data_dir, vectors):
 )
 def test_tiny_networks_are_labelled(spark, starts, expected):
     levels = [1.0, 2.0, 3.0, 4.0, 3.0, 1.0]
-    rows = [(well, day(start + at), None, None, None, level) for well, start in starts.items() for at, level in enumerate(levels)]
-    wells = WellBranch(frame(spark, "well_days", [*rows, ("never read", day(3))]), PreparationSettings(date(2024, 12, 31)))
+    rows = [
+        (well, day(start + at), None, None, None, level)
+        for well, start in starts.items()
+        for at, level in enumerate(levels)
+    ]
+    wells = WellBranch(
+        frame(spark, "well_days", [*rows, ("never read", day(3))]), PreparationSettings(date(2024, 12, 31))
+    )
     assert_same_rows(wells.labels(), [*zip(starts, expected), ("never read", None)])
 
 
 def test_wells_are_assigned_to_the_nearest_system_mean(spark, data_dir, vectors, systems, members):
     means = {system: np.mean(series, axis=0) for system, series in members.items()}
-    nearest = {well: min((dtw_distance(z, mean), system) for system, mean in means.items()) for well, z in vectors.items()}
+    nearest = {
+        well: min((dtw_distance(z, mean), system) for system, mean in means.items()) for well, z in vectors.items()
+    }
     inertia = fmean(distance**2 for distance, _ in nearest.values())
     expected = [(well, systems[well], system, distance, inertia) for well, (distance, system) in nearest.items()]
     assert_same_rows(clusters.dtw_assign(spark, data_dir), expected, 1e-7)
@@ -170,7 +201,9 @@ def test_wells_are_assigned_to_the_nearest_system_mean(spark, data_dir, vectors,
 def test_equally_near_centroids_tie_to_the_least_label_across_tiles(spark):
     centroids = [("c", [0.0, 1.0]), ("b", [0.0, 1.0 + 1e-10]), ("a", [0.0, 1.1]), ("d", [5.0, 5.0])]
     shapes = shapes_of(spark, {"x": [0.0, 1.0], "y": [5.0, 4.0]})
-    found = nearest_centroids(shapes, frame(spark, "name string, centroid array<double>", centroids), "name", part_rows=1)
+    found = nearest_centroids(
+        shapes, frame(spark, "name string, centroid array<double>", centroids), "name", part_rows=1
+    )
     assert_same_rows(found, [("x", "b", 0.0), ("y", "d", 1.0)])
 
 
@@ -179,7 +212,9 @@ def test_barycenters_improve_on_the_plain_mean(spark, data_dir, members):
     assert {row.system: row.n_wells for row in rows} == {system: len(series) for system, series in members.items()}
     for row in rows:
         series = members[row.system]
-        costs = [fmean(dtw_distance(z, centre) ** 2 for z in series) for centre in (np.mean(series, axis=0), row.centroid)]
+        costs = [
+            fmean(dtw_distance(z, centre) ** 2 for z in series) for centre in (np.mean(series, axis=0), row.centroid)
+        ]
         assert [row.start_cost, row.cost] == pytest.approx(costs, abs=1e-7) and row.cost <= row.start_cost
         assert len(series) > 1 or np.allclose(row.centroid, series[0])
     assert sum(row.n_wells * row.cost for row in rows) < 0.9 * sum(row.n_wells * row.start_cost for row in rows)
@@ -187,7 +222,9 @@ def test_barycenters_improve_on_the_plain_mean(spark, data_dir, members):
 
 def test_a_group_warped_in_parts_has_the_same_barycenter(spark):
     series = planted(3)
-    shapes, labels = shapes_of(spark, series), frame(spark, "id string, family string", [(name, "all") for name in series])
+    shapes, labels = shapes_of(spark, series), frame(
+        spark, "id string, family string", [(name, "all") for name in series]
+    )
     assert_same_rows(barycenters(shapes, labels, "family", 1, part_rows=1), barycenters(shapes, labels, "family", 1))
 
 
@@ -195,7 +232,9 @@ def test_silhouettes_are_exact_across_tiles_and_labellings(spark):
     series = planted(6) | {"twin a": [1.0] * 24, "twin b": [1.0] * 24, "twin c": [1.0] * 24}
     labellings = {1: [name[0] for name in series], 2: [*"xy" * 12, "p", "p", "lone"], 3: ["same"] * len(series)}
     rows = [(name, number, label) for number, labels in labellings.items() for name, label in zip(series, labels)]
-    found = silhouettes(shapes_of(spark, series), frame(spark, "id string, labelling int, label string", rows), tile_rows=7)
+    found = silhouettes(
+        shapes_of(spark, series), frame(spark, "id string, labelling int, label string", rows), tile_rows=7
+    )
     expected = [
         (name, number, value)
         for number in (1, 2)
@@ -223,7 +262,9 @@ def assert_nearly_nearest(rows: list, series: dict[str, list[float]], count: int
     assert sorted(row[:2] for row in rows) == sorted((name, rank + 1) for name in series for rank in range(count))
     assert len({(row[0], row.other_id) for row in rows if row[0] != row.other_id}) == len(rows)
     assert sorted(rows) == sorted(rows, key=lambda row: (row[0], row.distance, row.other_id))
-    assert [row.distance for row in rows] == pytest.approx([distances[place[row[0]], place[row.other_id]] for row in rows], abs=1e-7)
+    assert [row.distance for row in rows] == pytest.approx(
+        [distances[place[row[0]], place[row.other_id]] for row in rows], abs=1e-7
+    )
     assert sum(row.distance for row in rows) <= 1.05 * np.sort(distances)[:, 1 : count + 1].sum()
 
 

@@ -14,8 +14,8 @@ from phreatic.queries.spatial_sql import MATCH_WEATHER
 from phreatic.queries.weather import prepare_weather
 from phreatic.queries.wells import prepare_wells
 from phreatic.sources.downloads import MirrorSource
-from phreatic.sources.tables import read_table
-from phreatic.stations import KINDS, WEATHER_VARIABLES
+from phreatic.sources.tables import read_days, read_table
+from phreatic.stations import KINDS, WEATHER_VARIABLES, WELLS
 from tests.support import as_rows, assert_same_rows, day, frame, read_rows, run_sql, write_tables
 from tests.workbooks import logger_workbook, serial, workbook
 
@@ -37,19 +37,33 @@ def test_features_are_the_prepared_wells_with_their_best_prepared_weather(spark,
         meteo_days=[(*key, None, *values[: len(WEATHER_VARIABLES)]) for key, values in weather.items()],
     )
     expected = [
-        (well, ds, "train" if ds.year < 2025 else "test", station, height, level, wells[well, ds].cluster, *weather[station, ds], rest[-1])
+        (
+            well,
+            ds,
+            "train" if ds.year < 2025 else "test",
+            station,
+            height,
+            level,
+            wells[well, ds].cluster,
+            *weather[station, ds],
+            rest[-1],
+        )
         for well, ds, station, height, level, *rest in as_rows(run_sql(prepared, MATCH_WEATHER))
     ]
     tables = FeatureTables.read(spark, output)
     assert_same_rows(tables.all_data, expected)
     assert_same_rows(tables.train, [row for row in expected if row[2] == "train"])
     assert_same_rows(tables.test, [row for row in expected if row[2] == "test"])
-    names = sorted({name for row in expected for name in row[-1]}, key=lambda name: (name.startswith("meteo_id_"), name))
+    names = sorted(
+        {name for row in expected for name in row[-1]}, key=lambda name: (name.startswith("meteo_id_"), name)
+    )
     assert [row["name"] for row in read_rows(output, "indicator_names")] == names
 
 
 def test_preparation_keeps_its_reports(output):
-    reports = ["well_imputation_log", "weather_imputation_log", "forecast_log", "forecast_metrics", "station_assignment"]
+    reports = [
+        "well_imputation_log", "weather_imputation_log", "forecast_log", "forecast_metrics", "station_assignment"
+    ]
     assert all(read_rows(output, name) for name in reports)
     assert sum(row["is_best"] for row in read_rows(output, "cluster_scores")) == 1
 
@@ -60,7 +74,9 @@ def test_wide_export_spells_out_the_dummies_and_drops_empty_variables(spark, out
     names = [row["name"] for row in read_rows(output, "indicator_names")]
     wide = export_wide(tables, str(tmp_path)).toArrow()
     assert not {"prec_1", "meteo_id", "dummies"} & set(wide.column_names)
-    expected = [(row.well_id, row.ds, *[int(name in row.dummies) for name in names]) for row in tables.all_data.collect()]
+    expected = [
+        (row.well_id, row.ds, *[int(name in row.dummies) for name in names]) for row in tables.all_data.collect()
+    ]
     assert_same_rows(wide.select([0, 1, *range(wide.num_columns - len(names), wide.num_columns)]), expected)
 
 
@@ -72,24 +88,14 @@ def small_network(folder: Path) -> str:
     return write_tables(
         folder,
         station_catalog=[(number, *station, "S", None, 5e5, 7e6) for number, station in enumerate(stations)],
-        source_workbooks=[(1, "w", None, 1.0, logger_workbook(*((ds, 2.0) for ds in days[4:]))), (2, "m", None, 20.0, heat)],
+        source_workbooks=[
+            (1, "w", None, 1.0, logger_workbook(*((ds, 2.0) for ds in days[4:]))), (2, "m", None, 20.0, heat)
+        ],
         well_days=[(well, ds, "S", None, None, 1.0) for well in ("refreshed", "failing") for ds in days],
         meteo_days=[("M", ds, "S", 0.0, None, 10.0, 3.0) for ds in days],
     )
 
 
-SMALL_NETWORK_FEATURES = [
-    ("failing", "train", 1.0, 20.0, None, 6),
-    ("failing", "test", 1.0, 20.0, None, 4),
-    ("refreshed", "train", 2.0, 20.0, None, 2),
-    ("refreshed", "test", 2.0, 20.0, None, 4),
-]
-
-
-def summary(tables: FeatureTables):
-    return tables.all_data.groupBy("well_id", "split", "level", "t_prom", "evap").count()
-
-
 def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark, tmp_path, monkeypatch):
     data = small_network(tmp_path / "data")
     job = EndToEnd(
@@ -98,7 +104,7 @@ def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark
         str(tmp_path / "work"),
         INGESTION,
         PREPARATION,
-        {kind: read_table(spark, data, kind.landed_table) for kind in KINDS},
+        {kind.name: read_table(spark, data, kind.landed_table) for kind in KINDS},
     )
 
     def stop(_: EndToEnd) -> None:
@@ -109,19 +115,46 @@ def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark
         job.run()
     with monkeypatch.context() as patch:
         patch.setattr(EndToEnd, "refresh_stores", stop)
-        assert_same_rows(summary(job.run()), SMALL_NETWORK_FEATURES)
+        main(["run", data, job.folder, "--mirror", "--run-date", "2025-04-01", "--train-end", "2024-12-31"])
+    features = job.run().all_data.groupBy("well_id", "split", "level", "t_prom", "evap").count()
+    expected = [
+        ("failing", "train", 1.0, 20.0, None, 6),
+        ("failing", "test", 1.0, 20.0, None, 4),
+        ("refreshed", "train", 2.0, 20.0, None, 2),
+        ("refreshed", "test", 2.0, 20.0, None, 4),
+    ]
+    assert_same_rows(features, expected)
 
     revived = MirrorSource(frame(spark, "source_workbooks", [(3, "dead", None, 1.0, logger_workbook((day(400), 7.0)))]))
     following = replace(job, source=revived, ingestion=replace(INGESTION, run_date=date(2025, 4, 2)))
     following.refresh_stores()
     following.consolidate()
-    wells = read_table(spark, following.run_folder, "wells_data").groupBy("well_id", "continue_level").count()
+    wells = read_days(spark, following.run_folder, "wells_data", WELLS).groupBy("well_id", "continue_level").count()
     assert_same_rows(wells, [("refreshed", 2.0, 6), ("failing", 7.0, 1)])
 
 
-def test_command_line_runs_all_stages(spark, tmp_path, capsys):
-    data, work = small_network(tmp_path / "data"), str(tmp_path / "work")
-    main(["run", data, work, "--mirror", "--wide", "--run-date", "2025-04-01", "--train-end", "2024-12-31", "--zone", "19S"])
-    assert "8 training rows, 8 test rows" in capsys.readouterr().out
-    assert_same_rows(summary(FeatureTables.read(spark, f"{work}/runs/2025-04-01")), SMALL_NETWORK_FEATURES)
-    assert len(read_rows(f"{work}/runs/2025-04-01", "wide_features")) == 16
+def test_commands_chain_and_carry_an_extra_variable(spark, tmp_path, capsys):
+    data, landing, features = small_network(tmp_path / "data"), str(tmp_path / "landing"), str(tmp_path / "features")
+    variables = ["--variables", "prec,t_prom,evap,presion"]
+    main(["ingest", data, landing, "--mirror", "--run-date", "2025-04-01", "--timeout", "25"])
+    main(["consolidate", landing, data, *variables])
+    main(
+        [
+            "prepare",
+            data,
+            features,
+            "--train-end",
+            "2024-12-31",
+            "--horizon",
+            "1",
+            "--zone",
+            "19S",
+            "--wide",
+            *variables,
+        ]
+    )
+
+    assert "2 training rows, 2 test rows" in capsys.readouterr().out
+    wide = read_rows(features, "wide_features")
+    assert {(row["well_id"], row["level"], row["presion"]) for row in wide} == {("refreshed", 2.0, 20.0)}
+    assert "evap" not in wide[0]

@@ -16,7 +16,16 @@ from phreatic.queries.weather_sql import WEATHER_FEATURES
 from phreatic.sources.tables import read_table
 from phreatic.stations import PROTECTED_VARIABLES, RAIN_VARIABLES, WEATHER_VARIABLES
 from tests.brute_force import impute, trailing_mean
-from tests.support import as_rows, assert_matches_sql, assert_same_rows, frame, run_sql, series_of, training_series, write_tables
+from tests.support import (
+    as_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    run_sql,
+    series_of,
+    training_series,
+    write_tables,
+)
 
 
 def smoothed(variable: str, values) -> list:
@@ -66,7 +75,9 @@ def test_prepared_weather_is_history_then_a_dry_forecast(spark, odd_dir, covaria
     days = {(key[0], ds) for key, history in histories.items() for ds in [*history, *actuals.get(key, {})]}
     prepared = weather.prepare_weather(spark, odd_dir)
     rows = as_rows(prepared.select("meteo_id", "ds", *WEATHER_VARIABLES))
-    assert_same_rows(rows, [(station, ds, *[value(station, name, ds) for name in WEATHER_VARIABLES]) for station, ds in days])
+    assert_same_rows(
+        rows, [(station, ds, *[value(station, name, ds) for name in WEATHER_VARIABLES]) for station, ds in days]
+    )
 
     own_values = write_tables(tmp_path, meteo_days=[(*row[:2], None, *row[2:]) for row in rows])
     assert_matches_sql(prepared.select("meteo_id", "ds", *DERIVED_FEATURES), own_values, WEATHER_FEATURES)
@@ -130,7 +141,11 @@ def test_components_add_up_and_fit_the_temperatures(spark, any_dir):
     days = table.to_pandas()
     assert np.allclose(days.trend + days.yearly, days.yhat)
     training = days[(days.variable == "t_prom") & (days.ds <= PREPARATION.train_end)].dropna()
-    ratios = [np.sqrt(((s.actual - s.yhat) ** 2).mean()) / s.actual.std() for _, s in training.groupby("meteo_id") if len(s) >= 600]
+    ratios = [
+        np.sqrt(((s.actual - s.yhat) ** 2).mean()) / s.actual.std()
+        for _, s in training.groupby("meteo_id")
+        if len(s) >= 600
+    ]
     assert ratios and max(ratios) < 0.6
 
 

@@ -30,13 +30,17 @@ def assert_maps(spark, function, expected: dict, kind="string") -> None:
 def test_number_parser_accepts_exactly_the_decimal_grammar(spark):
     grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
     short = ["".join(letters) for length in range(5) for letters in product("1.+-e d,\t\n", repeat=length)]
-    texts = [*short, "0x1p3", "0X1P3", "1f", "NaN", "-inf", "+Infinity", "1e999", "1e-999", "٣", "1٣1", "1_0", "1.7e308"]
+    texts = [
+        *short, "0x1p3", "0X1P3", "1f", "NaN", "-inf", "+Infinity", "1e999", "1e-999", "٣", "1٣1", "1_0", "1.7e308"
+    ]
     expected = [float(text) if grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
     assert evaluate(spark, parse_number, texts) == expected
 
 
 def test_locale_numbers_drop_dots_and_read_the_comma(spark):
-    cases = {"2.300,45": 2300.45, " -7,5 ": -7.5, "2300.45": 230045.0, "1,2,3": None, "3 m": None, ".": None, None: None}
+    cases = {
+        "2.300,45": 2300.45, " -7,5 ": -7.5, "2300.45": 230045.0, "1,2,3": None, "3 m": None, ".": None, None: None
+    }
     assert_maps(spark, parse_locale_number, cases)
 
 
@@ -46,7 +50,16 @@ def test_numeric_cells_bypass_the_locale_parser(spark):
 
 def test_only_valid_iso_moments_give_a_day(spark):
     good = ["2024-02-29", " 2024-02-29 23:59 ", "2024-02-29T00:00:59"]
-    bad = ["2023-02-29", "2024-2-29", "29/02/2024", "2024", "2024-02-29 24:00", "2024-02-29 10", "2024-02-29\n", "0000-01-01"]
+    bad = [
+        "2023-02-29",
+        "2024-2-29",
+        "29/02/2024",
+        "2024",
+        "2024-02-29 24:00",
+        "2024-02-29 10",
+        "2024-02-29\n",
+        "0000-01-01",
+    ]
     assert_maps(spark, parse_day, dict.fromkeys(good, date(2024, 2, 29)) | dict.fromkeys(bad))
 
 
@@ -66,7 +79,9 @@ def test_labels_are_cleaned_but_not_trimmed(spark):
 
 
 def test_march_is_fall_and_plateau_rain(spark):
-    [flags] = evaluate(spark, lambda ds: F.struct(*[v.alias(k) for k, v in season_flags(ds).items()]), [date(2024, 3, 9)], "date")
+    [flags] = evaluate(
+        spark, lambda ds: F.struct(*[v.alias(k) for k, v in season_flags(ds).items()]), [date(2024, 3, 9)], "date"
+    )
     assert flags.asDict() == {"summer": 0, "fall": 1, "winter": 0, "spring": 0, "high_plateau": 1}
 
 
@@ -84,6 +99,8 @@ def test_both_ends_of_each_window_count(spark):
 
 def test_settings_reject_nonsense():
     assert UtmZone.parse("33N") == UtmZone(33, south=False)
-    for build in (lambda: UtmZone.parse("19"), lambda: UtmZone(61), lambda: PreparationSettings(date.today(), horizon=-1)):
+    for build in (
+        lambda: UtmZone.parse("19"), lambda: UtmZone(61), lambda: PreparationSettings(date.today(), horizon=-1)
+    ):
         with pytest.raises(ValueError):
             build()

@@ -32,7 +32,13 @@ def test_every_station_gets_its_true_outcome(spark, any_dir):
 def test_wells_land_their_daily_levels(spark, any_dir):
     levels = ("reference_level", "manual_level", "continue_level")
     expected = [
-        (entry["station_id"], ds, entry["system"], entry["subsystem"] or "", *[values.get((ds, name)) for name in levels])
+        (
+            entry["station_id"],
+            ds,
+            entry["system"],
+            entry["subsystem"] or "",
+            *[values.get((ds, name)) for name in levels],
+        )
         for entry, _, _, values in expected_run(any_dir)
         if entry["station_type"] == "wells"
         for ds in {ds for ds, _ in values}
@@ -61,7 +67,15 @@ def test_second_download_covers_only_the_failures(spark, any_dir):
 
 def test_scan_returns_every_cell(spark, any_dir):
     expected = [
-        (file["file_id"], index, row, column, name, cells.get((1, column)), *((value, None) if isinstance(value, str) else (None, value)))
+        (
+            file["file_id"],
+            index,
+            row,
+            column,
+            name,
+            cells.get((1, column)),
+            *((value, None) if isinstance(value, str) else (None, value)),
+        )
         for file in read_rows(any_dir, "source_workbooks")
         for index, (name, cells) in enumerate((read_workbook(file["body"]) or {}).items())
         for (row, column), value in cells.items()
@@ -134,7 +148,9 @@ def test_later_run_replaces_good_wells_and_keeps_failed_ones(spark, tmp_path):
     assert_same_rows(outcomes.select("station_id", "status"), [("a", "landed"), ("b", "invalid")])
     stored = landing_store(spark, folder, WELLS).read().select("well_id", "ds", "continue_level")
     assert_same_rows(stored, [("a", day(1), 2.0), ("b", day(0), 1.0), ("b", day(1), 1.0)])
-    assert_same_rows(landing_summary(spark, folder).select("station_id", "n_days", "times_landed"), [("a", 1, 2), ("b", 2, 1)])
+    assert_same_rows(
+        landing_summary(spark, folder).select("station_id", "n_days", "times_landed"), [("a", 1, 2), ("b", 2, 1)]
+    )
 
 
 def test_restart_fetches_only_what_has_not_landed(spark, tmp_path):
@@ -185,7 +201,9 @@ def test_staging_folder_is_consolidated_around_its_bad_files(spark, odd_dir, tmp
         ("wells/ok.xlsx", ds, variable, "wells", "12345678", None, value)
         for variable, values in series.items()
         for ds, value in zip(MARCH, values)
-    ] + [("meteo/ok.xlsx", MARCH[0], name, "meteo", "M 9", None, value) for name, value in (("prec", 1.5), ("never", None))]
+    ]
+    expected.append(("meteo/ok.xlsx", MARCH[0], "prec", "meteo", "M 9", None, 1.5))
+    expected.append(("meteo/ok.xlsx", MARCH[0], "never", "meteo", "M 9", None, None))
     assert_same_rows(result, expected)
     assert len(read_rows(output, "staged_wells")) == 8 and len(read_rows(output, "staged_meteo")) == 2
     assert len(read_rows(output, "skipped_files")) == len(files) - 3

@@ -45,14 +45,20 @@ def scattered_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", ["nearest_stations", "nearby_pair_coverage"])
 def test_grid_searches_miss_no_pair(spark, scattered_dir, name):
-    assert_matches_sql(getattr(spatial, name)(spark, scattered_dir), scattered_dir, getattr(spatial_sql, name.upper()), 1e-4)
+    assert_matches_sql(
+        getattr(spatial, name)(spark, scattered_dir), scattered_dir, getattr(spatial_sql, name.upper()), 1e-4
+    )
 
 
 def test_widening_step_by_step_finds_the_best_station_however_far(spark, scattered_dir):
     catalog = read_table(spark, scattered_dir, "station_catalog")
-    wells = locate(catalog, WELLS).join(calendar_spans(read_table(spark, scattered_dir, "well_days"), "well_id"), "well_id")
+    wells = locate(catalog, WELLS).join(
+        calendar_spans(read_table(spark, scattered_dir, "well_days"), "well_id"), "well_id"
+    )
     stations = locate(catalog, WEATHER).join(station_coverage(daily_weather(spark, scattered_dir)), "meteo_id")
-    assert_matches_sql(best_stations(wells, stations, negligible_pairs=0), scattered_dir, spatial_sql.BEST_STATION, 1e-4)
+    assert_matches_sql(
+        best_stations(wells, stations, negligible_pairs=0), scattered_dir, spatial_sql.BEST_STATION, 1e-4
+    )
 
 
 def test_weather_is_attached_on_the_days_both_hold(spark):
@@ -60,7 +66,9 @@ def test_weather_is_attached_on_the_days_both_hold(spark):
     assignment = frame(spark, "well_id string, meteo_id string", [("early", "M"), ("long", "M")])
     weather = frame(spark, "meteo_id string, ds date, heat double", [("M", day(at), 10.0 * at) for at in (3, 1, 2)])
     days = attach_weather(levels.withColumnRenamed("id", "well_id"), assignment, weather, part_rows=1)
-    assert_same_rows(days, [("long", "M", day(1), 10.0, 2.0), ("long", "M", day(2), 20.0, None), ("long", "M", day(3), 30.0, 4.0)])
+    assert_same_rows(
+        days, [("long", "M", day(1), 10.0, 2.0), ("long", "M", day(2), 20.0, None), ("long", "M", day(3), 30.0, 4.0)]
+    )
 
 
 def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark):

@@ -1,5 +1,6 @@
 """Catalogs, workbooks, downloads, tables and keyed stores."""
 
+import socket
 import urllib.error
 from collections import Counter
 from datetime import date
@@ -15,7 +16,7 @@ from phreatic.operators.sheets import parse_well_workbooks
 from phreatic.plans.consolidation import run_consolidation
 from phreatic.queries.catalog import catalog_rejects, catalog_scan
 from phreatic.sources.catalogs import read_yaml_catalog
-from phreatic.sources.downloads import HttpSource
+from phreatic.sources.downloads import Downloader, HttpSource
 from phreatic.sources.store import KeyedStore
 from phreatic.sources.workbooks import BLOCK_ROWS, scan_sheets, sheet_cells, unreadable_files
 from phreatic.stations import WELLS
@@ -31,9 +32,13 @@ def test_catalog_scan_types_entries_and_sets_bad_ones_aside(spark, tmp_path):
         "- just text\r\n"
         "- station_id: ' Ñ #1 '\r\n  subsystem: null\r\n  system: 3\r\n  utm_east: true\r\n  utm_north: 2.5\r\n"
     )
-    bodies = {"a": entries, "b": "", "c": "key: value", "d": "- station_id: A\n- {broken", "e": "- station_id: 2024-13-45"}
+    bodies = {
+        "a": entries, "b": "", "c": "key: value", "d": "- station_id: A\n- {broken", "e": "- station_id: 2024-13-45"
+    }
     folder = write_tables(tmp_path, catalog_files=[(path, "wells", body) for path, body in bodies.items()])
-    expected = [("a", 1, "wells", "7", None, None, "", 1.0, None), ("a", 4, "wells", " Ñ #1 ", None, "3", "", None, 2.5)]
+    expected = [
+        ("a", 1, "wells", "7", None, None, "", 1.0, None), ("a", 4, "wells", " Ñ #1 ", None, "3", "", None, 2.5)
+    ]
     assert_same_rows(catalog_scan(spark, folder), expected)
     files = [("b", None, "empty"), ("c", None, "not_a_list"), ("d", None, "malformed"), ("e", None, "malformed")]
     assert_same_rows(catalog_rejects(spark, folder), [("a", 2, "no_id"), ("a", 3, "no_id"), *files])
@@ -77,13 +82,21 @@ def test_long_sheets_come_whole_in_bounded_blocks(spark):
     n_rows = 2 * BLOCK_ROWS + 5
     sheets = scan(spark, workbook({"S": [["n"], *([number] for number in range(n_rows))]}))
     assert [row[0] for row in sheets.select(F.size("rows")).collect()] == [BLOCK_ROWS, BLOCK_ROWS, 5]
-    assert_same_rows(sheet_cells(sheets, "file").select("row_no", "number_value"), [(n + 2, float(n)) for n in range(n_rows)])
+    assert_same_rows(
+        sheet_cells(sheets, "file").select("row_no", "number_value"), [(n + 2, float(n)) for n in range(n_rows)]
+    )
 
 
 def test_damage_anywhere_rejects_that_file_alone(spark):
     # The damaged bodies are made up for the test.
     good = [["n"], [1]]
-    damaged = [None, b"", workbook({"A": good, "B": "<row>"}), workbook({"A": '<row><c t="s"><v>9</v></c></row>'}), workbook({})]
+    damaged = [
+        None,
+        b"",
+        workbook({"A": good, "B": "<row>"}),
+        workbook({"A": '<row><c t="s"><v>9</v></c></row>'}),
+        workbook({}),
+    ]
     sheets = scan(spark, workbook({"A": good}), *damaged)
     assert_same_rows(sheet_cells(sheets, "file").select("file"), [(0,)])
     assert_same_rows(unreadable_files(sheets, "file").select("file"), [(file,) for file in range(1, 6)])
@@ -110,7 +123,13 @@ def failing(error: Exception, times: int, calls: Counter, name: str):
     ("error", "n_failures", "fallback_failures", "expected_calls", "outcome"),
     [
         (ConnectionResetError(), 4, 0, {"direct": 5}, b"direct https://host.example/a%20%C3%B1.xlsx 15"),
-        (ConnectionResetError(), 5, 0, {"direct": 5, "fallback": 1}, b"fallback https://host.example/a%20%C3%B1.xlsx 15"),
+        (
+            ConnectionResetError(),
+            5,
+            0,
+            {"direct": 5, "fallback": 1},
+            b"fallback https://host.example/a%20%C3%B1.xlsx 15",
+        ),
         (urllib.error.URLError(TimeoutError()), 9, 9, {"direct": 5, "fallback": 1}, "timeout"),
         (urllib.error.HTTPError("", 503, "busy", None, None), 9, 9, {"direct": 5, "fallback": 1}, "unreachable"),
         (urllib.error.HTTPError("", 404, "gone", None, None), 9, 9, {"direct": 1, "fallback": 1}, "unreachable"),
@@ -118,19 +137,28 @@ def failing(error: Exception, times: int, calls: Counter, name: str):
 )
 def test_downloads_are_retried_and_fall_back_once(error, n_failures, fallback_failures, expected_calls, outcome):
     calls = Counter()
-    source = HttpSource(failing(error, n_failures, calls, "direct"), failing(error, fallback_failures, calls, "fallback"), backoff=0)
-    answer = source.download("https://host.example/a ñ.xlsx", timeout=15, retries=4)
+    direct, fallback = failing(error, n_failures, calls, "direct"), failing(error, fallback_failures, calls, "fallback")
+    answer = Downloader(direct, fallback, timeout=15, retries=4, backoff=0).answer("https://host.example/a ñ.xlsx")
     assert calls == expected_calls
     assert (answer.get("body") or answer["failure"][0]) == outcome
 
 
+def test_a_host_without_an_address_is_tried_for_one_url_only():
+    calls = Counter()
+    transport = failing(urllib.error.URLError(socket.gaierror()), 99, calls, "any")
+    downloader = Downloader(transport, transport, timeout=15, retries=4, backoff=0)
+    for url in ("https://gone.example/1", "https://gone.example/2", "https://other.example/1"):
+        assert downloader.answer(url)["failure"] == ("unreachable", "the name of the host cannot be resolved")
+    assert calls == {"any": 12}
+
+
 def test_executors_download_each_distinct_url_and_only_over_http(spark):
     def echo(url: str, timeout: float) -> bytes:
         return url.encode()
 
     web = [f"https://host.example/{number}" for number in range(40)]
     urls = frame(spark, "url string", [(url,) for url in [*web, *web, None, "file:///data/private.xlsx"]])
-    answers = HttpSource(echo, echo, connections=2).fetch(urls, 15, 4).select("url", "body", "failure.status")
+    answers = HttpSource(lambda: (echo, echo), connections=2).fetch(urls, 15, 4).select("url", "body", "failure.status")
     refused = [(None, None, "unreachable"), ("file:///data/private.xlsx", None, "unreachable")]
     assert_same_rows(answers, [*((url, url.encode(), None) for url in web), *refused])
 
@@ -169,10 +197,14 @@ def test_store_shows_nothing_of_a_write_that_fails(spark, tmp_path):
     assert_same_rows(store.read(), [("a", 1)])
 
 
-def test_store_folds_old_changes_into_a_snapshot(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), STORE_SCHEMA, ["key"], max_changes=2)
-    for value, key in enumerate("abac"):
-        store.replace(frame(spark, STORE_SCHEMA, [(key, value)]))
-    assert_same_rows(store.read_with_versions(), [("b", 1, 1), ("a", 2, 2), ("c", 3, 3)])
-    obsolete = store.obsolete_paths()
-    assert len(obsolete) == 6 and not any(path in file for path in obsolete for file in store.read().inputFiles())
+def test_store_merges_small_changes_without_rewriting_the_bulk(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), STORE_SCHEMA, ["key"], max_folders=3)
+    store.replace(spark.range(50_000).selectExpr("if(id = 0, 'a', 'bulk') AS key", "int(id) AS value"))
+    bulk_files = set(store.read().inputFiles())
+    for version, key in enumerate("abac", start=1):
+        store.replace(frame(spark, STORE_SCHEMA, [(key, -version)]))
+
+    assert_same_rows(store.read_with_versions().where("key <> 'bulk'"), [("b", -2, 2), ("a", -3, 3), ("c", -4, 4)])
+    files, obsolete = set(store.read().inputFiles()), store.obsolete_paths()
+    assert bulk_files <= files
+    assert len(obsolete) == 6 and not any(path in file for path in obsolete for file in files)

@@ -60,7 +60,9 @@ def test_a_late_hand_reading_overrides_the_logger(spark, logger, tmp_path):
     job = wells.merged_levels(manual.stream, logger.stream, str(tmp_path))
     logger.deliver(("W", at(0), "1", at(1)), ("W", at(1), "2", at(1)))
     job.catch_up()
-    manual.deliver((1, "W", "2024-01-01 08:00", 5.0, "no height"), (2, "W", "02/01/2024", 6.0), (3, "W", "2024-01-03", None))
+    manual.deliver(
+        (1, "W", "2024-01-01 08:00", 5.0, "no height"), (2, "W", "02/01/2024", 6.0), (3, "W", "2024-01-03", None)
+    )
     job.catch_up()
     assert_same_rows(job.table(), [("W", day(0), 1, 1, 5.0), ("W", day(1), 0, 1, 2.0)])
 
@@ -77,7 +79,12 @@ def test_late_readings_split_and_withdraw_outages(logger, tmp_path):
 
 def test_freshness_counts_late_rows_and_clocks_that_run_ahead(logger, tmp_path):
     job = wells.logger_freshness(logger.stream, str(tmp_path), today=day(31), expiry_days=15)
-    logger.deliver(("A", at(0, 23), "1", at(16)), ("A", at(1), None, at(16, 23)), ("A", at(3, 1), "", at(3)), ("B", None, "1", at(15)))
+    logger.deliver(
+        ("A", at(0, 23), "1", at(16)),
+        ("A", at(1), None, at(16, 23)),
+        ("A", at(3, 1), "", at(3)),
+        ("B", None, "1", at(15)),
+    )
     job.catch_up()
     assert_same_rows(job.table(), [("A", 3, day(3), day(16), 1, 1, False), ("B", 1, None, day(15), 0, 0, True)])
 
@@ -112,7 +119,9 @@ def test_a_late_weather_row_revises_the_days_after_it(spark, tmp_path):
 
 def test_only_a_newer_good_workbook_replaces_a_well(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "source_workbooks")
-    catalog = frame(spark, "station_catalog", [(1, "wells", "A", "a"), (2, "wells", "B", "b"), (3, "wells", "B twin", "b")])
+    catalog = frame(
+        spark, "station_catalog", [(1, "wells", "A", "a"), (2, "wells", "B", "b"), (3, "wells", "B twin", "b")]
+    )
     job = workbooks.latest_well_workbooks(inbox.stream, catalog, str(tmp_path))
 
     def version(file_id: int, url: str, level: object) -> tuple:
@@ -122,6 +131,9 @@ def test_only_a_newer_good_workbook_replaces_a_well(spark, tmp_path):
     job.catch_up()
     inbox.deliver(version(4, "a", 4.0), version(6, "a", "bad"), version(2, "b", 2.0))
     job.catch_up()
-    expected = [(well, day(file_id), file_id, None, None, float(file_id)) for well, file_id in [("A", 5), ("B", 2), ("B twin", 2)]]
+    expected = [
+        (well, day(file_id), file_id, None, None, float(file_id))
+        for well, file_id in [("A", 5), ("B", 2), ("B twin", 2)]
+    ]
     assert_same_rows(job.table(), expected)
     assert_same_rows(workbooks.quarantined_workbooks(spark, str(tmp_path)).read().drop("reason"), [(6, "a", "invalid")])

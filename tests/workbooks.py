@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 MANUAL_HEADERS = ["Fecha", "Nivel (msnm)", "Cota Punto Referencia (msnm)"]
 LOGGER_HEADERS = MANUAL_HEADERS[:2]
@@ -21,8 +22,10 @@ def serial(day: date, share: float = 0.0) -> float:
 
 
 def _relationships(targets: Sequence[tuple[str, str]]) -> str:
-    links = "".join(f'<Relationship Id="r{no}" Type="{LINKS}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    links = "".join(
+        f'<Relationship Id="r{no}" Type="{LINKS}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets)
+    )
+    return f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>'
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence] | str], inline: bool = False, properties: str = "") -> bytes:
@@ -47,9 +50,10 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], inline: bool = Fals
         data = rows if isinstance(rows, str) else "".join(row(no, values) for no, values in enumerate(rows, start=1))
         parts[f"xl/{path}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
     names = "".join(f'<sheet name={quoteattr(name)} r:id="r{no}"/>' for no, name in enumerate(sheets))
+    contents = f"{properties}<sheets>{names}</sheets>"
     parts |= {
         "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{names}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{contents}</workbook>',
         "xl/_rels/workbook.xml.rels": _relationships(
             [*(("worksheet", path) for path in paths), ("sharedStrings", "/xl/sharedStrings.xml")]
         ),
@@ -78,7 +82,9 @@ def read_workbook(body: bytes | None) -> dict[str, dict[tuple[int, int], str | f
     sheets = {}
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
         cells = sheets[html.unescape(name)] = {}
-        for letter, row, flags, content in re.findall(r'<c r="(\w)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S):
+        for letter, row, flags, content in re.findall(
+            r'<c r="(\w)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S
+        ):
             text = re.sub(r"<[^>]*>", "", content)
             text = strings[int(text)] if 't="s"' in flags else text
             cells[int(row), ord(letter) - ord("A") + 1] = html.unescape(text) if 't="' in flags else float(text)
