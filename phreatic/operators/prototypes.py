@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from phreatic.frames import materialize, spread
 from phreatic.kernels.arrays import to_matrix
@@ -20,6 +19,7 @@ from phreatic.operators.tiling import every_part, map_tiles, part_of
 # Distances closer than this are a tie.
 _TIE = 1e-9
 _PART_ROWS = 256
+_WARPED_SCHEMA = "group string, position bigint, size bigint, cost double, total double, weight double"
 
 
 def _members(shapes: Shapes, labels: DataFrame, label: str) -> DataFrame:
@@ -62,7 +62,7 @@ def nearest_centroids(shapes: Shapes, centroids: DataFrame, label: str, part_row
         return pa.table(found, [key, "nearest", "distance"])
 
     parts = (math.ceil(shapes.count / part_rows), math.ceil(centroids.count() / part_rows))
-    schema = StructType.fromDDL(f"{key} string, nearest string, distance double")
+    schema = f"{key} string, nearest string, distance double"
     return (
         map_tiles(shapes.vectors, centroids, key, "nearest", parts, contenders, schema)
         .withColumn("least", F.min("distance").over(Window.partitionBy(key)))
@@ -75,61 +75,54 @@ def nearest_centroids(shapes: Shapes, centroids: DataFrame, label: str, part_row
 def barycenters(
     shapes: Shapes, labels: DataFrame, label: str, iterations: int = 4, part_rows: int = _PART_ROWS
 ) -> DataFrame:
-    """Improve each of the ``mean_shapes`` by averaging its series as warped onto it.
+    """Improve each of the ``mean_shapes``, one or more times, by averaging its series as warped onto it.
 
     Adds ``start_cost`` and ``cost``, the mean squared DTW distance of the group's series to the mean and to
     the final ``centroid``. A large group is warped in parts of about ``part_rows`` series.
     """
-    members = materialize(_members(shapes, labels, label))
-    centroids = materialize(_means(members, label).withColumn("start_cost", F.lit(None).cast("double")))
+    members = _members(shapes, labels, label)
+    means = materialize(_means(members, label))
     n_parts = F.ceil(F.col("size") / part_rows)
-    sized = members.join(centroids.select(label, "size"), label)
+    sized = members.join(means.select(label, "size"), label)
     parts = materialize(sized.select(F.col(label).alias("group"), part_of(shapes.key, n_parts).alias("part"), "z"))
-    for _ in range(iterations):
-        centroids = materialize(
-            _warp_groups(parts, centroids, label, n_parts).withColumn("centroid", F.col("improved"))
-        )
-    measured = _warp_groups(parts, centroids, label, n_parts)
-    # No iteration can raise the cost, but rounding can.
-    return measured.select(label, "size", "start_cost", F.least("cost", "start_cost").alias("cost"), "centroid")
-
 
-def _warp_groups(parts: DataFrame, centroids: DataFrame, label: str, n_parts: Column) -> DataFrame:
-    """Add to each centroid its ``cost`` and the ``improved`` centroid that warping its group gives."""
+    def improve(centroids: DataFrame) -> DataFrame:
+        """Each group's ``cost`` under its centroid, and its next ``centroid``."""
+        copies = centroids.select(label, "centroid", every_part(n_parts).alias("copy"))
+        return (
+            spread(parts, "group", "part")
+            .groupBy("group", "part")
+            .cogroup(spread(copies, label, "copy").groupBy(label, "copy"))
+            .applyInArrow(_warp_part, _WARPED_SCHEMA)
+            .groupBy(F.col("group").alias(label), "position")
+            .agg(*[F.sum(name).alias(name) for name in ("size", "cost", "total", "weight")])
+            .withColumn("value", F.col("total") / F.col("weight"))
+            .groupBy(label, "size")
+            .agg((F.min("cost") / F.col("size")).alias("cost"), _in_order("value").alias("centroid"))
+        )
 
-    def warp(series: pa.Table, own: pa.Table) -> pa.Table:
-        centroid = to_matrix(own["centroid"])
-        matrix = to_matrix(series["z"]) if series.num_rows else centroid[:0]
-        rows, length = np.arange(len(matrix)), centroid.shape[1]
-        sums, counts = aligned_totals(matrix, centroid, rows, np.zeros_like(rows))
-        cost = pair_costs(matrix, centroid, rows, np.zeros_like(rows)).sum()
-        carried = own.select([label, "size", "start_cost"]).take(np.zeros(length, dtype=int))
-        found = {
+    first = latest = materialize(improve(means))
+    for _ in range(iterations - 1):
+        latest = materialize(improve(latest))
+    start_costs = first.select(label, F.col("cost").alias("start_cost"))
+    result = improve(latest).drop("centroid").join(latest.select(label, "centroid"), label).join(start_costs, label)
+    # No iteration can raise the cost, but rounding can.
+    return result.select(label, "size", "start_cost", F.least("cost", "start_cost").alias("cost"), "centroid")
+
+
+def _warp_part(members: pa.Table, own: pa.Table) -> pa.Table:
+    """What one part of a group contributes to each position of the group's next centroid."""
+    centroid = to_matrix(own["centroid"])
+    series = to_matrix(members["z"]) if members.num_rows else centroid[:0]
+    rows, length = np.arange(len(series)), centroid.shape[1]
+    sums, counts = aligned_totals(series, centroid, rows, np.zeros_like(rows))
+    return pa.table(
+        {
+            "group": pa.repeat(own.column(0)[0], length),
             "position": np.arange(length),
-            "value": centroid[0],
+            "size": np.full(length, len(series)),
+            "cost": np.full(length, pair_costs(series, centroid, rows, np.zeros_like(rows)).sum()),
             "total": sums[0],
             "weight": counts[0],
-            "cost": np.full(length, cost),
         }
-        return pa.table(dict(zip(carried.column_names, carried.columns)) | found)
-
-    schema = (
-        f"{label} string, size bigint, start_cost double, "
-        "position bigint, value double, total double, weight double, cost double"
-    )
-    copies = centroids.select(label, "size", "start_cost", "centroid", every_part(n_parts).alias("copy"))
-    return (
-        spread(parts, "group", "part")
-        .groupBy("group", "part")
-        .cogroup(spread(copies, label, "copy").groupBy(label, "copy"))
-        .applyInArrow(warp, schema)
-        .groupBy(label, "size", "start_cost", "position", "value")
-        .agg((F.sum("total") / F.sum("weight")).alias("improved"), (F.sum("cost") / F.col("size")).alias("cost"))
-        .groupBy(label, "size")
-        .agg(
-            F.coalesce(F.min("start_cost"), F.min("cost")).alias("start_cost"),
-            F.min("cost").alias("cost"),
-            _in_order("value").alias("centroid"),
-            _in_order("improved").alias("improved"),
-        )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.frames import materialize, spread
+from phreatic.functions.parsing import finite
 from phreatic.operators.series import leading_nulls, to_days
 
 # A series that varies less than this is a stuck sensor and has no shape.
@@ -61,8 +62,8 @@ def standardise(series: DataFrame, key: str, segment_days: int = 1) -> Shapes:
             F.stddev_pop("value").alias("deviation"),
         )
     )
-    mean, deviation = F.col("mean"), F.col("deviation")
-    z = F.transform("values", lambda value: F.when(deviation < _FLAT, 0.0).otherwise((value - mean) / deviation))
+    mean, deviation = F.col("mean"), finite("deviation")
+    z = F.transform("values", lambda value: F.when(deviation >= _FLAT, (value - mean) / deviation).otherwise(0.0))
     count = shared["n_present"][0].as_py() if dates else 0
     return Shapes(materialize(moments.select(key, z.alias("z"))), key, dates[::segment_days], count)
 

@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from phreatic.frames import materialize
 from phreatic.kernels.arrays import to_matrix
@@ -35,54 +34,11 @@ def silhouettes(
     group, which is linear and still exact for groups no larger than that.
     """
     key = shapes.key
-    is_sampled = landmarks is not None and landmarks < shapes.count
     members = labels.select(key, "labelling", "label")
-    chosen = members
-    if is_sampled:
-        draw = F.row_number().over(Window.partitionBy("labelling", "label").orderBy(F.xxhash64(key, F.lit(1)), key))
-        present = members.join(shapes.vectors, key, "left_semi")
-        chosen = materialize(present.withColumn("draw", draw).where(F.col("draw") <= landmarks).drop("draw"))
-    groups = chosen.groupBy(key).agg(F.collect_list(F.struct("labelling", "label")).alias("groups"))
-    n_compared = groups.count() if is_sampled else shapes.count
-
-    def sum_distances(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        listed = theirs["groups"].combine_chunks()
-        memberships = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
-        found = memberships.group_by(["labelling", "label"], use_threads=False).aggregate([("row", "list")])
-        rows = found["row_list"].combine_chunks()
-        belongs = np.zeros((theirs.num_rows + 1, found.num_rows))
-        belongs[rows.flatten(), rows.value_parent_indices()] = 1
-        itself = pc.index_in(ours[key], theirs["member"]).fill_null(theirs.num_rows).to_numpy()
-        distances = np.sqrt(squared_distances(to_matrix(ours["z"]), to_matrix(theirs["member_z"])))
-        series, group = (index.ravel() for index in np.indices((ours.num_rows, found.num_rows)))
-        return pa.table(
-            {
-                key: ours[key].take(series),
-                "labelling": found["labelling"].take(group),
-                "group": found["label"].take(group),
-                "total": (distances @ belongs[:-1]).ravel(),
-                "size": (belongs.sum(axis=0) - belongs[itself]).ravel(),
-            }
-        )
-
-    schema = (
-        StructType()
-        .add(key, "string")
-        .add("labelling", members.schema["labelling"].dataType)
-        .add("group", members.schema["label"].dataType)
-        .add("total", "double")
-        .add("size", "double")
-    )
-    compared = shapes.vectors.join(groups, key).toDF("member", "member_z", "groups")
-    parts = (math.ceil(shapes.count / tile_rows), math.ceil(n_compared / tile_rows))
-    means = (
-        map_tiles(shapes.vectors, compared, key, "member", parts, sum_distances, schema)
-        .groupBy(key, "labelling", "group")
-        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
-    )
     is_own, own, other = F.col("group") == F.col("label"), F.col("own_distance"), F.col("other_distance")
     return (
-        means.join(members, [key, "labelling"])
+        _mean_distances(shapes, members, landmarks, tile_rows)
+        .join(members, [key, "labelling"])
         .groupBy(key, "labelling", "label")
         .agg(
             F.min(F.when(is_own, F.col("mean"))).alias("own_distance"),
@@ -93,6 +49,51 @@ def silhouettes(
     )
 
 
+def _mean_distances(shapes: Shapes, members: DataFrame, landmarks: int | None, tile_rows: int) -> DataFrame:
+    """Each series' ``mean`` distance to the other members, or landmarks, of each ``group`` of each labelling."""
+    key, n_compared = shapes.key, shapes.count
+    if landmarks is not None and landmarks < shapes.count:
+        draw = F.row_number().over(Window.partitionBy("labelling", "label").orderBy(F.xxhash64(key, F.lit(1)), key))
+        present = members.join(shapes.vectors, key, "left_semi")
+        members = materialize(present.withColumn("draw", draw).where(F.col("draw") <= landmarks))
+        n_compared = members.select(key).distinct().count()
+    groups = members.groupBy(key).agg(F.collect_list(F.struct("labelling", "label")).alias("groups"))
+    compared = shapes.vectors.join(groups, key).toDF("member", "member_z", "groups")
+    types = dict(members.dtypes)
+    schema = f"series string, labelling {types['labelling']}, group {types['label']}, total double, size double"
+    parts = (math.ceil(shapes.count / tile_rows), math.ceil(n_compared / tile_rows))
+    return (
+        map_tiles(shapes.vectors.toDF("series", "z"), compared, "series", "member", parts, _sum_distances, schema)
+        .groupBy(F.col("series").alias(key), "labelling", "group")
+        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
+    )
+
+
+def _sum_distances(series: pa.Table, members: pa.Table) -> pa.Table:
+    """Per series and group of one tile, the ``total`` distance to the group's ``size`` other members."""
+    listed = members["groups"].combine_chunks()
+    memberships = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
+    groups = memberships.group_by(["labelling", "label"], use_threads=False).aggregate([("row", "list")])
+    member_rows = groups["row_list"].combine_chunks()
+
+    # One row per member, and a last one of zeros for the series that are not members of this tile.
+    belongs = np.zeros((members.num_rows + 1, groups.num_rows))
+    belongs[member_rows.flatten(), member_rows.value_parent_indices()] = 1
+    own_rows = pc.index_in(series["series"], members["member"]).fill_null(members.num_rows).to_numpy()
+
+    distances = np.sqrt(squared_distances(to_matrix(series["z"]), to_matrix(members["member_z"])))
+    rows, columns = (index.ravel() for index in np.indices((series.num_rows, groups.num_rows)))
+    return pa.table(
+        {
+            "series": series["series"].take(rows),
+            "labelling": groups["labelling"].take(columns),
+            "group": groups["label"].take(columns),
+            "total": (distances @ belongs[:-1]).ravel(),
+            "size": (belongs.sum(axis=0) - belongs[own_rows]).ravel(),
+        }
+    )
+
+
 def score_cluster_counts(shapes: Shapes, assignments: DataFrame, landmarks: int | None = None) -> DataFrame:
     """One row per ``k`` of ``assign_clusters`` with its ``inertia`` and ``silhouette``, ranked by ``rank_ks``."""
     labels = assignments.select(shapes.key, F.col("k").alias("labelling"), F.col("cluster").alias("label"))

@@ -42,6 +42,21 @@ def tiled_join(
     return joined.drop("_rows", "_columns", *_TILE)
 
 
+def fan_out(rows: DataFrame, receivers: DataFrame, on: str, receiver_id: str, part_rows: int = 256) -> DataFrame:
+    """Give each receiver a copy of the ``rows`` with its value of ``on``.
+
+    The result can be far larger than either side, which adaptive execution cannot foresee. So if more than
+    ``part_rows`` receivers share a value, they are split into parts with a join key each.
+    """
+    loads = receivers.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    if loads.where(F.col("_parts") > 1).isEmpty():
+        return receivers.join(rows, on)
+    n_parts = F.col("_parts")
+    parts = receivers.join(loads, on).withColumn("_part", part_of(receiver_id, n_parts)).drop("_parts")
+    copies = rows.join(loads, on).withColumn("_part", every_part(n_parts)).drop("_parts")
+    return spread(parts, on, "_part").join(copies.hint("merge"), [on, "_part"]).drop("_part")
+
+
 def map_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -49,14 +64,14 @@ def map_tiles(
     right_id: str,
     parts: tuple[int, int],
     summarise: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    schema: str,
 ) -> DataFrame:
     """Split both tables into ``parts`` and let ``summarise`` reduce each left part with each right part.
 
     This is for sums and minima over a distance matrix, whose cells never become rows.
     """
     n_rows, n_columns = (max(count, 1) for count in parts)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def summarise_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         if not ours.num_rows or not theirs.num_rows:

@@ -6,6 +6,7 @@ landed, so a run that stopped can simply be started again: what it landed now co
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from phreatic.frames import empty_frame, materialize
 from phreatic.operators.catalog import STATION, is_stale, stations_of, with_landing_age
 from phreatic.operators.panel import to_wide
 from phreatic.operators.sheets import VERDICT_SCHEMA, parse_weather_workbooks, parse_well_workbooks
+from phreatic.operators.tiling import fan_out, part_of
 from phreatic.plans.downloading import join_answers
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
@@ -62,45 +64,49 @@ def ingest(
     by other means and count towards freshness too.
     """
     store = landing_store(catalog.sparkSession, folder, kind)
-    landings = store.history().select(
-        F.lit(kind.name).alias("station_type"), F.col(kind.key).alias("station_id"), "landed_on"
-    )
-    aged = with_landing_age(stations_of(catalog, kind), manifest, settings.run_date, landings)
-    untried = empty_frame(catalog.sparkSession, VERDICT_SCHEMA)
-    stations = materialize(aged.withColumn("passes", F.lit(0)).unionByName(untried, allowMissingColumns=True))
+    stations = _untried_stations(kind, catalog, manifest, store, settings.run_date)
 
     def land(pending: DataFrame, timeout: float) -> DataFrame:
         if pending.isEmpty():
             return pending
         # Stations may share a URL, so workbooks are fetched, parsed and reduced to days per URL.
         parsed = _PARSERS[kind.name](scan_sheets(source.fetch(pending, timeout, settings.retries), "url"), "url")
-        tried = materialize(join_answers(pending.drop(*untried.columns), parsed.verdicts))
-        good = tried.where(F.col("failure").isNull())
+        tried = materialize(join_answers(pending.drop(*parsed.verdicts.drop("url").columns), parsed.verdicts))
+        good = tried.where(F.col("failure").isNull()).withColumnRenamed("station_id", kind.key)
         if not good.isEmpty():
-            rows = parsed.days.join(good.withColumnRenamed("station_id", kind.key), "url")
-            store.replace(rows.withColumn("landed_on", F.lit(settings.run_date)))
+            store.replace(fan_out(parsed.days, good.withColumn("landed_on", F.lit(settings.run_date)), "url", kind.key))
         return tried.withColumn("passes", F.col("passes") + 1)
 
-    stale, wave = stations.where(is_stale(settings.expiry_days)), F.pmod(F.xxhash64("url"), F.lit(settings.waves))
-    first = reduce(DataFrame.union, [land(stale.where(wave == no), settings.timeout) for no in range(settings.waves)])
+    is_due, wave = is_stale(settings.expiry_days), part_of("url", settings.waves)
+    waves = [land(stations.where(is_due & (wave == number)), settings.timeout) for number in range(settings.waves)]
+    first = reduce(DataFrame.union, waves)
     second = land(first.where(F.col("failure").isNotNull()), settings.retry_timeout)
+    finished = stations.where(~is_due).union(first.where(F.col("failure").isNull())).union(second)
+    return write_table(_outcomes(finished), f"{folder}/{kind.name}", "outcomes")
 
+
+def _untried_stations(
+    kind: StationKind, catalog: DataFrame, manifest: DataFrame | None, store: KeyedStore, run_date: date
+) -> DataFrame:
+    """Each station's entry and landing age, with no ``passes`` and no verdict yet."""
+    landings = store.history().select(
+        F.lit(kind.name).alias("station_type"), F.col(kind.key).alias("station_id"), "landed_on"
+    )
+    aged = with_landing_age(stations_of(catalog, kind), manifest, run_date, landings).withColumn("passes", F.lit(0))
+    return materialize(aged.unionByName(empty_frame(store.spark, VERDICT_SCHEMA), allowMissingColumns=True))
+
+
+def _outcomes(stations: DataFrame) -> DataFrame:
     has_landed = F.col("failure").isNull() & (F.col("passes") > 0)
-    outcomes = (
-        first.where(F.col("failure").isNull())
-        .union(second)
-        .union(stations.where(~is_stale(settings.expiry_days)))
-        .select(
-            *STATION,
-            F.coalesce("failure.status", F.when(has_landed, "landed"), F.lit("fresh")).alias("status"),
-            "passes",
-            F.when(has_landed, F.col("n_days")).otherwise(0).alias("n_days"),
-            "url",
-            "failure.reason",
-            "skipped_sheets",
-        )
+    return stations.select(
+        *STATION,
+        F.coalesce("failure.status", F.when(has_landed, "landed"), F.lit("fresh")).alias("status"),
+        "passes",
+        F.when(has_landed, F.col("n_days")).otherwise(0).alias("n_days"),
+        "url",
+        "failure.reason",
+        "skipped_sheets",
     )
-    return write_table(outcomes.hint("rebalance"), f"{folder}/{kind.name}", "outcomes")
 
 
 def ingest_network(

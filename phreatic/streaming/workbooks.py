@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import materialize
 from phreatic.operators.catalog import stations_of
 from phreatic.operators.sheets import parse_well_workbooks
+from phreatic.operators.tiling import fan_out
 from phreatic.sources.store import KeyedStore
 from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import WELLS
@@ -38,11 +40,12 @@ def latest_well_workbooks(published: DataFrame, catalog: DataFrame, folder: str)
 
         newest = verdicts.where(F.col("status").isNull()).groupBy("url").agg(F.max("file_id").alias("file_id"))
         held = store.history().groupBy("well_id").agg(F.max("file_id").alias("held_id"))
-        improved = (
+        improved = materialize(
             wells.join(newest, "url")
             .join(held, "well_id", "left")
             .where(F.col("held_id").isNull() | (F.col("file_id") > F.col("held_id")))
         )
-        store.replace(parsed.days.withColumn("file_id", F.col("file.file_id")).join(improved, "file_id"), batch_id)
+        days = parsed.days.withColumn("file_id", F.col("file.file_id"))
+        store.replace(fan_out(days, improved, "file_id", "well_id"), batch_id)
 
     return StreamingJob([for_each_change(published, store, apply)], store.read)

@@ -37,7 +37,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_network(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session", params=["odd_dir", "data_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "data_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two networks in turn."""
     return request.getfixturevalue(request.param)

@@ -9,7 +9,7 @@ from phreatic.operators.matching import attach_weather, best_stations, station_c
 from phreatic.operators.panel import calendar_spans
 from phreatic.operators.proximity import locate
 from phreatic.operators.series import to_series
-from phreatic.operators.tiling import tiled_join, with_position
+from phreatic.operators.tiling import fan_out, tiled_join, with_position
 from phreatic.queries import spatial, spatial_sql
 from phreatic.queries.weather import daily_weather
 from phreatic.sources.tables import read_table
@@ -80,6 +80,14 @@ def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark):
     assert max(loads) < sum(loads) / 3
 
 
+def test_rows_are_copied_to_a_crowd_of_receivers_in_parts(spark):
+    receivers = spark.range(100).select((F.col("id") < 98).alias("url"), F.col("id").alias("station"))
+    rows = spark.range(10).select((F.col("id") < 5).alias("url"), F.col("id").alias("reading"))
+    copies = fan_out(rows, receivers, "url", "station", part_rows=4)
+    assert_same_rows(copies, receivers.join(rows, "url"))
+    assert copies.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_positions_run_on_across_partitions(spark):
     numbers = spark.range(300_000).select((F.col("id") * 7919 % 300_000).alias("n"))
     assert with_position(numbers, "n").where("position <> n").isEmpty()
