@@ -59,7 +59,8 @@ def rain_state(rows: DataFrame, folder: str) -> StreamingJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         revised = materialize(batch.select(*key, F.struct("prec", "evap").alias("revised")))
-        stored = store.read().join(revised, "meteo_id", "left_semi").select(*key, values.alias("stored"))
+        touched = revised.select("meteo_id").distinct()
+        stored = store.read().join(touched, "meteo_id", "left_semi").select(*key, values.alias("stored"))
         latest = {
             name: F.when(F.col("revised").isNotNull(), F.col("revised")[name]).otherwise(F.col("stored")[name])
             for name in ("prec", "evap")

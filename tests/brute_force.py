@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 
@@ -32,12 +33,19 @@ def silhouette_values(vectors: Sequence[Sequence[float]], labels: Sequence) -> l
     return values
 
 
-def _local_line(values: np.ndarray, position: int, span: int) -> float:
-    nearest = np.argsort(np.abs(np.arange(len(values)) - position), kind="stable")[:span]
-    reach = np.abs(nearest - position).max() + max(span - len(values), 0) // 2
+@cache
+def _regression(length: int, position: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The points nearest to ``position`` and what each contributes to their weighted line there."""
+    nearest = np.argsort(np.abs(np.arange(length) - position), kind="stable")[:span]
+    reach = np.abs(nearest - position).max() + max(span - length, 0) // 2
     weights = (1 - (np.abs(nearest - position) / reach) ** 3) ** 3
     design = np.column_stack([np.ones(len(nearest)), nearest - position])
-    return np.linalg.solve(design.T * weights @ design, design.T * weights @ values[nearest])[0]
+    return nearest, np.linalg.solve(design.T * weights @ design, design.T * weights)[0]
+
+
+def _local_line(values: np.ndarray, position: int, span: int) -> float:
+    nearest, contributions = _regression(len(values), position, span)
+    return contributions @ values[nearest]
 
 
 def weekly_stl(values: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
