@@ -128,18 +128,21 @@ def _parser() -> argparse.ArgumentParser:
             group = command.add_argument_group(settings_class.__name__, settings_class.__doc__.replace("``", ""))
             for field in fields(settings_class):
                 is_required = field.default is MISSING
+                default = ",".join(field.default) if isinstance(field.default, tuple) else field.default
                 group.add_argument(
                     f"--{field.name.replace('_', '-')}",
                     type=value_parsers.get(field.type, field.type),
                     required=is_required,
-                    default=field.default,
+                    default=default,
                     help="yyyy-mm-dd" if is_required else "default: %(default)s",
                 )
         return command
 
     ingest = add_command("ingest", _ingest, IngestionSettings)
     consolidate = add_command("consolidate", _consolidate)
-    consolidate.add_argument("--variables", type=_names, default=WEATHER.measures, help="default: %(default)s")
+    consolidate.add_argument(
+        "--variables", type=_names, default=",".join(WEATHER.measures), help="default: %(default)s"
+    )
     add_command("consolidate-files", _consolidate_files)
     prepare = add_command("prepare", _prepare, PreparationSettings)
     run = add_command("run", _run, IngestionSettings, PreparationSettings)

@@ -17,7 +17,7 @@ def stash(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, whose true size the optimiser then knows.
 
     Use it before joining a result whose size cannot be told from its input, so that a small one is
-    broadcast and a large one never is.
+    broadcast and a large one never is, and in loops, where a checkpoint's estimate would grow with every join.
     """
     path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)

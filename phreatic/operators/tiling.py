@@ -25,7 +25,7 @@ def every_part(n_parts: Column | int) -> Column:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, tile: tuple[int, int] = (1024, 128)
+    left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str, tile: tuple[int, int] = (1024, 128)
 ) -> DataFrame:
     """A many-to-many inner join in which no key can overload a task.
 
@@ -38,7 +38,7 @@ def tiled_join(
     n_rows, n_columns = F.col("_rows"), F.col("_columns")
     left_tiles = _in_tiles(left.join(parts, on), part_of(left_id, n_rows), every_part(n_columns))
     right_tiles = _in_tiles(right.join(parts, on), every_part(n_rows), part_of(right_id, n_columns))
-    joined = spread(left_tiles, on, *_TILE).join(right_tiles.drop("_rows", "_columns"), [on, *_TILE])
+    joined = spread(left_tiles, *on, *_TILE).join(right_tiles.drop("_rows", "_columns"), [*on, *_TILE])
     return joined.drop("_rows", "_columns", *_TILE)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phreatic.frames import spread
+from phreatic.sources.files import exists
 from phreatic.stations import KINDS
 
 _TEXT_FIELDS = ("station_id", "url", "system", "subsystem")
@@ -80,7 +81,10 @@ def rejected_entries(scanned: DataFrame) -> DataFrame:
 def read_yaml_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Scan ``wells.yaml`` and ``meteo.yaml`` of a folder; ``entry_no`` keeps each list's order."""
     names = [kind.name for kind in KINDS]
-    files = spark.read.text(f"{folder}/{{{','.join(names)}}}.yaml", wholetext=True).select(
+    paths = [path for name in names if exists(spark, path := f"{folder}/{name}.yaml")]
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no station list")
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_path"),
         F.substring_index("_metadata.file_name", ".", 1).alias("station_type"),
         F.col("value").alias("body"),

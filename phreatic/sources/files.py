@@ -1,5 +1,7 @@
 """Plain files on any file system that Spark can reach."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     """
     file_system, path = _resolve(spark, folder)
     prefix = file_system.makeQualified(path).toString().rstrip("/") + "/"
+    if prefix.startswith("file:"):
+        _require_visible_names(Path(prefix.removeprefix("file:")), spark._jvm.System.getProperty("sun.jnu.encoding"))
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
@@ -50,3 +54,9 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
         F.col("length").alias("n_bytes"),
         F.col("content").alias("body"),
     )
+
+
+def _require_visible_names(folder: Path, encoding: str) -> None:
+    """Outside a UTF-8 locale, Java silently leaves local files with accented names out of a listing."""
+    if encoding != "UTF-8" and not all(file.name.isascii() for file in folder.rglob("*")):
+        raise RuntimeError(f"{folder} holds names that {encoding} cannot spell; start Spark with LC_ALL=C.UTF-8")

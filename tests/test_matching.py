@@ -50,15 +50,39 @@ def test_grid_searches_miss_no_pair(spark, scattered_dir, name):
     )
 
 
+def search_inputs(spark, folder: str) -> tuple:
+    catalog = read_table(spark, folder, "station_catalog")
+    spans = calendar_spans(read_table(spark, folder, "well_days"), "well_id")
+    coverage = station_coverage(daily_weather(spark, folder))
+    return locate(catalog, WELLS).join(spans, "well_id"), locate(catalog, WEATHER).join(coverage, "meteo_id")
+
+
 def test_widening_step_by_step_finds_the_best_station_however_far(spark, scattered_dir):
-    catalog = read_table(spark, scattered_dir, "station_catalog")
-    wells = locate(catalog, WELLS).join(
-        calendar_spans(read_table(spark, scattered_dir, "well_days"), "well_id"), "well_id"
-    )
-    stations = locate(catalog, WEATHER).join(station_coverage(daily_weather(spark, scattered_dir)), "meteo_id")
-    assert_matches_sql(
-        best_stations(wells, stations, negligible_pairs=0), scattered_dir, spatial_sql.BEST_STATION, 1e-4
+    best = best_stations(*search_inputs(spark, scattered_dir), negligible_pairs=0)
+    assert_matches_sql(best, scattered_dir, spatial_sql.BEST_STATION, 1e-4)
+    assert_same_rows(best.select(F.col("balance_ratio") == 0).distinct(), [(True,), (False,)])
+
+
+def test_wells_reach_a_lone_complete_station_without_meeting_those_between(spark, tmp_path, monkeypatch):
+    places = [(kind, number) for kind in ("wells", "meteo") for number in range(300)]
+    folder = write_tables(
+        tmp_path,
+        station_catalog=[
+            (at, kind, str(no), None, None, None, 5e5 + at, 5e6 + 1e3 * no) for at, (kind, no) in enumerate(places)
+        ],
+        well_days=[(str(number), day(at)) for number in range(300) for at in (0, 9)],
+        meteo_days=[(str(no), day(at), None, None, None, 1.0) for no in range(300) for at in (0, 2 if no else 1)],
     )
+    n_pairs = []
+
+    def counting_join(*arguments):
+        pairs = tiled_join(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("phreatic.operators.proximity.tiled_join", counting_join)
+    assert_same_rows(best_stations(*search_inputs(spark, folder)).groupBy("meteo_id").count(), [("0", 300)])
+    assert sum(n_pairs) < 300 * 30
 
 
 def test_weather_is_attached_on_the_days_both_hold(spark):
@@ -74,7 +98,7 @@ def test_weather_is_attached_on_the_days_both_hold(spark):
 def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark):
     left = spark.range(60).select(F.greatest(F.col("id") - 55, F.lit(0)).alias("key"), F.col("id").alias("a"))
     right = left.toDF("key", "b")
-    joined = tiled_join(left, right, "key", "a", "b", tile=(8, 8))
+    joined = tiled_join(left, right, ["key"], "a", "b", tile=(8, 8))
     assert_same_rows(joined, left.join(right, "key"))
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
