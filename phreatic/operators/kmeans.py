@@ -52,19 +52,24 @@ class KMeansModels:
         return winners, np.take_along_axis(costs, winners, axis=1)
 
 
-def fit_kmeans(
-    shapes: Shapes, ks: Iterable[int], seed: int, max_iterations: int = 10, tolerance: float = 0.02
-) -> KMeansModels:
-    """Fit one model per k; none of their clusters is empty.
-
-    A model stops once an iteration lowers its cost by less than the share ``tolerance``.
-    """
+def fit_kmeans(shapes: Shapes, ks: Iterable[int], seed: int) -> KMeansModels:
+    """Fit one model per k; none of their clusters is empty."""
     ks = list(ks)
     if not ks or not shapes.count:
         return KMeansModels({})
     candidates = _draw_candidates(shapes, max(_MIN_CANDIDATES, 2 * max(ks)), seed)
-    running = _choose_seeds(shapes, candidates, ks)
-    best, best_cost = dict(running.centroids), dict.fromkeys(ks, np.inf)
+    return refine_centroids(shapes, _choose_seeds(shapes, candidates, ks), candidates)
+
+
+def refine_centroids(
+    shapes: Shapes, seeds: KMeansModels, candidates: np.ndarray, max_iterations: int = 10, tolerance: float = 0.02
+) -> KMeansModels:
+    """Iterate from ``seeds`` and keep each model's cheapest state in which every centroid has members.
+
+    A model stops once an iteration lowers its cost by less than the share ``tolerance``. A centroid that
+    loses all its members is replaced by one of the ``candidates``.
+    """
+    running, best, best_cost = seeds, dict(seeds.centroids), dict.fromkeys(seeds.centroids, np.inf)
     for _ in range(max_iterations):
         sizes, costs, averages = _average_members(shapes, running)
         following = {}

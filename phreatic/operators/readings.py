@@ -53,12 +53,13 @@ def check_manual_rows(rows: DataFrame) -> DataFrame:
         .when(has_text(F.col("cota_text")) & F.col("reference_level").isNull(), "bad_reference")
         .otherwise("ok")
     )
-    parsed = {
-        "ds": parse_day(F.col("fecha")),
-        "manual_level": finite("nivel"),
-        "reference_level": F.coalesce(finite("cota_number"), parse_locale_number(F.col("cota_text"))),
-    }
-    return rows.withColumns(parsed).withColumn("status", status)
+    parsed = with_columns_once(
+        rows,
+        ds=parse_day(F.col("fecha")),
+        manual_level=finite("nivel"),
+        reference_level=F.coalesce(finite("cota_number"), parse_locale_number(F.col("cota_text"))),
+    )
+    return parsed.withColumn("status", status)
 
 
 def well_days(manual: DataFrame, logger: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ class ParsedWorkbooks:
     verdicts: DataFrame
 
 
+def _with_labels(sheets: DataFrame) -> DataFrame:
+    return sheets.withColumn("labels", F.transform("headers", clean_label))
+
+
 def classify_sheets(sheets: DataFrame) -> DataFrame:
     """Add the cleaned ``labels`` of each sheet's headers and the ``kind`` of sheet it is.
 
@@ -53,7 +57,7 @@ def classify_sheets(sheets: DataFrame) -> DataFrame:
         .when(includes("labels", WEATHER_DATE_HEADER, WEATHER_VALUE_HEADER), "weather")
         .otherwise("ignored")
     )
-    return sheets.withColumn("labels", F.transform("headers", clean_label)).withColumn("kind", kind)
+    return _with_labels(sheets).withColumn("kind", kind)
 
 
 def sheet_summary(sheets: DataFrame, key: str) -> DataFrame:
@@ -83,7 +87,7 @@ def parse_well_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
     is_used = is_manual | (F.col("kind") == "logger")
     is_broken = F.col("kind") == "broken"
     lacks_header = failed("invalid", F.format_string("sheet '%s' lacks a required header", "sheet"))
-    rows = _sheet_rows(
+    rows = rows_with_cells(
         classify_sheets(sheets),
         is_used,
         {
@@ -121,8 +125,8 @@ def parse_weather_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
     Sheets without the date and value headers are skipped. An unparsable cell fails the whole workbook.
     """
     is_used = F.array_contains("labels", WEATHER_DATE_HEADER) & F.array_contains("labels", WEATHER_VALUE_HEADER)
-    rows = _sheet_rows(
-        classify_sheets(sheets).withColumn("variable", sheet_variable(F.col("sheet"))),
+    rows = rows_with_cells(
+        _with_labels(sheets).withColumn("variable", sheet_variable(F.col("sheet"))),
         is_used,
         {
             "date": header_position(F.col("labels"), WEATHER_DATE_HEADER),
@@ -138,7 +142,7 @@ def parse_weather_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
     return _summarise(readings, key, ["variable"], ["value"])
 
 
-def _sheet_rows(sheets: DataFrame, is_used: Column, positions: dict[str, Column]) -> DataFrame:
+def rows_with_cells(sheets: DataFrame, is_used: Column, positions: dict[str, Column]) -> DataFrame:
     """The rows of the used sheets with one ``<name>_cell`` per position; other sheets give one empty row.
 
     Positions are worked out once per block of rows, before the block is exploded.

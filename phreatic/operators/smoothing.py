@@ -48,20 +48,17 @@ def compare_smoothing(
     panel: DataFrame, key: str, smoothed: Sequence[str], untouched: Sequence[str], window: int
 ) -> DataFrame:
     """``raw_value`` beside ``smoothed`` by variable and day, for series with no null once smoothed."""
-    after = {name: trailing_mean(key, name, window) for name in smoothed} | {name: F.col(name) for name in untouched}
-    pairs = panel.select(
-        key, "ds", *[
-            F.struct(F.col(name).alias("raw_value"), after[name].alias("smoothed")).alias(name) for name in after
-        ]
-    )
+    names = [*smoothed, *untouched]
 
-    def with_completeness(name: str) -> Column:
-        is_complete = F.bool_and(F.col(name)["smoothed"].isNotNull()).over(Window.partitionBy(key))
-        return F.col(name).withField("is_complete", is_complete)
+    def comparison(name: str) -> Column:
+        is_complete = F.bool_and(F.isnotnull(name)).over(Window.partitionBy(key))
+        return F.struct(
+            F.col(f"_raw_{name}").alias("raw_value"), F.col(name).alias("smoothed"), is_complete.alias("is_complete")
+        )
 
-    flagged = pairs.withColumns({name: with_completeness(name) for name in after})
+    both = smooth(panel.withColumns({f"_raw_{name}": F.col(name) for name in names}), key, smoothed, window)
     return (
-        to_long(flagged, [key, "ds"], list(after))
+        to_long(both.withColumns({name: comparison(name) for name in names}), [key, "ds"], names)
         .where("value.is_complete")
         .select(key, "variable", "ds", "value.raw_value", "value.smoothed")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.cells import cell_day, cell_number, cell_text, header_position, is_filled
 from phreatic.operators.panel import fill_calendar
+from phreatic.operators.sheets import rows_with_cells
 from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import KINDS
 
@@ -29,31 +30,27 @@ def staged_rows(files: DataFrame) -> DataFrame:
         *[F.when(F.col("station_type") == kind.name, header_position(F.col("headers"), kind.key)) for kind in KINDS]
     )
     blocks = scan_sheets(candidates, "file_path").where(F.col("error").isNotNull() | (F.col("sheet_index") == 0))
-    rows = blocks.withColumn("variables", _variable_columns()).select("*", F.inline_outer("rows"))
-
-    def cell(position: Column) -> Column:
-        return F.try_element_at("cells", position)
-
-    def under(header: str) -> Column:
-        return cell(header_position(F.col("headers"), header))
+    positions = {name: header_position(F.col("headers"), name) for name in ("ds", "system", "reference_level")}
+    layout = {"variables": _variable_columns(), "has_ds": positions["ds"] > 0}
+    rows = rows_with_cells(blocks.withColumns(layout), F.col("has_ds"), {**positions, "id": id_position})
 
     def measurement(variable: Column) -> Column:
-        found = cell(variable["position"])
+        cell = F.try_element_at("cells", variable["position"])
         return F.struct(
-            variable["name"].alias("variable"), cell_number(found).alias("value"), is_filled(found).alias("is_filled")
+            variable["name"].alias("variable"), cell_number(cell).alias("value"), is_filled(cell).alias("is_filled")
         )
 
     return rows.select(
         "file_path",
         "station_type",
         "error",
+        "has_ds",
         "row_no",
-        F.array_contains(F.array_compact("headers"), "ds").alias("has_ds"),
-        is_filled(under("ds")).alias("has_date"),
-        cell_day(under("ds"), F.col("epoch")).alias("ds"),
-        cell_text(cell(id_position)).alias("station_id"),
-        cell_text(under("system")).alias("system"),
-        cell_number(under("reference_level")).alias("reference_level"),
+        is_filled(F.col("ds_cell")).alias("has_date"),
+        cell_day(F.col("ds_cell"), F.col("epoch")).alias("ds"),
+        cell_text(F.col("id_cell")).alias("station_id"),
+        cell_text(F.col("system_cell")).alias("system"),
+        cell_number(F.col("reference_level_cell")).alias("reference_level"),
         F.transform("variables", measurement).alias("measurements"),
     )
 

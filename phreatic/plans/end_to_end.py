@@ -5,6 +5,7 @@ under ``runs``. Stages talk only through written tables and leave a marker when
 starting a run again skips what it has already done.
 """
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,7 +19,7 @@ from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
 from phreatic.session import in_parallel
 from phreatic.settings import IngestionSettings, PreparationSettings
 from phreatic.sources.downloads import WorkbookSource
-from phreatic.sources.files import create_marker, exists
+from phreatic.sources.files import create_marker, exists, list_markers
 from phreatic.sources.store import KeyedStore
 from phreatic.sources.tables import has_table, read_days
 from phreatic.stations import StationKind
@@ -50,9 +51,9 @@ class EndToEnd:
 
     def run(self) -> FeatureTables:
         """Run the stages that have not finished yet and return the feature tables."""
-        for name, stage in (
-            ("ingest", self.refresh_stores), ("consolidate", self.consolidate), ("prepare", self.prepare)
-        ):
+        self._require_same_settings()
+        stages = {"ingest": self.refresh_stores, "consolidate": self.consolidate, "prepare": self.prepare}
+        for name, stage in stages.items():
             marker = f"{self.run_folder}/finished/{name}"
             if not exists(self.spark, marker):
                 stage()
@@ -89,6 +90,15 @@ class EndToEnd:
 
         prepare_features(self.catalog, *map(read, self.preparation.kinds), self.run_folder, self.preparation)
 
+    def _require_same_settings(self) -> None:
+        """Finished stages may be skipped only if they ran with the present settings."""
+        folder, digest = f"{self.run_folder}/settings", hashlib.sha256(repr(self.preparation).encode()).hexdigest()
+        earlier = list_markers(self.spark, folder)
+        if not earlier:
+            create_marker(self.spark, f"{folder}/{digest}")
+        elif earlier != [digest]:
+            raise ValueError(f"{self.run_folder} was started with other settings; prepare from it into a new folder")
+
     def _store(self, kind: StationKind) -> KeyedStore:
         initial = empty_frame(self.spark, kind.schema)
         if kind.name in self.initial_rows:

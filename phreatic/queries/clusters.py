@@ -35,12 +35,9 @@ def _systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _system_silhouettes(spark: SparkSession, data_dir: str, landmarks: int | None) -> DataFrame:
-    labels = _systems(spark, data_dir).select(
-        "well_id", F.lit("system").alias("labelling"), F.col("system").alias("label")
-    )
-    return silhouettes(
-        _shapes(spark, data_dir), labels, landmarks
-    ).drop("labelling").withColumnRenamed("label", "system")
+    labels = _systems(spark, data_dir).toDF("well_id", "label").withColumn("labelling", F.lit("system"))
+    wells = silhouettes(_shapes(spark, data_dir), labels, landmarks)
+    return wells.drop("labelling").withColumnRenamed("label", "system")
 
 
 def _clusters(shapes: Shapes) -> DataFrame:
@@ -72,9 +69,8 @@ def dtw_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtw_barycenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's typical shape, as an average under time warping."""
-    return barycenters(
-        _shapes(spark, data_dir), _systems(spark, data_dir), "system"
-    ).withColumnRenamed("size", "n_wells")
+    systems = barycenters(_shapes(spark, data_dir), _systems(spark, data_dir), "system")
+    return systems.withColumnRenamed("size", "n_wells")
 
 
 def dtw_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

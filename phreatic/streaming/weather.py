@@ -22,32 +22,30 @@ _RAIN_SCHEMA = "meteo_id string, ds date, prec double, evap double, prec_acum do
 def corrected_daily_weather(rows: DataFrame, folder: str) -> StreamingJob:
     """Daily means per station and variable in which a resent reading replaces the earlier one.
 
-    The value received last wins, the greater one on a tie. Each batch is added to a log of typed readings,
+    The value received last wins, the greater one on a tie. Each batch's winners are added to a log,
     from which just the days that it touches are computed again.
     """
     log = KeyedStore(rows.sparkSession, f"{folder}/readings", _LOG_SCHEMA, ["batch_id"])
     days = KeyedStore(rows.sparkSession, f"{folder}/daily_weather", _DAILY_SCHEMA, _DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        typed = weather_readings(batch).dropna(subset="value").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        log.replace(typed.sortWithinPartitions("ds"), batch_id)
-        arrived = log.history().where(F.col("batch_id") == batch_id)
+        received = _winners(weather_readings(batch).dropna(subset="value"))
+        log.replace(received.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        touched = log.history().where(F.col("batch_id") == batch_id).select(*_DAY)
         # Literal bounds let Parquet statistics skip the parts of the log that lie before or after the batch.
-        first_day, last_day = arrived.agg(F.min("ds"), F.max("ds")).first()
-        winners = (
-            log.history()
-            .where(F.col("ds").between(first_day, last_day))
-            .join(arrived.select(*_DAY).distinct(), _DAY, "left_semi")
-            .groupBy(*_DAY, "fecha")
-            .agg(F.max(F.struct("received_at", "value"))["value"].alias("value"))
-        )
-        days.replace(
-            winners.groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value")), batch_id
-        )
+        first_day, last_day = touched.agg(F.min("ds"), F.max("ds")).first()
+        logged = log.history().where(F.col("ds").between(first_day, last_day)).join(touched, _DAY, "left_semi")
+        means = _winners(logged).groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value"))
+        days.replace(means, batch_id)
 
     return StreamingJob([for_each_change(rows, days, apply)], days.read)
 
 
+def _winners(readings: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("received_at", "value")).alias("winner")
+    return readings.groupBy(*_DAY, "fecha").agg(winner).select(*_DAY, "fecha", "winner.*")
+
+
 def rain_state(rows: DataFrame, folder: str) -> StreamingJob:
     """Each station day's ``prec_acum`` and ``evap_acum``, as ``add_rain_state`` defines them.
 

@@ -22,9 +22,8 @@ def records(cells: dict, rename=str) -> list[dict]:
     headers, rows = headers_of(cells), {}
     for (row, column), value in sorted(cells.items()):
         if row > 1 and str(value).strip():
-            rows.setdefault(row, {})[
-                rename(headers.get(column, ""))
-            ] = value.strip() if isinstance(value, str) else value
+            header = rename(headers.get(column, ""))
+            rows.setdefault(row, {})[header] = value.strip() if isinstance(value, str) else value
     return list(rows.values())
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from phreatic.frames import materialize
 from phreatic.kernels.dtw import pair_costs
-from phreatic.operators.kmeans import assign_clusters, fit_kmeans
+from phreatic.operators.kmeans import KMeansModels, assign_clusters, fit_kmeans, refine_centroids
 from phreatic.operators.neighbours import similar_series
 from phreatic.operators.prototypes import barycenters, nearest_centroids
 from phreatic.operators.series import to_series
@@ -110,6 +110,13 @@ def test_there_are_no_more_clusters_than_distinct_series(spark):
     assert_same_rows(sizes, [(0, 0.0, 100), (1, 0.0, 1), (2, 0.0, 1)])
 
 
+def test_a_centroid_without_members_is_replaced(spark):
+    series = {"low a": [0.0], "low b": [1.0], "high a": [10.0], "high b": [11.0]}
+    hopeless = KMeansModels({2: np.array([[5.0], [1000.0]])})
+    models = refine_centroids(shapes_of(spark, series), hopeless, np.array(list(series.values())))
+    assert sorted(models.centroids[2].ravel()) == [0.5, 10.5]
+
+
 def test_wells_join_their_nearest_centroid(spark, data_dir, vectors):
     rows = clusters.dtw_kmeans(spark, data_dir).collect()
     centroids = {row.cluster: row.centroid for row in rows}

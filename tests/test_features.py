@@ -125,6 +125,9 @@ def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark
     ]
     assert_same_rows(features, expected)
 
+    with pytest.raises(ValueError, match="other settings"):
+        replace(job, preparation=replace(PREPARATION, horizon=7)).run()
+
     revived = MirrorSource(frame(spark, "source_workbooks", [(3, "dead", None, 1.0, logger_workbook((day(400), 7.0)))]))
     following = replace(job, source=revived, ingestion=replace(INGESTION, run_date=date(2025, 4, 2)))
     following.refresh_stores()

@@ -82,9 +82,8 @@ def read_workbook(body: bytes | None) -> dict[str, dict[tuple[int, int], str | f
     sheets = {}
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
         cells = sheets[html.unescape(name)] = {}
-        for letter, row, flags, content in re.findall(
-            r'<c r="(\w)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S
-        ):
+        xml = parts[f"xl/{targets[link]}"]
+        for letter, row, flags, content in re.findall(r'<c r="(\w)(\d+)"([^>]*)>(.*?)</c>', xml, re.DOTALL):
             text = re.sub(r"<[^>]*>", "", content)
             text = strings[int(text)] if 't="s"' in flags else text
             cells[int(row), ord(letter) - ord("A") + 1] = html.unescape(text) if 't="' in flags else float(text)
