@@ -103,6 +103,7 @@ def assign_clusters(shapes: Shapes, models: KMeansModels) -> DataFrame:
             yield pa.record_batch({key: members, "centroid_no": winners.ravel(), "distance": np.sqrt(costs).ravel()})
 
     members = materialize(shapes.vectors.mapInArrow(assign, f"{key} string, centroid_no bigint, distance double"))
+    # What is collected and broadcast here has one row per centroid.
     least_members = dict(members.groupBy("centroid_no").agg(F.min(key)).collect())
     numbers = {k: count() for k in models.centroids}
     ordered = np.array(sorted(least_members, key=least_members.get))

@@ -47,6 +47,7 @@ def standardise(series: DataFrame, key: str, segment_days: int = 1) -> Shapes:
     Every ``segment_days`` shared dates are averaged into one point. Points are then centred and divided by
     their population standard deviation; a flat series is all 0.
     """
+    # What is collected and broadcast here has one row per date, however many stations there are.
     shared = date_coverage(series).where(F.col("n_absent") == 0).toArrow().sort_by("ds")
     dates = shared["ds"].to_pylist()
     segments = pa.table({"ds": shared["ds"], "segment": np.arange(len(dates)) // segment_days})

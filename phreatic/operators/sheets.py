@@ -145,7 +145,8 @@ def parse_weather_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
 def rows_with_cells(sheets: DataFrame, is_used: Column, positions: dict[str, Column]) -> DataFrame:
     """The rows of the used sheets with one ``<name>_cell`` per position; other sheets give one empty row.
 
-    Positions are worked out once per block of rows, before the block is exploded.
+    Positions are worked out once per block of rows, before the block is exploded. A position of 0 or null
+    gives a blank cell.
     """
     placed = sheets.withColumns({f"{name}_position": position for name, position in positions.items()})
     rows = placed.select("*", F.inline_outer(F.when(is_used, F.col("rows"))))

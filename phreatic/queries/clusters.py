@@ -83,7 +83,8 @@ def k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = _shapes(spark, data_dir)
     models = fit_kmeans(shapes, [k for k in SEARCHED_KS if k < shapes.count], PREPARATION.seed)
     clusterings = assign_clusters(shapes, models).drop("centroid")
-    return clusterings.join(F.broadcast(score_cluster_counts(shapes, clusterings)), "k")
+    one_row_per_k = score_cluster_counts(shapes, clusterings)
+    return clusterings.join(F.broadcast(one_row_per_k), "k")
 
 
 def silhouette_by_system(spark: SparkSession, data_dir: str) -> DataFrame:

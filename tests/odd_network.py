@@ -182,6 +182,7 @@ def _weather_days(chance: random.Random) -> list[tuple]:
 
 def _readings() -> dict[str, list[tuple]]:
     noon, soon, late = datetime(2025, 1, 10, 12), datetime(2025, 1, 25, 23, 59), datetime(2025, 3, 17)
+    # The garbled readings are made up for the test.
     levels = ["1.5", "1.5", " 2 ", "+3.", "-.5", "1E+2", "1e999", "12,5", "1.5d", "0x1p3", "\t1", "NaN", "", " ", None]
     moments = [
         " 2025-01-10 ",

@@ -25,6 +25,7 @@ from tests.workbooks import LOGGER_HEADERS, workbook
 
 
 def test_catalog_scan_types_entries_and_sets_bad_ones_aside(spark, tmp_path):
+    # The broken lists are made up for the test.
     entries = (
         "# planned\r\n"
         "- {station_id: 7, utm_east: 1, utm_north: '2', note: [x]}\r\n"
