@@ -23,6 +23,15 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def new_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder where nothing is yet, and return its full URI."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    return file_system.resolvePath(path).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears at once or not at all even on object stores."""
     file_system, path = _resolve(spark, location)
