@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.frames import stash
 from phreatic.llm.decontamination import split_items, with_leaks
+from phreatic.llm.keys import join_groups
 from phreatic.llm.near_duplicates import jaccard_classes
 from phreatic.llm.packing import Packing, pack_documents
 from phreatic.llm.repeats import remove_repeats
+from phreatic.llm.sharding import build_directory
+from phreatic.llm.style_tree import extract_main_text
 from phreatic.llm.tables import read_corpus
+from phreatic.llm.top_k import top_inner_products
 from phreatic.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from phreatic.llm.warc_reader import read_warc
+from phreatic.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from phreatic.session import scratch_folder
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +65,50 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def is_held_out() -> Column:
     """True for a fixed fifth of the ids, whose labels are kept for measuring the classifier."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 16 MiB of text, and return each one's shard as read back."""
+    docs, size = read_corpus(spark, data_dir, "documents"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    directory = build_directory(docs, ["doc_id", "text"], size)
+    written = directory.write(docs, output_dir or scratch_folder(spark)).select("doc_id", size.alias("bytes"), "shard")
+    described = written.join(directory.buckets, "shard").withColumnRenamed("n_bytes", "shard_bytes")
+    return described.select("doc_id", "bytes", "shard", "depth", "prefix", "shard_bytes", "oversized")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, read those back, and describe the payload that each page's record leads to."""
+    folder = output_dir or scratch_folder(spark)
+    write_warc(read_corpus(spark, data_dir, "pages"), folder)
+    damage = F.raise_error(F.format_string("%s at byte %d of %s", "error", "offset", "path"))
+    page_id = F.when(F.col("error").isNull(), F.col("fields")[PAGE_ID_FIELD.lower()].cast("bigint")).otherwise(damage)
+    stored = F.struct(
+        page_id.alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    response = F.coalesce("refers_to", "record_id").alias("response")
+    own = F.when(F.col("record_type") == "response", stored).alias("stored")
+    records = stash(read_warc(spark, folder).select(page_id.alias("page_id"), "record_type", response, own))
+    responses = records.groupBy("response").agg(F.max("stored").alias("stored"), F.count("*").alias("members"))
+    resolved = join_groups(records.drop("stored"), responses, "response", "page_id")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("stored.page_id")).alias("refers_to")
+    return resolved.select("page_id", "stored.payload_bytes", "stored.payload_digest", "record_type", refers_to)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the template of its site."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the greatest product in 256ths."""
+
+    def in_256ths(component: Column) -> Column:
+        scaled = component.cast("double") * 256
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_256ths).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5, skip_own=True)
