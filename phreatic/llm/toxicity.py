@@ -14,8 +14,11 @@ from phreatic.llm.arrays import bounds_of, owners, run_starts, slices, tally
 from phreatic.llm.postings import BlockMaxIndex
 from phreatic.llm.words import WordScanner, is_letter
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
+# Every text with a term also holds this last one once. Without it, one mention and twenty would be the same direction.
+_ANY_TERM = 0
 _BLOCK_SIZE = 32
+_SIEVE_MASK = 0xFFFF
 # A neighbour's vote weighs its cosine to this power, against a standing vote for the rate among unmatched examples.
 _VOTE_POWER = 2
 _STANDING_WEIGHT = 0.25
@@ -27,13 +30,13 @@ class ToxicitySettings:
 
     At most ``max_examples`` labelled documents, chosen by a hash of their ids, and at most ``max_terms`` terms
     make the model; together they bound its size. A term is used if its G-statistic against the label is at least
-    ``min_significance`` (15.13 is p = 0.0001) and it changes the odds by a factor of ``min_odds_ratio`` either way.
+    ``min_significance`` (19.5 is p = 0.00001) and it changes the odds by a factor of ``min_odds_ratio`` either way.
     """
 
     neighbours: int = 9
     max_examples: int = 50_000
     max_terms: int = 2_000
-    min_significance: float = 15.13
+    min_significance: float = 19.5
     min_odds_ratio: float = 10.0
 
 
@@ -100,16 +103,16 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit a nearest-neighbour classifier to ``doc_id, text`` and the labels ``doc_id, toxic``.
 
-    Terms are words and their first five letters. Abuse is a few words among hundreds, so cosines over all terms
-    would measure topic. The vectors therefore hold only terms that tell the labels apart (Yang and Pedersen,
-    1997), weighted by their frequency in the text and their rarity in all of ``docs``. Each example is then voted
-    on by the others, and a logistic curve through those votes calibrates the score (Platt, 1999).
+    Terms are words and their first three, five and seven letters. Abuse is a few words among hundreds, so cosines
+    over all terms would measure topic. The vectors therefore hold only terms that tell the labels apart (Yang and
+    Pedersen, 1997), weighted by their frequency in the text and their rarity in all of ``docs``. Each example is
+    then voted on by the others, and a logistic curve through those votes calibrates the score (Platt, 1999).
 
     Labels with a null id, or a value other than 0 and 1, are ignored. Labelled copies of a text are one example,
     which is toxic if any of them is. Without examples every text scores 0. Other columns are ignored.
     """
     examples = _examples(docs, labels, settings.max_examples)
-    terms = _telling_terms(examples, settings)
+    terms = np.append(_telling_terms(examples, settings), _ANY_TERM)
     idf = _inverse_frequencies(docs, terms)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,28 +139,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _TermCounter:
-    """Counts the occurrences of a fixed set of terms."""
+    """Counts the occurrences of a fixed set of terms. A sieve on the low bits spares most words the lookup."""
 
     def __init__(self, terms: np.ndarray):
         self._scanner, self._terms = WordScanner(is_letter), pd.Index(terms)
+        self._sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        self._sieve[terms & _SIEVE_MASK] = True
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the term and the count of every pair that occurs, in that order."""
         pairs = [np.empty(0, np.int64)]
         for part in slices(texts):
             rows, hashes = _terms_of(self._scanner, texts[part])
-            found = self._terms.get_indexer(hashes)
-            pairs.append((rows[found >= 0] + part.start) << 32 | found[found >= 0])
+            likely = np.flatnonzero(self._sieve.take(hashes & _SIEVE_MASK))
+            found = self._terms.get_indexer(hashes[likely])
+            rows = (rows[likely[found >= 0]] + part.start) << 32
+            pairs += [rows | found[found >= 0], np.unique(rows) | len(self._terms) - 1]
         distinct, counts = tally(np.concatenate(pairs))
         return distinct >> 32, distinct & 0xFFFFFFFF, counts
 
 
 def _terms_of(scanner: WordScanner, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the stem of every longer word."""
+    """The text and the hash of every word, and of each of its stems that is shorter than it."""
     words = scanner.scan(texts.to_pylist())
-    longer, rows = np.flatnonzero(words.ends - words.starts > STEM_LETTERS), words.texts
-    stems = scanner.hash_spans(words.folded, words.starts[longer], words.starts[longer] + STEM_LETTERS)
-    return np.concatenate([rows, rows[longer]]), np.concatenate([words.hashes, stems]).view(np.int64)
+    longer = [np.flatnonzero(words.ends - words.starts > letters) for letters in STEM_LETTERS]
+    stemmed, letters, rows = np.concatenate(longer), np.repeat(STEM_LETTERS, list(map(len, longer))), words.texts
+    stems = scanner.hash_spans(words.folded, words.starts[stemmed], words.starts[stemmed] + letters)
+    return np.concatenate([rows, rows[stemmed]]), np.concatenate([words.hashes, stems]).view(np.int64)
 
 
 def _tf_idf(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
