@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from phreatic.frames import stash
-from phreatic.llm.arrays import owners, ranges, slices, tally
+from phreatic.llm.arrays import bounds_of, owners, ranges, slices, tally
 from phreatic.llm.bm25 import Bm25Index
 from phreatic.llm.keys import unused_name
 from phreatic.llm.words import WordScanner, is_letter
@@ -30,13 +30,15 @@ class LeakSettings:
     Items are indexed in entries of at most ``entry_words``. Passages are twice as long and overlap by half, so
     every quoted entry lies whole in one. An entry is retrieved if a passage earns ``min_score`` of its greatest
     possible BM25 score. Its item has leaked if runs of ``ngram`` words shared with the retrieving passages cover
-    ``min_overlap`` of the question, or of the whole item. One index holds about ``index_bytes`` of item text.
+    ``min_overlap`` of it. A question of ``question_words`` or more is also indexed and judged without its answer.
+    One index holds about ``index_bytes`` of item text.
     """
 
     entry_words: int = 64
     min_score: float = 0.5
     ngram: int = 5
     min_overlap: float = 0.5
+    question_words: int = 10
     index_bytes: int = 8 << 20
 
 
@@ -91,11 +93,13 @@ class _Benchmark:
         words = WordScanner(is_letter).scan([row[part] for row in rows for part in ("question", "answer")])
         self._settings, self._item_ids = settings, [row["item_id"] for row in rows]
         self._hashes, self._bounds = words.hashes, words.bounds
-        lengths = np.diff(words.bounds[::2])
-        n_entries, item = -(-lengths // settings.entry_words), owners(lengths)
-        entries = (np.cumsum(n_entries) - n_entries)[item] + ranges(0, lengths) * n_entries[item] // lengths[item]
-        self._entry_items = owners(n_entries)
-        self._index = Bm25Index.build(entries, words.hashes, settings.min_score)
+        whole, question = np.diff(words.bounds[::2]), words.counts[::2]
+        alone = np.where((question >= settings.question_words) & (question < whole), question, 0)
+        lengths, starts = np.stack([whole, alone], axis=1).ravel(), words.bounds[:-1:2].repeat(2)
+        n_entries, part = -(-lengths // settings.entry_words), owners(lengths)
+        entries = bounds_of(n_entries)[part] + ranges(0, lengths) * n_entries[part] // lengths[part]
+        self._entry_items = owners(n_entries) // 2
+        self._index = Bm25Index.build(entries, words.hashes[ranges(starts, lengths)], settings.min_score)
 
     def leaks(self, text: str) -> Column:
         """The array of a text's leaks, in the order of the items."""
@@ -145,8 +149,8 @@ class _Benchmark:
         covered = np.convolve(np.isin(item_grams, text_grams), np.ones(width)) > 0
         parts = (covered, covered[: answer - begin], covered[answer - begin :])
         shares = [part.mean() if len(part) else None for part in parts]
-        # A question shorter than one run, such as "Why?", is no evidence by itself.
-        if max(shares[0], shares[1] if answer - begin >= width else 0) < self._settings.min_overlap:
+        stands_alone = answer - begin >= self._settings.question_words
+        if max(shares[0], shares[1] if stands_alone else 0) < self._settings.min_overlap:
             return None
         matches = positions[theirs[np.isin(text_grams, item_grams)]]
         return matches[0], matches[-1] + width - 1, dict(zip(_SHARES[1:], shares))
