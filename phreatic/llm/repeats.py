@@ -46,7 +46,7 @@ def remove_repeats(
 
     Units are compared in lower case with white space collapsed, by digests of 96 bits. The occurrence that stays
     is that with the least integer ``rank`` (nulls last), then the least ``doc_id``, then the least offset. Each cut
-    has ``start`` and ``end``, in code points of the original text, and ``kept_in``, a document that had it first.
+    has ``start`` and ``end``, in code points of the original text, and ``kept_in``, a document that had it earlier.
     A cut takes the white space after it along, or that before it at the end of a line.
 
     Null and empty texts come back as they are, and a text that only repeats others comes back empty. Rows without
@@ -131,15 +131,15 @@ def _cut(scanner: WordScanner, texts: pa.Array, units: pa.ListArray, min_words:
     originals = [value.as_py() if needed else None for value, needed in zip(texts, touched)]
     words = scanner.scan(originals)
 
-    order = np.lexsort((keepers, -sizes, first, text))
+    order = np.lexsort((first, text))
     order = order[touched[text[order]]]
-    text, keepers = text[order], keepers[order]
+    text = text[order]
     starts = words.bounds[text] + first[order]
     ends = np.maximum.accumulate(starts + sizes[order])
     opening = np.flatnonzero(np.append(len(text) > 0, (starts[1:] > ends[:-1]) | (text[1:] != text[:-1])))
-    run_ends = np.maximum.reduceat(ends, opening)
-    long = run_ends - starts[opening] >= min_words
-    text, keepers, starts, ends = text[opening[long]], keepers[opening[long]], starts[opening[long]], run_ends[long]
+    ends, keepers = np.maximum.reduceat(ends, opening), np.minimum.reduceat(keepers[order], opening)
+    long = ends - starts[opening] >= min_words
+    text, starts, ends, keepers = text[opening[long]], starts[opening[long]], ends[long], keepers[long]
 
     spans, kept = np.empty((len(text), 2), np.int64), [None] * len(texts)
     for run, (row, start, end) in enumerate(zip(text, starts, ends)):
