@@ -2,14 +2,13 @@
 
 import http.client
 import re
-import socket
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import Protocol
@@ -93,24 +92,24 @@ class HttpSource:
 
     def fetch(self, urls: DataFrame, timeout: float, retries: int) -> DataFrame:
         schema = StructType.fromDDL(_ANSWER_SCHEMA)
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, open_transports, connections = to_arrow_schema(schema), self.open_transports, self.connections
 
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            downloader = Downloader(*self.open_transports(), timeout, retries)
-            with ThreadPoolExecutor(self.connections) as pool:
+            downloader = Downloader(*open_transports(), timeout, retries)
+            with ThreadPoolExecutor(connections) as pool:
                 for batch in batches:
-                    for chunk in batched(batch["url"].to_pylist(), self.connections):
+                    for chunk in batched(batch["url"].to_pylist(), connections):
                         yield pa.RecordBatch.from_pylist(list(pool.map(downloader.answer, chunk)), arrow_schema)
 
         return stash(spread(urls.select("url").distinct(), "url").mapInArrow(download_all, schema))
 
 
-@dataclass
+@dataclass(frozen=True)
 class Downloader:
     """One task's downloads.
 
     A URL is tried with ``transport``, again up to ``retries`` times with pauses that double from ``backoff``
-    seconds, and once more with ``fallback``. A host whose name none of these could resolve is not asked again.
+    seconds, and once more with ``fallback``. No URL's failure affects another's attempts.
     """
 
     transport: Transport
@@ -118,23 +117,16 @@ class Downloader:
     timeout: float
     retries: int
     backoff: float = 0.05
-    unknown_hosts: set[str] = field(default_factory=set)
 
     def answer(self, url: str | None) -> dict:
         """The row for one URL; a failure is a result, never an exception."""
-        site = re.match(r"(?i)https?://[^/?#]+", url or "")
-        if not site:
+        if not re.match(r"(?i)https?://[^/?#]+", url or ""):
             return {"url": url, "failure": ("unreachable", "the catalog gives no HTTP URL")}
-        if site[0] not in self.unknown_hosts:
-            try:
-                return {"url": url, "body": self._read(urllib.parse.quote(url, _URL_PUNCTUATION))}
-            except _TRANSPORT_ERRORS as error:
-                cause = getattr(error, "reason", error)
-                if not isinstance(cause, socket.gaierror):
-                    status = "timeout" if isinstance(cause, TimeoutError) else "unreachable"
-                    return {"url": url, "failure": (status, str(error))}
-                self.unknown_hosts.add(site[0])
-        return {"url": url, "failure": ("unreachable", "the name of the host cannot be resolved")}
+        try:
+            return {"url": url, "body": self._read(urllib.parse.quote(url, _URL_PUNCTUATION))}
+        except _TRANSPORT_ERRORS as error:
+            status = "timeout" if isinstance(getattr(error, "reason", error), TimeoutError) else "unreachable"
+            return {"url": url, "failure": (status, str(error))}
 
     def _read(self, url: str) -> bytes:
         for attempt in range(self.retries + 1):
