@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 # Spark's casts also accept 'NaN', '1.5d' or a bare year, so text must match these first.
 _PLAIN_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"
 _ISO_MOMENT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?\z"
+# What programs write: the time may stop at the hour, or go on to fractions of a second and a zone.
+FULL_ISO_MOMENT = (
+    r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:[.,]\d++)?)?)?"
+    r"(?:Z| ?[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?\z"
+)
 
 
 def finite(number: Column | str) -> Column:
@@ -36,7 +41,7 @@ def parse_locale_number(text: Column) -> Column:
     return F.when(plain.rlike(_PLAIN_NUMBER), finite(plain.try_cast("double")))
 
 
-def parse_day(text: Column) -> Column:
-    """The day of ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm[:ss]``."""
+def parse_day(text: Column, pattern: str = _ISO_MOMENT) -> Column:
+    """The day of ``yyyy-MM-dd``, optionally followed by a time as ``pattern`` allows; by default ``HH:mm[:ss]``."""
     moment = F.trim(text)
-    return F.when(moment.rlike(_ISO_MOMENT), F.substring(moment, 1, 10).try_cast("date"))
+    return F.when(moment.rlike(pattern), F.substring(moment, 1, 10).try_cast("date"))
