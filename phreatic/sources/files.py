@@ -1,9 +1,6 @@
 """Plain files on any file system that Spark can reach."""
 
-from pathlib import Path
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -23,13 +20,41 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The URI, with scheme and percent-encoding, of an existing file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.resolvePath(path).toUri().toASCIIString()
+
+
 def new_folder(spark: SparkSession, location: str) -> str:
     """Create a folder where nothing is yet, and return its full URI."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
-    return file_system.resolvePath(path).toUri().toASCIIString()
+    return full_uri(spark, location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def is_written(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a file, or a folder that holds data and no unfinished write."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path) or file_system.isFile(path):
+        return file_system.exists(path)
+    if file_system.exists(path.suffix("/_temporary")):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -44,28 +69,3 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every non-empty file under ``folder`` whose name matches the glob ``pattern``.
-
-    Returns ``file_path`` (relative to the folder), ``created_at``, ``n_bytes`` and ``body``. Files
-    are opened only if ``body`` is used, so the same call lists a landing folder as a manifest.
-    """
-    file_system, path = _resolve(spark, folder)
-    prefix = file_system.makeQualified(path).toString().rstrip("/") + "/"
-    if prefix.startswith("file:"):
-        _require_visible_names(Path(prefix.removeprefix("file:")), spark._jvm.System.getProperty("sun.jnu.encoding"))
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("created_at"),
-        F.col("length").alias("n_bytes"),
-        F.col("content").alias("body"),
-    )
-
-
-def _require_visible_names(folder: Path, encoding: str) -> None:
-    """Outside a UTF-8 locale, Java silently leaves local files with accented names out of a listing."""
-    if encoding != "UTF-8" and not all(file.name.isascii() for file in folder.rglob("*")):
-        raise RuntimeError(f"{folder} holds names that {encoding} cannot spell; start Spark with LC_ALL=C.UTF-8")

@@ -1,12 +1,13 @@
 """Named Parquet tables. The table ``name`` of a folder lives at ``<folder>/<name>.parquet``."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import in_parallel
-from phreatic.sources.files import exists
+from phreatic.sources.files import exists, is_written, rename
 from phreatic.stations import WEATHER, WELLS, StationKind
 
 SCHEMAS = {
@@ -45,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``folder`` holds the table ``name``."""
-    return exists(spark, table_path(folder, name))
+    """Whether ``folder`` holds the table ``name``, completely written."""
+    return is_written(spark, table_path(folder, name))
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -67,10 +68,18 @@ def read_days(spark: SparkSession, folder: str, name: str, kind: StationKind) ->
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``frame`` as the table ``name``, replacing an earlier one, and return it as read back."""
-    path = table_path(folder, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write ``frame`` as the table ``name`` and return it as read back.
+
+    The rows go to a draft that takes the table's name only once it is whole, so a failed write leaves an earlier
+    table as it was. A replaced table is kept under ``_replaced`` in the folder.
+    """
+    spark, path, version = frame.sparkSession, table_path(folder, name), f"{name}-{uuid.uuid4().hex}"
+    draft = f"{folder}/draft-{version}"
+    frame.write.parquet(draft)
+    if exists(spark, path):
+        rename(spark, path, f"{folder}/_replaced/{version}")
+    rename(spark, draft, path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

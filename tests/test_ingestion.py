@@ -10,13 +10,13 @@ from phreatic.plans.ingestion import ingest, ingest_network, landing_store, land
 from phreatic.queries import ingestion
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import MirrorSource
-from phreatic.sources.files import read_folder
+from phreatic.sources.folders import read_folder
 from phreatic.sources.tables import read_table
 from phreatic.stations import WEATHER, WELLS
 from tests.ingestion_rules import answered_stations, clean, download_error, expected_run, headers_of
 from tests.odd_network import MARCH
 from tests.support import assert_same_rows, day, frame, read_rows
-from tests.workbooks import LOGGER_HEADERS, MANUAL_HEADERS, logger_workbook, read_workbook
+from tests.workbooks import LOGGER_HEADERS, MANUAL_HEADERS, logger_workbook, read_workbook, workbook
 
 SETTINGS = IngestionSettings(date(2025, 4, 1))
 
@@ -207,3 +207,13 @@ def test_staging_folder_is_consolidated_around_its_bad_files(spark, odd_dir, tmp
     assert_same_rows(result, expected)
     assert len(read_rows(output, "staged_wells")) == 8 and len(read_rows(output, "staged_meteo")) == 2
     assert len(read_rows(output, "skipped_files")) == len(files) - 3
+
+
+def test_hidden_and_empty_staged_files_are_accounted_for(spark, tmp_path):
+    (wells := tmp_path / "staging" / "wells").mkdir(parents=True)
+    for name in ("_a", ".b", "ñ 100%"):
+        (wells / f"{name}.xlsx").write_bytes(workbook({"S": [["ds", "well_id", "level"], ["2024-01-01", name, 1]]}))
+    (wells / "empty.xlsx").touch()
+    result = consolidate_files(read_folder(spark, str(wells.parent)), str(tmp_path))
+    assert_same_rows(result.select("file_path"), [("wells/_a.xlsx",), ("wells/.b.xlsx",), ("wells/ñ 100%.xlsx",)])
+    assert read_rows(str(tmp_path), "skipped_files") == [{"file_path": "wells/empty.xlsx", "status": "unreadable"}]
