@@ -1,14 +1,39 @@
 """Helpers that shape how a DataFrame is computed without changing its rows."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phreatic.session import scratch_folder, shared_folder
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+@contextmanager
+def without_scratch() -> Iterator[None]:
+    """Within this block, ``materialize`` and ``stash`` cache their results until its end and write nothing.
+
+    It is for the batches of a stream, whose plans are short and whose scratch files would pile up without end.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
+def _cached(frame: DataFrame) -> DataFrame:
+    _RELEASES.get().callback(frame.unpersist)
+    frame.persist().write.format("noop").mode("append").save()
+    return frame.select("*")
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    if _RELEASES.get():
+        return _cached(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -19,6 +44,8 @@ def stash(frame: DataFrame) -> DataFrame:
     Use it before joining a result whose size cannot be told from its input, so that a small one is
     broadcast and a large one never is, and in loops, where a checkpoint's estimate would grow with every join.
     """
+    if _RELEASES.get():
+        return _cached(frame)
     path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,6 @@
 """Model features derived from a weather panel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.calendar import SEASON_MONTHS, season_flags
@@ -12,16 +12,17 @@ DERIVED_FEATURES = ("prec_acum", "evap_acum", "rel_prec_evap", "rel_t_evap", *SE
 _EVAPORATION_FLOOR = 1e-6
 
 
-def add_rain_state(panel: DataFrame, key: str) -> DataFrame:
+def add_rain_state(panel: DataFrame, key: str, amount: Column | None = None, total: Column | None = None) -> DataFrame:
     """Add ``prec_acum``, the last amount of rain, and ``evap_acum``, the evaporation of all wet days.
 
     A day with unknown rain has no ``prec_acum`` and resets it to 0 for the dry days after it. A wet
-    day with unknown evaporation has no ``evap_acum``, but the sum goes on afterwards.
+    day with unknown evaporation has no ``evap_acum``, but the sum goes on afterwards. To resume a
+    history, give its state as ``amount`` and ``total``: columns that are null on all days but the first.
     """
     rain, evaporation = F.col("prec"), F.col("evap")
-    new_amount = F.when(rain.isNull(), 0.0).when(rain != 0, rain)
+    new_amount = F.coalesce(F.lit(amount), F.when(rain.isNull(), 0.0).when(rain != 0, rain))
     last_amount = F.coalesce(F.last(new_amount, ignorenulls=True).over(so_far(key)), F.lit(0.0))
-    on_wet_days = F.when(rain > 0, evaporation).otherwise(0.0)
+    on_wet_days = F.coalesce(F.lit(total), F.when(rain > 0, evaporation).otherwise(0.0))
     return panel.withColumns(
         {
             "prec_acum": F.when(rain.isNotNull(), last_amount),

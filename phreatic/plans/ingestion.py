@@ -20,7 +20,7 @@ from phreatic.operators.tiling import fan_out, part_of
 from phreatic.plans.downloading import join_answers
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
-from phreatic.sources.store import KeyedStore
+from phreatic.sources.store import KeyedStore, greatest_per_station
 from phreatic.sources.tables import write_table
 from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import KINDS, WEATHER, WELL_LEVELS, WELLS, StationKind
@@ -89,7 +89,7 @@ def _untried_stations(
     kind: StationKind, catalog: DataFrame, manifest: DataFrame | None, store: KeyedStore, run_date: date
 ) -> DataFrame:
     """Each station's entry and landing age, with no ``passes`` and no verdict yet."""
-    landings = store.history().select(
+    landings = greatest_per_station(store, kind.key, "landed_on").select(
         F.lit(kind.name).alias("station_type"), F.col(kind.key).alias("station_id"), "landed_on"
     )
     aged = with_landing_age(stations_of(catalog, kind), manifest, run_date, landings).withColumn("passes", F.lit(0))

@@ -113,3 +113,18 @@ class KeyedStore:
         newest = self._scan(commits[1:]).groupBy(*self.keys).agg(F.max("version").alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col("version") == F.col("_newest"))
         return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns)
+
+
+def greatest_per_station(store: KeyedStore, key: str, column: str) -> DataFrame:
+    """The greatest ``column`` that was written for each ``key``, without reading the store's whole history.
+
+    The answer is kept in a ledger with one row per station, which each call extends by the writes since the last.
+    """
+    schema = StructType([store.schema[key], store.schema[column]])
+    ledger = KeyedStore(store.spark, f"{store.folder}/ledger-{column}", schema, [key])
+    known, latest = ledger.version(), store.version()
+    if known < latest:
+        greatest = F.max(column).alias(column)
+        written = store.history().where(F.col("version") > known).groupBy(key).agg(greatest)
+        ledger.replace(written.union(ledger.read().join(written, key, "left_semi")).groupBy(key).agg(greatest), latest)
+    return ledger.read()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from phreatic.frames import without_scratch
 from phreatic.sources.store import KeyedStore
 
 
@@ -41,7 +42,8 @@ def for_each_change(changes: DataFrame, store: KeyedStore, apply: Callable[[Data
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.version():
-            apply(batch, batch_id)
+            with without_scratch():
+                apply(batch, batch_id)
         else:
             # A replayed batch must still be computed, or its state would be missing from the next one.
             batch.write.format("noop").mode("append").save()

@@ -1,13 +1,17 @@
 """Streams of weather readings and of daily weather rows."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.frames import materialize
 from phreatic.operators.features import add_rain_state
-from phreatic.operators.panel import daily_means, fill_calendar
+from phreatic.operators.panel import daily_means, fill_calendar, so_far
 from phreatic.operators.readings import weather_readings
-from phreatic.sources.store import KeyedStore
+from phreatic.sources.store import KeyedStore, greatest_per_station
 from phreatic.streaming.jobs import StreamingJob, for_each_change
 
 _DAY = ["meteo_id", "variable", "ds"]
@@ -16,7 +20,7 @@ _LOG_SCHEMA = (
     "fecha timestamp_ntz, value double, received_at timestamp_ntz"
 )
 _DAILY_SCHEMA = "meteo_id string, variable string, ds date, n_readings bigint, value double"
-_RAIN_SCHEMA = "meteo_id string, ds date, prec double, evap double, prec_acum double, evap_acum double"
+_RAIN_SCHEMA = "meteo_id string, ds date, prec double, evap double, prec_acum double, evap_acum double, total double"
 
 
 def corrected_daily_weather(rows: DataFrame, folder: str) -> StreamingJob:
@@ -29,18 +33,25 @@ def corrected_daily_weather(rows: DataFrame, folder: str) -> StreamingJob:
     days = KeyedStore(rows.sparkSession, f"{folder}/daily_weather", _DAILY_SCHEMA, _DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        received = _winners(weather_readings(batch).dropna(subset="value"))
+        received = _winners(weather_readings(batch).dropna(subset="value")).sortWithinPartitions("ds")
         log.replace(received.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         touched = log.history().where(F.col("batch_id") == batch_id).select(*_DAY)
-        # Literal bounds let Parquet statistics skip the parts of the log that lie before or after the batch.
-        first_day, last_day = touched.agg(F.min("ds"), F.max("ds")).first()
-        logged = log.history().where(F.col("ds").between(first_day, last_day)).join(touched, _DAY, "left_semi")
+        logged = log.history().where(_in_months_of(touched)).join(touched, _DAY, "left_semi")
         means = _winners(logged).groupBy(*_DAY).agg(F.count("*").alias("n_readings"), F.avg("value").alias("value"))
         days.replace(means, batch_id)
 
     return StreamingJob([for_each_change(rows, days, apply)], days.read)
 
 
+def _in_months_of(days: DataFrame) -> Column:
+    """Literal ranges of the months that ``days`` touch, by which Parquet statistics skip all other months."""
+    month = F.trunc("ds", "month")
+    spans: dict[date, date] = {}
+    for start, end in sorted(days.select(month, F.add_months(month, 1)).distinct().collect()):
+        spans[end] = spans.pop(start, start)
+    return reduce(or_, [(F.col("ds") >= start) & (F.col("ds") < end) for end, start in spans.items()], F.lit(False))
+
+
 def _winners(readings: DataFrame) -> DataFrame:
     winner = F.max(F.struct("received_at", "value")).alias("winner")
     return readings.groupBy(*_DAY, "fecha").agg(winner).select(*_DAY, "fecha", "winner.*")
@@ -49,22 +60,32 @@ def _winners(readings: DataFrame) -> DataFrame:
 def rain_state(rows: DataFrame, folder: str) -> StreamingJob:
     """Each station day's ``prec_acum`` and ``evap_acum``, as ``add_rain_state`` defines them.
 
-    A batch recomputes the stations it touches and writes only the days that are new or came out different.
+    A batch resumes each station it touches from the last stored day before its earliest revision, and writes only
+    the days that are new or came out different. The store keeps the evaporation ``total`` for this, because
+    ``evap_acum`` is null on some days.
     """
     key = ["meteo_id", "ds"]
     store = KeyedStore(rows.sparkSession, f"{folder}/rain_state", _RAIN_SCHEMA, key)
-    values = F.struct("prec", "evap", "prec_acum", "evap_acum")
+    values = F.struct("prec", "evap", "prec_acum", "evap_acum", "total")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         revised = materialize(batch.select(*key, F.struct("prec", "evap").alias("revised")))
-        touched = revised.select("meteo_id").distinct()
-        stored = store.read().join(touched, "meteo_id", "left_semi").select(*key, values.alias("stored"))
+        touched = revised.groupBy("meteo_id").agg(F.date_sub(F.min("ds"), 1).alias("anchor"))
+        touched = touched.join(greatest_per_station(store, "meteo_id", "ds"), "meteo_id", "left")
+        anchors = materialize(touched.select("meteo_id", F.least("anchor", "ds").alias("anchor")))
+        recent = store.read().where(F.col("ds") >= F.lit(anchors.agg(F.min("anchor")).first()[0]))
+        stored = recent.join(anchors, "meteo_id").where("ds >= anchor")
+        stored = stored.select(*key, values.alias("stored"), F.when(F.expr("ds = anchor"), values).alias("carried"))
+
         latest = {
             name: F.when(F.col("revised").isNotNull(), F.col("revised")[name]).otherwise(F.col("stored")[name])
             for name in ("prec", "evap")
         }
         panel = fill_calendar(stored.join(revised, key, "full").withColumns(latest), "meteo_id")
-        store.replace(add_rain_state(panel, "meteo_id").where(~F.col("stored").eqNullSafe(values)), batch_id)
+        state = add_rain_state(panel, "meteo_id", F.col("carried.prec_acum"), F.col("carried.total"))
+        state = state.withColumn("total", F.zeroifnull(F.last("evap_acum", ignorenulls=True).over(so_far("meteo_id"))))
+        changed = state.where(F.col("carried").isNull() & ~F.col("stored").eqNullSafe(values))
+        store.replace(changed.sortWithinPartitions("ds"), batch_id)
 
     writer = for_each_change(daily_means(rows, "meteo_id", ["prec", "evap"]), store, apply)
-    return StreamingJob([writer], lambda: store.read().drop("prec", "evap"))
+    return StreamingJob([writer], lambda: store.read().drop("prec", "evap", "total"))

@@ -7,7 +7,7 @@ from phreatic.frames import materialize
 from phreatic.operators.catalog import stations_of
 from phreatic.operators.sheets import parse_well_workbooks
 from phreatic.operators.tiling import fan_out
-from phreatic.sources.store import KeyedStore
+from phreatic.sources.store import KeyedStore, greatest_per_station
 from phreatic.sources.workbooks import scan_sheets
 from phreatic.stations import WELLS
 from phreatic.streaming.jobs import StreamingJob, for_each_change
@@ -39,7 +39,7 @@ def latest_well_workbooks(published: DataFrame, catalog: DataFrame, folder: str)
         quarantined_workbooks(spark, folder).replace(verdicts.where(F.col("status").isNotNull()), batch_id)
 
         newest = verdicts.where(F.col("status").isNull()).groupBy("url").agg(F.max("file_id").alias("file_id"))
-        held = store.history().groupBy("well_id").agg(F.max("file_id").alias("held_id"))
+        held = greatest_per_station(store, "well_id", "file_id").withColumnRenamed("file_id", "held_id")
         improved = materialize(
             wells.join(newest, "url")
             .join(held, "well_id", "left")

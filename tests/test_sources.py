@@ -17,7 +17,8 @@ from phreatic.plans.consolidation import run_consolidation
 from phreatic.queries.catalog import catalog_rejects, catalog_scan
 from phreatic.sources.catalogs import read_yaml_catalog
 from phreatic.sources.downloads import Downloader, HttpSource
-from phreatic.sources.store import KeyedStore
+from phreatic.sources.store import KeyedStore, greatest_per_station
+from phreatic.sources.tables import has_table, write_table
 from phreatic.sources.workbooks import BLOCK_ROWS, scan_sheets, sheet_cells, unreadable_files
 from phreatic.stations import WELLS
 from tests.support import assert_same_rows, day, frame, read_rows, write_tables
@@ -144,13 +145,11 @@ def test_downloads_are_retried_and_fall_back_once(error, n_failures, fallback_fa
     assert (answer.get("body") or answer["failure"][0]) == outcome
 
 
-def test_a_host_without_an_address_is_tried_for_one_url_only():
-    calls = Counter()
-    transport = failing(urllib.error.URLError(socket.gaierror()), 99, calls, "any")
+def test_a_name_that_fails_to_resolve_costs_no_later_url_its_attempts():
+    transport = failing(urllib.error.URLError(socket.gaierror()), 6, Counter(), "any")
     downloader = Downloader(transport, transport, timeout=15, retries=4, backoff=0)
-    for url in ("https://gone.example/1", "https://gone.example/2", "https://other.example/1"):
-        assert downloader.answer(url)["failure"] == ("unreachable", "the name of the host cannot be resolved")
-    assert calls == {"any": 12}
+    first, *later = [downloader.answer(f"https://host.example/{number}") for number in range(100)]
+    assert first["failure"][0] == "unreachable" and all("body" in answer for answer in later)
 
 
 def test_executors_download_each_distinct_url_and_only_over_http(spark):
@@ -209,3 +208,32 @@ def test_store_merges_small_changes_without_rewriting_the_bulk(spark, tmp_path):
     files, obsolete = set(store.read().inputFiles()), store.obsolete_paths()
     assert bulk_files <= files
     assert len(obsolete) == 6 and not any(path in file for path in obsolete for file in files)
+
+
+def test_a_failed_write_leaves_the_published_table(spark, tmp_path):
+    folder, doomed = str(tmp_path), spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stop")))
+    write_table(spark.range(2), folder, "wells_data")
+    for name in ("wells_data", "meteo_data"):
+        with pytest.raises(PySparkException):
+            write_table(doomed.toDF("id"), folder, name)
+    assert read_rows(folder, "wells_data") == [{"id": 0}, {"id": 1}] and not has_table(spark, folder, "meteo_data")
+    assert_same_rows(write_table(spark.range(5, 6), folder, "wells_data"), [(5,)])
+
+    (tmp_path / "emptied.parquet").mkdir()
+    (tmp_path / "wells_data.parquet" / "_temporary").mkdir()
+    assert not has_table(spark, folder, "emptied") and not has_table(spark, folder, "wells_data")
+
+
+def test_the_ledger_keeps_the_greatest_value_of_all_writes(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), "id string, n bigint", ["id", "n"])
+    for rows, expected in [([("a", 5), ("b", 1)], [("a", 5), ("b", 1)]), ([("a", 2), ("b", 3)], [("a", 5), ("b", 3)])]:
+        store.replace(frame(spark, "id string, n bigint", rows))
+        assert_same_rows(greatest_per_station(store, "id", "n"), expected)
+
+
+def test_workbook_dates_may_carry_fractions_and_zones(spark):
+    moments = ["2024-01-01T08:00:00.000", "2024-01-02T08:00:00Z", "2024-01-03 23:59:59,5-03:00", "2024-01-04T08"]
+    body = workbook({"Nivel Continuo": [LOGGER_HEADERS, *([moment, 1] for moment in moments)]})
+    parsed = parse_well_workbooks(scan_sheets(frame(spark, "id int, body binary", [(1, body)]), "id"), "id")
+    assert_same_rows(parsed.verdicts.select("failure"), [(None,)])
+    assert_same_rows(parsed.days.select("ds"), [(day(number),) for number in range(4)])

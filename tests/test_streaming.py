@@ -1,5 +1,7 @@
 """Streaming jobs, stopped and started again after every delivery."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, time
 from pathlib import Path
 
@@ -30,6 +32,24 @@ def at(number: int, hour: int = 0) -> datetime:
     return datetime.combine(day(number), time(hour))
 
 
+@contextmanager
+def out_of_reach(spark, files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, reading the rows of these Parquet files fails, and nothing may be left in the shared folder.
+
+    All but the footers, which hold the statistics, is overwritten for the test.
+    """
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    contents, scratch = {file: file.read_bytes() for file in files}, set(shared.glob("*/*"))
+    for file, content in contents.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert contents and set(shared.glob("*/*")) <= scratch
+
+
 @pytest.fixture
 def logger(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path, "logger_readings")
@@ -129,11 +149,43 @@ def test_only_a_newer_good_workbook_replaces_a_well(spark, tmp_path):
 
     inbox.deliver(version(5, "a", 5.0), version(1, "b", 1.0), version(9, "unlisted", "bad"))
     job.catch_up()
-    inbox.deliver(version(4, "a", 4.0), version(6, "a", "bad"), version(2, "b", 2.0))
+    inbox.deliver(version(6, "a", "bad"))
     job.catch_up()
+    inbox.deliver(version(4, "a", 4.0), version(2, "b", 2.0))
+    with out_of_reach(spark, tmp_path.glob("well_levels/data/0000000000-*/*.parquet")):
+        job.catch_up()
     expected = [
         (well, day(file_id), file_id, None, None, float(file_id))
         for well, file_id in [("A", 5), ("B", 2), ("B twin", 2)]
     ]
     assert_same_rows(job.table(), expected)
     assert_same_rows(workbooks.quarantined_workbooks(spark, str(tmp_path)).read().drop("reason"), [(6, "a", "invalid")])
+
+
+def test_new_days_resume_from_the_stored_state_without_reading_the_history(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "meteo_days")
+    job = weather.rain_state(inbox.stream, str(tmp_path))
+    inbox.deliver(*[("M", day(number), None, 1.0, None, None, 2.0) for number in range(400)])
+    job.catch_up()
+    inbox.deliver(("M", day(400), None, 7.0), ("M", day(401), None, 8.0))
+    job.catch_up()
+    inbox.deliver(("M", day(402), None, 0.0), ("M", day(404), None, 3.0, None, None, 1.0))
+    with out_of_reach(spark, tmp_path.glob("rain_state/data/0000000000-*/*.parquet")):
+        job.catch_up()
+    inbox.deliver(("M", day(406), None, 0.0))
+    job.catch_up()
+    expected = zip([1.0, 7.0, 8.0, 8.0, None, 3.0, None, 0.0], [800.0, None, None, 800.0, 800.0, 801.0, 801.0, 801.0])
+    latest = job.table().where(f"ds >= '{day(399)}'")
+    assert_same_rows(latest, [("M", day(number), *state) for number, state in enumerate(expected, 399)])
+
+
+def test_a_very_late_reading_reads_only_its_own_month(spark, tmp_path):
+    inbox, sheet = Inbox(spark, tmp_path, "meteo_readings"), ("M", "Evap", "Fecha", "Valor")
+    job = weather.corrected_daily_weather(inbox.stream, str(tmp_path))
+    for numbers in ([0], range(40, 300)):
+        inbox.deliver(*[(*sheet, at(number), 1.0, at(500)) for number in numbers])
+        job.catch_up()
+    inbox.deliver((*sheet, at(0, 5), 3.0, at(501)), (*sheet, at(400), 5.0, at(501)))
+    with out_of_reach(spark, tmp_path.glob("readings/data/0000000001-*/*.parquet")):
+        job.catch_up()
+    assert_same_rows(job.table().where("value > 1"), [("M", "evap", day(0), 2, 2.0), ("M", "evap", day(400), 1, 5.0)])
