@@ -61,16 +61,19 @@ def daily_panel(
 ) -> DataFrame:
     """``daily_means`` on each station's full calendar, cut to the days from ``start`` to ``end``.
 
-    Rows outside the range cannot be filtered at the scan, because they show that a calendar reaches
-    into it. They are moved onto the day just outside, where they collapse before the shuffle.
+    Measures are read under a filter on the range. Of the other rows only key and day are read, because they show
+    that a calendar reaches into the range; they are moved onto the day just outside and collapse before the shuffle.
     """
-    day, inside = F.col("ds"), F.lit(True)
+    day, inside = F.col("ds"), F.col("ds").isNotNull()
     if start is not None:
         day, inside = F.greatest(day, F.date_sub(F.lit(start), 1)), inside & (F.col("ds") >= start)
     if end is not None:
         day, inside = F.least(day, F.date_add(F.lit(end), 1)), inside & (F.col("ds") <= end)
-    dated = rows.where(F.col("ds").isNotNull()).select(key, day.alias("ds"), *measures)
-    return _unpack_blocks(_block_means(null_non_finite(dated), key, measures), key, measures).where(inside)
+    dated = null_non_finite(rows.where(inside).select(key, "ds", *measures))
+    if start is not None or end is not None:
+        beyond = rows.where(F.col("ds").isNotNull() & ~inside).select(key, day.alias("ds"))
+        dated = dated.unionByName(beyond, allowMissingColumns=True)
+    return _unpack_blocks(_block_means(dated, key, measures), key, measures).where(inside)
 
 
 def _block_means(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:

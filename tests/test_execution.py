@@ -68,6 +68,14 @@ def test_scans_read_only_the_needed_columns_and_rows(plan_of):
     assert "EqualTo(station_type,wells)" in plan_of(catalog.select_stations)
 
 
+def test_measures_are_read_only_within_the_date_window(plan_of, spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(weather.raw_vs_smoothed))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    [pushed] = [filters for filters, schema in scans if "t_prom" in schema]
+    assert "GreaterThanOrEqual(ds,2023-01-01)" in pushed and "LessThanOrEqual(ds,2024-12-31)" in pushed
+
+
 def test_repeated_catalog_entries_are_dropped_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(catalog.stale_stations))
 
