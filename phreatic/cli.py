@@ -8,7 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.frames import materialize
-from phreatic.plans.consolidation import consolidate_files, publish_consolidated, run_consolidation
+from phreatic.plans.consolidation import (
+    consolidate_files,
+    publish_consolidated,
+    publish_staged,
+    run_consolidation,
+    with_found_variables,
+)
 from phreatic.plans.end_to_end import EndToEnd
 from phreatic.plans.features import FeatureTables, export_wide, run_preparation
 from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
@@ -16,7 +22,7 @@ from phreatic.session import build_session
 from phreatic.settings import IngestionSettings, PreparationSettings, UtmZone
 from phreatic.sources.catalogs import read_yaml_catalog, rejected_entries, usable_entries
 from phreatic.sources.downloads import HttpSource, MirrorSource, WorkbookSource
-from phreatic.sources.files import read_folder
+from phreatic.sources.folders import read_folder
 from phreatic.sources.tables import has_table, read_table, write_table
 from phreatic.stations import KINDS, WEATHER, StationKind
 
@@ -46,6 +52,7 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
         kind = kind.measuring(options.variables) if kind == WEATHER else kind
         store = landing_store(spark, options.input, kind)
         if store.exists():
+            kind = with_found_variables(kind, store.read(), options.output) if kind.name == WEATHER.name else kind
             table = publish_consolidated(landed_days(store, kind), kind, options.output)
         else:
             table = run_consolidation(spark, kind, options.input, options.output)
@@ -54,7 +61,9 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _consolidate_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Consolidate the per-station workbooks under wells/ and meteo/ of a folder."""
-    print(f"staged: {consolidate_files(read_folder(spark, options.input), options.output).count()} rows")
+    staged = consolidate_files(read_folder(spark, options.input), options.output)
+    publish_staged(staged, options.output)
+    print(f"staged: {staged.count()} rows")
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,7 +90,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _finish(tables: FeatureTables, folder: str, options: argparse.Namespace) -> None:
     if options.wide:
-        export_wide(tables, folder, options.variables)
+        export_wide(tables, folder)
     print(f"{folder}: {tables.train.count()} training rows, {tables.test.count()} test rows")
 
 

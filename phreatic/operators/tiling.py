@@ -1,15 +1,16 @@
 """Cutting work into pieces of bounded size, however the rows are spread over their keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from phreatic.frames import materialize, spread
+from phreatic.frames import materialize, spread, stash
 
 _TILE = ["_tile_row", "_tile_column"]
 
@@ -25,33 +26,41 @@ def every_part(n_parts: Column | int) -> Column:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str, tile: tuple[int, int] = (1024, 128)
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    left_id: str,
+    right_id: str,
+    unpack: Mapping[str, Column] | None = None,
+    tile: tuple[int, int] = (1024, 128),
 ) -> DataFrame:
     """A many-to-many inner join in which no key can overload a task.
 
     The rows of a key are split on both sides into parts of about ``tile`` rows, and every left part
     meets every right part under a join key of its own. Uncrowded keys have one part and are not copied.
+    The tiles are sized once, from the keys alone. Bulky columns of the right side are best left out and
+    given as expressions in ``unpack``, which are computed after the rows have reached their tiles.
     """
-    left_parts = left.groupBy(on).agg(F.ceil(F.count("*") / tile[0]).alias("_rows"))
-    right_parts = right.groupBy(on).agg(F.ceil(F.count("*") / tile[1]).alias("_columns"))
-    parts = left_parts.join(right_parts, on)
-    n_rows, n_columns = F.col("_rows"), F.col("_columns")
+    is_left, n_rows, n_columns = F.col("_is_left"), F.col("_rows"), F.col("_columns")
+    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    parts = keys.groupBy(on).agg(
+        F.ceil(F.count_if(is_left) / tile[0]).alias("_rows"), F.ceil(F.count_if(~is_left) / tile[1]).alias("_columns")
+    )
+    parts = stash(parts.where(n_rows * n_columns > 0))
     left_tiles = _in_tiles(left.join(parts, on), part_of(left_id, n_rows), every_part(n_columns))
     right_tiles = _in_tiles(right.join(parts, on), every_part(n_rows), part_of(right_id, n_columns))
-    joined = spread(left_tiles, *on, *_TILE).join(right_tiles.drop("_rows", "_columns"), [*on, *_TILE])
+    right_tiles = spread(right_tiles.drop("_rows", "_columns"), *on, *_TILE).withColumns(dict(unpack or {}))
+    joined = spread(left_tiles, *on, *_TILE).join(right_tiles.hint("merge"), [*on, *_TILE])
     return joined.drop("_rows", "_columns", *_TILE)
 
 
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, receiver_id: str, part_rows: int = 256) -> DataFrame:
     """Give each receiver a copy of the ``rows`` with its value of ``on``.
 
-    The result can be far larger than either side, which adaptive execution cannot foresee. So if more than
-    ``part_rows`` receivers share a value, they are split into parts with a join key each.
+    The result can be far larger than either side, which adaptive execution cannot foresee. So the receivers
+    of a value are split into parts of about ``part_rows``, with a join key each.
     """
-    loads = receivers.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-    if loads.where(F.col("_parts") > 1).isEmpty():
-        return receivers.join(rows, on)
-    n_parts = F.col("_parts")
+    loads, n_parts = receivers.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias("_parts")), F.col("_parts")
     parts = receivers.join(loads, on).withColumn("_part", part_of(receiver_id, n_parts)).drop("_parts")
     copies = rows.join(loads, on).withColumn("_part", every_part(n_parts)).drop("_parts")
     return spread(parts, on, "_part").join(copies.hint("merge"), [on, "_part"]).drop("_part")
@@ -83,6 +92,26 @@ def map_tiles(
     return left_tiles.groupBy(*_TILE).cogroup(right_tiles.groupBy(*_TILE)).applyInArrow(summarise_tile, schema)
 
 
+def map_own_tiles(
+    rows: DataFrame, row_id: str, n_parts: int, summarise: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``map_tiles`` of a table with itself, for a symmetric matrix: each two parts meet only once.
+
+    On the diagonal, ``summarise`` gets the very same table twice.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def summarise_tile(tile: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        if tile[0] == tile[1]:
+            return summarise(table, table)
+        ours, theirs = (table.filter(pc.equal(table["_part"], part)) for part in tile)
+        return summarise(ours, theirs) if ours.num_rows and theirs.num_rows else arrow_schema.empty_table()
+
+    copies = rows.select("*", part_of(row_id, max(n_parts, 1)).alias("_part"), every_part(max(n_parts, 1)).alias("_to"))
+    tiles = _in_tiles(copies, F.least("_part", "_to"), F.greatest("_part", "_to"))
+    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(summarise_tile, schema)
+
+
 def _in_tiles(frame: DataFrame, row: Column, column: Column) -> DataFrame:
     return frame.select("*", row.alias(_TILE[0]), column.alias(_TILE[1]))
 

@@ -7,13 +7,13 @@ starting a run again skips what it has already done.
 
 import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.frames import empty_frame
-from phreatic.plans.consolidation import open_station_store, publish_consolidated
+from phreatic.plans.consolidation import open_station_store, publish_consolidated, with_found_variables
 from phreatic.plans.features import FeatureTables, prepare_features
 from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
 from phreatic.session import in_parallel
@@ -70,7 +70,7 @@ class EndToEnd:
             # Version n of a station store holds the first n landings, whichever run made them.
             store.replace(landed_days(landed, kind, since_version=store.version()), landed.version() + 1)
 
-        in_parallel(self.spark, *[partial(refresh, kind) for kind in self.preparation.kinds])
+        in_parallel(self.spark, *[partial(refresh, kind) for kind in self._kinds])
 
     def consolidate(self) -> None:
         """Write ``wells_data`` and ``meteo_data`` from the station stores."""
@@ -78,7 +78,7 @@ class EndToEnd:
         def publish(kind: StationKind) -> None:
             publish_consolidated(self._store(kind).read(), kind, self.run_folder)
 
-        in_parallel(self.spark, *[partial(publish, kind) for kind in self.preparation.kinds])
+        in_parallel(self.spark, *[partial(publish, kind) for kind in self._kinds])
 
     def prepare(self) -> None:
         """Write the feature tables from the consolidated ones."""
@@ -88,7 +88,15 @@ class EndToEnd:
                 return empty_frame(self.spark, kind.schema)
             return read_days(self.spark, self.run_folder, kind.consolidated_table, kind)
 
-        prepare_features(self.catalog, *map(read, self.preparation.kinds), self.run_folder, self.preparation)
+        settings = replace(self.preparation, variables=self._kinds[1].measures)
+        prepare_features(self.catalog, *map(read, self._kinds), self.run_folder, settings)
+
+    @cached_property
+    def _kinds(self) -> tuple[StationKind, StationKind]:
+        """Wells, and weather stations with every variable that has landed. Only for use after ingestion."""
+        wells, weather = self.preparation.kinds
+        landed = landing_store(self.spark, f"{self.folder}/ingestion", weather).read()
+        return wells, with_found_variables(weather, landed, self.run_folder)
 
     def _require_same_settings(self) -> None:
         """Finished stages may be skipped only if they ran with the present settings."""

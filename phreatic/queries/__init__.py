@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables, all called as ``query(spark, data_dir)``.
 
-They run with the settings in ``phreatic.queries.defaults`` and write whatever they keep to a new
-folder under ``spark.checkpoint.dir``. For other settings or folders, call ``phreatic.plans``.
+They run with the settings in ``phreatic.queries.defaults``; for others, call ``phreatic.plans``. Those that
+keep tables beside their result take an ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
 
 Each ``*_sql`` module states, in DuckDB's SQL and as plainly as possible, what the queries beside it
 return. The tests compare the two.

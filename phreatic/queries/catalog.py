@@ -23,10 +23,10 @@ from phreatic.stations import KINDS, WELLS
 SELECTED_SYSTEMS = ("Cuenca Orvalia", "Vega Ñarupe")
 
 
-def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every station named in the YAML catalog files; unusable files and entries are set aside."""
     scanned = materialize(scan_catalogs(read_table(spark, data_dir, "catalog_files")))
-    write_table(rejected_entries(scanned), scratch_folder(spark), "catalog_rejects")
+    write_table(rejected_entries(scanned), output_dir or scratch_folder(spark), "catalog_rejects")
     return usable_entries(scanned)
 
 

@@ -111,10 +111,10 @@ def similar_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_series(_shapes(spark, data_dir), N_SIMILAR, PREPARATION.seed)
 
 
-def cluster_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_wells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each imputed well's cluster under the best-scoring k; the scores of every k tried are kept."""
     wells = well_branch(spark, data_dir)
-    write_table(wells.cluster_scores, scratch_folder(spark), "cluster_scores")
+    write_table(wells.cluster_scores, output_dir or scratch_folder(spark), "cluster_scores")
     labels = materialize(wells.labels())
     n_clusters = labels.select(F.zeroifnull(F.max("cluster") + 1).cast("int")).scalar()
     return labels.withColumns({"n_clusters": n_clusters, "n_dates": F.lit(len(wells.shapes.dates)).cast("bigint")})

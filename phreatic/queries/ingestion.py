@@ -22,52 +22,55 @@ def mirror(spark: SparkSession, data_dir: str) -> MirrorSource:
     return MirrorSource(read_table(spark, data_dir, "source_workbooks"))
 
 
-def _ingest_kind(spark: SparkSession, data_dir: str, kind: StationKind) -> DataFrame:
+def _ingest_kind(spark: SparkSession, data_dir: str, kind: StationKind, output_dir: str | None) -> DataFrame:
     catalog, manifest = (read_table(spark, data_dir, name) for name in ("station_catalog", "landing_manifest"))
-    folder = scratch_folder(spark)
+    folder = output_dir or scratch_folder(spark)
     ingest(kind, catalog, mirror(spark, data_dir), folder, INGESTION, manifest)
     return landing_store(spark, folder, kind).read().drop("landed_on")
 
 
-def ingest_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_wells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch, validate and land every stale well; returns the landed daily levels."""
-    return _ingest_kind(spark, data_dir, WELLS)
+    return _ingest_kind(spark, data_dir, WELLS, output_dir)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch, validate and land every stale weather station; returns the landed daily values by variable."""
-    return _ingest_kind(spark, data_dir, WEATHER)
+    return _ingest_kind(spark, data_dir, WEATHER, output_dir)
 
 
-def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest wells, then weather stations; returns each station's outcome and the passes it took."""
     catalog, manifest = (read_table(spark, data_dir, name) for name in ("station_catalog", "landing_manifest"))
-    outcomes = ingest_network(catalog, mirror(spark, data_dir), scratch_folder(spark), INGESTION, manifest)
+    folder = output_dir or scratch_folder(spark)
+    outcomes = ingest_network(catalog, mirror(spark, data_dir), folder, INGESTION, manifest)
     return outcomes.select(*STATION, "status", "passes", "n_days")
 
 
-def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the bytes behind every catalog URL; returns each station's outcome with their size and digest."""
     stations = first_entries(read_table(spark, data_dir, "station_catalog"))
-    return archive_workbooks(stations, mirror(spark, data_dir), scratch_folder(spark), INGESTION).drop("reason")
+    folder = output_dir or scratch_folder(spark)
+    return archive_workbooks(stations, mirror(spark, data_dir), folder, INGESTION).drop("reason")
 
 
-def fetch_over_http(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_over_http(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Download and keep the workbooks of the ``stale_stations`` from the publishers' own servers."""
-    return archive_workbooks(stale_stations(spark, data_dir), HttpSource(), scratch_folder(spark), INGESTION)
+    folder = output_dir or scratch_folder(spark)
+    return archive_workbooks(stale_stations(spark, data_dir), HttpSource(), folder, INGESTION)
 
 
-def retry_failed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_failed_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stations that a first download missed, and whether a second, more patient one recovered them."""
     stations = first_entries(read_table(spark, data_dir, "station_catalog"))
-    return retry_failed_downloads(stations, mirror(spark, data_dir), scratch_folder(spark), INGESTION)
+    return retry_failed_downloads(stations, mirror(spark, data_dir), output_dir or scratch_folder(spark), INGESTION)
 
 
-def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every filled cell of every published workbook; unreadable files are set aside with a reason."""
     files = read_table(spark, data_dir, "source_workbooks").select("file_id", "body")
     sheets = materialize(scan_sheets(files, "file_id"))
-    write_table(unreadable_files(sheets, "file_id"), scratch_folder(spark), "unreadable_files")
+    write_table(unreadable_files(sheets, "file_id"), output_dir or scratch_folder(spark), "unreadable_files")
     return sheet_cells(sheets, "file_id")
 
 

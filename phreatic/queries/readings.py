@@ -12,12 +12,12 @@ from phreatic.sources.tables import read_table, write_table, write_tables
 from phreatic.stations import WEATHER, WELLS
 
 
-def parse_manual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_manual_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand readings with typed dates and heights; rows that are not ``ok`` are also quarantined as typed."""
     raw = read_table(spark, data_dir, "manual_readings")
     checked = readings.check_manual_rows(raw)
     flagged = checked.where(F.col("status") != "ok").select(*raw.columns, "status")
-    write_table(flagged, scratch_folder(spark), "manual_quarantine")
+    write_table(flagged, output_dir or scratch_folder(spark), "manual_quarantine")
     return checked.select("reading_id", "well_id", "ds", "manual_level", "reference_level", "status")
 
 
@@ -26,11 +26,11 @@ def logger_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.logger_days(read_table(spark, data_dir, "logger_readings"))
 
 
-def logger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def logger_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the good logger rows typed and the bad ones with a reason; returns the bad ones."""
     raw = read_table(spark, data_dir, "logger_readings")
     tables = {"logger_levels": readings.good_logger_rows(raw), "logger_quarantine": readings.bad_logger_rows(raw)}
-    return write_tables(tables, scratch_folder(spark))["logger_quarantine"]
+    return write_tables(tables, output_dir or scratch_folder(spark))["logger_quarantine"]
 
 
 def merge_level_sources(spark: SparkSession, data_dir: str) -> DataFrame:

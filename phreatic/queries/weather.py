@@ -63,7 +63,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(profile, KINDS))
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily weather without the variables that the network mostly lacks; returns the evidence."""
     days = daily_means(read_table(spark, data_dir, "meteo_days"), "meteo_id", WEATHER_VARIABLES)
     profile = materialize(
@@ -71,9 +71,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             days, "meteo_id", WEATHER_VARIABLES, PROTECTED_VARIABLES, PREPARATION.sparse_share
         )
     )
-    write_table(
-        sparsity.drop_sparse_columns(daily_weather(spark, data_dir), profile), scratch_folder(spark), "daily_weather"
-    )
+    pruned = sparsity.drop_sparse_columns(daily_weather(spark, data_dir), profile)
+    write_table(pruned, output_dir or scratch_folder(spark), "daily_weather")
     return profile
 
 
@@ -128,15 +127,15 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.backtest_filling(_training_series(spark, data_dir), "meteo_id", HIDDEN_DAYS, MIN_BACKTEST_VALUES)
 
 
-def impute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training window with sparse optional variables blanked and other gaps filled seasonally and logged."""
     weather = weather_branch(spark, data_dir)
-    write_table(weather.imputation_log(), scratch_folder(spark), "weather_imputation_log")
+    write_table(weather.imputation_log(), output_dir or scratch_folder(spark), "weather_imputation_log")
     return seasonal.imputed_days(weather.imputed, "meteo_id")
 
 
-def prepare_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Imputed, smoothed history followed by forecasts, with features; the logs and the metrics are kept."""
     weather = weather_branch(spark, data_dir)
-    write_tables(weather.reports(), scratch_folder(spark))
+    write_tables(weather.reports(), output_dir or scratch_folder(spark))
     return weather.panel()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phreatic.frames import materialize, spread
 from phreatic.functions.calendar import split_label
 from phreatic.operators import outages
-from phreatic.operators.encoding import add_dummies, dense_layout, indicator_names, indicator_vector
+from phreatic.operators.encoding import add_indicator_vector, indicator_names
 from phreatic.operators.levels import attribute_drift, daily_levels, source_agreement
 from phreatic.operators.panel import station_profiles
 from phreatic.operators.seasonal import imputed_days
@@ -39,11 +39,12 @@ def recent_well_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_branch(spark, data_dir).recent_levels()
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily levels as a training and a test table, each well in date order; returns both."""
     levels = daily_levels(read_table(spark, data_dir, "well_days"), PREPARATION.train_start, PREPARATION.test_end)
     labelled = levels.select("well_id", "ds", "level", split_label(F.col("ds"), PREPARATION).alias("split"))
-    train, test = publish_split(materialize(labelled.sortWithinPartitions("well_id", "ds")), scratch_folder(spark))
+    ordered = materialize(labelled.sortWithinPartitions("well_id", "ds"))
+    train, test = publish_split(ordered, output_dir or scratch_folder(spark))
     return train.union(test)
 
 
@@ -74,19 +75,19 @@ def clean_well_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("well_id", "ds", "level", was_filled.alias("was_filled"), split.alias("split"))
 
 
-def one_hot_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_systems(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each well day's system as 0/1 indicators, whose names are stored in the same order."""
     wells = materialize(station_profiles(read_table(spark, data_dir, "well_days"), "well_id", ["system"]))
-    names = write_table(indicator_names(wells, ["system"]), scratch_folder(spark), "indicator_names")
-    encoded = add_dummies(wells, ["system"]).withColumn("indicators", indicator_vector(dense_layout(names)))
+    names = write_table(indicator_names(wells, ["system"]), output_dir or scratch_folder(spark), "indicator_names")
+    encoded = add_indicator_vector(wells, "system", names)
     days = F.explode(F.sequence("first_day", "last_day"))
     return spread(encoded, "well_id").select("well_id", days.alias("ds"), "system", "indicators")
 
 
-def impute_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_wells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recent levels since each well's last outage, with gaps filled by seasonal decomposition and logged."""
     wells = well_branch(spark, data_dir)
-    write_table(wells.imputation_log(), scratch_folder(spark), "well_imputation_log")
+    write_table(wells.imputation_log(), output_dir or scratch_folder(spark), "well_imputation_log")
     return imputed_days(wells.imputed, "well_id").drop("variable").withColumnRenamed("value", "level")
 
 
@@ -95,8 +96,8 @@ def well_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_branch(spark, data_dir).imputation_log().drop("variable")
 
 
-def prepare_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_wells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The trimmed, imputed and clustered well panel; the imputation log and the k search are kept."""
     wells = well_branch(spark, data_dir)
-    write_tables(wells.reports(), scratch_folder(spark))
+    write_tables(wells.reports(), output_dir or scratch_folder(spark))
     return wells.panel()

@@ -9,6 +9,7 @@ import pytest
 from phreatic.cli import main
 from phreatic.plans.end_to_end import EndToEnd
 from phreatic.plans.features import FeatureTables, export_wide, run_preparation
+from phreatic.queries import features as feature_queries
 from phreatic.queries.defaults import INGESTION, PREPARATION
 from phreatic.queries.spatial_sql import MATCH_WEATHER
 from phreatic.queries.weather import prepare_weather
@@ -80,6 +81,14 @@ def test_wide_export_spells_out_the_dummies_and_drops_empty_variables(spark, out
     assert_same_rows(wide.select([0, 1, *range(wide.num_columns - len(names), wide.num_columns)]), expected)
 
 
+def test_indicators_continue_in_further_tables(spark, output, tmp_path):
+    names = [row["name"] for row in read_rows(output, "indicator_names")]
+    tables = FeatureTables.read(spark, output)
+    assert export_wide(tables, str(tmp_path), group_size=len(names) - 1).columns[-1] == names[-2]
+    expected = [(row.well_id, row.ds, int(names[-1] in row.dummies)) for row in tables.all_data.collect()]
+    assert_same_rows([row.values() for row in read_rows(str(tmp_path), "wide_features_2")], expected)
+
+
 def small_network(folder: Path) -> str:
     """A well and a weather station with new workbooks, a well whose URL is dead, and ten stored days of each."""
     days = [day(at) for at in range(360, 370)]
@@ -124,6 +133,7 @@ def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark
         ("refreshed", "test", 2.0, 20.0, None, 4),
     ]
     assert_same_rows(features, expected)
+    assert_same_rows(job.run().all_data.select("presion").distinct(), [(20.0,)])
 
     with pytest.raises(ValueError, match="other settings"):
         replace(job, preparation=replace(PREPARATION, horizon=7)).run()
@@ -136,28 +146,44 @@ def test_a_run_resumes_after_its_finished_stages_and_the_next_builds_on_it(spark
     assert_same_rows(wells, [("refreshed", 2.0, 6), ("failing", 7.0, 1)])
 
 
-def test_commands_chain_and_carry_an_extra_variable(spark, tmp_path, capsys):
+def test_commands_chain_and_carry_a_variable_that_nobody_named(spark, tmp_path, capsys):
     data, landing, features = small_network(tmp_path / "data"), str(tmp_path / "landing"), str(tmp_path / "features")
-    variables = ["--variables", "prec,t_prom,evap,presion"]
     main(["ingest", data, landing, "--mirror", "--run-date", "2025-04-01", "--timeout", "25"])
-    main(["consolidate", landing, data, *variables])
-    main(
-        [
-            "prepare",
-            data,
-            features,
-            "--train-end",
-            "2024-12-31",
-            "--horizon",
-            "1",
-            "--zone",
-            "19S",
-            "--wide",
-            *variables,
-        ]
-    )
+    main(["consolidate", landing, data])
+    main(["prepare", data, features, "--train-end", "2024-12-31", "--horizon", "1", "--zone", "19S", "--wide"])
 
     assert "2 training rows, 2 test rows" in capsys.readouterr().out
     wide = read_rows(features, "wide_features")
     assert {(row["well_id"], row["level"], row["presion"]) for row in wide} == {("refreshed", 2.0, 20.0)}
     assert "evap" not in wide[0]
+
+
+def test_workbooks_give_the_features_of_the_refreshed_stores(spark, tmp_path):
+    data, work = small_network(tmp_path / "data"), tmp_path / "work"
+    result = feature_queries.workbooks_to_features(spark, data, str(work))
+    for kind in KINDS:
+        name = f"{kind.consolidated_table}.parquet"
+        Path(data, name).symlink_to(work / "runs" / str(INGESTION.run_date) / name)
+    assert_same_rows(result.groupBy("level").count(), [(1.0, 10), (2.0, 6)])
+    assert_same_rows(result, feature_queries.feature_table(spark, data))
+    wide = feature_queries.wide_feature_export(spark, data)
+    assert_same_rows(wide, result.select(*wide.columns))
+
+
+def test_a_staging_folder_leads_to_training_and_test_rows(spark, tmp_path):
+    data, features = small_network(tmp_path / "data"), str(tmp_path / "features")
+    files = {
+        "wells": {"well_id": "failing", "manual_level": 4},
+        "meteo": {"meteo_id": "M", "t_prom": 9, "snow": 2, "Odd name": 1, "level": 1},
+    }
+    for kind, cells in files.items():
+        rows = [["ds", *cells], *([serial(day(at)), *cells.values()] for at in range(363, 368))]
+        (tmp_path / "staging" / kind).mkdir(parents=True)
+        (tmp_path / "staging" / kind / "one.xlsx").write_bytes(workbook({"Sheet": rows}))
+    main(["consolidate-files", str(tmp_path / "staging"), data])
+    main(["prepare", data, features, "--train-end", "2024-12-31"])
+
+    for table, n_days in (("train", 3), ("test", 2)):
+        found = [(row["well_id"], row["level"], row["snow"]) for row in read_rows(features, table)]
+        assert_same_rows(found, [("failing", 4.0, 2.0)] * n_days)
+    assert {row["variable"] for row in read_rows(data, "skipped_variables")} == {"Odd name", "level"}

@@ -53,12 +53,12 @@ def test_grid_searches_miss_no_pair(spark, scattered_dir, name):
 def search_inputs(spark, folder: str) -> tuple:
     catalog = read_table(spark, folder, "station_catalog")
     spans = calendar_spans(read_table(spark, folder, "well_days"), "well_id")
-    coverage = station_coverage(daily_weather(spark, folder))
+    coverage = station_coverage(to_series(daily_weather(spark, folder), "meteo_id", ["t_prom"]))
     return locate(catalog, WELLS).join(spans, "well_id"), locate(catalog, WEATHER).join(coverage, "meteo_id")
 
 
 def test_widening_step_by_step_finds_the_best_station_however_far(spark, scattered_dir):
-    best = best_stations(*search_inputs(spark, scattered_dir), negligible_pairs=0)
+    best = best_stations(*search_inputs(spark, scattered_dir))
     assert_matches_sql(best, scattered_dir, spatial_sql.BEST_STATION, 1e-4)
     assert_same_rows(best.select(F.col("balance_ratio") == 0).distinct(), [(True,), (False,)])
 
