@@ -25,6 +25,8 @@ _GRID = 2.0**-24
 # Of two centroids that warp onto a series equally well, the one that needs less warping wins.
 _TIE_WEIGHT = 1e-20
 _MIN_CANDIDATES = 32
+# All averaging steps but the last go this many times the way to the average. Any factor under 2 lowers the cost.
+_STRIDE = 1.5
 
 
 @dataclass(frozen=True)
@@ -62,29 +64,33 @@ def fit_kmeans(shapes: Shapes, ks: Iterable[int], seed: int) -> KMeansModels:
 
 
 def refine_centroids(
-    shapes: Shapes, seeds: KMeansModels, candidates: np.ndarray, max_iterations: int = 10, tolerance: float = 0.02
+    shapes: Shapes, seeds: KMeansModels, candidates: np.ndarray, max_iterations: int = 10, tolerance: float = 0.001
 ) -> KMeansModels:
-    """Iterate from ``seeds`` and keep each model's cheapest state in which every centroid has members.
+    """Iterate from ``seeds`` and keep each model's last state in which every centroid has members.
 
-    A model stops once an iteration lowers its cost by less than the share ``tolerance``. A centroid that
-    loses all its members is replaced by one of the ``candidates``.
+    An iteration gives each series to its nearest centroid, then averages the centroids over these members until a
+    further step promises less than the share ``tolerance`` of the cost. A model has settled when new labels call
+    for no step at all. A centroid that loses all its members is replaced by one of the ``candidates``.
     """
-    running, best, best_cost = seeds, dict(seeds.centroids), dict.fromkeys(seeds.centroids, np.inf)
+    running, best = seeds, dict(seeds.centroids)
     for _ in range(max_iterations):
-        sizes, costs, averages = _average_members(shapes, running)
-        following = {}
-        for k, centroids in running.centroids.items():
-            rows = running.owners == k
-            if not sizes[rows].all():
-                following[k] = _refill(averages[rows][sizes[rows] > 0], candidates, len(centroids))
-            elif (cost := costs[rows].sum()) < best_cost[k]:
-                if cost < best_cost[k] * (1 - tolerance):
-                    following[k] = averages[rows]
-                best[k], best_cost[k] = centroids, cost
+        members = materialize(_with_nearest(shapes, running))
+        steps = _averaging_steps(members, running, running)
+        whole = {k: rows for k, rows in running.centroids.items() if steps[k].has_members.all()}
+        following = {
+            k: _refill(steps[k].averages[steps[k].has_members], candidates, len(rows))
+            for k, rows in running.centroids.items()
+            if k not in whole
+        }
+        best, moving = best | whole, whole
+        while moving := {k: steps[k].ahead for k in moving if steps[k].gain > tolerance * steps[k].cost + _GRID}:
+            steps = _averaging_steps(members, running, KMeansModels(moving))
+            following |= {k: step.averages for k, step in steps.items()}
         if not following:
-            break
+            return KMeansModels(best)
         running = KMeansModels(following)
-    return KMeansModels(best)
+    steps = _averaging_steps(_with_nearest(shapes, running), running, running)
+    return KMeansModels(best | {k: rows for k, rows in running.centroids.items() if steps[k].has_members.all()})
 
 
 def assign_clusters(shapes: Shapes, models: KMeansModels) -> DataFrame:
@@ -122,33 +128,59 @@ def _snap(values: np.ndarray) -> np.ndarray:
     return np.rint(values / _GRID) * _GRID
 
 
-def _sum_over_series(shapes: Shapes, statistics: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of ``statistics`` over all batches of series, added up by Spark."""
+def _sum_over_series(series: DataFrame, statistics: Callable[..., np.ndarray]) -> np.ndarray:
+    """The flattened sum of ``statistics``, which takes each column as a matrix, over all batches; added up by Spark."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((statistics(to_matrix(batch["z"])) for batch in batches), 0.0))
+        total = np.ravel(sum((statistics(*map(to_matrix, batch.columns)) for batch in batches), 0.0))
         yield pa.record_batch({"slot": np.arange(total.size), "total": total})
 
-    partials = shapes.vectors.select("z").mapInArrow(sum_partition, "slot bigint, total double")
+    partials = series.mapInArrow(sum_partition, "slot bigint, total double")
     return partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")["total"].to_numpy()
 
 
-def _average_members(shapes: Shapes, models: KMeansModels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One iteration: per centroid, its members' number, their total cost and their warped average."""
-    n_centroids = len(models.owners)
+def _with_nearest(shapes: Shapes, models: KMeansModels) -> DataFrame:
+    """Each series' ``z`` and its ``labels``: per model, the number of its nearest centroid in that model."""
+    first_rows = np.cumsum([0, *map(len, models.centroids.values())])[:-1]
 
-    def statistics(series: np.ndarray) -> np.ndarray:
-        winners, costs = models.nearest(series)
-        members = np.arange(len(series)).repeat(winners.shape[1])
-        sizes = np.bincount(winners.ravel(), minlength=n_centroids)
-        total_costs = np.bincount(winners.ravel(), _snap(costs).ravel(), n_centroids)
-        return np.column_stack(
-            [sizes, total_costs, *aligned_totals(_snap(series), models.stacked, members, winners.ravel())]
-        )
+    @F.arrow_udf("array<bigint>")
+    def labels(z: pa.Array) -> pa.Array:
+        return pa.array((models.nearest(to_matrix(z))[0] - first_rows).tolist())
 
-    totals = _sum_over_series(shapes, statistics).reshape(n_centroids, -1)
-    sums, counts = np.hsplit(totals[:, 2:], 2)
-    return totals[:, 0], totals[:, 1], sums / np.maximum(counts, 1)
+    return shapes.vectors.select("z", labels("z").alias("labels"))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """A model's ``cost``, the ``averages`` of its members, the ``gain`` they are sure of, and a stride ``ahead``."""
+
+    has_members: np.ndarray
+    cost: float
+    gain: float
+    averages: np.ndarray
+    ahead: np.ndarray
+
+
+def _averaging_steps(members: DataFrame, labelled_by: KMeansModels, models: KMeansModels) -> dict[int, _Step]:
+    """One pass of barycentre averaging for each of ``models``, over the members that ``labelled_by`` gave them."""
+    stacked, owners = models.stacked, models.owners
+    columns = [list(labelled_by.centroids).index(k) for k in models.centroids]
+    first_rows = np.cumsum([0, *map(len, models.centroids.values())])[:-1]
+
+    def statistics(series: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        rows, centroid_rows = np.arange(len(series)).repeat(len(columns)), (labels[:, columns] + first_rows).ravel()
+        costs = np.bincount(centroid_rows, _snap(pair_costs(series, stacked, rows, centroid_rows)), len(stacked))
+        return np.column_stack([costs, *aligned_totals(_snap(series), stacked, rows, centroid_rows)])
+
+    totals = _sum_over_series(members, statistics).reshape(len(stacked), -1)
+    sums, counts = np.hsplit(totals[:, 1:], 2)
+    averages = sums / np.maximum(counts, 1)
+    gains, ahead = (counts * (averages - stacked) ** 2).sum(axis=1), stacked + _STRIDE * (averages - stacked)
+    rows_of = {k: owners == k for k in models.centroids}
+    return {
+        k: _Step(counts[rows, 0] > 0, totals[rows, 0].sum(), gains[rows].sum(), averages[rows], ahead[rows])
+        for k, rows in rows_of.items()
+    }
 
 
 def _draw_candidates(shapes: Shapes, n_each: int, seed: int) -> np.ndarray:
@@ -179,7 +211,8 @@ def _choose_seeds(shapes: Shapes, candidates: np.ndarray, ks: list[int]) -> KMea
     """For each k, the candidates that best stand for all series: picked greedily, then each picked anew."""
     n = len(candidates)
     everyone = KMeansModels({n: candidates})
-    weights = _sum_over_series(shapes, lambda series: np.bincount(everyone.nearest(series)[0].ravel(), minlength=n))
+    series = shapes.vectors.select("z")
+    weights = _sum_over_series(series, lambda z: np.bincount(everyone.nearest(z)[0].ravel(), minlength=n))
     costs, pairs = np.zeros((n, n)), np.triu_indices(n, 1)
     costs[pairs] = costs.T[pairs] = _snap(pair_costs(candidates, candidates, *pairs))
 

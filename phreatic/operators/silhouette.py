@@ -12,7 +12,7 @@ from phreatic.frames import materialize
 from phreatic.kernels.arrays import to_matrix
 from phreatic.kernels.euclid import squared_distances
 from phreatic.operators.shapes import Shapes
-from phreatic.operators.tiling import map_tiles
+from phreatic.operators.tiling import map_own_tiles, map_tiles
 
 # With this many landmarks per group, a mean distance is off by about one percent.
 LANDMARKS = 1000
@@ -29,7 +29,7 @@ def silhouettes(
     ``own_distance``, the mean distance to the rest of its group (null if alone), ``other_distance``,
     that to the nearest other group, and ``silhouette``.
 
-    Exact means need every distance: they are summed tile by tile, once for all labellings, and the work
+    Exact means need every distance: each is computed once, for both series and all labellings, and the work
     grows with the square of the series. With ``landmarks``, at most that many members stand for each
     group, which is linear and still exact for groups no larger than that.
     """
@@ -51,26 +51,46 @@ def silhouettes(
 
 def _mean_distances(shapes: Shapes, members: DataFrame, landmarks: int | None, tile_rows: int) -> DataFrame:
     """Each series' ``mean`` distance to the other members, or landmarks, of each ``group`` of each labelling."""
-    key, n_compared = shapes.key, shapes.count
-    if landmarks is not None and landmarks < shapes.count:
+    key, n_parts, types = shapes.key, math.ceil(shapes.count / tile_rows), dict(members.dtypes)
+    sums = f"struct<labelling: {types['labelling']}, group: {types['label']}, total: double, size: double>"
+    schema = f"series string, sums array<{sums}>"
+
+    def with_groups(labelled: DataFrame) -> DataFrame:
+        groups = labelled.groupBy(key).agg(F.collect_list(F.struct("labelling", "label")).alias("groups"))
+        return shapes.vectors.join(groups, key).toDF("series", "z", "groups")
+
+    if landmarks is None:
+        tiles = map_own_tiles(with_groups(members), "series", n_parts, _sum_both_ways, schema)
+    else:
         draw = F.row_number().over(Window.partitionBy("labelling", "label").orderBy(F.xxhash64(key, F.lit(1)), key))
         present = members.join(shapes.vectors, key, "left_semi")
-        members = materialize(present.withColumn("draw", draw).where(F.col("draw") <= landmarks))
-        n_compared = members.select(key).distinct().count()
-    groups = members.groupBy(key).agg(F.collect_list(F.struct("labelling", "label")).alias("groups"))
-    compared = shapes.vectors.join(groups, key).toDF("member", "member_z", "groups")
-    types = dict(members.dtypes)
-    schema = f"series string, labelling {types['labelling']}, group {types['label']}, total double, size double"
-    parts = (math.ceil(shapes.count / tile_rows), math.ceil(n_compared / tile_rows))
+        drawn = materialize(with_groups(present.withColumn("draw", draw).where(F.col("draw") <= landmarks)))
+        parts = (n_parts, math.ceil(drawn.count() / tile_rows))
+        tiles = map_tiles(shapes.vectors.toDF("series", "z"), drawn, "series", "series", parts, _sum_one_way, schema)
     return (
-        map_tiles(shapes.vectors.toDF("series", "z"), compared, "series", "member", parts, _sum_distances, schema)
-        .groupBy(F.col("series").alias(key), "labelling", "group")
+        tiles.repartition("series")
+        .select(F.col("series").alias(key), F.inline("sums"))
+        .groupBy(key, "labelling", "group")
         .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
     )
 
 
-def _sum_distances(series: pa.Table, members: pa.Table) -> pa.Table:
-    """Per series and group of one tile, the ``total`` distance to the group's ``size`` other members."""
+def _distances(ours: pa.Table, theirs: pa.Table) -> np.ndarray:
+    return np.sqrt(squared_distances(to_matrix(ours["z"]), to_matrix(theirs["z"])))
+
+
+def _sum_one_way(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+    return _sum_distances(ours, theirs, _distances(ours, theirs))
+
+
+def _sum_both_ways(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+    distances = _distances(ours, theirs)
+    sums = _sum_distances(ours, theirs, distances)
+    return sums if ours is theirs else pa.concat_tables([sums, _sum_distances(theirs, ours, distances.T)])
+
+
+def _sum_distances(series: pa.Table, members: pa.Table, distances: np.ndarray) -> pa.Table:
+    """One row per series of a tile, with the ``total`` distance to the ``size`` other members of each group."""
     listed = members["groups"].combine_chunks()
     memberships = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
     groups = memberships.group_by(["labelling", "label"], use_threads=False).aggregate([("row", "list")])
@@ -79,25 +99,25 @@ def _sum_distances(series: pa.Table, members: pa.Table) -> pa.Table:
     # One row per member, and a last one of zeros for the series that are not members of this tile.
     belongs = np.zeros((members.num_rows + 1, groups.num_rows))
     belongs[member_rows.flatten(), member_rows.value_parent_indices()] = 1
-    own_rows = pc.index_in(series["series"], members["member"]).fill_null(members.num_rows).to_numpy()
+    own_rows = pc.index_in(series["series"], members["series"]).fill_null(members.num_rows).to_numpy()
 
-    distances = np.sqrt(squared_distances(to_matrix(series["z"]), to_matrix(members["member_z"])))
-    rows, columns = (index.ravel() for index in np.indices((series.num_rows, groups.num_rows)))
-    return pa.table(
+    columns = np.tile(np.arange(groups.num_rows), series.num_rows)
+    sums = pa.record_batch(
         {
-            "series": series["series"].take(rows),
-            "labelling": groups["labelling"].take(columns),
-            "group": groups["label"].take(columns),
+            "labelling": groups["labelling"].combine_chunks().take(columns),
+            "group": groups["label"].combine_chunks().take(columns),
             "total": (distances @ belongs[:-1]).ravel(),
             "size": (belongs.sum(axis=0) - belongs[own_rows]).ravel(),
         }
     )
+    bounds = np.arange(series.num_rows + 1) * groups.num_rows
+    return pa.table({"series": series["series"], "sums": pa.ListArray.from_arrays(bounds, sums.to_struct_array())})
 
 
-def score_cluster_counts(shapes: Shapes, assignments: DataFrame, landmarks: int | None = None) -> DataFrame:
-    """One row per ``k`` of ``assign_clusters`` with its ``inertia`` and ``silhouette``, ranked by ``rank_ks``."""
+def score_cluster_counts(shapes: Shapes, assignments: DataFrame) -> DataFrame:
+    """One row per ``k`` of ``assign_clusters`` with its ``inertia`` and exact ``silhouette``, ranked by ``rank_ks``."""
     labels = assignments.select(shapes.key, F.col("k").alias("labelling"), F.col("cluster").alias("label"))
-    measures = silhouettes(shapes, labels, landmarks).select(F.col("labelling").alias("k"), "silhouette")
+    measures = silhouettes(shapes, labels).select(F.col("labelling").alias("k"), "silhouette")
     quality = (
         measures.unionByName(assignments.select("k", "distance"), allowMissingColumns=True)
         .groupBy("k")

@@ -15,7 +15,7 @@ from phreatic.operators.panel import history_start, station_profiles
 from phreatic.operators.seasonal import imputation_log, impute_series
 from phreatic.operators.series import hold_out, to_days, to_series
 from phreatic.operators.shapes import Shapes, standardise
-from phreatic.operators.silhouette import LANDMARKS, score_cluster_counts
+from phreatic.operators.silhouette import score_cluster_counts
 from phreatic.operators.smoothing import interpolate
 from phreatic.settings import PreparationSettings
 
@@ -68,7 +68,7 @@ class WellBranch:
     @cached_property
     def cluster_scores(self) -> DataFrame:
         """Inertia, silhouette and score of every k tried, and which of them ``is_best``."""
-        return score_cluster_counts(self.shapes, self.clusterings, LANDMARKS)
+        return score_cluster_counts(self.shapes, self.clusterings)
 
     def labels(self) -> DataFrame:
         """Each imputed well's ``cluster`` under the best k; null for a well without a shape."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from phreatic.frames import materialize
-from phreatic.kernels.dtw import pair_costs
+from phreatic.kernels.dtw import aligned_totals, pair_costs
 from phreatic.operators.kmeans import KMeansModels, assign_clusters, fit_kmeans, refine_centroids
 from phreatic.operators.neighbours import similar_series
 from phreatic.operators.prototypes import barycenters, nearest_centroids
@@ -136,6 +136,34 @@ def test_wells_join_their_nearest_centroid(spark, data_dir, vectors):
         assert np.allclose([series.z, series.cluster_mean], [vectors[well], np.mean(group, axis=0)])
 
 
+def test_further_averaging_barely_improves_the_centroids(spark, data_dir, vectors):
+    rows = clusters.dtw_kmeans(spark, data_dir).collect()
+    series = np.array([vectors[row.well_id] for row in rows])
+    pairs = np.arange(len(rows)), np.array([row.cluster for row in rows])
+    centroids = np.array([centroid for _, centroid in sorted({row.cluster: row.centroid for row in rows}.items())])
+    returned = pair_costs(series, centroids, *pairs).sum()
+    for _ in range(10):
+        centroids = np.divide(*aligned_totals(series, centroids, *pairs))
+    assert pair_costs(series, centroids, *pairs).sum() > 0.98 * returned
+
+
+def test_k_is_chosen_by_exact_silhouettes_however_large_a_cluster(spark):
+    random = np.random.default_rng(2)
+    levels = np.repeat([[0, 1, 2, 3], [3, 0, 3, 0]], [2100, 100], axis=0) + random.normal(0, 0.3, (2200, 4))
+    rows = [(str(well), day(at), None, None, None, level) for (well, at), level in np.ndenumerate(levels)]
+    wells = WellBranch(frame(spark, "well_days", rows), PreparationSettings(day(9), min_clusters=2, max_clusters=3))
+    shapes = dict(wells.shapes.vectors.collect())
+    z = np.array(list(shapes.values()))
+    distances = np.linalg.norm(z[:, None] - z, axis=2)
+    for score in wells.cluster_scores.collect():
+        labels = dict(wells.clusterings.where(f"k = {score.k}").select("well_id", "cluster").collect())
+        belongs = np.eye(score.k, dtype=bool)[[labels[well] for well in shapes]]
+        means = distances @ belongs / (belongs.sum(axis=0) - belongs)
+        own, other = means[belongs], np.where(belongs, np.inf, means).min(axis=1)
+        assert belongs.sum(axis=0).max() > 1000
+        assert score.silhouette == pytest.approx(np.mean((other - own) / np.maximum(own, other)), abs=1e-9)
+
+
 def test_every_k_is_scored_and_the_best_marked(spark, data_dir, vectors):
     result = clusters.k_search(spark, data_dir).toPandas()
     for k, wells in result.groupby("k"):
