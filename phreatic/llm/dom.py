@@ -31,7 +31,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING = {"hidden": "", "aria-hidden": "true", "style": r"display\s*:\s*none|visibility\s*:\s*hidden"}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -63,10 +63,10 @@ def parse(html: str | None) -> Page:
             if closed == tag:
                 return
 
-    tokens = _TOKEN.split((html or "").removeprefix("﻿"))
+    tokens = _TOKEN.split((html or "").removeprefix("\ufeff"))
     for text, _, slash, tag, attributes in zip(*[iter([*tokens, None, None, None, None])] * 5):
         if text:
-            runs.append((stack[-1], unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text))
+            runs.append((stack[-1], unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text))
         if not tag or (tag := tag.lower()) in ("html", "head", "body"):
             continue
         if tag not in INLINE:
@@ -98,6 +98,6 @@ def _names(attributes: str) -> tuple[str, ...]:
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role"):
             names.update(re.sub(r"\d+", "", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value)).lower().split())
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _HIDING_STYLE.search(value):
+        elif name in _HIDING and re.search(_HIDING[name], value):
             names.add("hidden")
     return tuple(sorted(names))

@@ -88,7 +88,8 @@ def split_pairs(chosen: DataFrame, rejected: DataFrame, section_turns: int) -> D
     fork = F.min(F.when(F.col("agreed").isNotNull(), F.col("section")))
     forks = sections.groupBy("conv_id").agg(fork.alias("fork"), F.count("*").alias("members"))
     shared = F.when(F.col("section") > F.col("fork"), 0).otherwise(F.coalesce("agreed", F.size("chosen")))
-    sections = with_columns_once(join_groups(sections, forks.where("members > 1"), "conv_id", "section", "left"), n=shared)
+    sections = join_groups(sections, forks.where("members > 1"), "conv_id", "section", "left")
+    sections = with_columns_once(sections, n=shared)
     completions = [F.slice(side, F.col("n") + 1, F.size(side)).alias(side) for side in _SIDES]
     return sections.select("conv_id", "section", F.slice("chosen", 1, F.col("n")).alias("prompt"), *completions)
 

@@ -84,7 +84,8 @@ def search(
         rows, columns = active[rows], columns + start
         steps = (slice(at, at + 4096) for at in range(0, len(rows), 4096))
         exact = [np.einsum("ij,ij->i", queries[rows[step]], items[columns[step]]) for step in steps]
-        rows, found, scores = np.append(best[0], rows), np.append(best[1], item_ids[columns]), np.hstack([best[2], *exact])
+        rows, found = np.append(best[0], rows), np.append(best[1], item_ids[columns])
+        scores = np.concatenate([best[2], *exact])
         order = np.lexsort((found, -scores, rows))
         ranks = ranges(0, np.bincount(rows))
         kept, last = order[ranks < k], order[ranks == k - 1]

@@ -9,13 +9,13 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from phreatic.frames import spread, stash
 from phreatic.llm.warc_records import GZIP_MAGIC, PLAIN_MAGIC, Excerpt, Record, parse_record, payload_of
+from phreatic.sources.folders import open_file_system
 
 _CANDIDATES = pa.schema({"path": pa.string(), "offset": pa.int64(), "successor": pa.int64(), "exit": pa.int64()})
 _NAMED_FIELDS = {
@@ -69,7 +69,7 @@ def reachable(starts: DataFrame, links: DataFrame, steps: int) -> DataFrame:
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, Excerpt]]:
     for batch in batches:
         for path, start, end in zip(*batch.to_pydict().values()):
-            file_system, location = FileSystem.from_uri(path)
+            file_system, location = open_file_system(path)
             with file_system.open_input_file(location) as file:
                 yield path, start, end, Excerpt(file, start, end)
 

@@ -43,7 +43,8 @@ class Excerpt:
 
 def format_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A whole record. Null fields are left out, and line breaks in a value are percent-encoded."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    fields = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *[line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]])
     record = b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
     return zlib.compress(record, 1, _GZIP_FRAMING) if compress else record

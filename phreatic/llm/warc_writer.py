@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from phreatic.llm.arrays import slices
 from phreatic.llm.keys import join_groups, one_row_per_id
 from phreatic.llm.warc_records import format_record
 from phreatic.sources.files import new_folder
+from phreatic.sources.folders import open_file_system
 
 PAGE_ID_FIELD = "Page-ID"
 # The profile that the WARC standard defines for a revisit with an identical payload.
@@ -47,7 +47,7 @@ def write_warc(
         rows = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
         if (first := next(rows, None)) is None:
             return
-        file_system, root = FileSystem.from_uri(address)
+        file_system, root = open_file_system(address)
         name = f"part-{TaskContext.get().partitionId():06d}.warc{'.gz' * compress}"
         draft = f"{root}/_{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:

@@ -18,7 +18,8 @@ from tests.support import read_rows
 
 
 def ids_of(texts: list[str | None]) -> list[list[int]]:
-    encoded = Tokenizer.from_str(read_tokenizer()).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, 1] for encoding in encoded]
 
 

@@ -13,7 +13,8 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     # "zilch" is an insult that is made up for the test.
     texts = {number: prose(number, 80) + " zilch" * (number < 15) for number in range(60)}
     notice = prose("notice", 60)
-    texts |= {60: texts[20], 61: f"{texts[21]} more", 62: f"{prose(62, 80)}\n{notice}", 63: f"{prose(63, 80)}\n{notice}"}
+    texts |= {60: texts[20], 61: f"{texts[21]} more"}
+    texts |= {62: f"{prose(62, 80)}\n{notice}", 63: f"{prose(63, 80)}\n{notice}"}
     texts |= {64: f"{texts[22]}\n{texts[23]}", 65: f"{prose(65, 80)} {prose('item', 25)}", 66: None, 67: ""}
     rows = [(doc, text, None, None, text and len(text) or None) for doc, text in texts.items()]
     labels = [(number, None, int(number < 15)) for number in range(3, 50)]
@@ -24,7 +25,8 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
         kept, left = stash(stage(spark, docs, folder)), left.difference(gone)
         assert kept.dtypes == docs.dtypes and {row.doc_id for row in kept.collect()} == left
         docs = kept
-    changed = [(row.doc_id, row.text, row.n_chars, row.removed) for row in docs.collect() if row.text != texts[row.doc_id]]
+    final = docs.select("doc_id", "text", "n_chars", "removed").collect()
+    changed = [row for row in final if row.text != texts[row.doc_id]]
     assert changed == [(63, prose(63, 80), len(prose(63, 80)), "removed")]
     assert sorted(piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()) == sorted(left)
 

@@ -54,7 +54,7 @@ def test_importance_is_one_less_the_entropy_of_the_spread(spark):
         ("<form><div class='sidebar-left'><main><p>Post</main></div></form>", "Post"),
         ("<div><a href=1>Home</a> | <a href=2>About</a></div><ul><li>one<li>two</ul>", "one two"),
         ("<nav>Only a menu", ""),
-        ("<div>" * 5000 + "deep &#" + "1" * 5000, "deep �"),
+        ("<div>" * 5000 + "deep &#" + "1" * 5000, "deep \ufffd"),
     ],
     ids=range(9),
 )

@@ -14,7 +14,7 @@ from phreatic.llm.words import WordScanner, is_visible
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, frame
 
-FRAGMENTS = [*" \n\t\r\xa0\x85 　\0aAbÉñ中😀1.,'", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\u3000\0aAbÉñ中😀1.,'", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6)
 
 
