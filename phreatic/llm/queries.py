@@ -40,14 +40,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences of 2,048 tokens."""
-    return piece_report(pack_documents(read_corpus(spark, data_dir, "documents")))
+    return piece_report(pack_documents(read_corpus(spark, data_dir, "documents"))).drop("ids")
 
 
 def piece_report(packing: Packing) -> DataFrame:
-    """The placement of each piece, with a checksum in place of its ids."""
-    pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = pieces.join(packing.placements, "piece_id")
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Each piece with its placement, a checksum of its ids, and the ``ids``."""
+    placed = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).join(packing.placements, "piece_id")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
