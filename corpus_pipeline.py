@@ -43,7 +43,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and return where each piece lies."""
+    """Pack the documents into sequences of 2,048 tokens, and return the token ids of each piece with its place."""
     return piece_report(pack_documents(docs))
 
 
