@@ -129,11 +129,17 @@ def _in_blocks(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Compare the blocks that share a node. Per tile and linked text: its ``links`` and the tile's least ``root``."""
+    """Compare the blocks that share a node. Per tile and linked text: its ``links`` and the tile's least ``root``.
+
+    A text travels to a tile only if it shares a node with the other block itself, so a stray candidate does not
+    draw a whole block after it.
+    """
     seats = candidates.select(F.explode("nodes").alias("node"), "block").distinct()
-    partners = seats.join(seats.withColumnRenamed("block", "partner"), "node").select("block", "partner").distinct()
+    meetings = seats.join(seats.withColumnRenamed("block", "partner"), "node").groupBy("block", "partner")
+    partners = meetings.agg(F.collect_list("node").alias("shared"))
+    routes = candidates.join(partners, "block").where(F.arrays_overlap("nodes", "shared"))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    routed = candidates.join(partners, "block").join(texts, "text_id").withColumns(tile).drop("partner")
+    routed = routes.withColumns(tile).drop("partner", "shared").join(texts, "text_id")
     scanner = WordScanner(is_visible)
 
     def verify_tile(table: pa.Table) -> pa.Table:
