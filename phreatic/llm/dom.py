@@ -32,12 +32,13 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING = {"hidden": "", "aria-hidden": "true", "style": r"display\s*:\s*none|visibility\s*:\s*hidden"}
+_SERIAL_NUMBER, _CAMEL_HUMP = re.compile(r"(?<=[-_])\d+\b"), re.compile(r"(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
 class Element:
-    """``names`` are its classes, id and role without digits, and ``hidden`` if it is. Parents precede children."""
+    """``names`` are its classes, id and role without serial numbers, and ``hidden`` if it is. Parents come first."""
 
     parent: int
     tag: str
@@ -97,7 +98,7 @@ def _names(attributes: str) -> tuple[str, ...]:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role"):
-            names.update(re.sub(r"\d+", "", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value)).lower().split())
+            names.update(_SERIAL_NUMBER.sub("", _CAMEL_HUMP.sub("-", value)).lower().split())
         elif name in _HIDING and re.search(_HIDING[name], value):
             names.add("hidden")
     return tuple(sorted(names))

@@ -1,6 +1,7 @@
 """Placing one page's elements in its site's style tree, and removing the branches that do not matter."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 from xxhash import xxh3_64_intdigest
@@ -20,17 +21,22 @@ _SENTENCES = HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th", "caption", "fi
 _PROSE = _SENTENCES | {"ul", "ol", "dl", "table", "thead", "tbody"}
 # Deeper elements are merged into their ancestor's node of the style tree.
 _TREE_DEPTH = 48
+# Siblings that look alike are told apart by their place among the first few, unless they are running text.
+_PLACES = 8
+_RUNNING_TEXT = _SENTENCES - {"tr", "td"}
 _NUMBERS = re.compile(r"[0-9]+")
 
 
 def node_keys(page: Page, host: str) -> list[int]:
-    """Each element's node in the style tree. Elements merge if host and the path of tags and names are equal."""
-    keys, depths = [_digest(host)], [0]
+    """Each element's node in the style tree. Elements merge if host and the path of tags, names and places agree."""
+    keys, depths, siblings = [_digest(host)], [0], Counter()
     for element in page.elements[1:]:
         depths.append(depths[element.parent] + 1)
-        merged = element.tag in INLINE or depths[-1] > _TREE_DEPTH
-        above = keys[element.parent]
-        keys.append(above if merged else _digest(" ".join((element.tag, *element.names)), above))
+        key, label = keys[element.parent], " ".join((element.tag, *element.names))
+        if element.tag not in INLINE and depths[-1] <= _TREE_DEPTH:
+            siblings[element.parent, label] += element.tag not in _RUNNING_TEXT
+            key = _digest(f"{min(siblings[element.parent, label], _PLACES)} {label}", key)
+        keys.append(key)
     return keys
 
 
@@ -64,7 +70,8 @@ def main_text(page: Page, keys: list[int], importance: Mapping[int, float], thre
     richest = max(worth, key=worth.get)
     needed = threshold * importance.get(richest, 1.0)
     articles = _articles(elements, keys, chrome, richest) if hints else set()
-    cores = articles | {element.parent for element, key in zip(elements, keys) if key == richest}
+    holders = [at for at, key in enumerate(keys) if key == richest]
+    cores = articles | {elements[at].parent if elements[at].tag in _RUNNING_TEXT else at for at in holders}
 
     kept, inside, prose = [True], [not articles], [0 in cores]
     for at, element in enumerate(elements[1:], 1):
@@ -86,11 +93,11 @@ def _chrome(elements: list[Element], own: list[int]) -> list[bool]:
         linked[parent] += linked[at]
         holds[parent] |= holds[at]
 
-    chrome, in_article = [False], [False]
+    chrome, in_article, in_listing = [False], [False], [False]
     for at, element in enumerate(elements[1:], 1):
         in_article.append(_is_article(element) or in_article[element.parent])
-        names = [name for name in element.names if not name.startswith(_DESCRIPTIVE)]
-        marked = element.tag in CHROME_TAGS or any(CHROME_WORDS.intersection(re.split("[-_]", name)) for name in names)
+        in_listing.append(element.tag == "pre" or in_listing[element.parent])
+        marked = _is_marked(element) and not in_listing[at]
         is_menu = element.tag not in INLINE and element.tag not in _SENTENCES and linked[at] > 0.7 * size[at]
         has_most = 2 * (size[at] - linked[at]) > size[0] - linked[0]
         wraps_article = "main" in holds[at] or "h1" in holds[at] and (in_article[at] or "p" in holds[at] and has_most)
@@ -99,13 +106,30 @@ def _chrome(elements: list[Element], own: list[int]) -> list[bool]:
 
 
 def _articles(elements: list[Element], keys: list[int], chrome: list[bool], richest: int) -> set[int]:
-    """The innermost elements that call themselves the article around a headline or around the richest node."""
-    nearest, found = [0], set()
+    """The innermost elements that call themselves the article around a headline or around the richest node.
+
+    Where there is none, it is the smallest branch that holds both, with the siblings that look like it.
+    """
+    nearest, anchors = [0], [int(keys[0] == richest)]
     for at, element in enumerate(elements[1:], 1):
         nearest.append(at if _is_article(element) else nearest[element.parent])
-        if not chrome[at] and (element.tag == "h1" or keys[at] == richest):
-            found.add(nearest[at])
-    return found - {0}
+        anchors.append(not chrome[at] and (element.tag == "h1" or keys[at] == richest))
+    anchored = [at for at, is_anchor in enumerate(anchors) if is_anchor]
+    declared = {nearest[at] for at in anchored} - {0}
+    if declared or all(keys[at] == richest for at in anchored):
+        return declared
+    for at in range(len(elements) - 1, 0, -1):
+        if anchors[at] == len(anchored):
+            return {sibling for sibling, element in enumerate(elements) if element == elements[at]}
+        anchors[elements[at].parent] += anchors[at]
+    return set()
+
+
+def _is_marked(element: Element) -> bool:
+    """A heading's names do not count, because they are often made from its words."""
+    names = [name.rstrip("0123456789") for name in element.names if not name.startswith(_DESCRIPTIVE)]
+    is_named = any(CHROME_WORDS.intersection(re.split("[-_]", name)) for name in names)
+    return element.tag in CHROME_TAGS or is_named and element.tag not in HEADINGS
 
 
 def _is_article(element: Element) -> bool:

@@ -30,12 +30,12 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask`` are 1 on what the assistant says and on the marker that ends it. Markers
     spelt out in a text never get a marker's id. ``trainable`` says that both masks hold a 1.
 
-    A pair is one row, ``section`` 0, unless its turn numbers exceed ``section_turns``. It then continues in further
-    sections, whose parts join up in order, so that no conversation has to fit one task.
+    A pair is one row, ``section`` 0, unless a turn number is null or reaches ``section_turns``. It then continues in
+    further sections, whose parts join up in order, so that no conversation has to fit one task.
 
     Turns are ordered by number, then role and text, and a null number comes last. Repeated rows count once. A null
     text is empty, a null role is ``unknown``, and rows without an id go. A conversation that one table lacks, or
-    that the other continues, has an empty completion. Other columns are ignored.
+    that the other continues, has an empty completion. Empty tables give no rows. Other columns are ignored.
     """
     definition = read_tokenizer(tokenizer_path)
 

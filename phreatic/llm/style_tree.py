@@ -54,7 +54,8 @@ def extract_main_text(pages: DataFrame, settings: StyleTreeSettings = StyleTreeS
     pages = _with_host(pages)
     templates = node_importance(pages, settings).where(F.col("importance") < settings.threshold)
     listed = F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("importance")
-    sites = templates.groupBy("host").agg(listed, F.max("host_pages").alias("members"))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("members"))
+    sites = hosts.join(templates.groupBy("host").agg(listed), "host", "left")
     judged = join_groups(pages, sites, "host", F.struct("page_id", "url"), "left").drop("members")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,7 @@ def extract_main_text(pages: DataFrame, settings: StyleTreeSettings = StyleTreeS
 
 
 def node_importance(pages: DataFrame, settings: StyleTreeSettings = StyleTreeSettings()) -> DataFrame:
-    """``host, node, importance, host_pages`` for the nodes of all style trees that can be judged.
+    """``host, node, importance`` for the nodes of all style trees that can be judged.
 
     For a node on ``m`` pages, entropies are to the base ``m``. Its presentation is the entropy of its layouts. The
     content of a text is one less the entropy of its spread over those pages, and a node's is the mean by length.
@@ -103,7 +104,7 @@ def node_importance(pages: DataFrame, settings: StyleTreeSettings = StyleTreeSet
     weight = F.pow(F.lit(settings.attenuation), "layouts")
     importance = F.round(F.greatest((1 - weight) * F.col("presentation") + weight * F.col("content"), "best"), 6)
     judged = judged.where(F.col("pages") >= settings.min_share * F.col("members"))
-    return judged.select("host", "node", importance.alias("importance"), F.col("members").alias("host_pages"))
+    return judged.select("host", "node", importance.alias("importance"))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

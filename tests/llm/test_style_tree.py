@@ -36,6 +36,13 @@ def test_entropy_finds_a_template_that_no_markup_betrays(spark, markup_hints):
     assert_same_rows(extracted, [(n, f"{prose(-n, 4)} {prose(n, 30)} Stock phrase.") for n in range(1, 21)])
 
 
+@pytest.mark.parametrize("tag", ["div", "td"])
+def test_siblings_that_look_alike_are_judged_apart(spark, tag):
+    pages = [(n, "//example.org", f"<{tag}>Top</{tag}><{tag}>{prose(n, 9)}</{tag}><{tag}>End") for n in range(5)]
+    extracted = extract_main_text(frame(spark, SCHEMAS["pages"], pages)).drop("url")
+    assert_same_rows(extracted, [(n, prose(n, 9)) for n in range(5)])
+
+
 def test_importance_is_one_less_the_entropy_of_the_spread(spark):
     pages = [(at, "//example.org", f"<h1>{a}</h1><h2>{b}</h2><p>c") for at, (a, b) in enumerate(zip("wxyz", "aaab"))]
     importance = dict(node_importance(frame(spark, SCHEMAS["pages"], pages)).select("node", "importance").collect())
@@ -53,10 +60,12 @@ def test_importance_is_one_less_the_entropy_of_the_spread(spark):
         ("<div id=userComments><article><p>A long remark</p></article></div><div><p>Post</div>", "Post"),
         ("<form><div class='sidebar-left'><main><p>Post</main></div></form>", "Post"),
         ("<div><a href=1>Home</a> | <a href=2>About</a></div><ul><li>one<li>two</ul>", "one two"),
+        ("<div class=c1><h1>T</h1><p>The post</div><div class=c1>goes on</div><div class=c2>no", "T The post goes on"),
+        ("<h2 id=related-work>Related work</h2><pre>x <span class=comment># y</span></pre>", "Related work x # y"),
         ("<nav>Only a menu", ""),
         ("<div>" * 5000 + "deep &#" + "1" * 5000, "deep \ufffd"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert alone(html) == text
