@@ -70,11 +70,13 @@ def standardise(series: DataFrame, key: str, segment_days: int = 1) -> Shapes:
 
 
 def shapes_by_group(shapes: Shapes, labels: DataFrame, label: str) -> DataFrame:
-    """Each station's ``z`` by date, beside its group's ``group_size`` and ``group_mean`` on that date."""
+    """Each station's ``z`` by date, beside its cluster's ``group_size`` and ``group_mean`` on that date."""
     days = (
         shapes.vectors.join(labels.select(shapes.key, label), shapes.key)
         .select(shapes.key, label, F.posexplode("z").alias("position", "z"))
         .withColumn("ds", F.get(F.lit(shapes.dates).cast("array<date>"), "position"))
     )
     groups = days.groupBy(label, "ds").agg(F.count("*").alias("group_size"), F.avg("z").alias("group_mean"))
-    return days.join(groups, [label, "ds"]).select(shapes.key, "ds", "z", label, "group_size", "group_mean")
+    # One row per cluster and date. Broadcasting them keeps a large cluster's days from meeting in a few tasks.
+    beside = days.join(F.broadcast(groups), [label, "ds"])
+    return beside.select(shapes.key, "ds", "z", label, "group_size", "group_mean")
