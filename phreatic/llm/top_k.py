@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from phreatic.frames import stash
+from phreatic.frames import stash, with_columns_once
 from phreatic.llm.arrays import owners, ranges
 from phreatic.llm.keys import one_row_per_id
 from phreatic.operators.tiling import map_tiles
 
+# This share of the items, the longest, is searched first.
+_LEADING_SHARE = 0.02
 _STRIP = 512
+# Bounds are loosened by this share, so that rounding cannot cost a result.
+_ROUNDING = 1e-9
 # The shares of the rotated components after which a partial sum is held against the bound.
 _CHECKPOINTS = (0.25, 0.875)
 
@@ -23,7 +27,8 @@ def top_inner_products(
 
     Returns ``query_id, rank, vec_id, score``, with ties going to the smaller id. Scores are integers if both sides
     are. With ``skip_own``, a query does not find the item of its own id. Each block of queries meets each block of
-    items in a ``tile`` of about that many rows, and only a tile's best ``k`` per query leave it.
+    items in a ``tile`` of about that many rows, and only a tile's best ``k`` per query leave it. The longest items
+    go first, and the scores they give rule out queries, items and pairs before the rest is searched.
 
     A row takes no part if its id or vector is null, a component is null or not finite, or its squared length is
     too great for the type of the score. Rows that share an id count as the one with the greatest vector. Shorter
@@ -33,24 +38,45 @@ def top_inner_products(
     kind = "bigint" if whole else "double"
     queries, items = _usable(queries, kind), _usable(items, kind)
 
+    def best_of(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    cut = items.agg(F.percentile_approx("length", 1 - _LEADING_SHARE)).first()[0] or 0.0
+    unbounded, reach = queries.withColumn("floor", F.lit(-np.inf)), F.col("length") * (1 + _ROUNDING)
+    leading = stash(best_of(_search_tiles(unbounded, items.where(F.col("length") >= cut), k, skip_own, tile)))
+
+    floors = leading.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    bounded = unbounded.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
+    unsettled = stash(bounded.where(reach * cut >= F.col("floor")))
+    shortest = unsettled.agg(F.min(F.zeroifnull(F.try_divide("floor", "length")))).first()[0]
+    rest = items.where((F.col("length") < cut) & (reach >= F.lit(shortest)))
+    return best_of(leading.drop("rank").union(_search_tiles(unsettled, rest, k, skip_own, tile)))
+
+
+def _search_tiles(queries: DataFrame, items: DataFrame, k: int, skip_own: bool, tile: tuple[int, int]) -> DataFrame:
     def search_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        query_ids, item_ids = ours["vec_id"].to_numpy(), theirs["vec_id"].to_numpy()
+        query_ids, item_ids, floors = ours["vec_id"].to_numpy(), theirs["vec_id"].to_numpy(), ours["floor"].to_numpy()
         vectors = _padded(pa.concat_arrays(ours["embedding"].chunks + theirs["embedding"].chunks))
-        own_ids = query_ids if skip_own else None
-        rows, found, scores = search(vectors[: len(query_ids)], vectors[len(query_ids) :], item_ids, k, own_ids)
+        sides = np.split(vectors, [len(query_ids)])
+        rows, found, scores = search(*sides, item_ids, k, floors, query_ids if skip_own else None)
         return pa.table([query_ids[rows], found, scores], ["query_id", "vec_id", "score"])
 
+    kind = items.schema["embedding"].dataType.elementType.simpleString()
     parts = (-(-queries.count() // tile[0]), -(-items.count() // tile[1]))
     schema = f"query_id bigint, vec_id bigint, score {kind}"
-    best = map_tiles(queries, items, "vec_id", "vec_id", parts, search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return map_tiles(queries, items, "vec_id", "vec_id", parts, search_tile, schema)
 
 
 def search(
-    queries: np.ndarray, items: np.ndarray, item_ids: np.ndarray, k: int, own_ids: np.ndarray | None = None
+    queries: np.ndarray,
+    items: np.ndarray,
+    item_ids: np.ndarray,
+    k: int,
+    floors: np.ndarray | float = -np.inf,
+    own_ids: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of the query, the item id and the score of each query's best ``k``.
+    """The row of the query, the item id and the score of each query's best ``k`` that can reach its floor.
 
     Items are taken in strips, longest first, and a query retires once its length times theirs cannot reach its
     k-th score. Both sides are rotated onto the items' singular vectors, which keeps inner products and moves their
@@ -67,8 +93,8 @@ def search(
     rests = [[np.linalg.norm(side[:, cut:], axis=1) for side in (ours, theirs)] for cut in cuts[1:]]
 
     best = np.empty(0, np.int64), item_ids[:0], np.empty(0, items.dtype)
-    needed, rounding = np.full(len(queries), -np.inf), 1e-9 * query_lengths * lengths[0]
-    start, size = 0, k + 1
+    rounding = _ROUNDING * query_lengths * lengths[0]
+    needed, start, size = floors - rounding, 0, k + 1
     while start < len(items) and len(active := np.flatnonzero(query_lengths * lengths[start] >= needed)):
         strip = slice(start, start + size)
         alive = np.ones((len(active), len(items[strip])), bool)
@@ -89,16 +115,18 @@ def search(
         order = np.lexsort((found, -scores, rows))
         ranks = ranges(0, np.bincount(rows))
         kept, last = order[ranks < k], order[ranks == k - 1]
-        best, needed[rows[last]] = (rows[kept], found[kept], scores[kept]), scores[last] - rounding[rows[last]]
+        best = rows[kept], found[kept], scores[kept]
+        np.maximum.at(needed, rows[last], scores[last] - rounding[rows[last]])
         start, size = start + size, min(2 * size, _STRIP)
     return best
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    """A null, NaN or infinite component makes the squared length null or too great, so one test covers all."""
+    """A null, NaN or infinite component makes the ``length`` null or too great, so one test covers all."""
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
-    usable = vectors.where(squared < (9e18 if kind == "bigint" else 1e300))
-    typed = usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{kind}>"))
+    measured = with_columns_once(vectors.select("vec_id", "embedding"), length=F.sqrt(squared))
+    usable = measured.where(F.col("length") < (3e9 if kind == "bigint" else 1e150))
+    typed = usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{kind}>"), "length")
     return one_row_per_id(stash(typed), "vec_id", "embedding")
 
 

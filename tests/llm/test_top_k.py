@@ -27,8 +27,10 @@ def test_pruning_loses_no_result(spread):
     assert list(found) == [(row, item, score) for row, _, item, score in best_by_definition(queries, items, 5)]
 
 
-def test_tiles_merge_to_the_overall_best(spark):
-    vectors = np.random.default_rng(9).normal(size=(200, 6))
+@pytest.mark.parametrize("centre", [0, 2], ids=["any direction", "long items win"])
+def test_tiles_merge_to_the_overall_best(spark, centre):
+    chance = np.random.default_rng(9)
+    vectors = chance.normal(centre, size=(300, 6)) * chance.lognormal(0, 0.5, (300, 1))
     items = with_clashes(frame(spark, "vec_id bigint, embedding array<double>", enumerate(vectors.tolist())))
     found = top_inner_products(items.where("vec_id < 30"), items, 3, tile=(8, 40))
     assert_same_rows(found, best_by_definition(vectors[:30], vectors, 3))
