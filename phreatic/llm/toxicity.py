@@ -193,7 +193,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner(is_letter)
         for batch in batches:
-            for part in slices(batch["text"], 2 << 20):
+            for part in slices(batch["text"], 1 << 19):
                 rows, hashes = _terms_of(scanner, batch["text"][part])
                 codes, terms = pd.factorize(hashes)
                 pairs, _ = tally(rows << 32 | codes)
