@@ -1,24 +1,25 @@
 """A Jaccard self-join on word shingles: candidates from an LSH forest, then exact verification."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.frames import spread, stash
-from phreatic.llm.arrays import owners, slices, tally
+from phreatic.llm.arrays import slices
 from phreatic.llm.components import connected_components
 from phreatic.llm.forest import DIGITS, labels_of, prefix_depths
 from phreatic.llm.keys import join_groups, one_row_per_id
+from phreatic.llm.overlaps import clique_around, component_around, intersections, least_reachable, linked_pairs
 from phreatic.llm.words import WordScanner, is_visible
 
-_MATRIX_COLUMNS = 4096
+# From a block's intersections, the row of its home and the threshold: the texts that need not meet each other.
+_CoreRule = Callable[[np.ndarray, int, float], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,42 +46,65 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
 
     Words are what stands between white space, in lower case. Copies are searched once, as one text. Pairs never
     become rows: candidates meet in tiles of two bounded blocks, which return link counts and a spanning forest.
-    Every link is verified on the full sets of 64-bit shingle hashes.
+    Every link is verified on the full sets of 64-bit shingle hashes. In a crowd that fills several blocks, the texts
+    whose overlap with its most typical one proves them all linked to each other are counted and never meet.
 
     A text with fewer words than a shingle is one shingle, so it links only to its copies. Null and empty texts are
     copies of each other. Rows without an id go, and rows that share one count as the one with the greatest text.
     An empty table gives no rows. Other columns are ignored.
     """
-    return _classes(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), settings)
+    search = _search(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), settings, clique_around)
+    cliques = search.cores.groupBy("core").agg(F.sum("copies").alias("documents"), F.count("*").alias("members"))
+    proven = join_groups(search.cores, cliques, "core", "text_id").select("text_id", F.expr("documents - copies"))
+    links = search.verified.select("text_id", "links").union(proven).groupBy("text_id").agg(F.sum("links").alias("n"))
+    classes = search.classes().join(links, "text_id", "left")
+    classes = classes.select("fingerprint", "class_id", "members", F.expr("zeroifnull(n) + members - 1 AS n_links"))
+    return join_groups(search.signatures, classes, "fingerprint", "doc_id").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """The row with the least id of each class of ``jaccard_classes``, unchanged."""
+    """The row with the least id of each class of ``jaccard_classes``, unchanged.
+
+    Links are not counted, so no two texts meet that are already joined through the most typical text of their crowd.
+    """
     docs = one_row_per_id(docs, "doc_id", "text")
-    surplus = stash(_classes(docs, settings).where("doc_id != class_id").select("doc_id"))
-    return docs.join(surplus, "doc_id", "left_anti").select(*[f"`{column}`" for column in docs.columns])
+    search = _search(docs, settings, component_around)
+    classes = search.classes().where("members > 1 OR class_id != text_id").drop("text_id")
+    surplus = join_groups(search.signatures, classes, "fingerprint", "doc_id").where("doc_id != class_id")
+    kept = docs.join(stash(surplus.select("doc_id")), "doc_id", "left_anti")
+    return kept.select(*[f"`{column}`" for column in docs.columns])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The documents' ``signatures``, their distinct ``texts``, the members of ``cores``, and all ``verified`` tiles."""
 
+    signatures: DataFrame
+    texts: DataFrame
+    cores: DataFrame
+    verified: DataFrame
 
-def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    def classes(self) -> DataFrame:
+        """``text_id, fingerprint, class_id`` of each distinct text, and its number of documents as ``members``."""
+        pairs = self.verified.select("text_id", "root").union(self.cores.select("text_id", "core"))
+        edges = pairs.select(F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent"))
+        roots = connected_components(edges.where("parent < node")).withColumnRenamed("node", "text_id")
+        class_id, members = F.coalesce("parent", "text_id").alias("class_id"), F.col("copies").alias("members")
+        return self.texts.join(roots, "text_id", "left").select("text_id", "fingerprint", class_id, members)
+
+
+def _search(docs: DataFrame, settings: JaccardSettings, core_rule: _CoreRule) -> _Search:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signatures = stash(_signatures(docs, settings))
+    signatures, bodies = stash(_signatures(docs, settings)), docs.withColumnRenamed("doc_id", "text_id")
     copies = signatures.groupBy("fingerprint", "words", "labels")
     texts = stash(copies.agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")))
 
-    candidates = _in_blocks(_shared_prefixes(texts, settings).join(texts, "text_id"), settings)
-    verified = stash(_verify(candidates, docs.withColumnRenamed("doc_id", "text_id"), settings))
-    links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
-    edges = verified.where("root < text_id").select(F.col("text_id").alias("node"), F.col("root").alias("parent"))
-    roots = connected_components(edges).withColumnRenamed("node", "text_id")
-
-    classes = texts.join(links, "text_id", "left").join(roots, "text_id", "left")
-    classes = classes.select(
-        "fingerprint",
-        F.coalesce("parent", "text_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.col("copies").alias("members"),
-    )
-    return join_groups(signatures, classes, "fingerprint", "doc_id").select("doc_id", "class_id", "n_links")
+    candidates = _shared_prefixes(texts, settings).join(texts.select("text_id", "words", "copies"), "text_id")
+    candidates = _in_blocks(stash(candidates), ["home"], settings)
+    cores = stash(_cores(candidates.where("parts > 1"), bodies, settings, core_rule))
+    candidates = candidates.drop("parts", "block").join(cores.drop("copies"), "text_id", "left")
+    candidates = _in_blocks(candidates.withColumn("in_core", F.col("core").isNotNull()), ["home", "in_core"], settings)
+    return _Search(signatures, texts, cores, stash(_verify(candidates, bodies, settings)))
 
 
 def _signatures(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -105,7 +129,10 @@ def _signatures(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _shared_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The texts that share a trie node with another: their shared ``nodes``, and the least text in any as ``home``."""
+    """The texts that share a trie node with another: their shared ``nodes``, and their ``home``.
+
+    That is the most typical text in any of those nodes: the one whose own nodes hold the most company.
+    """
     one_in = texts.count() // settings.sample_texts + 1
     sample = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(one_in)) == 0).select("labels").toArrow()["labels"]
     sample = sample.combine_chunks().flatten().to_numpy().reshape(-1, settings.trees)
@@ -114,63 +141,75 @@ def _shared_prefixes(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
         for tree, depth in enumerate(prefix_depths(sample, settings.threshold, settings.recall))
     ]
     leaves = texts.select("text_id", F.explode(F.array(*prefixes)).alias("node"))
-    nodes = leaves.groupBy("node").agg(F.min("text_id").alias("home"), F.count("*").alias("members"))
-    shared = join_groups(leaves, nodes.where("members > 1"), "node", "text_id")
-    return shared.groupBy("text_id").agg(F.min("home").alias("home"), F.collect_list("node").alias("nodes"))
+    nodes = leaves.groupBy("node").agg(F.count("*").alias("members"))
+    shared = join_groups(leaves, nodes.where("members > 1"), "node", "text_id").groupBy("text_id")
+    shared = stash(shared.agg(F.sum("members").alias("company"), F.collect_list("node").alias("nodes")))
 
+    leaves = shared.select("text_id", "company", F.explode("nodes").alias("node"))
+    top = F.max(F.struct("company", "text_id")).alias("top")
+    nodes = leaves.groupBy("node").agg(top, F.count("*").alias("members"))
+    placed = join_groups(leaves, nodes, "node", "text_id").groupBy("text_id")
+    return placed.agg(F.max("top")["text_id"].alias("home"), F.collect_list("node").alias("nodes"))
 
-def _in_blocks(candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Give each candidate a ``block``. Similar texts mostly have the same home, and a large home is split."""
-    candidates = stash(candidates.select("text_id", "home", "nodes", "words", "copies"))
+
+def _in_blocks(candidates: DataFrame, keys: list[str], settings: JaccardSettings) -> DataFrame:
+    """Give each candidate a ``block``, one of the bounded ``parts`` into which those with equal ``keys`` are split."""
     load = F.greatest(F.sum("words") / settings.block_words, F.count("*") / settings.block_texts)
-    homes = candidates.groupBy("home").agg(F.ceil(load).alias("parts"), F.count("*").alias("members"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), F.col("parts"))).alias("block")
-    return stash(join_groups(candidates, homes, "home", "text_id").select("text_id", "nodes", "copies", block))
+    groups = candidates.groupBy(keys).agg(F.ceil(load).alias("parts"), F.count("*").alias("members"))
+    block = F.xxhash64(*keys, F.pmod(F.xxhash64("text_id"), F.col("parts")))
+    return stash(join_groups(candidates, groups, keys, "text_id").withColumn("block", block).drop("members"))
+
+
+def _cores(crowds: DataFrame, texts: DataFrame, settings: JaccardSettings, rule: _CoreRule) -> DataFrame:
+    """Compare each block with its home. ``text_id, copies`` and the home as ``core`` where the ``rule`` holds."""
+    members = crowds.select("text_id", "copies", "home", "block", F.lit(True).alias("is_member"))
+    homes = crowds.select(F.col("home").alias("text_id"), F.lit(0), "home", "block", F.lit(False)).distinct()
+    scanner = WordScanner(is_visible)
+
+    def core_of(table: pa.Table) -> pa.Table:
+        is_member = table["is_member"].to_numpy()
+        in_core = rule(_overlaps(scanner, table, settings), int(is_member.argmin()), settings.threshold)
+        return table.filter(in_core & is_member).select(["text_id", "copies", "home"])
+
+    blocks = spread(stash(members.union(homes)).join(texts, "text_id"), "block").groupBy("block")
+    return blocks.applyInArrow(core_of, "text_id bigint, copies bigint, home bigint").withColumnRenamed("home", "core")
+
+
+def _meetings(candidates: DataFrame) -> DataFrame:
+    """Each ``block`` and ``partner`` that have nodes ``shared``, unless they belong to one core.
+
+    A block first chooses among the cores at a node, so the pairs of blocks within a core are never formed.
+    """
+    seats = stash(candidates.select(F.explode("nodes").alias("node"), "in_core", "core", "block").distinct())
+    others = seats.select("node", F.struct("core").alias("side"), F.col("block").alias("partner"))
+    sides = seats.join(others.select("node", "side").distinct(), "node")
+    foreign = sides.where(~(F.col("in_core") & F.col("core").eqNullSafe(F.col("side.core"))))
+    meetings = foreign.join(others, ["node", "side"]).groupBy("block", "partner")
+    return meetings.agg(F.collect_list("node").alias("shared"))
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Compare the blocks that share a node. Per tile and linked text: its ``links`` and the tile's least ``root``.
+    """Compare the blocks that meet. Per tile and linked text: its ``links`` and the tile's least ``root``.
 
     A text travels to a tile only if it shares a node with the other block itself, so a stray candidate does not
     draw a whole block after it.
     """
-    seats = candidates.select(F.explode("nodes").alias("node"), "block").distinct()
-    meetings = seats.join(seats.withColumnRenamed("block", "partner"), "node").groupBy("block", "partner")
-    partners = meetings.agg(F.collect_list("node").alias("shared"))
-    routes = candidates.join(partners, "block").where(F.arrays_overlap("nodes", "shared"))
+    routes = candidates.join(_meetings(candidates), "block").where(F.arrays_overlap("nodes", "shared"))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    routed = routes.withColumns(tile).drop("partner", "shared").join(texts, "text_id")
+    routed = routes.withColumns(tile).select("text_id", "nodes", "copies", "block", *tile).join(texts, "text_id")
     scanner = WordScanner(is_visible)
 
     def verify_tile(table: pa.Table) -> pa.Table:
         ids, blocks, nodes = table["text_id"].to_numpy(), table["block"].to_numpy(), table["nodes"].combine_chunks()
-        shingles, counts = scanner.shingles(scanner.scan(table["text"].to_pylist()), settings.shingle_words)
-        shared = intersections(shingles, counts)
-        sizes = shared.diagonal()
-        linked = shared >= settings.threshold * (sizes[:, None] + sizes - shared) - 1e-9
+        linked = linked_pairs(_overlaps(scanner, table, settings), settings.threshold)
         linked &= intersections(nodes.flatten().to_numpy(), nodes.value_lengths().to_numpy()) > 0
         sides = ids if table["low"][0] == table["high"][0] else blocks
         linked &= sides[:, None] != sides
-        roots = ids
-        while not np.array_equal(roots, lower := np.where(linked, roots, roots[:, None]).min(axis=1)):
-            roots = lower
-        links = linked @ table["copies"].to_numpy()
+        roots, links = least_reachable(linked, ids), linked @ table["copies"].to_numpy()
         return pa.table([ids[links > 0], roots[links > 0], links[links > 0]], ["text_id", "root", "links"])
 
     return spread(routed, *tile).groupBy(*tile).applyInArrow(verify_tile, "text_id bigint, root bigint, links bigint")
 
 
-def intersections(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The number of distinct elements that each two lists share, for lists laid end to end."""
-    pairs, _ = tally(pd.factorize(elements)[0] << 32 | owners(counts))
-    codes, rows = pairs >> 32, pairs & 0xFFFFFFFF
-    sizes, is_shared = np.bincount(rows, minlength=len(counts)), np.bincount(codes) > 1
-    rows, columns = rows[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
-    shared, n_columns = np.zeros((len(counts), len(counts))), is_shared.sum()
-    for first in range(0, n_columns, _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        incidence = np.zeros((len(counts), min(_MATRIX_COLUMNS, n_columns - first)), np.float32)
-        incidence[rows[part], columns[part] - first] = 1
-        shared += incidence @ incidence.T
-    np.fill_diagonal(shared, sizes)
-    return shared
+def _overlaps(scanner: WordScanner, table: pa.Table, settings: JaccardSettings) -> np.ndarray:
+    return intersections(*scanner.shingles(scanner.scan(table["text"].to_pylist()), settings.shingle_words))

@@ -6,8 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from phreatic.frames import spread
 from phreatic.llm.forest import labels_of, prefix_depths
-from phreatic.llm.near_duplicates import JaccardSettings, jaccard_classes
+from phreatic.llm.near_duplicates import JaccardSettings, drop_near_duplicates, jaccard_classes
+from phreatic.llm.overlaps import clique_around, linked_pairs
 from phreatic.llm.queries import near_duplicate_classes
 from tests.llm.corpora import documents, prose, with_clashes, words
 from tests.support import assert_same_rows, read_rows
@@ -44,8 +46,35 @@ def test_a_crowd_of_near_copies_is_verified_across_blocks(spark):
     at_threshold = [prose("edge", 104), prose("edge", 84), prose("beyond", 104), prose("beyond", 83)]
     texts = [edited(chance.randrange(4)) for _ in range(150)] + chain + at_threshold
     texts = dict(enumerate(chance.sample(texts, len(texts))))
+    docs, settings = documents(spark, texts.items()), JaccardSettings(block_texts=16)
+    expected = classes_by_definition(texts)
+    assert_same_rows(jaccard_classes(docs, settings), expected)
+    kept = [(doc, texts[doc]) for doc, least, _ in expected if doc == least]
+    assert_same_rows(drop_near_duplicates(docs, settings), kept)
+
+
+def test_a_tight_crowd_is_counted_without_its_blocks_meeting(spark, monkeypatch):
+    template = words("template", 200)
+    crowd = [" ".join([*template[: n % 200], f"edit{n}", *template[n % 200 + 1 :]]) for n in range(400)]
+    texts = dict(enumerate([" ".join(template[:150]), *crowd, *crowd[:30]]))
+    n_routed = []
+
+    def counting_spread(rows, *keys):
+        n_routed.append(rows.count())
+        return spread(rows, *keys)
+
+    monkeypatch.setattr("phreatic.llm.near_duplicates.spread", counting_spread)
     found = jaccard_classes(documents(spark, texts.items()), JaccardSettings(block_texts=16))
     assert_same_rows(found, classes_by_definition(texts))
+    assert sum(n_routed) < 3 * len(crowd)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_sets_close_to_a_pivot_are_all_linked(threshold):
+    chance = np.random.default_rng(5)
+    sets = ((np.arange(80) < 40) ^ (chance.random((900, 80)) < np.linspace(0, 0.2, 900)[:, None])).astype(float)
+    close = clique_around(sets @ sets.T, 0, threshold)
+    assert 50 < close.sum() < 900 and linked_pairs(sets[close] @ sets[close].T, threshold).all()
 
 
 def test_odd_rows_have_defined_results(spark):
