@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from phreatic.frames import materialize, spread, stash
 
 _TILE = ["_tile_row", "_tile_column"]
+# At most so many keys are split, which bounds a broadcast. Any other holds at most one in so many rows.
+_CROWDED_KEYS = 20_000
 
 
 def part_of(identity: str, n_parts: Column | int) -> Column:
@@ -25,6 +27,24 @@ def every_part(n_parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_parts) - 1))
 
 
+def split_crowds(
+    rows: DataFrame, lookup: DataFrame, on: str, row_id: str, part_rows: int = 256
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_part`` to both sides of a join, so that no value of ``on`` and ``_part`` together is crowded.
+
+    The ``rows`` of a value, null too, are split into parts of about ``part_rows``, and ``lookup`` is repeated for each.
+    Crowds are broadcast by their hash, so no row is shuffled before it has its part. ``on`` has one type on both sides.
+    """
+    key, n_parts = F.xxhash64(on), F.coalesce("_parts", F.lit(1))
+    loads = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    crowds = F.broadcast(loads.where("_parts > 1").orderBy(F.desc("_parts"), "_key").limit(_CROWDED_KEYS))
+
+    def with_part(side: DataFrame, part: Column) -> DataFrame:
+        return side.join(crowds, key == F.col("_key"), "left").withColumn("_part", part).drop("_key", "_parts")
+
+    return with_part(rows, part_of(row_id, n_parts)), with_part(lookup, every_part(n_parts))
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -60,9 +80,7 @@ def fan_out(rows: DataFrame, receivers: DataFrame, on: str, receiver_id: str, pa
     The result can be far larger than either side, which adaptive execution cannot foresee. So the receivers
     of a value are split into parts of about ``part_rows``, with a join key each.
     """
-    loads, n_parts = receivers.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias("_parts")), F.col("_parts")
-    parts = receivers.join(loads, on).withColumn("_part", part_of(receiver_id, n_parts)).drop("_parts")
-    copies = rows.join(loads, on).withColumn("_part", every_part(n_parts)).drop("_parts")
+    parts, copies = split_crowds(receivers, rows, on, receiver_id, part_rows)
     return spread(parts, on, "_part").join(copies.hint("merge"), [on, "_part"]).drop("_part")
 
 

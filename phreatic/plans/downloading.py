@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phreatic.frames import materialize
 from phreatic.operators.catalog import STATION
 from phreatic.operators.sheets import read_failure
+from phreatic.operators.tiling import split_crowds
 from phreatic.settings import IngestionSettings
 from phreatic.sources.downloads import WorkbookSource
 from phreatic.sources.tables import write_table
@@ -14,8 +15,10 @@ from phreatic.sources.workbooks import scan_sheets
 
 def join_answers(stations: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each station the row that ``answers`` holds for its ``url``; a null URL has one too."""
-    answers = answers.withColumnRenamed("url", "_asked")
-    return stations.join(answers, F.col("url").eqNullSafe(F.col("_asked")), "left").drop("_asked")
+    stations, answers = split_crowds(stations, answers, "url", "station_id")
+    answers = answers.withColumnsRenamed({"url": "_asked", "_part": "_copy"})
+    is_answer = F.col("url").eqNullSafe(F.col("_asked")) & (F.col("_part") == F.col("_copy"))
+    return stations.join(answers, is_answer, "left").drop("_asked", "_part", "_copy")
 
 
 def archive_workbooks(

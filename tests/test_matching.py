@@ -9,7 +9,8 @@ from phreatic.operators.matching import attach_weather, best_stations, station_c
 from phreatic.operators.panel import calendar_spans
 from phreatic.operators.proximity import locate
 from phreatic.operators.series import to_series
-from phreatic.operators.tiling import fan_out, tiled_join, with_position
+from phreatic.operators.tiling import fan_out, split_crowds, tiled_join, with_position
+from phreatic.plans.downloading import join_answers
 from phreatic.queries import spatial, spatial_sql
 from phreatic.queries.weather import daily_weather
 from phreatic.sources.tables import read_table
@@ -112,6 +113,17 @@ def test_rows_are_copied_to_a_crowd_of_receivers_in_parts(spark):
     assert copies.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_stations_with_one_url_or_none_get_their_answers_in_parts(spark):
+    url = F.expr("CASE id % 3 WHEN 0 THEN 'shared' WHEN 1 THEN string(id) END")
+    stations = spark.range(6000).select(F.col("id").alias("station_id"), url.alias("url"))
+    statuses = {"shared": "fetched", None: "unreachable", "1": "timeout"}
+    answers = frame(spark, "url string, status string", statuses.items())
+    expected = [(*station, statuses.get(station.url)) for station in stations.collect()]
+    assert_same_rows(join_answers(stations, answers), expected)
+    parts, copies = split_crowds(stations, answers, "url", "station_id")
+    assert parts.groupBy("url", "_part").count().where("count > 320").isEmpty() and copies.count() == 8 + 8 + 1
+
+
 def test_positions_run_on_across_partitions(spark):
     numbers = spark.range(300_000).select((F.col("id") * 7919 % 300_000).alias("n"))
     assert with_position(numbers, "n").where("position <> n").isEmpty()
