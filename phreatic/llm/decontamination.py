@@ -15,6 +15,7 @@ from phreatic.frames import stash
 from phreatic.llm.arrays import bounds_of, owners, ranges, slices, tally
 from phreatic.llm.bm25 import Bm25Index
 from phreatic.llm.keys import unused_name
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.words import WordScanner, is_letter
 
 _SHARES = ["score", "overlap", "question_overlap", "answer_overlap"]
@@ -56,6 +57,7 @@ def with_leaks(
     empty; an empty part has a null share, and an empty item never leaks. Repeated items count once. A column
     called ``name`` is replaced, and all others are kept.
     """
+    limit_batches(docs.sparkSession)
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
     items = stash(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1

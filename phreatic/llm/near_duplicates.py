@@ -15,6 +15,7 @@ from phreatic.llm.arrays import slices
 from phreatic.llm.components import connected_components
 from phreatic.llm.forest import DIGITS, labels_of, prefix_depths
 from phreatic.llm.keys import join_groups, one_row_per_id
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.overlaps import clique_around, component_around, intersections, least_reachable, linked_pairs
 from phreatic.llm.words import WordScanner, is_visible
 
@@ -94,6 +95,7 @@ class _Search:
 
 
 def _search(docs: DataFrame, settings: JaccardSettings, core_rule: _CoreRule) -> _Search:
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     signatures, bodies = stash(_signatures(docs, settings)), docs.withColumnRenamed("doc_id", "text_id")
     copies = signatures.groupBy("fingerprint", "words", "labels")
@@ -212,4 +214,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, settings: JaccardSettings)
 
 
 def _overlaps(scanner: WordScanner, table: pa.Table, settings: JaccardSettings) -> np.ndarray:
-    return intersections(*scanner.shingles(scanner.scan(table["text"].to_pylist()), settings.shingle_words))
+    """Scanning takes dozens of bytes per character, so a tile's texts are scanned a slice at a time."""
+    texts = table["text"]
+    parts = [scanner.shingles(scanner.scan(texts[part].to_pylist()), settings.shingle_words) for part in slices(texts)]
+    return intersections(*map(np.concatenate, zip(*parts)))

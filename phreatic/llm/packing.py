@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from phreatic.llm.arrays import owners, ranges, slices
 from phreatic.llm.bpe import Encoder, read_tokenizer
+from phreatic.llm.memory import BATCH_BYTES, limit_batches, release_freed_memory
 from phreatic.llm.packing_plan import Pattern, plan_patterns
 from phreatic.operators.tiling import with_position
 from phreatic.session import scratch_folder
@@ -78,13 +79,14 @@ def pack_documents(
 
 def cut_pieces(docs: DataFrame, window: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
     """The ids of each document, with ``end_id`` after them, in pieces of at most ``window``."""
+    limit_batches(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for part in slices(batch["text"], 4 << 20):
+            for part in slices(batch["text"], BATCH_BYTES):
                 ids, bounds = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 sizes = np.diff(bounds) + 1
@@ -95,6 +97,9 @@ def cut_pieces(docs: DataFrame, window: int, end_id: int, tokenizer_path: str |
                 packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 columns = [batch["doc_id"][part].take(doc), start, length, sizes[doc], packed]
                 yield pa.record_batch(columns, _PIECE_COLUMNS)
+            release_freed_memory()
+        del encoder
+        release_freed_memory()
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phreatic.frames import stash
 from phreatic.llm.arrays import bounds_of, mix, owners, ranges, run_starts, slices
 from phreatic.llm.keys import join_groups, one_row_per_id
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.words import Words, WordScanner, is_visible
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
@@ -53,6 +54,7 @@ def remove_repeats(
     an id go, and rows that share one count as the one with the greatest text. A column called ``name`` is
     replaced, and all others are kept.
     """
+    limit_batches(docs.sparkSession)
     docs = one_row_per_id(docs.drop(name), "doc_id", "text")
     repeats = stash(_later_units(docs, settings, rank).groupBy("doc_id").agg(F.collect_list("unit").alias(name)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from phreatic.frames import stash
 from phreatic.llm.arrays import bounds_of, owners, run_starts, slices, tally
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.postings import BlockMaxIndex
 from phreatic.llm.words import WordScanner, is_letter
 
@@ -111,6 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Labels with a null id, or a value other than 0 and 1, are ignored. Labelled copies of a text are one example,
     which is toxic if any of them is. Without examples every text scores 0. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     examples = _examples(docs, labels, settings.max_examples)
     terms = np.append(_telling_terms(examples, settings), _ANY_TERM)
     idf = _inverse_frequencies(docs, terms)
@@ -129,12 +131,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted, evidence`` for every row of ``docs``, also repeated ones and those without an id."""
+    limit_batches(docs.sparkSession)
     assessed = docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
     return assessed.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that score under one half, unchanged."""
+    limit_batches(docs.sparkSession)
     return docs.where(model.assess("text")["score"] < 0.5)
 
 
