@@ -19,16 +19,20 @@ DATE_HEADER = "Fecha"
 LEVEL_HEADER = "Nivel (msnm)"
 HEIGHT_HEADER = "Cota Punto Referencia (msnm)"
 
-VERDICT_SCHEMA = f"failure {FAILURE_TYPE}, n_days bigint, skipped_sheets array<string>"
+VERDICT_SCHEMA = (
+    f"failure {FAILURE_TYPE}, n_days bigint, defect string, skipped_sheets array<string>, skipped_indexes array<int>"
+)
+# What makes a readable workbook invalid. One with several of these is reported under the first.
+_DEFECTS = ["missing_header", "bad_date", "bad_number", "no_rows"]
 
 
 @dataclass(frozen=True)
 class ParsedWorkbooks:
     """Daily rows of a set of workbooks and a verdict on each.
 
-    ``verdicts`` has one row per workbook with ``failure`` (null if it is good), ``n_days`` and
-    ``skipped_sheets``. ``days`` also holds what did parse in failed workbooks, so join it to the
-    good verdicts before using it.
+    ``verdicts`` has one row per workbook with ``failure`` (null if it is good), ``n_days``, the ``defect`` of an
+    invalid one, and the ``skipped_sheets`` with their ``skipped_indexes``. ``days`` also holds what did parse in
+    failed workbooks, so join it to the good verdicts before using it.
     """
 
     days: DataFrame
@@ -106,7 +110,10 @@ def parse_well_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
         {
             "manual_level": F.when(is_manual, F.col("level")),
             "continue_level": F.when(~is_manual, F.col("level")),
-            "skipped": F.when(~is_used & ~is_broken, F.col("sheet")),
+            "skipped": _skipped_unless(is_used | is_broken),
+            "defect": F.when(is_broken, "missing_header")
+            .when(_is_unparsable("date", "ds"), "bad_date")
+            .when(_is_unparsable("level", "level") | _is_unparsable("height", "reference_level"), "bad_number"),
             "failure": F.coalesce(
                 read_failure(sheets),
                 F.when(is_broken, lacks_header),
@@ -135,7 +142,9 @@ def parse_weather_workbooks(sheets: DataFrame, key: str) -> ParsedWorkbooks:
     ).withColumns({"ds": cell_day(F.col("date_cell"), F.col("epoch")), "value": cell_number(F.col("value_cell"))})
     readings = rows.withColumns(
         {
-            "skipped": F.when(~is_used, F.col("sheet")),
+            "skipped": _skipped_unless(is_used),
+            "defect": F.when(_is_unparsable("date", "ds"), "bad_date")
+            .when(_is_unparsable("value", "value"), "bad_number"),
             "failure": F.coalesce(read_failure(sheets), _unparsable("date", "ds"), _unparsable("value", "value")),
         }
     )
@@ -153,19 +162,31 @@ def rows_with_cells(sheets: DataFrame, is_used: Column, positions: dict[str, Col
     return rows.withColumns({f"{name}_cell": F.try_element_at("cells", f"{name}_position") for name in positions})
 
 
+def _skipped_unless(is_wanted: Column) -> Column:
+    return F.when(F.col("sheet").isNotNull() & ~is_wanted.eqNullSafe(True), F.struct("sheet_index", "sheet"))
+
+
+def _is_unparsable(name: str, parsed: str) -> Column:
+    return F.col(parsed).isNull() & is_filled(F.col(f"{name}_cell"))
+
+
 def _unparsable(name: str, parsed: str) -> Column:
     reason = F.format_string(f"sheet '%s' holds a {name} that cannot be parsed", "sheet")
-    return F.when(F.col(parsed).isNull() & is_filled(F.col(f"{name}_cell")), failed("invalid", reason))
+    return F.when(_is_unparsable(name, parsed), failed("invalid", reason))
 
 
 def _summarise(readings: DataFrame, key: str, dimensions: Sequence[str], measures: Sequence[str]) -> ParsedWorkbooks:
     """Reduce readings to days in a single pass; failures and skipped sheets ride along as groups."""
-    groups = readings.groupBy(key, "ds", *dimensions, "failure", "skipped")
+    groups = readings.groupBy(key, "ds", *dimensions, "failure", "defect", "skipped")
     reduced = stash(groups.agg(*[F.avg(name).alias(name) for name in measures]))
     n_days = F.size(F.collect_set("ds")).cast("bigint")
+    defects = F.array_append(F.collect_set("defect"), F.when(n_days == 0, "no_rows"))
+    skipped = F.sort_array(F.collect_set("skipped"))
     verdicts = reduced.groupBy(key).agg(
         F.coalesce(F.min("failure"), F.when(n_days == 0, failed("invalid", "no dated row"))).alias("failure"),
         n_days.alias("n_days"),
-        F.sort_array(F.collect_set("skipped")).alias("skipped_sheets"),
+        F.get(F.array_intersect(F.lit(_DEFECTS), defects), 0).alias("defect"),
+        skipped["sheet"].alias("skipped_sheets"),
+        skipped["sheet_index"].alias("skipped_indexes"),
     )
-    return ParsedWorkbooks(reduced.where(F.col("ds").isNotNull()).drop("failure", "skipped"), verdicts)
+    return ParsedWorkbooks(reduced.where(F.col("ds").isNotNull()).drop("failure", "defect", "skipped"), verdicts)

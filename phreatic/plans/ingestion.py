@@ -105,7 +105,9 @@ def _outcomes(stations: DataFrame) -> DataFrame:
         F.when(has_landed, F.col("n_days")).otherwise(0).alias("n_days"),
         "url",
         "failure.reason",
+        F.when(F.col("failure.status") == "invalid", F.col("defect")).alias("defect"),
         "skipped_sheets",
+        "skipped_indexes",
     )
 
 
@@ -124,6 +126,16 @@ def ingest_network(
     return outcomes
 
 
+def failure_report(outcomes: DataFrame) -> DataFrame:
+    """One row per failed station, with ``sheet_index`` -1, and per skipped sheet, each with a one-word ``reason``."""
+    stations = outcomes.where(~F.col("status").isin("fresh", "landed")).select(
+        *STATION, F.lit(-1), F.lit(None).cast("string"), F.coalesce("defect", "status")
+    )
+    skipped = F.inline(F.arrays_zip("skipped_indexes", "skipped_sheets"))
+    sheets = outcomes.select(*STATION, skipped, F.lit("skipped_sheet"))
+    return stations.union(sheets).toDF(*STATION, "sheet_index", "sheet", "reason")
+
+
 def landing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed station, the days and values it holds and how often it landed since the last snapshot."""
 

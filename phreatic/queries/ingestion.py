@@ -7,7 +7,7 @@ from phreatic.operators.catalog import STATION, first_entries
 from phreatic.operators.sheets import sheet_summary
 from phreatic.operators.staging import check_staged_files, staged_rows
 from phreatic.plans.downloading import archive_workbooks, retry_failed_downloads
-from phreatic.plans.ingestion import ingest, ingest_network, landing_store
+from phreatic.plans.ingestion import failure_report, ingest, ingest_network, landing_store
 from phreatic.queries.catalog import stale_stations
 from phreatic.queries.defaults import INGESTION
 from phreatic.session import scratch_folder
@@ -39,14 +39,23 @@ def ingest_weather(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _ingest_kind(spark, data_dir, WEATHER, output_dir)
 
 
+def _ingest_both(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    catalog, manifest = (read_table(spark, data_dir, name) for name in ("station_catalog", "landing_manifest"))
+    return ingest_network(catalog, mirror(spark, data_dir), folder, INGESTION, manifest)
+
+
 def ingest_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest wells, then weather stations; returns each station's outcome and the passes it took."""
-    catalog, manifest = (read_table(spark, data_dir, name) for name in ("station_catalog", "landing_manifest"))
-    folder = output_dir or scratch_folder(spark)
-    outcomes = ingest_network(catalog, mirror(spark, data_dir), folder, INGESTION, manifest)
+    outcomes = _ingest_both(spark, data_dir, output_dir or scratch_folder(spark))
     return outcomes.select(*STATION, "status", "passes", "n_days")
 
 
+def ingest_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest as ``ingest_run`` does; records and returns why stations failed and which sheets were skipped."""
+    folder = output_dir or scratch_folder(spark)
+    return write_table(failure_report(_ingest_both(spark, data_dir, folder)), folder, "ingest_failures")
+
+
 def fetch_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the bytes behind every catalog URL; returns each station's outcome with their size and digest."""
     stations = first_entries(read_table(spark, data_dir, "station_catalog"))
