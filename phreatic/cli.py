@@ -18,6 +18,7 @@ from phreatic.plans.consolidation import (
 from phreatic.plans.end_to_end import EndToEnd
 from phreatic.plans.features import FeatureTables, export_wide, run_preparation
 from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
+from phreatic.plans.open_variables import prepare_from_files
 from phreatic.session import build_session
 from phreatic.settings import IngestionSettings, PreparationSettings, UtmZone
 from phreatic.sources.catalogs import read_yaml_catalog, rejected_entries, usable_entries
@@ -73,6 +74,13 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     _finish(tables, options.output, options)
 
 
+def _prepare_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn the per-station workbooks of a folder into training and test series; needs no catalog."""
+    settings = _settings(PreparationSettings, options)
+    prepared = prepare_from_files(read_folder(spark, options.input), options.output, settings)
+    print(f"prepared_series: {prepared.count()} rows")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, consolidate and prepare; started again, it skips the stages that have finished."""
     stored = {kind.name: _optional_table(spark, options, kind.landed_table) for kind in KINDS}
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add_command("consolidate-files", _consolidate_files)
     prepare = add_command("prepare", _prepare, PreparationSettings)
+    add_command("prepare-files", _prepare_files, PreparationSettings)
     run = add_command("run", _run, IngestionSettings, PreparationSettings)
     for command in (ingest, consolidate):
         command.add_argument("--station-type", choices=[kind.name for kind in KINDS], help="default: both")
