@@ -1,22 +1,23 @@
 """Removing text that already stood earlier in the corpus, by hashing its lines or paragraphs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phreatic.frames import stash
-from phreatic.llm.arrays import bounds_of, mix, owners, ranges, run_starts, slices
+from phreatic.llm.arrays import bounds_of, mix, owners, ranges, run_starts, slices, tally
 from phreatic.llm.keys import join_groups, one_row_per_id
 from phreatic.llm.memory import limit_batches
 from phreatic.llm.words import Words, WordScanner, is_visible
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
+_DIGEST = ["digest", "check"]
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class RepeatSettings:
     to ``min_words`` in a row, which spares headings and stock phrases; 1 removes them all.
 
     A passage pasted into the middle of a line changes that line's digest. So stretches of ``min_words`` are hashed
-    as units too, chosen by their content such that a shared passage of ``sure_words`` always holds one. Fewer than
-    ``sure_words - min_words + 1`` words can remain at either end of it. ``None`` hashes whole units only.
+    as units too, chosen by their content such that a shared passage of ``sure_words`` always holds one. Shared
+    stretches are then followed word by word to the ends of the match. ``None`` hashes whole units only.
     """
 
     unit: str = "line"
@@ -73,13 +74,31 @@ def remove_repeats(
 
 def _later_units(docs: DataFrame, settings: RepeatSettings, rank: Column | None) -> DataFrame:
     """``doc_id`` and ``unit`` (first word, words and keeper) of every occurrence but the earliest."""
+    order = F.lit(0) if rank is None else F.coalesce(rank.cast("bigint"), F.lit(2**63 - 1))
+    texts = docs.select(F.col("doc_id").cast("bigint"), order.cast("bigint").alias("rank"), "text")
+    keeper = F.min("doc_id") if rank is None else F.min(F.struct("rank", "doc_id"))["doc_id"]
+    shared = _shared_units(texts, lambda scanner, words, _: _units(scanner, words, settings), keeper)
+    if settings.sure_words is not None:
+        shared = stash(shared)
+        seeded = texts.join(stash(_seeds(shared, settings)), "doc_id")
+        ends = _shared_units(seeded, lambda _, words, rows: _around(words, rows["seeds"], settings), keeper)
+        shared = shared.unionByName(ends)
+    return shared.where("later").select("doc_id", F.struct("first", "words", "kept_in").alias("unit"))
+
+
+def _shared_units(
+    texts: DataFrame,
+    choose: Callable[[WordScanner, Words, pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    keeper: Column,
+) -> DataFrame:
+    """Every occurrence of the chosen units that have several, and whether it is ``later`` than the one that stays."""
 
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner(is_visible)
         for batch in batches:
             for part in slices(batch["text"]):
                 words = scanner.scan(batch["text"][part].to_pylist())
-                starts, ends = _units(scanner, words, settings)
+                starts, ends = choose(scanner, words, batch[part])
                 text, digests = words.texts[starts], scanner.hash_spans(words.hashes, starts, ends)
                 codes, _ = pd.factorize(digests ^ mix(text.astype(np.uint64)))
                 first_end = np.full(len(codes), len(words.hashes))
@@ -92,18 +111,43 @@ def _later_units(docs: DataFrame, settings: RepeatSettings, rank: Column | None)
                     "first": (starts - words.bounds[text]).astype(np.int32),
                     "words": (ends - starts).astype(np.int32),
                     "again": starts >= first_end[codes],
+                    "ends_text": ends == words.bounds[text + 1],
                 }
                 yield pa.record_batch(units)
 
-    order = F.lit(0) if rank is None else F.coalesce(rank.cast("bigint"), F.lit(2**63 - 1))
-    texts = docs.select(F.col("doc_id").cast("bigint"), order.cast("bigint").alias("rank"), "text")
-    schema = "doc_id bigint, rank bigint, digest bigint, check int, first int, words int, again boolean"
+    schema = "doc_id long, rank long, digest long, check int, first int, words int, again boolean, ends_text boolean"
     units = stash(texts.mapInArrow(hash_units, schema))
-    keeper = F.min("doc_id") if rank is None else F.min(F.struct("rank", "doc_id"))["doc_id"]
-    shared = units.groupBy("digest", "check").agg(keeper.alias("kept_in"), F.count("*").alias("members"))
-    occurrences = join_groups(units, shared.where("members > 1"), ["digest", "check"], "doc_id")
-    later = occurrences.where(F.col("again") | (F.col("doc_id") != F.col("kept_in")))
-    return later.select("doc_id", F.struct("first", "words", "kept_in").alias("unit"))
+    shared = units.groupBy(*_DIGEST).agg(keeper.alias("kept_in"), F.count("*").alias("members"))
+    occurrences = join_groups(units, shared.where("members > 1"), _DIGEST, "doc_id")
+    return occurrences.withColumn("later", F.col("again") | (F.col("doc_id") != F.col("kept_in"))).drop("rank", "again")
+
+
+def _seeds(shared: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """``doc_id`` and ``seeds``: the first words of all occurrences of the stretches from which a cut may grow.
+
+    Each word of a repeated passage of ``sure_words`` is within reach of a later stretch. So only the stretches
+    that reach beyond their run of later units need following, and a text that is repeated whole has none.
+    """
+    first, end, reach = F.col("first"), F.col("first") + F.col("words"), settings.sure_words - settings.min_words
+    in_order, run = Window.partitionBy("doc_id").orderBy("first"), Window.partitionBy("doc_id", "run")
+    covered = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    later = shared.where("later").withColumn("run", F.when(first > covered, first))
+    later = later.withColumn("run", F.max("run").over(in_order))
+    near_start = (F.col("run") > 0) & (first - F.col("run") < reach)
+    near_end = ~F.max("ends_text").over(run) & (F.max(end).over(run) - end < reach)
+    outer = later.withColumn("near", near_start | near_end).where(F.col("near") & (end - first == settings.min_words))
+    places = join_groups(shared.drop("members"), outer.select(*_DIGEST, "members").distinct(), _DIGEST, "doc_id")
+    return places.groupBy("doc_id").agg(F.collect_list("first").alias("seeds"))
+
+
+def _around(words: Words, seeds: pa.ListArray, settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_units``, for every stretch that lies in one passage of ``sure_words`` with a seed."""
+    text, reach = owners(seeds.value_lengths().to_numpy()), settings.sure_words - settings.min_words
+    at = words.bounds[text] + seeds.flatten().to_numpy()
+    lowest = np.maximum(at - reach, words.bounds[text])
+    highest = np.minimum(at + reach, words.bounds[text + 1] - settings.min_words)
+    starts, _ = tally(ranges(lowest, highest - lowest + 1))
+    return starts, starts + settings.min_words
 
 
 def _units(scanner: WordScanner, words: Words, settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray]:

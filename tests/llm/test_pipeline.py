@@ -6,7 +6,7 @@ import corpus_pipeline
 from phreatic.frames import stash
 from phreatic.llm import queries
 from phreatic.llm.tables import read_corpus
-from tests.llm.corpora import prose, with_clashes, write_corpus
+from tests.llm.corpora import documents, prose, with_clashes, write_corpus
 
 
 def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
@@ -31,6 +31,17 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     assert sorted(piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()) == sorted(left)
 
 
+def test_no_word_of_an_item_quoted_twice_reaches_packing(spark, tmp_path):
+    items = [prose(("item", n), 50 + n) for n in range(10)]
+    folder = write_corpus(tmp_path, benchmark=list(enumerate(items)))
+    docs = documents(spark, [(n, f"{prose(n, 80)} {items[n % 10]} {prose(n + 100, 80)}") for n in range(20)])
+    docs = docs.selectExpr("doc_id", "text", "length(text) AS n_chars")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = stash(stage(spark, docs, folder))
+    left = {row.doc_id: row.text for row in docs.collect()}
+    assert left == {n: f"{prose(n, 80)} {prose(n + 100, 80)}" for n in range(10, 20)}
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -45,6 +45,35 @@ def test_a_passage_inside_a_line_is_cut_and_nothing_else(spark):
         assert row.text == without(texts[row.doc_id], [cut])
 
 
+@pytest.mark.parametrize("sign", [1, -1], ids=["by id", "by rank"])
+def test_passages_are_cut_to_their_ends(spark, sign):
+    chance, source = random.Random(2), [f"s{at}" for at in range(1500)]
+    texts = [[] for _ in range(40)]
+    for doc, text in enumerate(texts):
+        for piece in range(3):
+            at = chance.randrange(1400)
+            text += [f"own{doc}.{piece}.{n}" for n in range(chance.choice([0, 1, 25]))]
+            text += source[at : at + chance.randrange(50, 100)]
+    texts += [texts[0], [*words("twice", 60), "and", *words("twice", 60), "end"]]
+
+    def repeated(width: int) -> set[tuple[int, int]]:
+        seen, places = set(), set()
+        for doc, text in list(enumerate(texts))[::sign]:
+            for at in range(len(text) - width + 1):
+                if (window := tuple(text[at : at + width])) in seen:
+                    places.update((doc, word) for word in range(at, at + width))
+                seen.add(window)
+        return places
+
+    docs, gone = documents(spark, enumerate(map(" ".join, texts))), set()
+    for row in remove_repeats(docs, rank=None if sign > 0 else -F.col("doc_id")).collect():
+        text = " ".join(texts[row.doc_id])
+        assert row.text == without(text, row.removed)
+        for cut in row.removed:
+            gone.update((row.doc_id, at) for at in range(len(text[: cut.start].split()), len(text[: cut.end].split())))
+    assert repeated(50) <= gone <= repeated(32)
+
+
 def test_short_lines_go_where_they_add_up(spark):
     notice = "\n".join(prose(line, 6) for line in range(6))
     cleaned = remove_repeats(documents(spark, [(1, f"😀 one\n{notice}"), (2, f"😀 two\n{notice}\nend")]))
@@ -64,7 +93,7 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, " \n "), (4, long), (4, long), (5, long), (None, "no id"), (6, "ha " * 500)]
     cleaned = remove_repeats(with_clashes(documents(spark, rows)))
     assert cleaned.select("rank", "`a.b`").distinct().collect() == [("rank", "a.b")]
-    expected = [(1, None), (2, ""), (3, " \n "), (4, long), (5, ""), (6, "ha " * (32 + 18))]
+    expected = [(1, None), (2, ""), (3, " \n "), (4, long), (5, ""), (6, " ".join(["ha"] * 32))]
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
