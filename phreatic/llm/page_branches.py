@@ -40,6 +40,11 @@ def node_keys(page: Page, host: str) -> list[int]:
     return keys
 
 
+def shape_key(keys: list[int]) -> int:
+    """One key for all pages that have the same set of nodes."""
+    return _digest(repr(sorted(set(keys))))
+
+
 def features(page: Page, keys: list[int]) -> Iterator[tuple[int, int, int]]:
     """``(node, feature, characters)``: each node's layout of children, with 0 characters, and each of its texts."""
     children: dict[int, dict[int, None]] = {key: {} for key in keys}

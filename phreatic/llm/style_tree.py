@@ -4,12 +4,12 @@ The pages of a host are merged into one tree. A branch whose layout and text har
 template; one that varies is content. The tree exists only as rows, so a host of any size is spread over the cluster.
 """
 
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,13 +17,16 @@ from phreatic.frames import stash
 from phreatic.llm.arrays import slices
 from phreatic.llm.dom import parse
 from phreatic.llm.keys import join_groups
-from phreatic.llm.page_branches import features, main_text, node_keys
+from phreatic.llm.page_branches import features, main_text, node_keys, shape_key
 
 _OBSERVATIONS = pa.schema(
     dict.fromkeys(["node", "feature", "chars", "pages"], pa.int64())
     | {"host": pa.string(), "ancestors": pa.list_(pa.int64())}
+    | {"digest": pa.binary(), "shape": pa.int64(), "nodes": pa.list_(pa.int64())}
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+# Nodes on this share of a host's pages travel with the host, and the others with their pages. No result depends on it.
+_COMMON_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class StyleTreeSettings:
     """What is removed.
 
     A branch goes if its importance is under ``threshold`` times that of the page's main text. A node is judged
-    only if it occurs on two pages and on ``min_share`` of its host's, which also bounds what one host can list.
+    if it occurs on two pages, however many others its host has.
     The more layouts a node has, the less its content counts against its presentation, by ``attenuation`` each.
 
     Entropy cannot expose reader comments, rotating adverts, or anything on a host with one page. So with
@@ -39,7 +42,6 @@ class StyleTreeSettings:
     """
 
     threshold: float = 0.5
-    min_share: float = 0.001
     attenuation: float = 0.9
     markup_hints: bool = True
 
@@ -51,24 +53,27 @@ def extract_main_text(pages: DataFrame, settings: StyleTreeSettings = StyleTreeS
     Null html gives an empty text. A page whose url is null or has no host belongs to no site and is judged by its
     markup alone. Repeated rows and rows without an id are kept. Other columns are ignored.
     """
-    pages = _with_host(pages)
-    templates = node_importance(pages, settings).where(F.col("importance") < settings.threshold)
-    listed = F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("importance")
+    seen, pages = _observations(pages), _with_host(pages)
     hosts = pages.groupBy("host").agg(F.count("*").alias("members"))
-    sites = hosts.join(templates.groupBy("host").agg(listed), "host", "left")
-    judged = join_groups(pages, sites, "host", F.struct("page_id", "url"), "left").drop("members")
+    templates = _importance(seen, settings).where(F.col("importance") < settings.threshold)
+    templates = stash(join_groups(templates, hosts, "host", "node"))
+    is_common, row = F.col("pages") >= _COMMON_SHARE * F.col("members"), F.struct("page_id", "url")
+    sites = hosts.join(templates.where(is_common).groupBy("host").agg(_listed().alias("common")), "host", "left")
+    judged = join_groups(pages, _by_page(seen, templates.where(~is_common)), "digest", row, "left")
+    judged = join_groups(judged.drop("members", "digest"), sites, "host", row, "left").drop("members")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            importance: dict[str, dict[int, float]] = {}
+            common: dict[str, dict[int, float]] = {}
             for rows in (batch[part] for part in slices(batch["html"], 4 << 20)):
-                texts = []
-                for at, (host, html) in enumerate(zip(rows["host"].to_pylist(), rows["html"].to_pylist())):
-                    if host not in importance:
-                        importance[host] = dict(rows["importance"][at].as_py() or [])
+                texts, columns = [], (rows[name].to_pylist() for name in ("host", "html", "own"))
+                for at, (host, html, own) in enumerate(zip(*columns)):
+                    if host not in common:
+                        common[host] = dict(rows["common"][at].as_py() or [])
+                    importance = ChainMap(common[host], dict(own)) if own else common[host]
                     page = parse(html)
                     keys = node_keys(page, host)
-                    texts.append(main_text(page, keys, importance[host], settings.threshold, settings.markup_hints))
+                    texts.append(main_text(page, keys, importance, settings.threshold, settings.markup_hints))
                 yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     return judged.mapInArrow(extract, pages.select("page_id", "url", F.col("html").alias("text")).schema)
@@ -82,9 +87,12 @@ def node_importance(pages: DataFrame, settings: StyleTreeSettings = StyleTreeSet
     A branch blends its presentation with the content of all text below it, and is at least as important as the
     most important text in it, because only a branch that is template throughout may go.
     """
-    texts = _with_host(pages).where("host != ''").select("host", "html")
-    seen = stash(texts.mapInArrow(_observe, from_arrow_schema(_OBSERVATIONS)))
-    spread = seen.groupBy("node", "feature", "chars").agg(F.sum("pages").alias("pages"))
+    return _importance(_observations(pages), settings).drop("pages")
+
+
+def _importance(seen: DataFrame, settings: StyleTreeSettings) -> DataFrame:
+    """``node_importance`` from observations, with each node's number of ``pages``."""
+    spread = seen.where("node IS NOT NULL").groupBy("node", "feature", "chars").agg(F.sum("pages").alias("pages"))
     is_layout, count, chars = F.col("chars") == 0, F.col("pages"), F.col("chars") * F.col("pages")
     m = F.sum(F.when(is_layout, count))
     nodes = spread.groupBy("node").agg(
@@ -99,30 +107,56 @@ def node_importance(pages: DataFrame, settings: StyleTreeSettings = StyleTreeSet
     below = nodes.select(F.explode(F.array_append("ancestors", F.col("node"))).alias("node"), "chars", "novel")
     below = below.where("chars > 0").groupBy("node")
     below = below.agg((F.sum("novel") / F.sum("chars")).alias("content"), F.max(F.expr("novel / chars")).alias("best"))
-    hosts = nodes.where(F.size("ancestors") == 0).select("host", F.col("pages").alias("members"))
-    judged = join_groups(nodes.where("pages > 1").join(below, "node"), hosts, "host", "node")
+    judged = nodes.where("pages > 1").join(below, "node")
     weight = F.pow(F.lit(settings.attenuation), "layouts")
     importance = F.round(F.greatest((1 - weight) * F.col("presentation") + weight * F.col("content"), "best"), 6)
-    judged = judged.where(F.col("pages") >= settings.min_share * F.col("members"))
-    return judged.select("host", "node", importance.alias("importance"))
+    return judged.select("host", "node", importance.alias("importance"), "pages")
+
+
+def _by_page(seen: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``digest`` of each page with any of these nodes, its ``own`` map of them, and its copies as ``members``."""
+    shapes = seen.where("nodes IS NOT NULL").select("shape", "nodes").dropDuplicates(["shape"])
+    groups = templates.select("node", "importance", F.col("pages").alias("members"))
+    found = join_groups(shapes.select("shape", F.explode("nodes").alias("node")), groups, "node", "shape")
+    maps = found.groupBy("shape").agg(_listed().alias("own"), F.min("members").alias("members"))
+    copies = seen.where("shape IS NOT NULL").groupBy("digest", "shape").count()
+    return join_groups(copies, maps, "shape", "digest").select("digest", "own", F.col("count").alias("members"))
+
+
+def _listed() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("node", "importance")))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
+    """Ids can be missing or repeated, so a page is known by the ``digest`` of its host and html."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
-    return pages.select("page_id", "url", "html", host.alias("host"))
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws("/", host, "html"), 256), 1, 32))
+    return pages.select("page_id", "url", "html", host.alias("host"), digest.alias("digest"))
+
+
+def _observations(pages: DataFrame) -> DataFrame:
+    texts = _with_host(pages).where("host != ''").select("host", "html", "digest")
+    return stash(texts.mapInArrow(_observe, from_arrow_schema(_OBSERVATIONS)))
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many of some pages each node shows each feature. A node's first row also says where it stands."""
+    """On how many of some pages each node shows each feature. A node's first row also says where it stands.
+
+    Rows without a node give each page's ``shape``, and the first of a shape also lists its ``nodes``.
+    """
     for rows in (batch[part] for batch in batches for part in slices(batch["html"], 4 << 20)):
-        counts, places = Counter(), {}
-        for host, html in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
+        counts, places, shapes, shaped = Counter(), {}, set(), []
+        for host, html, digest in zip(*rows.to_pydict().values()):
             page = parse(html)
             keys = node_keys(page, host)
+            shape = shape_key(keys)
+            shaped.append({"digest": digest, "shape": shape, "nodes": None if shape in shapes else sorted(set(keys))})
+            shapes.add(shape)
             counts.update(features(page, keys))
             places[keys[0]] = (host, [])
             for element, key in zip(page.elements, keys):
                 if key not in places:
                     places[key] = (host, [*places[keys[element.parent]][1], keys[element.parent]])
         observed = [(*feature, count, *places.pop(feature[0], (None, None))) for feature, count in counts.items()]
-        yield pa.record_batch(list(map(list, zip(*observed))), schema=_OBSERVATIONS)
+        yield pa.record_batch([*map(list, zip(*observed)), *[[None] * len(observed)] * 3], schema=_OBSERVATIONS)
+        yield pa.RecordBatch.from_pylist(shaped, _OBSERVATIONS)

@@ -36,6 +36,13 @@ def test_entropy_finds_a_template_that_no_markup_betrays(spark, markup_hints):
     assert_same_rows(extracted, [(n, f"{prose(-n, 4)} {prose(n, 30)} Stock phrase.") for n in range(1, 21)])
 
 
+def test_a_rare_template_is_found_on_a_large_host(spark):
+    rare = [f"<div class=k>Welcome</div><div class=m>{prose(n, 30)}</div><div class=z>Imprint</div>" for n in range(2)]
+    others = [f"<section>{prose(n, 30)}</section>" for n in range(2, 2500)]
+    pages = frame(spark, SCHEMAS["pages"], [(n, "//example.org", html) for n, html in enumerate(rare + others)])
+    assert_same_rows(extract_main_text(pages).drop("url"), [(n, prose(n, 30)) for n in range(2500)])
+
+
 @pytest.mark.parametrize("tag", ["div", "td"])
 def test_siblings_that_look_alike_are_judged_apart(spark, tag):
     pages = [(n, "//example.org", f"<{tag}>Top</{tag}><{tag}>{prose(n, 9)}</{tag}><{tag}>End") for n in range(5)]
