@@ -16,7 +16,7 @@ from phreatic.llm.arrays import bounds_of, owners, ranges, slices, tally
 from phreatic.llm.bm25 import Bm25Index
 from phreatic.llm.keys import unused_name
 from phreatic.llm.memory import limit_batches
-from phreatic.llm.words import WordScanner, is_letter
+from phreatic.llm.words import Words, WordScanner, is_letter
 
 _SHARES = ["score", "overlap", "question_overlap", "answer_overlap"]
 _LEAKS = pa.list_(
@@ -31,8 +31,9 @@ class LeakSettings:
     Items are indexed in entries of at most ``entry_words``. Passages are twice as long and overlap by half, so
     every quoted entry lies whole in one. An entry is retrieved if a passage earns ``min_score`` of its greatest
     possible BM25 score. Its item has leaked if runs of ``ngram`` words shared with the retrieving passages cover
-    ``min_overlap`` of it. A question of ``question_words`` or more is also indexed and judged without its answer.
-    One index holds about ``index_bytes`` of item text.
+    ``min_overlap`` of it. A question of ``question_words`` or more is also indexed and judged without its answer,
+    and an answer of ``answer_words`` or more without its question. Whatever its size and score, an item has also
+    leaked if a text holds ``run_words`` of it in a row. One index holds about ``index_bytes`` of item text.
     """
 
     entry_words: int = 64
@@ -41,6 +42,8 @@ class LeakSettings:
     min_overlap: float = 0.5
     question_words: int = 10
     index_bytes: int = 8 << 20
+    answer_words: int = 20
+    run_words: int = 32
 
 
 def with_leaks(
@@ -50,6 +53,7 @@ def with_leaks(
 
     Each leak has the ``item_id``, the code points ``start`` and ``end`` between which it lies, its BM25 ``score``,
     and the shares of the item, its question and its answer that were found. Case and punctuation do not matter.
+    The score is null if only a verbatim run, and no retrieved entry, led to the item.
     The corpus is searched where it lies. A benchmark too large for one index is split by hash, and costs one
     more pass over the corpus per part.
 
@@ -87,35 +91,56 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+def _entries(words: Words, settings: LeakSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From questions and answers in turn: the entry and the hash of each indexed word, and the item of each entry."""
+    question, answer = words.counts[::2], words.counts[1::2]
+    lone_question = np.where((question >= settings.question_words) & (answer > 0), question, 0)
+    lone_answer = np.where((answer >= settings.answer_words) & (question > 0), answer, 0)
+    lengths = np.stack([question + answer, lone_question, lone_answer], axis=1).ravel()
+    starts = np.stack([words.bounds[:-1:2], words.bounds[:-1:2], words.bounds[1::2]], axis=1).ravel()
+    n_entries, part = -(-lengths // settings.entry_words), owners(lengths)
+    entries = bounds_of(n_entries)[part] + ranges(0, lengths) * n_entries[part] // lengths[part]
+    return entries, words.hashes[ranges(starts, lengths)], owners(n_entries) // 3
+
+
+def _runs(scanner: WordScanner, hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The digest, first word and text of every run of ``width`` words in the texts with these ``bounds``."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    starts = ranges(bounds[:-1], counts)
+    return scanner.hash_spans(hashes, starts, starts + width), starts, owners(counts)
+
+
 class _Benchmark:
-    """The words of some items and the BM25 index of their entries."""
+    """The words of some items, the BM25 index of their entries and the digests of their runs."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings):
         rows = items.sort_by([(column, "ascending") for column in items.column_names]).to_pylist()
         words = WordScanner(is_letter).scan([row[part] for row in rows for part in ("question", "answer")])
         self._settings, self._item_ids = settings, [row["item_id"] for row in rows]
         self._hashes, self._bounds = words.hashes, words.bounds
-        whole, question = np.diff(words.bounds[::2]), words.counts[::2]
-        alone = np.where((question >= settings.question_words) & (question < whole), question, 0)
-        lengths, starts = np.stack([whole, alone], axis=1).ravel(), words.bounds[:-1:2].repeat(2)
-        n_entries, part = -(-lengths // settings.entry_words), owners(lengths)
-        entries = bounds_of(n_entries)[part] + ranges(0, lengths) * n_entries[part] // lengths[part]
-        self._entry_items = owners(n_entries) // 2
-        self._index = Bm25Index.build(entries, words.hashes[ranges(starts, lengths)], settings.min_score)
+        entries, hashes, self._entry_items = _entries(words, settings)
+        self._index = Bm25Index.build(entries, hashes, settings.min_score)
+        digests, _, item = _runs(WordScanner(is_letter), words.hashes, words.bounds[::2], settings.run_words)
+        self._run_digests, codes = np.unique(digests, return_inverse=True)
+        pairs, _ = tally(codes << 32 | item)
+        self._run_bounds, self._run_items = bounds_of(np.bincount(pairs >> 32)), pairs & 0xFFFFFFFF
 
     def leaks(self, text: str) -> Column:
         """The array of a text's leaks, in the order of the items."""
 
         def find_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scanner, vocabulary = WordScanner(is_letter), pd.Index(self._index.terms)
+            runs = pd.Index(self._run_digests)
             for texts in batches:
-                found = (self._search(scanner, vocabulary, texts[part].to_pylist()) for part in slices(texts))
+                found = (self._search(scanner, vocabulary, runs, texts[part].to_pylist()) for part in slices(texts))
                 yield pa.array([leaks for part in found for leaks in part], _LEAKS)
 
         # Marked non-deterministic only so that a filter on the result does not compute it a second time.
         return F.arrow_udf(find_leaks, from_arrow_type(_LEAKS)).asNondeterministic()(text)
 
-    def _search(self, scanner: WordScanner, vocabulary: pd.Index, texts: list[str | None]) -> list[list[dict]]:
+    def _search(
+        self, scanner: WordScanner, vocabulary: pd.Index, runs: pd.Index, texts: list[str | None]
+    ) -> list[list[dict]]:
         words, stride = scanner.scan(texts), self._settings.entry_words
         counts = np.maximum(-(-words.counts // stride) - 1, 1)
         text_of = owners(counts)
@@ -128,22 +153,38 @@ class _Benchmark:
             retrieved[text_of[passage], self._entry_items[entry]].append((passage, score))
 
         leaks: list[list[dict]] = [[] for _ in texts]
-        for (text, item), hits in sorted(retrieved.items()):
-            passages, scores = map(list, zip(*hits))
-            positions, _ = tally(ranges(starts[passages], sizes[passages]))
-            if leak := self._verify(scanner, item, words.hashes, positions):
+        quoted = self._verbatim(scanner, runs, words)
+        for text, item in sorted(retrieved.keys() | quoted.keys()):
+            hits, firsts = retrieved[text, item], np.array(quoted.get((text, item), []), np.int64)
+            passages = [passage for passage, _ in hits]
+            widths = np.minimum(np.diff(firsts, append=len(words.hashes)), self._settings.run_words)
+            positions, _ = tally(np.concatenate([ranges(starts[passages], sizes[passages]), ranges(firsts, widths)]))
+            if leak := self._verify(scanner, item, words.hashes, positions, firsts):
                 first, last, shares = leak
                 origin = words.origins[text]
                 span = {"start": words.starts[first] - origin, "end": words.ends[last] - origin}
-                leaks[text].append({"item_id": self._item_ids[item], "score": round(max(scores), 9), **span, **shares})
+                best = max((round(score, 9) for _, score in hits), default=None)
+                leaks[text].append({"item_id": self._item_ids[item], "score": best, **span, **shares})
         return leaks
 
+    def _verbatim(self, scanner: WordScanner, runs: pd.Index, words: Words) -> dict[tuple[int, int], list[int]]:
+        """Per text and item, the first words of the text's runs whose digest the item has too."""
+        digests, firsts, texts = _runs(scanner, words.hashes, words.bounds, self._settings.run_words)
+        codes, quoted = runs.get_indexer(digests), defaultdict(list)
+        for at in np.flatnonzero(codes >= 0):
+            for item in self._run_items[self._run_bounds[codes[at]] : self._run_bounds[codes[at] + 1]]:
+                quoted[texts[at], item].append(firsts[at])
+        return quoted
+
     def _verify(
-        self, scanner: WordScanner, item: int, hashes: np.ndarray, positions: np.ndarray
+        self, scanner: WordScanner, item: int, hashes: np.ndarray, positions: np.ndarray, firsts: np.ndarray
     ) -> tuple[int, int, dict] | None:
-        """If the words at ``positions`` quote the item: the first and last word that do, and the shares found."""
+        """If the words at ``positions`` quote the item: the first and last word that do, and the shares found.
+
+        The runs that start at ``firsts`` are compared with the item word by word.
+        """
         begin, answer, end = self._bounds[2 * item : 2 * item + 3]
-        width = min(self._settings.ngram, end - begin)
+        width = min(self._settings.ngram, self._settings.run_words, end - begin)
         ours, theirs = np.arange(end - begin - width + 1), np.arange(len(positions) - width + 1)
         theirs = theirs[positions[theirs + width - 1] - positions[theirs] == width - 1]
         item_grams = scanner.hash_spans(self._hashes[begin:end], ours, ours + width)
@@ -151,8 +192,10 @@ class _Benchmark:
         covered = np.convolve(np.isin(item_grams, text_grams), np.ones(width)) > 0
         parts = (covered, covered[: answer - begin], covered[answer - begin :])
         shares = [part.mean() if len(part) else None for part in parts]
-        stands_alone = answer - begin >= self._settings.question_words
-        if max(shares[0], shares[1] if stands_alone else 0) < self._settings.min_overlap:
+        least_words = (1, self._settings.question_words, self._settings.answer_words)
+        overlap = max(share or 0 for share, part, least in zip(shares, parts, least_words) if len(part) >= least)
+        runs = (hashes[first : first + self._settings.run_words].tobytes() for first in firsts)
+        if overlap < self._settings.min_overlap and not any(run in self._hashes[begin:end].tobytes() for run in runs):
             return None
         matches = positions[theirs[np.isin(text_grams, item_grams)]]
         return matches[0], matches[-1] + width - 1, dict(zip(_SHARES[1:], shares))

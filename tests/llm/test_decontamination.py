@@ -61,12 +61,23 @@ def test_planted_items_are_found_wherever_they_lie(spark, index_bytes):
         ("shouted", 1, 1.0, 1.0, 1.0, answer[-4:], len(prose(1, 120)) + 1),
         ("question only", 1, 0.8, 1.0, 0.0, question[-4:], len(prose(3, 50_000)) + 1),
         ("long item", 2, 1.0, 1.0, None, essay[-4:], len(prose(4, 33)) + 1),
+        ("a short quotation", 2, 0.175, 0.175, None, texts["a short quotation"][-4:], 0),
         ("short item", 4, 1.0, 1.0, None, "quux", 0),
         ("short question", 5, 0.2, 1.0, 0.0, prose("riddle", 12)[-4:], 0),
     ]
     assert_same_rows(leaks, expected)
 
 
+def test_verbatim_runs_and_long_answers_leak_whatever_the_size_of_the_item(spark):
+    essay, answer = [f"e{at}" for at in range(400)], [f"a{at}" for at in range(24)]
+    items = frame(spark, ITEMS, [(1, " ".join(essay), None), (2, prose("question", 100), " ".join(answer))])
+    quotes = [essay[:199], essay[42:74], essay[-32:], essay[42:73], answer, [*answer[:12], "um", *answer[12:]]]
+    docs = documents(spark, [(n, " ".join([prose(n, 70), *quote, prose(-n, 9)])) for n, quote in enumerate(quotes)])
+    leaks = with_leaks(docs, items).selectExpr("doc_id", "inline(leaks)")
+    expected = [(0, 1, 199 / 400, None), (1, 1, 0.08, None), (2, 1, 0.08, None), (4, 2, 0.0, 1.0), (5, 2, 0.0, 1.0)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
+
+
 def test_the_sample_corpus_leaks_where_it_quotes(spark, data_dir):
     items = [item["text"] for item in read_rows(data_dir, "benchmark")]
     quotes = [(doc["doc_id"], any(item in doc["text"] for item in items)) for doc in read_rows(data_dir, "documents")]
