@@ -3,8 +3,9 @@
 from datetime import datetime, time
 
 from phreatic.cli import main
+from phreatic.operators.variables import choose_variables
 from phreatic.queries.features import all_variable_features
-from tests.support import assert_same_rows, day, read_rows, write_tables
+from tests.support import assert_same_rows, day, frame, read_rows, write_tables
 from tests.workbooks import serial, workbook
 
 
@@ -23,6 +24,14 @@ def test_every_sheet_with_training_values_reaches_the_wells(spark, tmp_path):
     assert "presion" in {row["variable"] for row in read_rows(str(tmp_path), "forecast_metrics")}
 
 
+def test_no_variable_is_left_out_for_being_one_of_many(spark):
+    names = [f"v{number:03}" for number in range(300)]
+    values = frame(spark, "variable string", [(name,) for name in [*names, "prec", "level"]])
+    variables, skipped = choose_variables(values, ["prec"])
+    assert variables == ("prec", *names)
+    assert_same_rows(skipped, [("level", 1, "another column has this name")])
+
+
 def test_a_folder_of_workbooks_becomes_training_and_test_series(spark, tmp_path):
     files = {
         "wells/a.xlsx": ("well_id", "W", "manual_level", {364: 1, 366: 2}),
