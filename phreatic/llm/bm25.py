@@ -16,6 +16,22 @@ _ASSUMED_SHARE = 0.3
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """The size of a whole collection, and how many of its entries hold each term of one index, in order of hash."""
+
+    n_entries: int
+    n_words: int
+    frequencies: np.ndarray
+
+
+def count_terms(entries: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in order, and how many entries hold each."""
+    vocabulary, codes = np.unique(hashes, return_inverse=True)
+    pairs, _ = tally(entries << 32 | codes)
+    return vocabulary, np.bincount(pairs & 0xFFFFFFFF)
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """BM25 weights, scaled so that a passage holding all terms of an entry scores 1.
@@ -31,14 +47,17 @@ class Bm25Index:
     threshold: float
 
     @classmethod
-    def build(cls, entries: np.ndarray, hashes: np.ndarray, threshold: float) -> "Bm25Index":
-        """Index the words ``hashes``, each of which belongs to the entry beside it."""
+    def build(
+        cls, entries: np.ndarray, hashes: np.ndarray, threshold: float, whole: Statistics | None = None
+    ) -> "Bm25Index":
+        """Index the words ``hashes``, each of which belongs to the entry beside it, as a part of the ``whole``."""
         vocabulary, codes = np.unique(hashes, return_inverse=True)
         pairs, counts = tally(entries << 32 | codes)
         owner, terms, lengths = pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(entries)
-        frequency = np.bincount(terms)[terms]
-        idf = np.log1p((len(lengths) - frequency + 0.5) / (frequency + 0.5))
-        weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] * len(lengths) / len(entries)))
+        whole = whole or Statistics(len(lengths), len(entries), np.bincount(terms))
+        frequency, relative_length = whole.frequencies[terms], lengths[owner] * whole.n_entries / whole.n_words
+        idf = np.log1p((whole.n_entries - frequency + 0.5) / (frequency + 0.5))
+        weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_length))
         weights /= np.bincount(owner, weights)[owner]
 
         # The weights of an entry sum to 1, so its own running sum is the overall one less its number.

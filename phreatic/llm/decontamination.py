@@ -1,5 +1,6 @@
 """Finding the training documents that quote the test items of a benchmark."""
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -7,15 +8,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from phreatic.frames import stash
 from phreatic.llm.arrays import bounds_of, owners, ranges, slices, tally
-from phreatic.llm.bm25 import Bm25Index
+from phreatic.llm.bm25 import Bm25Index, Statistics, count_terms
 from phreatic.llm.keys import unused_name
-from phreatic.llm.memory import limit_batches
+from phreatic.llm.memory import BATCH_BYTES, limit_batches
+from phreatic.llm.postings import BlockMaxIndex
 from phreatic.llm.words import Words, WordScanner, is_letter
 
 _SHARES = ["score", "overlap", "question_overlap", "answer_overlap"]
@@ -55,7 +58,7 @@ def with_leaks(
     and the shares of the item, its question and its answer that were found. Case and punctuation do not matter.
     The score is null if only a verbatim run, and no retrieved entry, led to the item.
     The corpus is searched where it lies. A benchmark too large for one index is split by hash, and costs one
-    more pass over the corpus per part.
+    more pass over the corpus per part. Terms are weighted over all items, so the split changes no score.
 
     Every row is judged alone, also a repeated one or one without an id. Null texts, questions and answers are
     empty; an empty part has a null share, and an empty item never leaks. Repeated items count once. A column
@@ -66,10 +69,13 @@ def with_leaks(
     items = stash(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     n_indexes = -(-size // settings.index_bytes)
+    indexes = _indexes(items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))), settings)
 
     def search(number: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
-        return _Benchmark(share.toArrow(), settings).leaks("text")
+        chunks = indexes.where(F.col("part") == number).toArrow().sort_by("offset")["chunk"].to_pylist()
+        if not chunks:
+            return F.array().cast(from_arrow_type(_LEAKS))
+        return _Benchmark.loads(b"".join(chunks), settings).leaks("text")
 
     found = docs.withColumn(name, search(0))
     for number in range(1, n_indexes):
@@ -91,6 +97,39 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+def _indexes(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each ``part`` of the items, indexed in a task with the statistics of all parts, and pickled in chunks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch["part"].unique():
+                entries, hashes, entry_items = _entries(_scan(batch.filter(pc.equal(batch["part"], part))), settings)
+                terms, frequency = count_terms(entries, hashes)
+                once = np.arange(len(terms)) == 0
+                counts = {"part": pa.repeat(part, len(terms)), "term": terms.view(np.int64), "frequency": frequency}
+                yield pa.record_batch(counts | {"entries": once * len(entry_items), "words": once * len(hashes)})
+
+    counts = stash(items.mapInArrow(count, "part bigint, term bigint, frequency bigint, entries bigint, words bigint"))
+    n_entries, n_words = (total or 0 for total in counts.agg(F.sum("entries"), F.sum("words")).first())
+    frequencies = counts.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+    vocabularies = counts.select("part", "term").distinct().join(frequencies, "term")
+
+    def build(share: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        order = np.argsort(vocabulary["term"].to_numpy().view(np.uint64))
+        whole = Statistics(n_entries, n_words, vocabulary["frequency"].to_numpy()[order])
+        pickled = _Benchmark(share, settings, whole).dumps()
+        offsets = list(range(0, len(pickled), BATCH_BYTES))
+        chunks = [pickled[offset : offset + BATCH_BYTES] for offset in offsets]
+        return pa.table({"part": pa.repeat(share["part"][0], len(chunks)), "offset": offsets, "chunk": chunks})
+
+    parts = items.groupBy("part").cogroup(vocabularies.groupBy("part"))
+    return stash(parts.applyInArrow(build, "part bigint, offset bigint, chunk binary"))
+
+
+def _scan(items: pa.Table | pa.RecordBatch) -> Words:
+    return WordScanner(is_letter).scan([row[part] for row in items.to_pylist() for part in ("question", "answer")])
+
+
 def _entries(words: Words, settings: LeakSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From questions and answers in turn: the entry and the hash of each indexed word, and the item of each entry."""
     question, answer = words.counts[::2], words.counts[1::2]
@@ -113,18 +152,31 @@ def _runs(scanner: WordScanner, hashes: np.ndarray, bounds: np.ndarray, width: i
 class _Benchmark:
     """The words of some items, the BM25 index of their entries and the digests of their runs."""
 
-    def __init__(self, items: pa.Table, settings: LeakSettings):
-        rows = items.sort_by([(column, "ascending") for column in items.column_names]).to_pylist()
-        words = WordScanner(is_letter).scan([row[part] for row in rows for part in ("question", "answer")])
-        self._settings, self._item_ids = settings, [row["item_id"] for row in rows]
+    def __init__(self, items: pa.Table, settings: LeakSettings, whole: Statistics):
+        items = items.sort_by([(column, "ascending") for column in items.column_names])
+        words = _scan(items)
+        self._settings, self._item_ids = settings, items["item_id"].to_pylist()
         self._hashes, self._bounds = words.hashes, words.bounds
         entries, hashes, self._entry_items = _entries(words, settings)
-        self._index = Bm25Index.build(entries, hashes, settings.min_score)
+        self._index = Bm25Index.build(entries, hashes, settings.min_score, whole)
         digests, _, item = _runs(WordScanner(is_letter), words.hashes, words.bounds[::2], settings.run_words)
         self._run_digests, codes = np.unique(digests, return_inverse=True)
         pairs, _ = tally(codes << 32 | item)
         self._run_bounds, self._run_items = bounds_of(np.bincount(pairs >> 32)), pairs & 0xFFFFFFFF
 
+    def dumps(self) -> bytes:
+        """Only arrays and plain values are pickled, because a task may be unable to import the classes."""
+        index = vars(self._index) | {"postings": vars(self._index.postings), "maxima": vars(self._index.maxima)}
+        return pickle.dumps(vars(self) | {"_settings": None, "_index": index})
+
+    @classmethod
+    def loads(cls, pickled: bytes, settings: LeakSettings) -> "_Benchmark":
+        """Undo ``dumps``."""
+        benchmark, state = cls.__new__(cls), pickle.loads(pickled)
+        lists = {name: BlockMaxIndex(**state["_index"][name]) for name in ("postings", "maxima")}
+        vars(benchmark).update(state, _settings=settings, _index=Bm25Index(**state["_index"] | lists))
+        return benchmark
+
     def leaks(self, text: str) -> Column:
         """The array of a text's leaks, in the order of the items."""
 

@@ -78,6 +78,18 @@ def test_verbatim_runs_and_long_answers_leak_whatever_the_size_of_the_item(spark
     assert_same_rows(leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    questions = [words("stem", 10) + words(n, 15 + n) for n in range(12)]
+    items = frame(spark, ITEMS, [(n, " ".join(question), None) for n, question in enumerate(questions)])
+    docs = documents(spark, [(n, " ".join(question[:-5])) for n, question in enumerate(questions)])
+    one, several = (
+        with_leaks(docs, items, LeakSettings(index_bytes=size)).selectExpr("doc_id", "inline(leaks)").collect()
+        for size in (1 << 20, 1000)
+    )
+    assert len(one) >= 12 and all(leak.score < 1 for leak in one)
+    assert sorted(several) == sorted(one)
+
+
 def test_the_sample_corpus_leaks_where_it_quotes(spark, data_dir):
     items = [item["text"] for item in read_rows(data_dir, "benchmark")]
     quotes = [(doc["doc_id"], any(item in doc["text"] for item in items)) for doc in read_rows(data_dir, "documents")]
