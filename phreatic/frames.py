@@ -38,7 +38,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame) -> DataFrame:
+def stash(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, whose true size the optimiser then knows.
 
     Use it before joining a result whose size cannot be told from its input, so that a small one is
@@ -47,7 +47,7 @@ def stash(frame: DataFrame) -> DataFrame:
     if _RELEASES.get():
         return _cached(frame)
     path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
