@@ -3,13 +3,15 @@
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from phreatic.llm.arrays import mix, owners, ranges
+from phreatic.llm.arrays import mix, owners, ranges, run_starts
 
 _BASE = 0x9E3779B97F4A7C15
 _UNSEEN = 0xFFFFFFFF
+_STRETCH = 1 << 20
 
 
 def is_visible(character: str) -> bool:
@@ -58,7 +60,9 @@ class WordScanner:
         texts = [text or "" for text in texts]
         points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         origins = np.cumsum([1, *[len(text) + 1 for text in texts]])
-        folded = self._fold(points)
+        folded = np.empty_like(points)
+        for start in range(0, len(points), _STRETCH):
+            folded[start : start + _STRETCH] = self._fold(points[start : start + _STRETCH])
         inside = folded != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
@@ -66,14 +70,16 @@ class WordScanner:
         return Words(points, folded, origins, starts, ends, hashes, np.searchsorted(starts, origins))
 
     def hash_spans(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of each ``values[start:end]``, read off the running sum of one polynomial."""
-        if len(self._powers) <= len(values):
-            size = len(values) * 5 // 4 + 1
-            self._powers = np.cumprod(np.full(size, _BASE, np.uint64))
-            self._inverses = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self._powers[: len(values)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self._inverses[starts])
+        """A hash of each ``values[start:end]``, read off the running sum of one polynomial.
+
+        Spans are taken a stretch of ``values`` at a time, so the sums and powers do not grow with a very long text.
+        """
+        hashes = np.empty(len(starts), np.uint64)
+        for first, stop in pairwise([*run_starts(starts // _STRETCH).tolist(), len(starts)]):
+            own_starts, own_ends = starts[first:stop], ends[first:stop]
+            low, high = own_starts.min(), own_ends.max()
+            hashes[first:stop] = self._polynomials(values[low:high], own_starts - low, own_ends - low)
+        return mix(hashes)
 
     def shingles(self, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, and their number per text. A shorter text is one shingle."""
@@ -82,6 +88,15 @@ class WordScanner:
         ends = starts + np.repeat(np.minimum(words.counts, width), counts)
         return self.hash_spans(words.hashes, starts, ends), counts
 
+    def _polynomials(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if len(self._powers) <= len(values):
+            size = len(values) * 5 // 4 + 1
+            self._powers = np.cumprod(np.full(size, _BASE, np.uint64))
+            self._inverses = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[: len(values)], out=sums[1:])
+        return (sums[ends] - sums[starts]) * self._inverses[starts]
+
     def _fold(self, points: np.ndarray) -> np.ndarray:
         """Zero for separators, else one more than the lower-case code point. The table fills as characters appear."""
         if (missing := int(points.max()) + 1 - len(self._folding)) > 0:
