@@ -1,6 +1,7 @@
 """Token ids from a byte-level BPE tokenizer, which sees each distinct word of a batch only once."""
 
 import os
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
@@ -30,22 +31,15 @@ def read_tokenizer(path: str | None = None) -> str:
     return definition
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts.
+class WordEncoder(ABC):
+    """Gives the ids that a tokenizer gives for whole texts; ``token_bytes`` is the length of each id's token.
 
     No token reaches from a visible character into the white space after it, so texts can be cut there and the
-    ids of the resulting words looked up. With ``plain``, special tokens spelt out in a text are ordinary text.
+    ids of the resulting words looked up.
     """
 
-    def __init__(self, definition: str, plain: bool = False):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = plain
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    def __init__(self, token_bytes: np.ndarray):
+        self.token_bytes, self.size = token_bytes, len(token_bytes)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +70,30 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         ids = np.concatenate([self._ids[:0], *map(self._tokenise, calls)])
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), np.cumsum(pc.binary_length(new).to_numpy()))
+        ends = np.searchsorted(bounds_of(self.token_bytes[ids]), np.cumsum(pc.binary_length(new).to_numpy()))
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
         self._words = pa.concat_arrays([self._words, new])
         return places
 
+    @abstractmethod
+    def _tokenise(self, words: pa.LargeStringArray) -> np.ndarray:
+        """The ids of the words end to end; each word's tokens hold as many bytes as it does."""
+
+
+class Encoder(WordEncoder):
+    """A byte-level BPE. With ``plain``, special tokens spelt out in a text are ordinary text."""
+
+    def __init__(self, definition: str, plain: bool = False):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = plain
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        super().__init__(token_bytes)
+
     def _tokenise(self, words: pa.LargeStringArray) -> np.ndarray:
         """The tokenizer is faster on one long text than on its words, so words stay joined where that is safe."""
         data, offsets = _bytes_of(words)
@@ -91,6 +103,16 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
+def cut_between_words(texts: pa.LargeStringArray, size: int) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Non-empty texts in parts of about ``size`` bytes that no token straddles, and the bounds between the texts."""
+    data, offsets = _bytes_of(texts)
+    cuts = [offsets]
+    for start in range(size, len(data), size):
+        cuts.append(start + np.flatnonzero(_safe_cuts(data[start : start + size]))[:1])
+    cuts = np.unique(np.concatenate(cuts))
+    return _between(data, cuts), np.searchsorted(cuts, offsets)
+
+
 def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)

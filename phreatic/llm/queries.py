@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.frames import stash
+from phreatic.llm.alignment import align_tokenizers
 from phreatic.llm.decontamination import split_items, with_leaks
 from phreatic.llm.keys import join_groups
 from phreatic.llm.near_duplicates import jaccard_classes
 from phreatic.llm.packing import Packing, pack_documents
+from phreatic.llm.quality import fit_quality, score_quality
 from phreatic.llm.repeats import remove_repeats
 from phreatic.llm.sharding import build_directory
 from phreatic.llm.style_tree import extract_main_text
@@ -61,9 +63,21 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
 
 
-def is_held_out() -> Column:
-    """True for a fixed fifth of the ids, whose labels are kept for measuring the classifier."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, and whether its label was held out from fitting."""
+    docs, held_out = read_corpus(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
+    scored = score_quality(docs, fit_quality(docs, read_corpus(spark, data_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """True for one fixed ``fold`` of the ids, whose labels are kept for measuring a classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual the links are."""
+    return align_tokenizers(read_corpus(spark, data_dir, "documents")).measures()
 
 
 def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
