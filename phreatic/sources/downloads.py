@@ -1,20 +1,22 @@
 """Where workbooks come from: the publishers' servers, or a table that mirrors them."""
 
 import http.client
+import math
 import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
-from typing import Protocol
+from itertools import islice
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +29,10 @@ _ANSWER_SCHEMA = f"url string, body binary, failure {FAILURE_TYPE}"
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
 _TRANSPORT_ERRORS = (OSError, ValueError, http.client.HTTPException)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
+# A host's connections are dealt out in shares of this many, each to one task.
+_SHARE_CONNECTIONS = 4
+# How many URLs a task looks ahead for one whose host has a free connection.
+_LOOKAHEAD = 65_536
 
 Transport = Callable[[str, float], bytes]
 
@@ -82,13 +88,21 @@ def web_transports() -> tuple[Transport, Transport]:
 
 @dataclass(frozen=True)
 class HttpSource:
-    """Downloads on the executors, ``connections`` URLs at a time in each task.
+    """Downloads on the executors, with at most ``connections`` open per task and ``host_connections`` per host.
 
-    The answers are kept in the shared folder, so losing an executor later on repeats no download.
+    The limit per host holds across all tasks without any talk between them: a host's connections are split into
+    shares, and each share goes to one task along with the URLs that hash to it. A speculative copy of a task would
+    use its shares twice, so leave ``spark.speculation`` off. The answers are kept in the shared folder, so losing an
+    executor later on repeats no download.
     """
 
     open_transports: Callable[[], tuple[Transport, Transport]] = web_transports
     connections: int = 16
+    host_connections: int = 32
+
+    def __post_init__(self) -> None:
+        if min(self.connections, self.host_connections) < 1:
+            raise ValueError("a task and a host each need at least one connection")
 
     def fetch(self, urls: DataFrame, timeout: float, retries: int) -> DataFrame:
         schema = StructType.fromDDL(_ANSWER_SCHEMA)
@@ -96,12 +110,67 @@ class HttpSource:
 
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             downloader = Downloader(*open_transports(), timeout, retries)
-            with ThreadPoolExecutor(connections) as pool:
-                for batch in batches:
-                    for chunk in batched(batch["url"].to_pylist(), connections):
-                        yield pa.RecordBatch.from_pylist(list(pool.map(downloader.answer, chunk)), arrow_schema)
+            requests = ((row.pop("url"), Share(**row)) for batch in batches for row in batch.to_pylist())
+            for answers in answer_in_turn(requests, downloader.answer, connections):
+                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+        n_shares = math.ceil(self.host_connections / _SHARE_CONNECTIONS)
+        number = F.pmod(F.xxhash64("url"), F.lit(n_shares))
+        size = F.floor((self.host_connections + number) / n_shares)
+        shared_out = urls.select("url").distinct().select("url", _host(), number, size).toDF("url", *Share._fields)
+        # The order of the hashes mixes the hosts, so that a task finds work for all its shares close ahead.
+        mixed = spread(shared_out, "host", "number").sortWithinPartitions(F.xxhash64("url"))
+        return stash(mixed.mapInArrow(download_all, schema))
+
+
+def _host() -> Column:
+    """A URL's host in lower case, without user, port or final dot."""
+    return F.rtrim(F.lower(F.regexp_extract("url", r"//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)), F.lit("."))
+
 
-        return stash(spread(urls.select("url").distinct(), "url").mapInArrow(download_all, schema))
+class Share(NamedTuple):
+    """The right to keep ``size`` connections to a ``host`` open."""
+
+    host: str | None
+    number: int
+    size: int
+
+
+def answer_in_turn(
+    requests: Iterable[tuple[str | None, Share]], answer: Callable[[str | None], dict], connections: int
+) -> Iterator[list[dict]]:
+    """The answers to URLs as they come, with no more under way than ``connections`` and than each share allows.
+
+    A connection takes its next URL as soon as it is free, so a slow URL holds up nothing but itself.
+    """
+    requests, waiting, claimed, ready = iter(requests), defaultdict(deque), Counter(), deque()
+    running: dict[Future, Share] = {}
+    n_unanswered = 0
+
+    def admit(share: Share) -> None:
+        if waiting[share] and claimed[share] < share.size:
+            claimed[share] += 1
+            ready.append((waiting[share].popleft(), share))
+        elif not claimed[share]:
+            del waiting[share], claimed[share]
+
+    with ThreadPoolExecutor(connections) as pool:
+        while True:
+            for url, share in islice(requests, _LOOKAHEAD - n_unanswered):
+                n_unanswered += 1
+                waiting[share].append(url)
+                admit(share)
+            while ready and len(running) < connections:
+                url, share = ready.popleft()
+                running[pool.submit(answer, url)] = share
+            if not running:
+                return
+            finished = wait(running, return_when=FIRST_COMPLETED).done
+            for share in map(running.pop, finished):
+                claimed[share] -= 1
+                admit(share)
+            n_unanswered -= len(finished)
+            yield [future.result() for future in finished]
 
 
 @dataclass(frozen=True)
