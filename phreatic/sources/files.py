@@ -1,7 +1,14 @@
 """Plain files on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 32
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -26,6 +33,57 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.resolvePath(path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and without a final slash, as Spark spells the paths of files; it need not exist."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, time in milliseconds and size of every file under ``folder``, fetched as they are asked for."""
+    file_system, path = _resolve(spark, folder)
+    listings = [file_system.listStatusIterator(path)]
+    while listings:
+        if not listings[-1].hasNext():
+            listings.pop()
+        elif (status := listings[-1].next()).isDirectory():
+            listings.append(file_system.listStatusIterator(status.getPath()))
+        else:
+            yield status.getPath().toString(), status.getModificationTime(), status.getLen()
+
+
+def publish_parts(
+    spark: SparkSession, folder: str, write: Callable[[str], None], names: Iterable[tuple[str, str]]
+) -> None:
+    """Let ``write`` fill a new draft folder, and give the one file in each of its subfolders a place in ``folder``.
+
+    ``names`` pairs each subfolder with that place, where the file replaces any earlier one.
+    """
+    file_system, root = _resolve(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    new_path, draft = hadoop.Path, hadoop.Path(root, f"_draft-{uuid.uuid4().hex}")
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+
+    def place(part: str, name: str) -> None:
+        [written], target = file_system.listStatus(new_path(draft, part)), new_path(root, name)
+        file_system.mkdirs(target.getParent())
+        context.rename(written.getPath(), target, replacing)
+
+    write(draft.toString())
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        for some in batched(names, 32 * _PARALLEL_RENAMES):
+            list(pool.map(place, *zip(*some)))
+    file_system.delete(draft, True)
+
+
+def ensure_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def new_folder(spark: SparkSession, location: str) -> str:
     """Create a folder where nothing is yet, and return its full URI."""
     file_system, path = _resolve(spark, location)
@@ -43,6 +101,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move what is left of the folder ``source`` to ``target``.
+
+    An object store renames a folder file by file, so this may be called again after it stopped halfway.
+    """
+    if not exists(spark, source):
+        return
+    if not exists(spark, target):
+        rename(spark, source, target)
+        return
+    for name in sorted(set(list_markers(spark, source)) - set(list_markers(spark, target))):
+        rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def is_written(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a file, or a folder that holds data and no unfinished write."""
     file_system, path = _resolve(spark, location)
@@ -64,7 +136,7 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the files in a folder of markers; none if the folder is missing."""
+    """Sorted names of the files in a folder of markers or of a table's parts; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []

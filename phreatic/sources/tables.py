@@ -1,13 +1,18 @@
-"""Named Parquet tables. The table ``name`` of a folder lives at ``<folder>/<name>.parquet``."""
+"""Named Parquet tables. The table ``name`` of a folder lives at ``<folder>/<name>.parquet``.
+
+A new version is written as a draft and then switched in by two moves. Markers under ``_switching/<name>`` say how far
+a switch has come, so that after a stop at any point readers still get a whole version and the next writer finishes it.
+"""
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import in_parallel
-from phreatic.sources.files import exists, is_written, rename
+from phreatic.sources.files import create_marker, exists, is_written, list_markers, move_folder, rename
 from phreatic.stations import WEATHER, WELLS, StationKind
 
 SCHEMAS = {
@@ -34,20 +39,30 @@ SCHEMAS = {
     WEATHER.landed_table: WEATHER.schema,
 }
 
+# The stages of a switch: the draft is whole, and nothing of the earlier version is left under the table's path.
+_WHOLE, _CLEARED = "whole", "cleared"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` of ``folder`` lives."""
     return f"{folder}/{name}.parquet"
 
 
+def open_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read the latest whole version of a table, even if its switch was interrupted. Nothing is written."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    switch = _Switch.pending(spark, folder, name)
+    return reader.parquet(*(switch.new_files() if switch else [table_path(folder, name)]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return open_table(spark, folder, name, SCHEMAS[name])
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``folder`` holds the table ``name``, completely written."""
-    return is_written(spark, table_path(folder, name))
+    """Whether ``folder`` holds a whole version of the table ``name``."""
+    return _Switch.pending(spark, folder, name) is not None or is_written(spark, table_path(folder, name))
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -60,26 +75,32 @@ def read_days(spark: SparkSession, folder: str, name: str, kind: StationKind) ->
 
     Fails if the stored table lacks a column, which the declared schema would silently read as null.
     """
-    path = table_path(folder, name)
-    stored = spark.read.parquet(path).columns
+    stored = open_table(spark, folder, name).columns
     if missing := [column for column in kind.columns if column not in stored]:
         raise ValueError(f"table {name} in {folder} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(kind.schema).parquet(path)
+    return open_table(spark, folder, name, kind.schema)
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``frame`` as the table ``name`` and return it as read back.
 
     The rows go to a draft that takes the table's name only once it is whole, so a failed write leaves an earlier
-    table as it was. A replaced table is kept under ``_replaced`` in the folder.
+    table as it was. A replaced table is kept under ``_replaced`` in the folder. A table has one writer at a time.
     """
-    spark, path, version = frame.sparkSession, table_path(folder, name), f"{name}-{uuid.uuid4().hex}"
-    draft = f"{folder}/draft-{version}"
-    frame.write.parquet(draft)
-    if exists(spark, path):
-        rename(spark, path, f"{folder}/_replaced/{version}")
-    rename(spark, draft, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    switch = _Switch(spark, folder, name, f"{name}-{uuid.uuid4().hex}")
+    frame.write.parquet(switch.draft)
+    # Only now, because ``frame`` may read the version that an earlier run left halfway.
+    recover_table(spark, folder, name)
+    switch.mark(_WHOLE)
+    switch.finish()
+    return spark.read.schema(frame.schema).parquet(table_path(folder, name))
+
+
+def recover_table(spark: SparkSession, folder: str, name: str) -> None:
+    """Finish an interrupted switch, if there is one, so that other programs too find the table under its path."""
+    if switch := _Switch.pending(spark, folder, name):
+        switch.finish()
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -87,3 +108,47 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(frames.values())).sparkSession
     writes = [partial(write_table, frame, folder, name) for name, frame in frames.items()]
     return dict(zip(frames, in_parallel(spark, *writes)))
+
+
+@dataclass(frozen=True)
+class _Switch:
+    """Putting one ``version`` in place of a table. Every step may be repeated."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+    version: str
+
+    @classmethod
+    def pending(cls, spark: SparkSession, folder: str, name: str) -> "_Switch | None":
+        markers = list_markers(spark, f"{folder}/_switching/{name}")
+        return cls(spark, folder, name, markers[0].rpartition(".")[0]) if markers else None
+
+    @property
+    def draft(self) -> str:
+        return f"{self.folder}/draft-{self.version}"
+
+    def mark(self, stage: str) -> None:
+        create_marker(self.spark, self._marker(stage))
+
+    def finish(self) -> None:
+        path, replaced = table_path(self.folder, self.name), f"{self.folder}/_replaced/{self.version}"
+        if not self._has_reached(_CLEARED):
+            move_folder(self.spark, path, replaced)
+            self.mark(_CLEARED)
+        move_folder(self.spark, self.draft, path)
+        # In this order, because the first marker alone would have the new version cleared away.
+        for stage in filter(self._has_reached, (_WHOLE, _CLEARED)):
+            rename(self.spark, self._marker(stage), f"{replaced}.{stage}")
+
+    def new_files(self) -> list[str]:
+        """The data files of the new version, wherever each of them is by now."""
+        places = [self.draft, table_path(self.folder, self.name)] if self._has_reached(_CLEARED) else [self.draft]
+        files = {name: f"{place}/{name}" for place in places for name in list_markers(self.spark, place)}
+        return [path for name, path in files.items() if not name.startswith(("_", "."))]
+
+    def _marker(self, stage: str) -> str:
+        return f"{self.folder}/_switching/{self.name}/{self.version}.{stage}"
+
+    def _has_reached(self, stage: str) -> bool:
+        return exists(self.spark, self._marker(stage))

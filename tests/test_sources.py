@@ -1,9 +1,13 @@
 """Catalogs, workbooks, downloads, tables and keyed stores."""
 
 import socket
+import threading
+import time
 import urllib.error
 from collections import Counter
 from datetime import date
+from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,10 +19,11 @@ from pyspark.sql import functions as F
 from phreatic.operators.sheets import parse_well_workbooks
 from phreatic.plans.consolidation import run_consolidation
 from phreatic.queries.catalog import catalog_rejects, catalog_scan
+from phreatic.sources import files
 from phreatic.sources.catalogs import read_yaml_catalog
-from phreatic.sources.downloads import Downloader, HttpSource
+from phreatic.sources.downloads import Downloader, HttpSource, Share, answer_in_turn
 from phreatic.sources.store import KeyedStore, greatest_per_station
-from phreatic.sources.tables import has_table, write_table
+from phreatic.sources.tables import has_table, open_table, recover_table, write_table
 from phreatic.sources.workbooks import BLOCK_ROWS, scan_sheets, sheet_cells, unreadable_files
 from phreatic.stations import WELLS
 from tests.support import assert_same_rows, day, frame, read_rows, write_tables
@@ -163,6 +168,44 @@ def test_executors_download_each_distinct_url_and_only_over_http(spark):
     assert_same_rows(answers, [*((url, url.encode(), None) for url in web), *refused])
 
 
+def test_a_host_never_has_more_connections_than_its_budget_and_every_url_gets_its_attempts(spark):
+    def open_transports():
+        calls = {}
+
+        def flaky(url: str, timeout: float) -> bytes:
+            opened = time.time()
+            time.sleep(0.05)
+            calls.setdefault(url, []).append(f"{opened} {time.time()}")
+            if len(calls[url]) < 3:
+                raise ConnectionResetError
+            return ",".join(calls[url]).encode()
+
+        return flaky, flaky
+
+    # The user name is made up for the test.
+    spellings = ["https://one.example", "http://ONE.example.:8080", "https://me@one.example", "https://two.example"]
+    urls = frame(spark, "url string", [(f"{spellings[number % 4]}/{number}",) for number in range(60)])
+    answers = HttpSource(open_transports, host_connections=9).fetch(urls, 15, 1).collect()
+    assert len(answers) == 60 and not any(answer.failure for answer in answers)
+
+    def most_at_once(host: str) -> int:
+        calls = [call.split() for row in answers if host in row.url.lower() for call in row.body.decode().split(",")]
+        return max(sum(float(start) <= float(moment) < float(end) for start, end in calls) for moment, _ in calls)
+
+    assert 3 < most_at_once("one.example") <= 9 and most_at_once("two.example") <= 9
+
+
+def test_a_slow_url_holds_up_no_other():
+    others_done = threading.Event()
+    requests = [(url, Share("host", 0, 2)) for url in ["slow", *map(str, range(50))]]
+    answered = []
+    for answers in answer_in_turn(requests, lambda url: {"url": url, "ok": url != "slow" or others_done.wait(20)}, 4):
+        answered += answers
+        if len(answered) == 50:
+            others_done.set()
+    assert len(answered) == 51 and answered[-1] == {"url": "slow", "ok": True}
+
+
 def test_consolidation_replaces_its_table_unless_there_is_nothing_to_write(spark, tmp_path):
     output = str(tmp_path / "output")
     for name, rows in (("first", [("old", day(0))]), ("second", [("new", day(0))]), ("undated", [("other", None)])):
@@ -224,6 +267,37 @@ def test_a_failed_write_leaves_the_published_table(spark, tmp_path):
     assert not has_table(spark, folder, "emptied") and not has_table(spark, folder, "wells_data")
 
 
+def test_a_stop_at_any_move_of_a_switch_leaves_a_whole_version(spark, tmp_path, monkeypatch):
+    rename, old, new = files.rename, spark.range(0, 2, 1, 2), spark.range(5, 7, 1, 2)
+
+    def rename_file_by_file(session, source: str, target: str) -> None:
+        """As an object store does, until the run is stopped."""
+        if Path(source).is_dir():
+            for name in files.list_markers(session, source):
+                rename_file_by_file(session, f"{source}/{name}", f"{target}/{name}")
+        elif next(moves) == stop:
+            raise InterruptedError
+        else:
+            rename(session, source, target)
+
+    # Each version has three files, and a switch has two markers.
+    for stop in range(8):
+        folder, moves = str(tmp_path / str(stop)), count()
+        write_table(old, folder, "wells_data")
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            for module in ("files", "tables"):
+                patch.setattr(f"phreatic.sources.{module}.rename", rename_file_by_file)
+            write_table(new, folder, "wells_data")
+        assert has_table(spark, folder, "wells_data")
+        assert_same_rows(open_table(spark, folder, "wells_data"), [(5,), (6,)])
+        if stop % 2:
+            recover_table(spark, folder, "wells_data")
+        else:
+            write_table(open_table(spark, folder, "wells_data"), folder, "wells_data")
+        assert sorted(row["id"] for row in read_rows(folder, "wells_data")) == [5, 6]
+        assert not files.list_markers(spark, f"{folder}/_switching/wells_data")
+
+
 def test_the_ledger_keeps_the_greatest_value_of_all_writes(spark, tmp_path):
     store = KeyedStore(spark, str(tmp_path), "id string, n bigint", ["id", "n"])
     for rows, expected in [([("a", 5), ("b", 1)], [("a", 5), ("b", 1)]), ([("a", 2), ("b", 3)], [("a", 5), ("b", 3)])]:
