@@ -1,22 +1,32 @@
-"""Folders of plain files, listed and read by the executors.
+"""Folders of plain files, listed in pages and read and written by the executors.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, which would lose them
-without a trace. So tasks open the file system themselves, through pyarrow.
+A ``file:`` folder is mounted on every machine, so tasks open it themselves. Any other is reached through Spark's own
+file systems, and so with the session's storage settings and credentials. Spark's file sources pass over empty files
+and names that start with ``_`` or ``.``, which would lose them without a trace, so the listing never relies on those.
 """
 
+import os
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.frames import spread, stash
-from phreatic.sources.files import full_uri
+from phreatic.session import scratch_folder
+from phreatic.sources.files import ensure_folder, full_uri, publish_parts, qualified, walk
+
+PAGE_ENTRIES = 10_000
 
 _FILES_PER_BATCH = 16
+_MOUNTED = "file:"
+_LISTING = pa.schema({"path": pa.string(), "milliseconds": pa.int64(), "n_bytes": pa.int64()})
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -24,45 +34,141 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``, also empty and hidden ones.
+def read_folder(
+    spark: SparkSession, folder: str, only: DataFrame | None = None, page_entries: int = PAGE_ENTRIES
+) -> DataFrame:
+    """Every file under ``folder``, also empty and hidden ones, listed at most ``page_entries`` at a time.
 
     Returns ``file_path`` (relative to the folder), ``created_at``, ``n_bytes`` and ``body``. Files
-    are opened only if ``body`` is used, so the same call lists a landing folder as a manifest.
+    are opened only if ``body`` is used, so the same call lists a landing folder as a manifest. With ``only``, the
+    files whose ``file_path`` it lacks are left out.
     """
-    uri = full_uri(spark, folder).rstrip("/")
+    uri, root = full_uri(spark, folder), qualified(spark, folder)
+    if root.startswith(_MOUNTED):
+        files = _read_mounted(spark, root.removeprefix(_MOUNTED), only, page_entries)
+    else:
+        files = _among(_read_stored(spark, root, uri, page_entries), only)
+    created_at = F.timestamp_millis("milliseconds").cast("timestamp_ntz").alias("created_at")
+    return files.select("file_path", created_at, "n_bytes", "body")
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_file_system(uri)
-        for parent in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            if entries := file_system.get_file_info(FileSelector(f"{root}/{parent}")):
-                columns = {
-                    "file_path": [entry.path[len(root) + 1 :] for entry in entries],
-                    "is_folder": [entry.type == FileType.Directory for entry in entries],
-                    "microseconds": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                    "n_bytes": [entry.size or 0 for entry in entries],
-                }
-                yield pa.record_batch(columns)
 
-    def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, root = open_file_system(uri)
+def list_pages(root: str, parents: Iterable[str], page_entries: int) -> Iterator[pa.RecordBatch]:
+    """The entries of some mounted folders as ``file_path`` and ``is_folder``, without ever holding more than a page."""
+    for parent in parents:
+        with os.scandir(Path(root, parent)) as entries:
+            found = ((os.path.join(parent, entry.name), entry.is_dir()) for entry in entries if _is_content(entry))
+            for page in batched(found, page_entries):
+                yield pa.record_batch(list(zip(*page)), ["file_path", "is_folder"])
+
+
+def _is_content(entry: os.DirEntry) -> bool:
+    return entry.is_file() or entry.is_dir()
 
-        def read(path: str) -> bytes:
-            with file_system.open_input_file(f"{root}/{path}") as file:
-                return file.read()
 
+def _among(files: DataFrame, only: DataFrame | None) -> DataFrame:
+    return files if only is None else files.join(only, "file_path", "left_semi")
+
+
+def _read_mounted(spark: SparkSession, root: str, only: DataFrame | None, page_entries: int) -> DataFrame:
+    """The one task that pages through a folder takes only the names. Sizes, times and bodies are left to all tasks."""
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return list_pages(root, (path for batch in batches for path in batch["file_path"].to_pylist()), page_entries)
+
+    def describe(paths: pa.Array) -> pa.Array:
+        facts = [Path(root, path).stat() for path in paths.to_pylist()]
+        return pa.array([{"milliseconds": fact.st_mtime_ns // 10**6, "n_bytes": fact.st_size} for fact in facts])
+
+    def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
             for some in batched(paths.to_pylist(), _FILES_PER_BATCH):
-                yield pa.array(map(read, some), pa.binary())
+                yield pa.array([Path(root, path).read_bytes() for path in some], pa.binary())
 
-    schema = "file_path string, is_folder boolean, microseconds bigint, n_bytes bigint"
-    listed = level = stash(spark.range(1).select(F.lit("").alias("file_path")).mapInArrow(list_entries, schema))
+    schema, top = "file_path string, is_folder boolean", spark.sql("SELECT '' AS file_path")
+    listed = level = stash(top.mapInArrow(list_entries, schema))
     while not (parents := level.where("is_folder")).isEmpty():
         level = stash(spread(parents, "file_path").mapInArrow(list_entries, schema))
         listed = listed.union(level)
-    return spread(listed.where(~F.col("is_folder")), "file_path").select(
-        "file_path",
-        F.timestamp_micros("microseconds").cast("timestamp_ntz").alias("created_at"),
-        "n_bytes",
-        F.arrow_udf(read_bodies, "binary")("file_path").alias("body"),
-    )
+    facts = F.arrow_udf(describe, "milliseconds bigint, n_bytes bigint")("file_path").alias("facts")
+    # By a hash of the path, or Spark would keep the few partitions into which a join has packed these tiny rows.
+    files = spread(_among(listed.where(~F.col("is_folder")), only), F.xxhash64("file_path"))
+    described = files.select("file_path", facts)
+    return described.select("file_path", "facts.*", F.arrow_udf(read_bodies, "binary")("file_path").alias("body"))
+
+
+def _read_stored(spark: SparkSession, root: str, uri: str, page_entries: int) -> DataFrame:
+    """A store hands out its listing page after page, and each page goes straight to the shared folder.
+
+    Spark reads no hidden file, so those are tried with the executors' own credentials and else have a null body.
+    """
+    listing, entries = scratch_folder(spark), walk(spark, root)
+    spark.createDataFrame(_LISTING.empty_table()).write.parquet(listing)
+    for page in batched(entries, page_entries):
+        spark.createDataFrame(pa.table(list(zip(*page)), schema=_LISTING)).coalesce(1).write.parquet(listing, "append")
+
+    def read_hidden(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes | None:
+            with suppress(OSError, pa.ArrowException):
+                file_system, location = open_file_system(uri)
+                with file_system.open_input_file(f"{location}/{path}") as file:
+                    return file.read()
+            return None
+
+        return pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
+
+    visible = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    path = F.substr("path", F.lit(len(root) + 2)).alias("file_path")
+    hidden = F.arrow_udf(read_hidden, "binary")(F.when(F.col("content").isNull() & (F.col("n_bytes") > 0), path))
+    body = F.when(F.col("n_bytes") == 0, F.lit(b"")).otherwise(F.coalesce("content", hidden)).alias("body")
+    return spark.read.parquet(listing).join(visible, "path", "left").select(path, "milliseconds", "n_bytes", body)
+
+
+def file_name(text: Column, limit: int = 200) -> Column:
+    """``text`` as a file name of at most ``limit`` bytes that no other text gets.
+
+    Slashes, colons, percent signs and control characters are percent-encoded, and a long name ends in a hash.
+    """
+
+    def escape(character: Column) -> Column:
+        is_unfit = character.rlike(r"[%/\\:\p{Cntrl}]")
+        return F.when(is_unfit, F.concat(F.lit("%"), F.hex(character))).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.split(text, ""), escape), "")
+    shortened = F.concat(F.left(escaped, F.lit((limit - 66) // 4)), F.lit("%%"), F.sha2(text, 256))
+    return F.when(F.octet_length(escaped) <= limit, escaped).otherwise(shortened)
+
+
+def write_archives(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``body``, a zip archive without a comment, to its ``file_path`` under ``folder``; returns the paths.
+
+    A file appears whole or not at all, and takes the place of an earlier one of its name. No other file is touched.
+    """
+    spark, path = files.sparkSession, F.col("file_path")
+    outside = F.raise_error(F.concat(F.lit("not a path within the folder: "), path))
+    escapes = path.rlike(r"^/|(^|/)\.\.(/|\z)")
+    checked = files.select(F.when(escapes, outside).otherwise(path).alias("file_path"), "body")
+    ensure_folder(spark, folder)
+    if (root := qualified(spark, folder)).startswith(_MOUNTED):
+        return _write_mounted(checked, root.removeprefix(_MOUNTED))
+
+    # Spark has no sink for binary files. Its text sink writes any bytes and then a separator, for which the zero byte
+    # that ends such an archive will do. Only the names are then changed from here, as Spark's own commit does.
+    kept = stash(checked.withColumn("part", F.sha2(path, 256)))
+    all_but_last = F.substr("body", F.lit(1), F.length("body") - 1).cast("string")
+    writer = kept.select("part", all_but_last).write.partitionBy("part").options(compression="none", lineSep="\0")
+    publish_parts(spark, root, writer.text, kept.select(F.concat(F.lit("part="), "part"), path).toLocalIterator())
+    return kept.select(path)
+
+
+def _write_mounted(files: DataFrame, root: str) -> DataFrame:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
+                target = Path(root, path)
+                target.parent.mkdir(parents=True, exist_ok=True)
+                draft = target.with_name(f"_{uuid.uuid4().hex}.draft")
+                draft.write_bytes(body.as_buffer())
+                draft.replace(target)
+            yield batch.select(["file_path"])
+
+    return stash(files.mapInArrow(write, "file_path string"))

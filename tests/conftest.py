@@ -1,7 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.hadoop.fs.viewfs.mounttable.store.link./tests": tmp_path_factory.getbasetemp().as_uri(),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -41,3 +42,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two networks in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["mounted", "on a store"])
+def address(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Callable[[Path], str]:
+    """Spells a temporary folder as a plain path, then as a URI that means nothing without the session's settings."""
+    if request.param == "mounted":
+        return str
+    return lambda folder: f"viewfs://store/tests/{folder.relative_to(tmp_path_factory.getbasetemp())}"
