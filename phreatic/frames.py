@@ -67,6 +67,9 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes and would hand such rows to a handful of tasks.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
+    return frame.repartition(spread_count(frame.sparkSession), *keys)
+
+
+def spread_count(spark: SparkSession) -> int:
+    """The number of partitions that ``spread`` makes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

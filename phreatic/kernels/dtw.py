@@ -3,6 +3,10 @@
 The cost of a pair is the least sum of squared differences along an unconstrained warping path; its
 square root is the DTW distance. Cells on one anti-diagonal of the cost table do not depend on each
 other, so each step fills a whole anti-diagonal for a whole chunk of pairs.
+
+Given a limit per pair, a cell is dead once its cost plus a lower bound on the rest of the path exceeds the limit. A
+pair without a live cell is abandoned, and the rows and columns in which no pair has one are no longer filled. Costs
+within the limit are exactly those of the full table.
 """
 
 from collections.abc import Iterator
@@ -13,6 +17,10 @@ import numpy as np
 _CACHED_CELLS = 32_768
 # Cells whose best move an alignment may remember at a time.
 _REMEMBERED_CELLS = 32_000_000
+# Dead cells are looked for once in so many anti-diagonals.
+_PRUNING_STRIDE = 12
+# Limits are loosened by this share, so that rounding cannot cost a result.
+_ROUNDING = 1e-9
 
 
 def _chunks(n_pairs: int, size: int) -> Iterator[slice]:
@@ -20,34 +28,70 @@ def _chunks(n_pairs: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_pairs, size))
 
 
-def _warp(left: np.ndarray, right: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
-    """Row-by-row costs. If given, ``moves[:, i + j, i]`` learns whether cell ``(i, j)`` is best
-    reached along the diagonal and, if not, whether from ``(i - 1, j)``.
+def _warp(
+    left: np.ndarray, right: np.ndarray, limits: np.ndarray | None = None, moves: np.ndarray | None = None
+) -> np.ndarray:
+    """Row-by-row costs; infinity where they exceed the ``limits``.
+
+    If given, ``moves[:, i + j, i]`` learns whether cell ``(i, j)`` is best reached along the diagonal and, if not,
+    whether from ``(i - 1, j)``.
     """
     n_pairs, length = left.shape
+    allowed = None if limits is None else limits * (1 + _ROUNDING) - _remaining_floors(left, right)
     left, reverse = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T[::-1])
     before, previous, current = np.full((3, length + 1, n_pairs), np.inf)
     previous[1] = (left[0] - reverse[-1]) ** 2
-    scratch = np.empty_like(left)
+    costs, alive, scratch = np.full(n_pairs, np.inf), np.arange(n_pairs), np.empty_like(left)
+    first_row = first_column = 0
     for diagonal in range(1, 2 * length - 1):
-        low, high, shift = max(0, diagonal - length + 1), min(diagonal + 1, length), length - 1 - diagonal
+        low, high = max(first_row, diagonal - length + 1), min(diagonal - first_column + 1, length)
         above, beside, corner = previous[low:high], previous[low + 1 : high + 1], before[low:high]
         cells = np.minimum(above, beside, out=current[low + 1 : high + 1])
         if moves is not None:
             np.less_equal(corner, cells, out=moves[0, diagonal, low:high])
             np.less_equal(above, beside, out=moves[1, diagonal, low:high])
         np.minimum(cells, corner, out=cells)
+        shift = length - 1 - diagonal
         step = np.subtract(left[low:high], reverse[shift + low : shift + high], out=scratch[: high - low])
         cells += np.square(step, out=step)
         before, previous, current = previous, current, before
-    return previous[length]
-
-
-def pair_costs(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """The cost of ``left[left_rows[p]]`` against ``right[right_rows[p]]`` for every ``p``."""
+        if allowed is None or diagonal % _PRUNING_STRIDE or diagonal == 2 * length - 2:
+            continue
+
+        # Every path crosses one of any two successive anti-diagonals.
+        lowest = np.minimum(before[low : high + 1], previous[low : high + 1])
+        live = lowest <= allowed[length - 2 - diagonal // 2, alive]
+        rows, hopeful = low - 1 + np.flatnonzero(live.any(axis=1)), live.any(axis=0)
+        if not len(rows):
+            return costs
+        first_row, first_column = max(first_row, rows[0]), max(first_column, diagonal - 1 - rows[-1])
+        for table in (before, previous, current):
+            table[: first_row + 1] = table[diagonal - first_column + 2 :] = np.inf
+        current[:] = np.inf
+        if moves is None and hopeful.mean() < 0.75:
+            tables = (table.compress(hopeful, axis=1) for table in (left, reverse, before, previous, current, scratch))
+            alive, (left, reverse, before, previous, current, scratch) = alive[hopeful], tables
+    costs[alive] = previous[length]
+    return costs if limits is None else np.where(costs <= limits, costs, np.inf)
+
+
+def _remaining_floors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row ``k`` bounds from below what each pair's path costs in the last ``k + 1`` rows and columns of its table."""
+    ours, theirs = np.ascontiguousarray(left.T[::-1]), np.ascontiguousarray(right.T[::-1])
+    our_gap = ours - ours.clip(np.minimum.accumulate(theirs), np.maximum.accumulate(theirs))
+    their_gap = theirs - theirs.clip(np.minimum.accumulate(ours), np.maximum.accumulate(ours))
+    return np.minimum(our_gap**2, their_gap**2).cumsum(axis=0)
+
+
+def pair_costs(
+    left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, limits: np.ndarray | None = None
+) -> np.ndarray:
+    """The cost of ``left[left_rows[p]]`` against ``right[right_rows[p]]``; infinity if it exceeds ``limits[p]``."""
     costs = np.empty(len(left_rows))
-    for chunk in _chunks(len(costs), _CACHED_CELLS // left.shape[1]):
-        costs[chunk] = _warp(left[left_rows[chunk]], right[right_rows[chunk]])
+    # Most pairs with a limit are soon abandoned, so more of them start together.
+    for chunk in _chunks(len(costs), _CACHED_CELLS * (1 if limits is None else 8) // left.shape[1]):
+        own_limits = None if limits is None else limits[chunk]
+        costs[chunk] = _warp(left[left_rows[chunk]], right[right_rows[chunk]], own_limits)
     return costs
 
 
@@ -69,38 +113,44 @@ def cost_floors(series: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return floors
 
 
-def contending_costs(series: np.ndarray, centroids: np.ndarray, contests: np.ndarray, margin: float) -> np.ndarray:
+def contending_costs(
+    series: np.ndarray, centroids: np.ndarray, contests: np.ndarray, margin: float, favourites: np.ndarray | None = None
+) -> np.ndarray:
     """The cost of every series (rows) against the centroids that might be its nearest; else infinity.
 
-    Centroids compete with those that have the same number in ``contests``. One is skipped only if its
-    distance is sure to exceed the least by more than ``margin``.
+    Centroids compete with those that have the same number in ``contests``. A series is first warped onto its
+    favourite in each contest, by default the centroid with the least floor. Any other is skipped, or abandoned on the
+    way, once its distance is sure to exceed the favourite's by more than ``margin``.
     """
     floors = cost_floors(series, centroids)
     costs = np.full(floors.shape, np.inf)
     names, contest_of = np.unique(contests, return_inverse=True)
-    favourites = np.stack([np.where(contests == name, floors, np.inf).argmin(axis=1) for name in names], axis=1)
+    if favourites is None:
+        favourites = np.stack([np.where(contests == name, floors, np.inf).argmin(axis=1) for name in names], axis=1)
     rows, columns = np.repeat(np.arange(len(series)), len(names)), favourites.ravel()
     costs[rows, columns] = pair_costs(series, centroids, rows, columns)
-    to_beat = np.take_along_axis(costs, favourites, axis=1)[:, contest_of]
-    rows, columns = np.nonzero(np.isinf(costs) & (np.sqrt(floors) <= np.sqrt(to_beat) + margin))
-    costs[rows, columns] = pair_costs(series, centroids, rows, columns)
+    to_beat = np.empty(favourites.shape)
+    to_beat[rows, contest_of[columns]] = (np.sqrt(costs[rows, columns]) + margin) ** 2 * (1 + _ROUNDING)
+    rows, columns = np.nonzero(np.isinf(costs) & (floors <= to_beat[:, contest_of]))
+    costs[rows, columns] = pair_costs(series, centroids, rows, columns, to_beat[rows, contest_of[columns]])
     return costs
 
 
 def aligned_totals(
     series: np.ndarray, centroids: np.ndarray, series_rows: np.ndarray, centroid_rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Warp series onto their centroids; sum and count the values that meet each centroid position.
 
-    Their ratio is the next step of DTW barycentre averaging (Petitjean et al., 2011).
+    Their ratio is the next step of DTW barycentre averaging (Petitjean et al., 2011). The cost of each pair comes
+    third.
     """
     length = series.shape[1]
-    sums, counts = np.zeros(centroids.size), np.zeros(centroids.size)
+    sums, counts, costs = np.zeros(centroids.size), np.zeros(centroids.size), np.empty(len(series_rows))
     size = max(1, min(len(series_rows), _CACHED_CELLS // length, _REMEMBERED_CELLS // length**2))
     moves = np.empty((2, 2 * length - 1, length, size), dtype=bool)
     for chunk in _chunks(len(series_rows), size):
         members, owners = series[series_rows[chunk]], centroid_rows[chunk]
-        _warp(members, centroids[owners], moves[..., : len(members)])
+        costs[chunk] = _warp(members, centroids[owners], moves=moves[..., : len(members)])
         pair = np.arange(len(members))
         i = j = np.full(len(members), length - 1)
         slots, values = [], []
@@ -113,4 +163,4 @@ def aligned_totals(
             i, j = i - (from_corner | from_above), j - (from_corner | ~from_above)
         sums += np.bincount(np.concatenate(slots), np.concatenate(values), centroids.size)
         counts += np.bincount(np.concatenate(slots), minlength=centroids.size)
-    return sums.reshape(centroids.shape), counts.reshape(centroids.shape)
+    return sums.reshape(centroids.shape), counts.reshape(centroids.shape), costs

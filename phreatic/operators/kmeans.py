@@ -5,6 +5,7 @@ centroid. All k share each pass, and only centroids and a fixed number of seed c
 collected.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.frames import empty_frame, materialize
+from phreatic.frames import empty_frame, materialize, spread_count
 from phreatic.kernels.arrays import from_vectors, to_matrix
 from phreatic.kernels.dtw import aligned_totals, contending_costs, pair_costs
 from phreatic.kernels.euclid import squared_distances
@@ -27,6 +28,8 @@ _TIE_WEIGHT = 1e-20
 _MIN_CANDIDATES = 32
 # All averaging steps but the last go this many times the way to the average. Any factor under 2 lowers the cost.
 _STRIDE = 1.5
+# At most so many partial sums meet in one place, be it a task or the driver.
+_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -45,10 +48,18 @@ class KMeansModels:
         """The k that each row of ``stacked`` belongs to."""
         return np.repeat(list(self.centroids), [len(rows) for rows in self.centroids.values()])
 
-    def nearest(self, series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per series (rows) and model (columns), the nearest row of ``stacked`` and its cost."""
+    @property
+    def first_rows(self) -> np.ndarray:
+        """The row of ``stacked`` at which each model begins."""
+        return np.cumsum([0, *map(len, self.centroids.values())])[:-1]
+
+    def nearest(self, series: np.ndarray, guesses: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Per series (rows) and model (columns), the nearest row of ``stacked`` and its cost.
+
+        Good ``guesses`` at those rows let most others be abandoned early, and no guess changes the answer.
+        """
         stacked, owners = self.stacked, self.owners
-        costs = contending_costs(series, stacked, owners, margin=1e-6)
+        costs = contending_costs(series, stacked, owners, 1e-6, guesses)
         ranking = costs + _TIE_WEIGHT * squared_distances(series, stacked)
         winners = np.stack([np.where(owners == k, ranking, np.inf).argmin(axis=1) for k in self.centroids], axis=1)
         return winners, np.take_along_axis(costs, winners, axis=1)
@@ -72,9 +83,9 @@ def refine_centroids(
     further step promises less than the share ``tolerance`` of the cost. A model has settled when new labels call
     for no step at all. A centroid that loses all its members is replaced by one of the ``candidates``.
     """
-    running, best = seeds, dict(seeds.centroids)
+    running, best, members, labelled_by = seeds, dict(seeds.centroids), shapes.vectors, None
     for _ in range(max_iterations):
-        members = materialize(_with_nearest(shapes, running))
+        members, labelled_by = materialize(_relabel(members, labelled_by, running)), running
         steps = _averaging_steps(members, running, running)
         whole = {k: rows for k, rows in running.centroids.items() if steps[k].has_members.all()}
         following = {
@@ -89,7 +100,7 @@ def refine_centroids(
         if not following:
             return KMeansModels(best)
         running = KMeansModels(following)
-    steps = _averaging_steps(_with_nearest(shapes, running), running, running)
+    steps = _averaging_steps(_relabel(members, labelled_by, running), running, running)
     return KMeansModels(best | {k: rows for k, rows in running.centroids.items() if steps[k].has_members.all()})
 
 
@@ -129,25 +140,40 @@ def _snap(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_over_series(series: DataFrame, statistics: Callable[..., np.ndarray]) -> np.ndarray:
-    """The flattened sum of ``statistics``, which takes each column as a matrix, over all batches; added up by Spark."""
+    """The flattened sum of ``statistics``, which takes each column as a matrix, over all batches, by a tree."""
+
+    def sum_partitions(frame: DataFrame, addend: Callable[..., np.ndarray]) -> DataFrame:
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(addend(*map(to_matrix, batch.columns)) for batch in batches)
+            if np.ndim(total):
+                yield pa.record_batch({"total": from_vectors([np.ravel(total)])})
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((statistics(*map(to_matrix, batch.columns)) for batch in batches), 0.0))
-        yield pa.record_batch({"slot": np.arange(total.size), "total": total})
+        return frame.mapInArrow(sum_partition, "total array<double>")
 
-    partials = series.mapInArrow(sum_partition, "slot bigint, total double")
-    return partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")["total"].to_numpy()
+    partials, n_partials = sum_partitions(series, statistics), spread_count(series.sparkSession)
+    while n_partials > _FAN_IN:
+        n_partials = math.ceil(n_partials / _FAN_IN)
+        partials = sum_partitions(partials.repartition(n_partials), lambda totals: totals.sum(axis=0))
+    return to_matrix(partials.toArrow()["total"]).sum(axis=0)
 
 
-def _with_nearest(shapes: Shapes, models: KMeansModels) -> DataFrame:
-    """Each series' ``z`` and its ``labels``: per model, the number of its nearest centroid in that model."""
-    first_rows = np.cumsum([0, *map(len, models.centroids.values())])[:-1]
+def _relabel(members: DataFrame, labelled_by: KMeansModels | None, models: KMeansModels) -> DataFrame:
+    """Each series' ``z`` and its ``labels``: per model, the number of its nearest centroid in that model.
+
+    The centroid that a series had before is tried first. It mostly wins again, so its cost bounds all others tightly.
+    """
 
     @F.arrow_udf("array<bigint>")
-    def labels(z: pa.Array) -> pa.Array:
-        return pa.array((models.nearest(to_matrix(z))[0] - first_rows).tolist())
+    def labels(z: pa.Array, earlier: pa.Array) -> pa.Array:
+        guesses = labelled_by and _centroid_rows(to_matrix(earlier), labelled_by, models)
+        return pa.array((models.nearest(to_matrix(z), guesses)[0] - models.first_rows).tolist())
+
+    return members.select("z", labels("z", "labels" if labelled_by else F.lit(0)).alias("labels"))
+
 
-    return shapes.vectors.select("z", labels("z").alias("labels"))
+def _centroid_rows(labels: np.ndarray, labelled_by: KMeansModels, models: KMeansModels) -> np.ndarray:
+    """The rows of ``models.stacked`` that stand for the ``labels`` which an earlier state of these models gave."""
+    return labels[:, [list(labelled_by.centroids).index(k) for k in models.centroids]] + models.first_rows
 
 
 @dataclass(frozen=True)
@@ -164,13 +190,12 @@ class _Step:
 def _averaging_steps(members: DataFrame, labelled_by: KMeansModels, models: KMeansModels) -> dict[int, _Step]:
     """One pass of barycentre averaging for each of ``models``, over the members that ``labelled_by`` gave them."""
     stacked, owners = models.stacked, models.owners
-    columns = [list(labelled_by.centroids).index(k) for k in models.centroids]
-    first_rows = np.cumsum([0, *map(len, models.centroids.values())])[:-1]
 
     def statistics(series: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        rows, centroid_rows = np.arange(len(series)).repeat(len(columns)), (labels[:, columns] + first_rows).ravel()
-        costs = np.bincount(centroid_rows, _snap(pair_costs(series, stacked, rows, centroid_rows)), len(stacked))
-        return np.column_stack([costs, *aligned_totals(_snap(series), stacked, rows, centroid_rows)])
+        centroid_rows = _centroid_rows(labels, labelled_by, models).ravel()
+        rows = np.arange(len(series)).repeat(len(models.centroids))
+        sums, counts, costs = aligned_totals(_snap(series), stacked, rows, centroid_rows)
+        return np.column_stack([np.bincount(centroid_rows, _snap(costs), len(stacked)), sums, counts])
 
     totals = _sum_over_series(members, statistics).reshape(len(stacked), -1)
     sums, counts = np.hsplit(totals[:, 1:], 2)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from phreatic.frames import materialize, spread
 from phreatic.kernels.arrays import to_matrix
-from phreatic.kernels.dtw import aligned_totals, contending_costs, pair_costs
+from phreatic.kernels.dtw import aligned_totals, contending_costs
 from phreatic.operators.shapes import Shapes
-from phreatic.operators.tiling import every_part, map_tiles, part_of
+from phreatic.operators.tiling import every_part, map_tiles, part_of, split_crowds
 
 # Distances closer than this are a tie.
 _TIE = 1e-9
 _PART_ROWS = 256
+# So many members of a group learn its size under one join key.
+_SIZING_ROWS = 16_384
 _WARPED_SCHEMA = "group string, position bigint, size bigint, cost double, total double, weight double"
 
 
@@ -83,7 +85,8 @@ def barycenters(
     members = _members(shapes, labels, label)
     means = materialize(_means(members, label))
     n_parts = F.ceil(F.col("size") / part_rows)
-    sized = members.join(means.select(label, "size"), label)
+    members, sizes = split_crowds(members, means.select(label, "size"), label, shapes.key, _SIZING_ROWS)
+    sized = members.join(sizes, [label, "_part"])
     parts = materialize(sized.select(F.col(label).alias("group"), part_of(shapes.key, n_parts).alias("part"), "z"))
 
     def improve(centroids: DataFrame) -> DataFrame:
@@ -115,13 +118,13 @@ def _warp_part(members: pa.Table, own: pa.Table) -> pa.Table:
     centroid = to_matrix(own["centroid"])
     series = to_matrix(members["z"]) if members.num_rows else centroid[:0]
     rows, length = np.arange(len(series)), centroid.shape[1]
-    sums, counts = aligned_totals(series, centroid, rows, np.zeros_like(rows))
+    sums, counts, costs = aligned_totals(series, centroid, rows, np.zeros_like(rows))
     return pa.table(
         {
             "group": pa.repeat(own.column(0)[0], length),
             "position": np.arange(length),
             "size": np.full(length, len(series)),
-            "cost": np.full(length, pair_costs(series, centroid, rows, np.zeros_like(rows)).sum()),
+            "cost": np.full(length, costs.sum()),
             "total": sums[0],
             "weight": counts[0],
         }

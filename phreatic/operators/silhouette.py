@@ -1,6 +1,7 @@
 """How well labellings agree with the shapes of the series, and choosing the number of clusters."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,20 +9,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phreatic.frames import materialize
+from phreatic.frames import materialize, spread_count
 from phreatic.kernels.arrays import to_matrix
 from phreatic.kernels.euclid import squared_distances
 from phreatic.operators.shapes import Shapes
-from phreatic.operators.tiling import map_own_tiles, map_tiles
+from phreatic.operators.tiling import map_own_tiles, map_tiles, part_of, split_crowds
 
 # With this many landmarks per group, a mean distance is off by about one percent.
 LANDMARKS = 1000
 
-_TILE_ROWS = 2048
+# One side of a tile holds at most so many numbers, counting its vectors and a sum for each group.
+_SIDE_CELLS = 1 << 22
+# But never fewer rows than this, which also bounds the groups that they can meet.
+_LEAST_TILE_ROWS = 2048
+# Distances are computed for so many rows and columns at a time, which stay in the processor's cache.
+_STRIP_ROWS = 384
+_DRAW_PARTS = 64
 
 
 def silhouettes(
-    shapes: Shapes, labels: DataFrame, landmarks: int | None = None, tile_rows: int = _TILE_ROWS
+    shapes: Shapes, labels: DataFrame, landmarks: int | None = None, tile_rows: int | None = None
 ) -> DataFrame:
     """The Euclidean silhouette of every series under every labelling that has two or more groups.
 
@@ -29,18 +36,67 @@ def silhouettes(
     ``own_distance``, the mean distance to the rest of its group (null if alone), ``other_distance``,
     that to the nearest other group, and ``silhouette``.
 
-    Exact means need every distance: each is computed once, for both series and all labellings, and the work
-    grows with the square of the series. With ``landmarks``, at most that many members stand for each
-    group, which is linear and still exact for groups no larger than that.
+    Exact means need every distance. Series that are equal and labelled alike count as one with a weight. Each
+    remaining distance is computed once, for both series and all labellings, so the work grows with the square of the
+    distinct series. With ``landmarks``, at most that many members stand for each group, which is linear and still
+    exact for groups no larger than that. ``tile_rows`` overrides the size of the tiles and changes no result.
     """
-    key = shapes.key
+    series = materialize(_with_profiles(shapes, labels, landmarks))
+    scored = _profile_silhouettes(series, landmarks is None, tile_rows).drop("weight")
+    members, scored = split_crowds(series.select(shapes.key, "profile"), scored, "profile", shapes.key, 4096)
+    return members.join(scored, ["profile", "_part"]).drop("profile", "_part")
+
+
+def _with_profiles(shapes: Shapes, labels: DataFrame, landmarks: int | None) -> DataFrame:
+    """Each series' ``z``, its ``groups``, those that it ``stands_for``, and as ``profile`` a digest of the three."""
+    key, group = shapes.key, F.struct("labelling", "label")
     members = labels.select(key, "labelling", "label")
-    is_own, own, other = F.col("group") == F.col("label"), F.col("own_distance"), F.col("other_distance")
+    if landmarks is None:
+        listed = members.groupBy(key).agg(F.sort_array(F.collect_list(group)).alias("groups"))
+        listed = listed.withColumn("stands_for", F.col("groups"))
+    else:
+        drawn = _draw(members.join(shapes.vectors, key, "left_semi"), key, landmarks)
+        both = members.withColumn("drawn", F.lit(False)).union(drawn.withColumn("drawn", F.lit(True)))
+        lists = [F.sort_array(F.collect_list(F.when(F.col("drawn") == side, group))) for side in (False, True)]
+        listed = both.groupBy(key).agg(*lists).toDF(key, "groups", "stands_for")
+    halves = [F.xxhash64(F.lit(half), "z", "groups", F.size("groups"), "stands_for") for half in range(2)]
+    return shapes.vectors.join(listed, key).withColumn("profile", F.concat_ws(":", *map(F.hex, halves)))
+
+
+def _draw(members: DataFrame, key: str, count: int) -> DataFrame:
+    """The ``count`` members of each group with the least hashes. A large group is thinned out in parts first."""
+    for part in (part_of(key, _DRAW_PARTS), F.lit(0)):
+        by_hash = Window.partitionBy("labelling", "label", part).orderBy(F.xxhash64(key, F.lit(1)), key)
+        members = members.withColumn("draw", F.row_number().over(by_hash)).where(F.col("draw") <= count).drop("draw")
+    return members
+
+
+def _profile_silhouettes(series: DataFrame, is_exact: bool, tile_rows: int | None) -> DataFrame:
+    """``silhouettes`` with one row per ``profile`` and labelling, and the number of its series as ``weight``."""
+    profiles = materialize(series.groupBy("profile", "z", "groups", "stands_for").agg(F.count("*").alias("weight")))
+    is_member, once = F.size("stands_for") > 0, F.col("pos") == 0
+    sizes = F.count_if(once), F.count_if(once & is_member), F.max(F.size("z")), F.approx_count_distinct("col")
+    count, n_members, length, n_groups = profiles.select("z", "stands_for", F.posexplode("groups")).agg(*sizes).first()
+    tile_rows = tile_rows or _tile_rows(count, (length or 1) + n_groups, spread_count(series.sparkSession))
+
+    group = profiles.schema["groups"].dataType.elementType.simpleString()
+    sums = f"struct<group: {group}, own: boolean, total: double, size: double>"
+    schema = f"profile string, weight bigint, sums array<{sums}>"
+    if is_exact:
+        tiles = map_own_tiles(profiles, "profile", math.ceil(count / tile_rows), _sum_both_ways, schema)
+    else:
+        parts = math.ceil(count / tile_rows), math.ceil(n_members / tile_rows)
+        tiles = map_tiles(profiles, profiles.where(is_member), "profile", "profile", parts, _sum_one_way, schema)
+
+    is_own, own, other = F.col("own"), F.col("own_distance"), F.col("other_distance")
     return (
-        _mean_distances(shapes, members, landmarks, tile_rows)
-        .join(members, [key, "labelling"])
-        .groupBy(key, "labelling", "label")
+        tiles.repartition("profile")
+        .select("profile", "weight", F.inline("sums"))
+        .groupBy("profile", "weight", "group.labelling", "group.label", is_own)
+        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
+        .groupBy("profile", "weight", "labelling")
         .agg(
+            F.min(F.when(is_own, F.col("label"))).alias("label"),
             F.min(F.when(is_own, F.col("mean"))).alias("own_distance"),
             F.min(F.when(~is_own, F.col("mean"))).alias("other_distance"),
         )
@@ -49,79 +105,85 @@ def silhouettes(
     )
 
 
-def _mean_distances(shapes: Shapes, members: DataFrame, landmarks: int | None, tile_rows: int) -> DataFrame:
-    """Each series' ``mean`` distance to the other members, or landmarks, of each ``group`` of each labelling."""
-    key, n_parts, types = shapes.key, math.ceil(shapes.count / tile_rows), dict(members.dtypes)
-    sums = f"struct<labelling: {types['labelling']}, group: {types['label']}, total: double, size: double>"
-    schema = f"series string, sums array<{sums}>"
-
-    def with_groups(labelled: DataFrame) -> DataFrame:
-        groups = labelled.groupBy(key).agg(F.collect_list(F.struct("labelling", "label")).alias("groups"))
-        return shapes.vectors.join(groups, key).toDF("series", "z", "groups")
-
-    if landmarks is None:
-        tiles = map_own_tiles(with_groups(members), "series", n_parts, _sum_both_ways, schema)
-    else:
-        draw = F.row_number().over(Window.partitionBy("labelling", "label").orderBy(F.xxhash64(key, F.lit(1)), key))
-        present = members.join(shapes.vectors, key, "left_semi")
-        drawn = materialize(with_groups(present.withColumn("draw", draw).where(F.col("draw") <= landmarks)))
-        parts = (n_parts, math.ceil(drawn.count() / tile_rows))
-        tiles = map_tiles(shapes.vectors.toDF("series", "z"), drawn, "series", "series", parts, _sum_one_way, schema)
-    return (
-        tiles.repartition("series")
-        .select(F.col("series").alias(key), F.inline("sums"))
-        .groupBy(key, "labelling", "group")
-        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
-    )
-
-
-def _distances(ours: pa.Table, theirs: pa.Table) -> np.ndarray:
-    return np.sqrt(squared_distances(to_matrix(ours["z"]), to_matrix(theirs["z"])))
+def _tile_rows(count: int, cells_per_row: int, n_tasks: int) -> int:
+    """A vector is shuffled once per row of tiles, so tiles are as large as memory and busy tasks allow."""
+    return max(_LEAST_TILE_ROWS, min(_SIDE_CELLS // cells_per_row, math.ceil(count / math.sqrt(8 * n_tasks))))
 
 
 def _sum_one_way(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-    return _sum_distances(ours, theirs, _distances(ours, theirs))
+    members = _Members(theirs)
+    return members.report(ours, _distance_totals(ours, theirs, None, members.weights)[0])
 
 
 def _sum_both_ways(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-    distances = _distances(ours, theirs)
-    sums = _sum_distances(ours, theirs, distances)
-    return sums if ours is theirs else pa.concat_tables([sums, _sum_distances(theirs, ours, distances.T)])
-
-
-def _sum_distances(series: pa.Table, members: pa.Table, distances: np.ndarray) -> pa.Table:
-    """One row per series of a tile, with the ``total`` distance to the ``size`` other members of each group."""
-    listed = members["groups"].combine_chunks()
-    memberships = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
-    groups = memberships.group_by(["labelling", "label"], use_threads=False).aggregate([("row", "list")])
-    member_rows = groups["row_list"].combine_chunks()
-
-    # One row per member, and a last one of zeros for the series that are not members of this tile.
-    belongs = np.zeros((members.num_rows + 1, groups.num_rows))
-    belongs[member_rows.flatten(), member_rows.value_parent_indices()] = 1
-    own_rows = pc.index_in(series["series"], members["series"]).fill_null(members.num_rows).to_numpy()
-
-    columns = np.tile(np.arange(groups.num_rows), series.num_rows)
-    sums = pa.record_batch(
-        {
-            "labelling": groups["labelling"].combine_chunks().take(columns),
-            "group": groups["label"].combine_chunks().take(columns),
-            "total": (distances @ belongs[:-1]).ravel(),
-            "size": (belongs.sum(axis=0) - belongs[own_rows]).ravel(),
+    if ours is theirs:
+        return _sum_one_way(ours, theirs)
+    our_members, their_members = _Members(ours), _Members(theirs)
+    forth, back = _distance_totals(ours, theirs, our_members.weights, their_members.weights)
+    return pa.concat_tables([their_members.report(ours, forth), our_members.report(theirs, back)])
+
+
+def _distance_totals(
+    ours: pa.Table, theirs: pa.Table, our_weights: np.ndarray | None, their_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The distances of a tile times ``their_weights`` and, transposed, times ``our_weights``; a strip at a time."""
+    left, right = to_matrix(ours["z"]), to_matrix(theirs["z"])
+    forth = np.zeros((len(left), their_weights.shape[1]))
+    back = None if our_weights is None else np.zeros((len(right), our_weights.shape[1]))
+    for top, first in product(range(0, len(left), _STRIP_ROWS), range(0, len(right), _STRIP_ROWS)):
+        rows, columns = slice(top, top + _STRIP_ROWS), slice(first, first + _STRIP_ROWS)
+        distances = np.sqrt(squared_distances(left[rows], right[columns]))
+        forth[rows] += distances @ their_weights[columns]
+        if back is not None:
+            back[columns] += distances.T @ our_weights[rows]
+    return forth, back
+
+
+class _Members:
+    """The ``groups`` that one side of a tile stands for, and the ``weights`` of each of its profiles in each group."""
+
+    def __init__(self, profiles: pa.Table):
+        listed = profiles["stands_for"].combine_chunks()
+        self._profiles = profiles["profile"]
+        self.groups = pa.Table.from_struct_array(listed.flatten()).group_by(["labelling", "label"]).aggregate([])
+        self.weights = self._holds(listed) * profiles["weight"].to_numpy()[:, None].astype(float)
+
+    def report(self, series: pa.Table, totals: np.ndarray) -> pa.Table:
+        """Per profile and group: whether it is its ``own``, and the ``total`` distance to ``size`` other members."""
+        sizes = np.tile(self.weights.sum(axis=0), (series.num_rows, 1))
+        places = pc.index_in(series["profile"], self._profiles).fill_null(-1).to_numpy()
+        sizes[places >= 0] -= self.weights[places[places >= 0]] > 0
+        groups = self.groups.to_struct_array().combine_chunks()
+        fields = {
+            "group": groups.take(np.tile(np.arange(len(groups)), series.num_rows)),
+            "own": self._holds(series["groups"].combine_chunks()).ravel(),
+            "total": totals.ravel(),
+            "size": sizes.ravel(),
         }
-    )
-    bounds = np.arange(series.num_rows + 1) * groups.num_rows
-    return pa.table({"series": series["series"], "sums": pa.ListArray.from_arrays(bounds, sums.to_struct_array())})
+        bounds = np.arange(series.num_rows + 1) * len(groups)
+        sums = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+        return pa.Table.from_batches(series.select(["profile", "weight"]).append_column("sums", sums).to_batches(1024))
+
+    def _holds(self, listed: pa.ListArray) -> np.ndarray:
+        """Whether each list holds each of the ``groups``."""
+        entries = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
+        numbered = self.groups.append_column("column", pa.array(np.arange(self.groups.num_rows)))
+        found = entries.join(numbered, ["labelling", "label"], join_type="inner", use_threads=False)
+        holds = np.zeros((len(listed), self.groups.num_rows), bool)
+        holds[found["row"].to_numpy(), found["column"].to_numpy()] = True
+        return holds
 
 
 def score_cluster_counts(shapes: Shapes, assignments: DataFrame) -> DataFrame:
     """One row per ``k`` of ``assign_clusters`` with its ``inertia`` and exact ``silhouette``, ranked by ``rank_ks``."""
     labels = assignments.select(shapes.key, F.col("k").alias("labelling"), F.col("cluster").alias("label"))
-    measures = silhouettes(shapes, labels).select(F.col("labelling").alias("k"), "silhouette")
+    profiles = _profile_silhouettes(_with_profiles(shapes, labels, None), True, None)
+    measures = profiles.select(F.col("labelling").alias("k"), "weight", "silhouette")
+    mean = F.zeroifnull(F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight"))
     quality = (
         measures.unionByName(assignments.select("k", "distance"), allowMissingColumns=True)
         .groupBy("k")
-        .agg(F.avg(F.pow("distance", 2)).alias("inertia"), F.zeroifnull(F.avg("silhouette")).alias("silhouette"))
+        .agg(F.avg(F.pow("distance", 2)).alias("inertia"), mean.alias("silhouette"))
     )
     return materialize(rank_ks(quality))
 

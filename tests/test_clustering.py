@@ -15,6 +15,7 @@ from phreatic.operators.prototypes import barycenters, nearest_centroids
 from phreatic.operators.series import to_series
 from phreatic.operators.shapes import Shapes, standardise
 from phreatic.operators.silhouette import rank_ks, silhouettes
+from phreatic.operators.tiling import map_own_tiles
 from phreatic.plans.wells import WellBranch
 from phreatic.queries import clusters
 from phreatic.queries.clusters_sql import SERIES_VECTORS, SILHOUETTE_BY_SYSTEM
@@ -103,6 +104,13 @@ def test_planted_groups_are_recovered_whatever_the_partitioning(spark):
     }
 
 
+def test_sums_over_many_partitions_are_added_up_in_a_tree(spark, monkeypatch):
+    shapes = shapes_of(spark, planted(4, length=6), 8)
+    direct = fit_kmeans(shapes, [2], seed=42)
+    monkeypatch.setattr("phreatic.operators.kmeans._FAN_IN", 3)
+    np.testing.assert_array_equal(fit_kmeans(shapes, [2], seed=42).stacked, direct.stacked)
+
+
 def test_there_are_no_more_clusters_than_distinct_series(spark):
     series = {f"flat {number}": [0.0] * 4 for number in range(100)} | {"peak a": [0, 1, 0, 0], "peak b": [0, 0, 1, 0]}
     shapes = shapes_of(spark, series)
@@ -143,7 +151,7 @@ def test_further_averaging_barely_improves_the_centroids(spark, data_dir, vector
     centroids = np.array([centroid for _, centroid in sorted({row.cluster: row.centroid for row in rows}.items())])
     returned = pair_costs(series, centroids, *pairs).sum()
     for _ in range(10):
-        centroids = np.divide(*aligned_totals(series, centroids, *pairs))
+        centroids = np.divide(*aligned_totals(series, centroids, *pairs)[:2])
     assert pair_costs(series, centroids, *pairs).sum() > 0.98 * returned
 
 
@@ -278,6 +286,23 @@ def test_silhouettes_are_exact_across_tiles_and_labellings(spark):
     assert_same_rows(found.select("id", "labelling", "silhouette"), expected)
 
 
+def test_equal_series_meet_their_tiles_as_one(spark, monkeypatch):
+    series = planted(5) | {f"stuck {number}": [0.0] * 24 for number in range(400)}
+    labels = ["fs"[number % 7 > 0] if name.startswith("stuck") else name[0] for number, name in enumerate(series)]
+    rows = frame(spark, "id string, labelling int, label string", zip(series, [0] * len(series), labels))
+    n_tiled = []
+
+    def counting_tiles(profiles, *arguments):
+        n_tiled.append(profiles.count())
+        return map_own_tiles(profiles, *arguments)
+
+    monkeypatch.setattr("phreatic.operators.silhouette.map_own_tiles", counting_tiles)
+    monkeypatch.setattr("phreatic.operators.silhouette._STRIP_ROWS", 3)
+    found = silhouettes(shapes_of(spark, series), rows, tile_rows=8).select("id", "label", "silhouette")
+    assert_same_rows(found, zip(series, labels, silhouette_values(list(series.values()), labels)))
+    assert n_tiled == [22]
+
+
 def test_landmarks_estimate_the_mean_silhouette(spark):
     series = planted(150)
     labels = [name[0] for name in series]
