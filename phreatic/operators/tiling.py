@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from phreatic.frames import materialize, spread, stash
+from phreatic.frames import materialize, spread
 
 _TILE = ["_tile_row", "_tile_column"]
 # At most so many keys are split, which bounds a broadcast. Any other holds at most one in so many rows.
@@ -58,20 +58,26 @@ def tiled_join(
 
     The rows of a key are split on both sides into parts of about ``tile`` rows, and every left part
     meets every right part under a join key of its own. Uncrowded keys have one part and are not copied.
-    The tiles are sized once, from the keys alone. Bulky columns of the right side are best left out and
-    given as expressions in ``unpack``, which are computed after the rows have reached their tiles.
+    Crowds are counted from the keys alone and broadcast by their hash, so no row is shuffled before it has its tile.
+    Bulky columns of the right side are best left out and given as expressions in ``unpack``, which are computed
+    after the rows have reached their tiles. ``on`` has the same types on both sides.
     """
-    is_left, n_rows, n_columns = F.col("_is_left"), F.col("_rows"), F.col("_columns")
-    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    parts = keys.groupBy(on).agg(
+    key, is_left = F.xxhash64(*on), F.col("_is_left")
+    keys = left.select(key.alias("_key"), F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    loads = keys.groupBy("_key").agg(
         F.ceil(F.count_if(is_left) / tile[0]).alias("_rows"), F.ceil(F.count_if(~is_left) / tile[1]).alias("_columns")
     )
-    parts = stash(parts.where(n_rows * n_columns > 0))
-    left_tiles = _in_tiles(left.join(parts, on), part_of(left_id, n_rows), every_part(n_columns))
-    right_tiles = _in_tiles(right.join(parts, on), every_part(n_rows), part_of(right_id, n_columns))
-    right_tiles = spread(right_tiles.drop("_rows", "_columns"), *on, *_TILE).withColumns(dict(unpack or {}))
-    joined = spread(left_tiles, *on, *_TILE).join(right_tiles.hint("merge"), [*on, *_TILE])
-    return joined.drop("_rows", "_columns", *_TILE)
+    crowded = loads.where("_rows > 1 OR _columns > 1")
+    crowds = F.broadcast(crowded.orderBy(F.desc(F.col("_rows") + F.col("_columns")), "_key").limit(_CROWDED_KEYS))
+    n_rows, n_columns = (F.coalesce(name, F.lit(1)) for name in ("_rows", "_columns"))
+
+    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        matched = side.join(crowds, key == F.col("_key"), "left").where(n_rows * n_columns > 0)
+        return spread(_in_tiles(matched, row, column).drop(*crowds.columns), *on, *_TILE)
+
+    left_tiles = tiled(left, part_of(left_id, n_rows), every_part(n_columns))
+    right_tiles = tiled(right, every_part(n_rows), part_of(right_id, n_columns)).withColumns(dict(unpack or {}))
+    return left_tiles.join(right_tiles.hint("merge"), [*on, *_TILE]).drop(*_TILE)
 
 
 def fan_out(rows: DataFrame, receivers: DataFrame, on: str, receiver_id: str, part_rows: int = 256) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Grid searches against measuring every pair, on a network with crowds, strays and uneven calendars."""
+"""Grid and quadtree searches against measuring every pair, on a network with crowds, strays and uneven calendars."""
 
 import random
 
@@ -86,6 +86,26 @@ def test_wells_reach_a_lone_complete_station_without_meeting_those_between(spark
     assert sum(n_pairs) < 300 * 30
 
 
+def test_a_station_on_the_wells_spot_wins_whatever_it_misses(spark, tmp_path):
+    wells = [f"W{number}" for number in range(500)]
+    sites = [("meteo", str(km), km) for km in range(60)] + [("wells", well, 59) for well in wells]
+    folder = write_tables(
+        tmp_path,
+        station_catalog=[(at, *name, None, None, None, 5e5, 5e6 + 1e3 * km) for at, (*name, km) in enumerate(sites)],
+        well_days=[(well, day(at)) for well in wells for at in (0, 2)],
+        meteo_days=[(str(km), day(at), None, None, None, None if km else 1.0) for km in range(60) for at in (0, 1)],
+    )
+    assert_same_rows(spatial.best_station(spark, folder), [(well, "59", 0.0, 2, 2, 0.0) for well in wells])
+
+
+def test_the_best_stations_take_under_thirty_jobs(spark, scattered_dir):
+    context = spark.sparkContext
+    context.setJobGroup("matching", "")
+    spatial.best_station(spark, scattered_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("matching")) < 30
+
+
 def test_weather_is_attached_on_the_days_both_hold(spark):
     levels = to_series(panel(spark, early=[1], long=[1, 2, None, 4, 5], unassigned=[1, 2]), "id", ["value"])
     assignment = frame(spark, "well_id string, meteo_id string", [("early", "M"), ("long", "M")])
@@ -96,13 +116,16 @@ def test_weather_is_attached_on_the_days_both_hold(spark):
     )
 
 
-def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark):
+def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark, capsys):
     left = spark.range(60).select(F.greatest(F.col("id") - 55, F.lit(0)).alias("key"), F.col("id").alias("a"))
     right = left.toDF("key", "b")
     joined = tiled_join(left, right, ["key"], "a", "b", tile=(8, 8))
     assert_same_rows(joined, left.join(right, "key"))
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
+    joined.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(key" in line]
+    assert shuffles and all("_tile_row" in line for line in shuffles)
 
 
 def test_rows_are_copied_to_a_crowd_of_receivers_in_parts(spark):
