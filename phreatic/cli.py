@@ -8,17 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.frames import materialize
-from phreatic.plans.consolidation import (
-    consolidate_files,
-    publish_consolidated,
-    publish_staged,
-    run_consolidation,
-    with_found_variables,
-)
+from phreatic.plans.consolidation import consolidate_files, publish_consolidated, publish_staged, run_consolidation
 from phreatic.plans.end_to_end import EndToEnd
-from phreatic.plans.features import FeatureTables, export_wide, run_preparation
+from phreatic.plans.features import FeatureTables, run_preparation
 from phreatic.plans.ingestion import ingest_network, landed_days, landing_store
+from phreatic.plans.level_model import LevelSettings, train_and_predict
 from phreatic.plans.open_variables import prepare_from_files
+from phreatic.plans.station_files import export_workbooks, run_on_store
+from phreatic.plans.wide_export import export_wide
 from phreatic.session import build_session
 from phreatic.settings import IngestionSettings, PreparationSettings, UtmZone
 from phreatic.sources.catalogs import read_yaml_catalog, rejected_entries, usable_entries
@@ -53,7 +50,7 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
         kind = kind.measuring(options.variables) if kind == WEATHER else kind
         store = landing_store(spark, options.input, kind)
         if store.exists():
-            kind = with_found_variables(kind, store.read(), options.output) if kind.name == WEATHER.name else kind
+            kind = kind.opened() if kind.name == WEATHER.name else kind
             table = publish_consolidated(landed_days(store, kind), kind, options.output)
         else:
             table = run_consolidation(spark, kind, options.input, options.output)
@@ -96,6 +93,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _finish(job.run(), job.run_folder, options)
 
 
+def _run_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land the missing and expired stations as workbooks in a store, then consolidate all its workbooks."""
+    settings = _settings(IngestionSettings, options)
+    staged = run_on_store(_catalog(spark, options), _source(spark, options), options.output, settings)
+    print(f"staged: {staged.count()} rows")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each station's landed rows as a workbook of its own."""
+    feeds = [(kind, read_table(spark, options.input, kind.landed_table)) for kind in _kinds(options)]
+    print(f"{options.output}: {export_workbooks(feeds, options.output).count()} rows")
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit one level model to a folder's training table, and predict and score its test table."""
+    tables, settings = FeatureTables.read(spark, options.input), _settings(LevelSettings, options)
+    print(f"level_predictions: {train_and_predict(tables, options.output, settings).count()} rows")
+
+
 def _finish(tables: FeatureTables, folder: str, options: argparse.Namespace) -> None:
     if options.wide:
         export_wide(tables, folder)
@@ -164,9 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     prepare = add_command("prepare", _prepare, PreparationSettings)
     add_command("prepare-files", _prepare_files, PreparationSettings)
     run = add_command("run", _run, IngestionSettings, PreparationSettings)
-    for command in (ingest, consolidate):
+    run_store = add_command("run-store", _run_store, IngestionSettings)
+    export = add_command("export", _export)
+    add_command("train", _train, LevelSettings)
+    for command in (ingest, consolidate, export):
         command.add_argument("--station-type", choices=[kind.name for kind in KINDS], help="default: both")
-    for command in (ingest, run):
+    for command in (ingest, run, run_store):
         command.add_argument("--mirror", action="store_true", help="read the table source_workbooks, not the web")
     for command in (prepare, run):
         command.add_argument("--wide", action="store_true", help="also write one 0/1 column per indicator")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phreatic.functions.parsing import finite
+from phreatic.operators.sparse import daily_maps
 from phreatic.stations import StationKind
 
 # With more means per row than this, the generated aggregation code grows too large to run fast.
@@ -134,7 +135,10 @@ def station_profiles(rows: DataFrame, key: str, attributes: Sequence[str]) -> Da
 def consolidate(rows: DataFrame, kind: StationKind) -> DataFrame:
     """The panel of ``kind``'s measures, with the first day's attributes copied to all days."""
     panel = daily_panel(rows, kind.key, kind.measures)
-    return panel.join(station_profiles(rows, kind.key, kind.attributes), kind.key, "left").select(*kind.columns)
+    panel = panel.join(station_profiles(rows, kind.key, kind.attributes), kind.key, "left")
+    if kind.is_open:
+        panel = panel.join(daily_maps(rows, kind.key), [kind.key, "ds"], "left")
+    return panel.select(*kind.columns)
 
 
 def to_long(panel: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

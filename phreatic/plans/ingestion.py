@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from phreatic.frames import empty_frame, materialize
 from phreatic.operators.catalog import STATION, is_stale, stations_of, with_landing_age
-from phreatic.operators.panel import to_wide
 from phreatic.operators.sheets import VERDICT_SCHEMA, parse_weather_workbooks, parse_well_workbooks
+from phreatic.operators.sparse import gather
 from phreatic.operators.tiling import fan_out, part_of
 from phreatic.plans.downloading import join_answers
 from phreatic.settings import IngestionSettings
@@ -42,10 +42,10 @@ def landing_store(spark: SparkSession, folder: str, kind: StationKind) -> KeyedS
 
 
 def landed_days(store: KeyedStore, kind: StationKind, since_version: int = 0) -> DataFrame:
-    """The current rows of a ``landing_store`` with a column per measure, as consolidation takes them."""
+    """The current rows of a ``landing_store`` with the columns of ``kind``, as consolidation takes them."""
     rows = store.read_with_versions().where(F.col("version") >= since_version)
     if "variable" in rows.columns:
-        return to_wide(rows, [kind.key, "ds", *kind.attributes], kind.measures)
+        rows = gather(rows, [kind.key, "ds", *kind.attributes], kind.measures)
     return rows.select(*kind.columns)
 
 

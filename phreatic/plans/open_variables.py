@@ -1,25 +1,22 @@
 """Preparation from sources whose weather variables nobody has listed: raw sheets and per-station workbooks."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.frames import stash
 from phreatic.functions.calendar import split_label
-from phreatic.operators.panel import to_long, to_wide
 from phreatic.operators.readings import weather_days
 from phreatic.operators.series import to_days
+from phreatic.operators.sparse import gather
 from phreatic.operators.tiling import fan_out
-from phreatic.operators.variables import column_name, stored_variables, variable_name
-from phreatic.plans.consolidation import consolidate_files, publish_consolidated, publish_staged, with_found_variables
+from phreatic.plans.consolidation import consolidate_files, publish_consolidated, publish_staged
 from phreatic.plans.features import prepare_features, publish_split
 from phreatic.plans.weather import WeatherBranch
 from phreatic.plans.wells import WellBranch
 from phreatic.session import in_parallel
 from phreatic.settings import PreparationSettings
-from phreatic.sources.tables import table_path, write_table, write_tables
-from phreatic.stations import WEATHER, WELLS
+from phreatic.sources.tables import open_table, write_table, write_tables
+from phreatic.stations import OTHER_VARIABLES, WEATHER, WELLS
 
 
 def prepare_from_sheets(
@@ -30,24 +27,25 @@ def prepare_from_sheets(
     Returns one row per well, day and variable that has a training value at the well's station, with the prepared
     ``history`` on training days and the ``forecast`` on test days.
     """
-    values = stash(weather_days(readings).withColumn("variable", column_name(F.col("variable"))))
-    kind = with_found_variables(WEATHER.measuring(settings.variables), values, folder)
-    days = to_wide(values, ["meteo_id", "ds"], kind.measures).withColumn("system", F.lit(None).cast("string"))
-    weather_rows = publish_consolidated(days, kind, folder)
-    tables = prepare_features(catalog, well_rows, weather_rows, folder, replace(settings, variables=kind.measures))
-
-    def report(name: str) -> DataFrame:
-        return catalog.sparkSession.read.parquet(table_path(folder, name))
+    kind = settings.kinds[1]
+    days = stash(gather(weather_days(readings), ["meteo_id", "ds"], kind.measures))
+    weather_rows = publish_consolidated(days.withColumn("system", F.lit(None).cast("string")), kind, folder)
+    tables = prepare_features(catalog, well_rows, weather_rows, folder, settings)
 
-    trained = report("forecast_log").where("n_train > 0").groupBy("meteo_id")
-    stations = trained.agg(F.collect_set("variable").alias("_trained"))
-    wells = fan_out(stations, report("station_assignment").select("well_id", "meteo_id"), "meteo_id", "well_id")
+    # A map holds only what its station has, but a column is there for every station.
+    log, assignment = (open_table(days.sparkSession, folder, name) for name in ("forecast_log", "station_assignment"))
+    trained_column = F.when((F.col("n_train") > 0) & F.col("variable").isin(tables.variables), F.col("variable"))
+    stations = log.groupBy("meteo_id").agg(F.collect_set(trained_column).alias("_trained"))
+    wells = fan_out(stations, assignment.select("well_id", "meteo_id"), "meteo_id", "well_id")
     rows = tables.train.union(tables.test).join(wells.select("well_id", "_trained"), "well_id")
-    cells = to_long(rows, ["well_id", "ds", "split", "meteo_id", "level", "_trained"], kind.measures)
-    return cells.where(F.array_contains("_trained", F.col("variable"))).select(
+    columns = F.array(*[F.struct(F.lit(name).alias("key"), F.col(name).alias("value")) for name in tables.variables])
+    cells = F.filter(columns, lambda cell: F.array_contains("_trained", cell["key"]))
+    if OTHER_VARIABLES in rows.columns:
+        cells = F.concat(cells, F.map_entries(OTHER_VARIABLES))
+    return rows.select("*", F.inline(cells).alias("variable", "value")).select(
         "well_id",
         "ds",
-        variable_name(F.col("variable")).alias("variable"),
+        "variable",
         "split",
         "meteo_id",
         "level",
@@ -62,11 +60,8 @@ def prepare_from_files(files: DataFrame, folder: str, settings: PreparationSetti
     These stations have no catalog, so wells get no weather. Returns ``prepared_series``: per station, day and
     variable of its files, the ``observed`` daily mean, the prepared ``value`` and whether the day ``was_imputed``.
     """
-    is_weather, variable = F.col("station_type") == WEATHER.name, F.col("variable")
-    staged = consolidate_files(files, folder)
-    staged = staged.withColumn("variable", F.when(is_weather, column_name(variable)).otherwise(variable))
+    staged, is_weather = consolidate_files(files, folder), F.col("station_type") == WEATHER.name
     well_rows, weather_rows = publish_staged(staged, folder)
-    settings = replace(settings, variables=stored_variables(weather_rows, WEATHER.measures))
     wells, weather = WellBranch(well_rows, settings), WeatherBranch(weather_rows, settings)
     well_log, reports = in_parallel(files.sparkSession, wells.imputation_log, weather.reports)
     write_tables({"well_imputation_log": well_log, **reports}, folder)
@@ -75,7 +70,7 @@ def prepare_from_files(files: DataFrame, folder: str, settings: PreparationSetti
     delivered = staged.where(is_weather).select(F.col("station_id").alias("meteo_id"), "variable").distinct()
     observed = F.concat("observed", "held_out").alias("observed")
     unsmoothed = weather.imputed.select(*key, observed, F.col("values").alias("filled")).join(delivered, key)
-    weather_series = weather.series().join(unsmoothed, key).withColumn("variable", variable_name(variable))
+    weather_series = weather.series().join(unsmoothed, key)
 
     def days_of(series: DataFrame, station_type: str, station_id: str) -> DataFrame:
         arrays = {"observed": "observed", "value": "values", "filled": "filled"}

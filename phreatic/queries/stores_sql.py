@@ -72,3 +72,10 @@ SELECT 'wells' AS station_type, well_id AS station_id, ds, system, subsystem, {e
 UNION ALL BY NAME
 SELECT 'meteo' AS station_type, meteo_id AS station_id, ds, system, {each(FINITE)} FROM meteo_days
 """
+
+EXPORT_STATION_WORKBOOKS = f"""
+SELECT station_type, station_id, ds,
+       rank() OVER (PARTITION BY station_type, station_id ORDER BY ds NULLS LAST) AS day_pos,
+       {each("nullif(@, '') AS @", ["system", "subsystem"])}, {each("@", WELL_LEVELS)}, {each("@")}
+FROM ({STACK_STATION_FEEDS})
+"""

@@ -57,6 +57,9 @@ class PreparationSettings:
     Both ends of a window count, so training holds ``train_length + 1`` days ending on ``train_end``
     and the test window the ``horizon + 1`` days after it. Clustering takes time with the square of the
     dates that all wells share; if they share years, average them over ``segment_days`` first.
+
+    Every station gets a series of each of the ``variables``, and of any other only if it reports it. In the feature
+    tables the ``extra_columns`` most widespread others are columns too, and the rest share a map.
     """
 
     train_end: date
@@ -72,9 +75,10 @@ class PreparationSettings:
     seed: int = 42
     zone: UtmZone = UtmZone()
     variables: tuple[str, ...] = WEATHER_VARIABLES
+    extra_columns: int = 64
 
     def __post_init__(self) -> None:
-        for name in ("horizon", "train_length", "max_gap", "history_length"):
+        for name in ("horizon", "train_length", "max_gap", "history_length", "extra_columns"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
         if min(self.smoothing_window, self.segment_days) < 1:
@@ -86,8 +90,8 @@ class PreparationSettings:
 
     @property
     def kinds(self) -> tuple[StationKind, StationKind]:
-        """Wells, and weather stations that measure the ``variables``."""
-        return WELLS, WEATHER.measuring(self.variables)
+        """Wells, and weather stations that measure the ``variables`` and any others."""
+        return WELLS, WEATHER.measuring(self.variables).opened()
 
     @property
     def train_start(self) -> date:

@@ -11,6 +11,8 @@ RAIN_VARIABLES = ("prec", "prec_1")
 PROTECTED_VARIABLES = ("prec", "t_prom", "evap", "velvto")
 SMOOTHED_VARIABLES = tuple(name for name in WEATHER_VARIABLES if name not in RAIN_VARIABLES)
 OPTIONAL_VARIABLES = tuple(name for name in WEATHER_VARIABLES if name not in PROTECTED_VARIABLES)
+# The map in which a row holds the variables that have no column.
+OTHER_VARIABLES = "other_variables"
 
 # The two headers of a weather sheet, once cleaned.
 WEATHER_DATE_HEADER = "fecha"
@@ -24,7 +26,8 @@ WELL_LEVELS = ("reference_level", "manual_level", "continue_level")
 class StationKind:
     """Column roles and table names of one kind of station.
 
-    ``attributes`` are constant per station once consolidated; ``measures`` change by the day.
+    ``attributes`` are constant per station once consolidated; ``measures`` change by the day. The rows of a kind
+    that ``is_open`` end in a map of all other variables.
     """
 
     name: str
@@ -33,22 +36,28 @@ class StationKind:
     measures: tuple[str, ...]
     landed_table: str
     consolidated_table: str
+    is_open: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
         """Columns of the landed and of the consolidated table, in order."""
-        return (self.key, "ds", *self.attributes, *self.measures)
+        return (self.key, "ds", *self.attributes, *self.measures, *([OTHER_VARIABLES] if self.is_open else []))
 
     @property
     def schema(self) -> str:
         """The ``columns`` with their types, as DDL."""
         types = {self.key: "string", "ds": "date", "system": "string", "subsystem": "string"}
+        types[OTHER_VARIABLES] = "map<string, double>"
         return ", ".join(f"{name} {types.get(name, 'double')}" for name in self.columns)
 
     def measuring(self, measures: Sequence[str]) -> "StationKind":
         """The same kind of station with other measures, such as weather variables beyond the usual six."""
         return replace(self, measures=tuple(measures))
 
+    def opened(self) -> "StationKind":
+        """The same kind of station, also carrying every variable that is not among its measures."""
+        return replace(self, is_open=True)
+
 
 WELLS = StationKind(
     name="wells",

@@ -8,7 +8,8 @@ import pytest
 
 from phreatic.cli import main
 from phreatic.plans.end_to_end import EndToEnd
-from phreatic.plans.features import FeatureTables, export_wide, run_preparation
+from phreatic.plans.features import FeatureTables, run_preparation
+from phreatic.plans.wide_export import WideExport, export_wide
 from phreatic.queries import features as feature_queries
 from phreatic.queries.defaults import INGESTION, PREPARATION
 from phreatic.queries.spatial_sql import MATCH_WEATHER
@@ -73,20 +74,30 @@ def test_wide_export_spells_out_the_dummies_and_drops_empty_variables(spark, out
     tables = FeatureTables.read(spark, output)
     tables = replace(tables, all_data=tables.train.where("prec_1 IS NULL"))
     names = [row["name"] for row in read_rows(output, "indicator_names")]
-    wide = export_wide(tables, str(tmp_path)).toArrow()
+    export = export_wide(tables, str(tmp_path))
+    wide = export.features.toArrow()
     assert not {"prec_1", "meteo_id", "dummies"} & set(wide.column_names)
     expected = [
         (row.well_id, row.ds, *[int(name in row.dummies) for name in names]) for row in tables.all_data.collect()
     ]
     assert_same_rows(wide.select([0, 1, *range(wide.num_columns - len(names), wide.num_columns)]), expected)
+    assert_same_rows(export.group(0), expected)
 
 
-def test_indicators_continue_in_further_tables(spark, output, tmp_path):
-    names = [row["name"] for row in read_rows(output, "indicator_names")]
+def test_every_indicator_of_a_large_network_can_be_reached(spark, output, tmp_path):
     tables = FeatureTables.read(spark, output)
-    assert export_wide(tables, str(tmp_path), group_size=len(names) - 1).columns[-1] == names[-2]
-    expected = [(row.well_id, row.ds, int(names[-1] in row.dummies)) for row in tables.all_data.collect()]
-    assert_same_rows([row.values() for row in read_rows(str(tmp_path), "wide_features_2")], expected)
+    used = [row["name"] for row in read_rows(output, "indicator_names")]
+    unused = spark.range(4500).selectExpr("-1 AS column_no", "format_string('it\\'s `%04d`', id) AS name")
+    names = [row.name for row in unused.collect()] + used
+    export_wide(replace(tables, indicator_names=tables.indicator_names.union(unused)), str(tmp_path), group_size=50)
+
+    export = WideExport.read(spark, str(tmp_path))
+    assert_same_rows(export.manifest, [(name, *divmod(place, 50)) for place, name in enumerate(names)])
+    assert export.count_groups() == 91 and export.features.columns[-50:] == names[:50]
+    assert export.group(17).columns[2:] == names[850:900] and export.group(90).columns[2:] == used
+    rows = tables.all_data.collect()
+    expected = [(row.well_id, row.ds, *[int(name in row.dummies) for name in used]) for row in rows]
+    assert_same_rows(export.group(90), expected)
 
 
 def small_network(folder: Path) -> str:
@@ -184,6 +195,8 @@ def test_a_staging_folder_leads_to_training_and_test_rows(spark, tmp_path):
     main(["prepare", data, features, "--train-end", "2024-12-31"])
 
     for table, n_days in (("train", 3), ("test", 2)):
-        found = [(row["well_id"], row["level"], row["snow"]) for row in read_rows(features, table)]
-        assert_same_rows(found, [("failing", 4.0, 2.0)] * n_days)
-    assert {row["variable"] for row in read_rows(data, "skipped_variables")} == {"Odd name", "level"}
+        rows = read_rows(features, table)
+        found = [(row["well_id"], row["level"], row["snow"], row["other_variables"]) for row in rows]
+        assert_same_rows(found, [("failing", 4.0, 2.0, [("Odd name", 1.0), ("level", 1.0)])] * n_days)
+    placed = {row["variable"]: row["has_column"] for row in read_rows(features, "weather_variables")}
+    assert placed == {"t_prom": True, "snow": True, "Odd name": False, "level": False}

@@ -1,11 +1,15 @@
 """Preparation of variables that nobody has listed, whatever their names."""
 
+from dataclasses import replace
 from datetime import datetime, time
 
 from phreatic.cli import main
-from phreatic.operators.variables import choose_variables
+from phreatic.plans.consolidation import read_weather
+from phreatic.plans.weather import WeatherBranch
+from phreatic.queries.defaults import PREPARATION
 from phreatic.queries.features import all_variable_features
-from tests.support import assert_same_rows, day, frame, read_rows, write_tables
+from phreatic.sources.tables import read_table, write_table
+from tests.support import assert_same_rows, day, read_rows, write_tables
 from tests.workbooks import serial, workbook
 
 
@@ -24,12 +28,47 @@ def test_every_sheet_with_training_values_reaches_the_wells(spark, tmp_path):
     assert "presion" in {row["variable"] for row in read_rows(str(tmp_path), "forecast_metrics")}
 
 
-def test_no_variable_is_left_out_for_being_one_of_many(spark):
-    names = [f"v{number:03}" for number in range(300)]
-    values = frame(spark, "variable string", [(name,) for name in [*names, "prec", "level"]])
-    variables, skipped = choose_variables(values, ["prec"])
-    assert variables == ("prec", *names)
-    assert_same_rows(skipped, [("level", 1, "another column has this name")])
+def test_two_thousand_variables_cost_only_the_series_that_exist(spark, tmp_path):
+    own = {"A": ["snow", *(f"v{number:04}" for number in range(1990))], "B": ["snow", *(f"w{n}" for n in range(9))]}
+    values = {name: float(number) for number, name in enumerate({*own["A"], *own["B"]})}
+    sites = [(kind, name, 7e6 + 1e4 * at) for kind in ("wells", "meteo") for at, name in enumerate(own)]
+    data = write_tables(
+        tmp_path / "data",
+        station_catalog=[(at, kind, name, None, "S", None, 5e5, north) for at, (kind, name, north) in enumerate(sites)],
+        well_days=[(well, day(at), "S", None, None, 1.0) for well in own for at in (365, 366)],
+        meteo_readings=[
+            (station, name, "Fecha", "Valor", datetime.combine(day(at), time()), values[name])
+            for station, names in own.items()
+            for name in names
+            for at in (363, 365, 366)
+        ],
+    )
+    series = [(station, name) for station, names in own.items() for name in names]
+    expected = [(station, day(365), name, "train", station, 1.0, values[name], None) for station, name in series]
+    expected += [(station, day(366), name, "test", station, 1.0, None, values[name]) for station, name in series]
+    output = str(tmp_path / "output")
+    assert_same_rows(all_variable_features(spark, data, output), expected, 1e-6)
+
+    logged = [(row["meteo_id"], row["variable"]) for row in read_rows(output, "weather_imputation_log")]
+    assert sorted(entry for entry in logged if entry[1] not in PREPARATION.variables) == sorted(series)
+    placed = {row["variable"]: row["has_column"] for row in read_rows(output, "weather_variables")}
+    assert len(placed) == 2000 and sum(placed.values()) == PREPARATION.extra_columns and placed["snow"]
+    for row in read_rows(output, "train"):
+        cells = {name: row[name] for name in placed if placed[name] and row[name] is not None}
+        assert sorted([*cells, *dict(row["other_variables"])]) == sorted(own[row["well_id"]])
+
+
+def test_a_variable_is_prepared_alike_as_a_column_and_in_the_map(spark, odd_dir, tmp_path):
+    def prepared(rows, settings):
+        return WeatherBranch(rows, settings).series(trained_only=True)
+
+    few = replace(PREPARATION, variables=("prec", "t_prom", "evap"))
+    folded = write_table(read_weather(spark, odd_dir, "meteo_days", few.variables), str(tmp_path), "meteo_days")
+    unfolded = read_weather(spark, str(tmp_path), "meteo_days", PREPARATION.variables)
+    expected = prepared(read_table(spark, odd_dir, "meteo_days"), PREPARATION).toArrow()
+    assert "velvto" not in folded.columns and "velvto" in expected["variable"].to_pylist()
+    assert_same_rows(prepared(folded, few), expected, 1e-7)
+    assert_same_rows(prepared(unfolded, PREPARATION), expected, 1e-7)
 
 
 def test_a_folder_of_workbooks_becomes_training_and_test_series(spark, tmp_path):
