@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from phreatic.frames import stash, with_columns_once
 from phreatic.llm.arrays import bounds_of, ranges, slices
 from phreatic.llm.bpe import Encoder, read_tokenizer
+from phreatic.llm.conversations import clean_turns, number_turns
 from phreatic.llm.keys import join_groups
+from phreatic.llm.memory import limit_batches
 
 # The ChatML markers. Their ids are the two after the tokenizer's last.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -21,22 +23,25 @@ _PARTS = ("prompt", *_SIDES)
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, tokenizer_path: str | None = None, section_turns: int = 1024
+    chosen: DataFrame, rejected: DataFrame, tokenizer_path: str | None = None, section_turns: int = 16_384
 ) -> DataFrame:
     """Pair the conversations ``conv_id, turn, role, text`` of two tables by id, and render each pair.
 
     The longest run of opening turns with equal roles and texts is the ``prompt``, and what follows on each side is
     its completion, ``chosen`` or ``rejected``. Each of the three comes as text and as ``<part>_ids``. The masks
     ``chosen_mask`` and ``rejected_mask`` are 1 on what the assistant says and on the marker that ends it. Markers
-    spelt out in a text never get a marker's id. ``trainable`` says that both masks hold a 1.
+    spelt out in a text never get a marker's id. ``trainable`` says that the row is a whole pair and that both
+    its masks hold a 1.
 
-    A pair is one row, ``section`` 0, unless a turn number is null or reaches ``section_turns``. It then continues in
-    further sections, whose parts join up in order, so that no conversation has to fit one task.
+    Turns are compared by their position, whatever their numbers, and a pair is one row with ``section`` 0. Only a pair
+    with more than ``section_turns`` turns on a side continues in further sections, whose parts join up in order, so
+    that no conversation has to fit one task. A very long text stays whole.
 
     Turns are ordered by number, then role and text, and a null number comes last. Repeated rows count once. A null
     text is empty, a null role is ``unknown``, and rows without an id go. A conversation that one table lacks, or
     that the other continues, has an empty completion. Empty tables give no rows. Other columns are ignored.
     """
+    limit_batches(chosen.sparkSession)
     definition = read_tokenizer(tokenizer_path)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +62,7 @@ def format_preferences(
         "conv_id",
         "section",
         F.size("prompt").alias("prompt_turns"),
-        (answers[0] & answers[1]).alias("trainable"),
+        (F.col("is_whole") & answers[0] & answers[1]).alias("trainable"),
         *[_render(F.col(part)).alias(part) for part in _PARTS],
         *[F.col(part).alias(f"{part}_list") for part in _PARTS],
     )
@@ -67,31 +72,49 @@ def format_preferences(
 
 
 def split_pairs(chosen: DataFrame, rejected: DataFrame, section_turns: int) -> DataFrame:
-    """``conv_id``, ``section`` and the turns of the ``prompt`` and of both completions, as arrays."""
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn")
-    section = F.call_function("div", number, F.lit(section_turns)).alias("section")
+    """``conv_id``, ``section``, whether the pair ``is_whole``, and the turns of the ``prompt`` and both completions.
+
+    Turns are first grouped by their numbers, which takes one shuffle and brings nearly every pair together. The pairs
+    that this splits are numbered by position and grouped again.
+    """
+    nulls_last = F.coalesce("turn", F.lit(2**63 - 1))
+    sides = [clean_turns(table, "unknown").withColumn("turn", nulls_last) for table in (chosen, rejected)]
+    by_number = _with_forks(_sections(sides, section_turns))
+    split = by_number.where(~F.col("is_whole"))
+    sides = [number_turns(split.select("conv_id", F.inline(side))) for side in _SIDES]
+    by_position = _sections([side.withColumn("turn", F.col("position") - 1) for side in sides], section_turns)
+    sections = by_number.where("is_whole").withColumn("section", F.lit(0)).union(_with_forks(by_position))
+
+    shared = F.when(F.col("section") > F.col("fork"), 0).otherwise(F.coalesce("agreed", F.size("chosen")))
+    parts = [F.slice("chosen", 1, F.col("n")), *[F.slice(side, F.col("n") + 1, F.size(side)) for side in _SIDES]]
+    named = [_unnumbered(turns).alias(part) for part, turns in zip(_PARTS, parts)]
+    return with_columns_once(sections, n=shared).select("conv_id", "section", "is_whole", *named)
+
+
+def _sections(sides: list[DataFrame], section_turns: int) -> DataFrame:
+    """Both sides' turns per conversation and range of turn numbers, and how many ``agreed`` if any two differ."""
+    section = F.call_function("div", "turn", F.lit(section_turns)).alias("section")
     ours, theirs = (
-        table.where("conv_id IS NOT NULL").select("conv_id", section, turn, F.lit(side).alias("side"))
-        for side, table in zip(_SIDES, (chosen, rejected))
+        table.select("conv_id", section, F.struct("turn", "role", "text").alias("turn"), F.lit(side).alias("side"))
+        for side, table in zip(_SIDES, sides)
     )
+    distinct = {side: F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in _SIDES}
+    in_order = [F.sort_array(turns).alias(side) for side, turns in distinct.items()]
+    agreements = F.zip_with(*map(_unnumbered, _SIDES), lambda left, right: left.eqNullSafe(right))
+    agreed = F.nullif(F.array_position(agreements, False), F.lit(0)).cast("int") - 1
+    return stash(ours.union(theirs).groupBy("conv_id", "section").agg(*in_order).withColumn("agreed", agreed))
 
-    def in_order(side: str) -> Column:
-        turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-        return F.transform(turns, lambda turn: turn.dropFields("number")).alias(side)
-
-    sections = ours.union(theirs).groupBy("conv_id", "section").agg(*map(in_order, _SIDES))
-    first_difference = F.array_position(F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right)), False)
-    sections = stash(sections.withColumn("agreed", F.nullif(first_difference, F.lit(0)).cast("int") - 1))
 
+def _with_forks(sections: DataFrame) -> DataFrame:
+    """Add whether a pair ``is_whole`` in one section and, if not, the first section in which its sides ``fork``."""
     fork = F.min(F.when(F.col("agreed").isNotNull(), F.col("section")))
     forks = sections.groupBy("conv_id").agg(fork.alias("fork"), F.count("*").alias("members"))
-    shared = F.when(F.col("section") > F.col("fork"), 0).otherwise(F.coalesce("agreed", F.size("chosen")))
-    sections = join_groups(sections, forks.where("members > 1"), "conv_id", "section", "left")
-    sections = with_columns_once(sections, n=shared)
-    completions = [F.slice(side, F.col("n") + 1, F.size(side)).alias(side) for side in _SIDES]
-    return sections.select("conv_id", "section", F.slice("chosen", 1, F.col("n")).alias("prompt"), *completions)
+    joined = join_groups(sections, forks.where("members > 1"), "conv_id", "section", "left")
+    return joined.withColumn("is_whole", F.col("members").isNull())
+
+
+def _unnumbered(turns: Column | str) -> Column:
+    return F.transform(turns, lambda turn: turn.dropFields("turn"))
 
 
 def _render(turns: Column) -> Column:

@@ -1,5 +1,8 @@
 """Splitting and rendering preference pairs. The conversations are made up for the tests."""
 
+import os.path
+import random
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +40,22 @@ def test_the_common_turns_become_the_prompt(spark, section_turns):
         assert tokenizer.decode([token for token, counts in pairs if counts]) == trained
 
 
+def test_turns_are_compared_by_position_whatever_their_numbers(spark):
+    chance, sides, expected = random.Random(4), ([], []), []
+    for conv_id in range(60):
+        opening = chance.choices(OPENING, k=chance.randrange(4))
+        pair = [opening + chance.choices(GOOD + BAD, k=chance.randint(1, 3)) for _ in sides]
+        for rows, turns in zip(sides, pair):
+            numbers = sorted(chance.sample([-(10**9), 0, 1, 2, 1000, 1023, 1024, 2000, 16_384, 10**12], len(turns)))
+            rows += [(conv_id, number, *turn) for number, turn in zip(numbers, turns)]
+        prompt = os.path.commonprefix(pair)
+        rests = [turns[len(prompt) :] for turns in pair]
+        trainable = all("assistant" in dict(rest) for rest in rests)
+        expected.append((conv_id, 0, trainable, rendered(prompt), *map(rendered, rests)))
+    pairs = format_preferences(*[frame(spark, TURNS, rows) for rows in sides])
+    assert_same_rows(pairs.select("conv_id", "section", "trainable", "prompt", "chosen", "rejected"), expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose("long", 50_000)
     both = [(1, 0, "user", "same"), (2, 0, None, None), (None, 0, "user", "no id"), (4, 0, "user", long)]
@@ -45,8 +64,7 @@ def test_odd_rows_have_defined_results(spark):
     pairs = format_preferences(*[with_clashes(frame(spark, TURNS, rows)) for rows in (chosen, rejected)])
     expected = [
         (1, False, rendered([("user", "same")]), "", ""),
-        (2, False, rendered([("unknown", "")]), rendered([("user", "first")]), ""),
-        (2, False, "", rendered([("assistant", "last")]), ""),
+        (2, False, rendered([("unknown", "")]), rendered([("user", "first"), ("assistant", "last")]), ""),
         (3, False, "", "", rendered([("user", "alone")])),
         (4, True, rendered([("user", long)]), rendered([("assistant", "a")]), rendered([("assistant", "b")])),
     ]
