@@ -14,6 +14,8 @@ from phreatic.operators.tiling import map_tiles
 # This share of the items, the longest, is searched first.
 _LEADING_SHARE = 0.02
 _STRIP = 512
+# Integer scores beyond this are held at it while the search runs.
+_LARGEST = 2**63 - 1
 # Bounds are loosened by this share, so that rounding cannot cost a result.
 _ROUNDING = 1e-9
 # The shares of the rotated components after which a partial sum is held against the bound.
@@ -30,9 +32,10 @@ def top_inner_products(
     items in a ``tile`` of about that many rows, and only a tile's best ``k`` per query leave it. The longest items
     go first, and the scores they give rule out queries, items and pairs before the rest is searched.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its squared length is
-    too great for the type of the score. Rows that share an id count as the one with the greatest vector. Shorter
-    vectors are padded with zeros. A query with fewer than ``k`` items gets them all. Other columns are ignored.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Every other does, however
+    long, and the search fails only if a score that it must return is too great for its type. Rows that share an id
+    count as the one with the greatest vector. Shorter vectors are padded with zeros. A query with fewer than ``k``
+    items gets them all, so an empty table gives no rows. Other columns are ignored.
     """
     whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, items))
     kind = "bigint" if whole else "double"
@@ -51,7 +54,10 @@ def top_inner_products(
     unsettled = stash(bounded.where(reach * cut >= F.col("floor")))
     shortest = unsettled.agg(F.min(F.zeroifnull(F.try_divide("floor", "length")))).first()[0]
     rest = items.where((F.col("length") < cut) & (reach >= F.lit(shortest)))
-    return best_of(leading.drop("rank").union(_search_tiles(unsettled, rest, k, skip_own, tile)))
+    best = best_of(leading.drop("rank").union(_search_tiles(unsettled, rest, k, skip_own, tile)))
+    overflow = F.raise_error(F.format_string("the product of the vectors %d and %d overflows", "query_id", "vec_id"))
+    fits = F.abs("score") < (_LARGEST if whole else np.inf)
+    return best.withColumn("score", F.when(fits, F.col("score")).otherwise(overflow))
 
 
 def _search_tiles(queries: DataFrame, items: DataFrame, k: int, skip_own: bool, tile: tuple[int, int]) -> DataFrame:
@@ -109,7 +115,7 @@ def search(
         rows, columns = np.nonzero(alive)
         rows, columns = active[rows], columns + start
         steps = (slice(at, at + 4096) for at in range(0, len(rows), 4096))
-        exact = [np.einsum("ij,ij->i", queries[rows[step]], items[columns[step]]) for step in steps]
+        exact = [_products(queries[rows[step]], items[columns[step]]) for step in steps]
         rows, found = np.append(best[0], rows), np.append(best[1], item_ids[columns])
         scores = np.concatenate([best[2], *exact])
         order = np.lexsort((found, -scores, rows))
@@ -121,11 +127,20 @@ def search(
     return best
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row-by-row inner products. Integer ones that might wrap around are taken again with unbounded integers."""
+    products = np.einsum("ij,ij->i", left, right)
+    if products.dtype.kind == "i":
+        great = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1) > _LARGEST / 2
+        exact = (left[great].astype(object) * right[great].astype(object)).sum(axis=1)
+        products[great] = [max(-_LARGEST, min(product, _LARGEST)) for product in exact]
+    return products
+
+
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    """A null, NaN or infinite component makes the ``length`` null or too great, so one test covers all."""
-    squared = F.aggregate("embedding", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
-    measured = with_columns_once(vectors.select("vec_id", "embedding"), length=F.sqrt(squared))
-    usable = measured.where(F.col("length") < (3e9 if kind == "bigint" else 1e150))
+    """A null, NaN or infinite component makes the ``length`` null, NaN or infinite, so one test covers all."""
+    length = F.aggregate("embedding", F.lit(0.0), lambda so_far, part: F.hypot(so_far, part))
+    usable = with_columns_once(vectors.select("vec_id", "embedding"), length=length).where(F.col("length") < np.inf)
     typed = usable.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{kind}>"), "length")
     return one_row_per_id(stash(typed), "vec_id", "embedding")
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from phreatic.llm.queries import best_inner_products
 from phreatic.llm.queries_sql import BEST_INNER_PRODUCTS
@@ -41,7 +42,15 @@ def test_the_sample_vectors_match_their_sql(spark, data_dir):
 
 
 def test_odd_rows_have_defined_results(spark, tmp_path):
-    unusable = [(50, None), (100, [1.0, None]), (4, [math.nan, 1.0]), (5, [math.inf, 1.0]), (6, [1e30]), (None, [1.0])]
+    unusable = [(50, None), (100, [1.0, None]), (4, [math.nan, 1.0]), (5, [math.inf, 1.0]), (None, [1.0])]
     usable = [(0, [1.0, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1.0]), (3, [])]
     found = best_inner_products(spark, write_corpus(tmp_path, embeddings=unusable + usable))
     assert_same_rows(found, [(0, 1, 2, 65536), (0, 2, 1, 65280), (0, 3, 3, 0)])
+
+
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark, tmp_path):
+    vectors = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 1e30]), (3, [-1e30]), (4, []), (5, []), (6, [])]
+    found = best_inner_products(spark, write_corpus(tmp_path, embeddings=vectors))
+    assert_same_rows(found, [(0, 1, 1, 65536 * 2 * 10**7), (0, 2, 2, 32768), (0, 3, 4, 0), (0, 4, 5, 0), (0, 5, 6, 0)])
+    with pytest.raises(PySparkException, match="vectors 0 and 3 overflows"):
+        best_inner_products(spark, write_corpus(tmp_path, embeddings=vectors[:4])).collect()
