@@ -47,7 +47,8 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = 4 << 20) -> D
     most_ranges = -(-(files.agg(F.max("length")).first()[0] or 0) // range_bytes)
     reached = reachable(files.select("path", F.lit(0).cast("bigint").alias("offset")), candidates, most_ranges)
     entries = reached.join(files, "path").where("offset < length").join(candidates, ["path", "offset"], "left")
-    entries = entries.select("path", "offset", F.coalesce("exit", F.col("offset") + 1).alias("exit"))
+    # Written first, or the join's partitions, which are sized by these tiny rows, would stand in for the spread.
+    entries = stash(entries.select("path", "offset", F.coalesce("exit", F.col("offset") + 1).alias("exit")))
     return spread(entries, "path", "offset").mapInArrow(_read_chains, from_arrow_schema(_RECORDS))
 
 

@@ -13,7 +13,6 @@ _GZIP_FRAMING = 31
 _READ_STEP = 1 << 14
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _FIELD = re.compile(r"^([^\s:]+):[ \t]*(.*(?:\n[ \t].*)*)\r$", re.MULTILINE)
-_LONGEST_HEADER = 1 << 22
 
 
 class Record(NamedTuple):
@@ -76,7 +75,9 @@ def payload_of(record: Record) -> bytes:
 
 def _parse_plain(excerpt: Excerpt, offset: int) -> Record | None:
     length = 1024
-    while BLANK_LINE not in (head := excerpt.read(offset, length)) and len(head) == length < _LONGEST_HEADER:
+    while BLANK_LINE not in (head := excerpt.read(offset, length)) and len(head) == length:
+        if not _HEADER.match(head.rstrip(b"\r\n") + BLANK_LINE):
+            return None
         length *= 8
     if not (header := _HEADER.match(head)):
         return None

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phreatic.frames import stash
 from phreatic.llm.arrays import slices
 from phreatic.llm.keys import join_groups, one_row_per_id
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.warc_records import format_record
 from phreatic.sources.files import new_folder
 from phreatic.sources.folders import open_file_system
@@ -33,8 +34,10 @@ def write_warc(
     writes its file under a hidden name and then renames it, so a retry replaces the file and never adds to it.
 
     Null html is empty, and a null url leaves the target field out. Rows without an id go, and rows that share one
-    count as the one with the greatest html. An empty table gives an empty folder. Other columns are ignored.
+    count as the one with the greatest html. A very long url or html is written whole. An empty table gives an empty
+    folder. Other columns are ignored.
     """
+    limit_batches(pages.sparkSession)
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))

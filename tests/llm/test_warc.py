@@ -1,6 +1,7 @@
 """Round trips through WARC files. The pages, decoys and damage are made up for the tests."""
 
 import gzip
+import http.client
 
 import pytest
 
@@ -56,5 +57,31 @@ def test_repeated_payloads_become_revisits(spark, tmp_path):
     assert result.where("record_type = 'revisit'").count() == 600
 
 
+def test_written_files_can_be_read_in_sequence_by_the_standard_library(spark, tmp_path):
+    pages = [(number, f"https://example.org/{number}", f"ñ {prose(number, number)}") for number in range(9)]
+    write_warc(frame(spark, SCHEMAS["pages"], pages), str(tmp_path / "archive"))
+    found = []
+    for path in (tmp_path / "archive").iterdir():
+        with gzip.open(path) as file:
+            while file.readline() == b"WARC/1.1\r\n":
+                fields = http.client.parse_headers(file)
+                _, _, payload = file.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")
+                found.append((int(fields["Page-ID"]), fields["WARC-Target-URI"], payload.decode()))
+                assert file.read(4) == b"\r\n\r\n"
+    assert_same_rows(found, pages)
+
+
+def test_records_are_read_by_many_tasks_and_with_headers_of_any_length(spark, tmp_path):
+    pages = [(number, "https://example.org/" + "x" * (5 << 20 if number == 0 else 5), "") for number in range(12)]
+    write_warc(frame(spark, SCHEMAS["pages"], pages).repartition(6), str(tmp_path / "archive"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = read_warc(spark, str(tmp_path / "archive")).selectExpr("url", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(url for url, _ in found) == sorted(url for _, url, _ in pages)
+    assert len({task for _, task in found}) > 1
+
+
 def test_the_sample_pages_match_their_sql(spark, data_dir):
     assert_same_rows(archived_pages(spark, data_dir), corpus_sql(data_dir, ARCHIVED_PAGES))
