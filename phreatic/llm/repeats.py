@@ -17,7 +17,10 @@ from phreatic.llm.memory import limit_batches
 from phreatic.llm.words import Words, WordScanner, is_visible
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
-_DIGEST = ["digest", "check"]
+_DIGEST = ["digest", "check", "is_seed"]
+
+# The first word of each unit, the word after its last, and whether it is only a seed.
+_Units = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -27,9 +30,8 @@ class RepeatSettings:
     A ``unit`` is a ``"line"``, or a ``"paragraph"`` between blank lines. Repeated units go only where they add up
     to ``min_words`` in a row, which spares headings and stock phrases; 1 removes them all.
 
-    A passage pasted into the middle of a line changes that line's digest. So stretches of ``min_words`` are hashed
-    as units too, chosen by their content such that a shared passage of ``sure_words`` always holds one. Shared
-    stretches are then followed word by word to the ends of the match. ``None`` hashes whole units only.
+    A passage pasted into the middle of a line changes that line's digest. So every ``sure_words`` in a row are a
+    unit too: such a passage is cut, to its ends, exactly if it is that long. ``None`` hashes whole units only.
     """
 
     unit: str = "line"
@@ -40,6 +42,11 @@ class RepeatSettings:
         if self.unit not in _LINE_BREAKS or not 1 <= self.min_words <= (self.sure_words or self.min_words):
             raise ValueError("unit must be 'line' or 'paragraph', and 1 <= min_words <= sure_words")
 
+    @property
+    def reach(self) -> int:
+        """By how many words a passage is longer than its seed, the part of it that is compared first."""
+        return self.sure_words * 3 // 8
+
 
 def remove_repeats(
     docs: DataFrame, settings: RepeatSettings = RepeatSettings(), rank: Column | None = None, name: str = "removed"
@@ -53,7 +60,7 @@ def remove_repeats(
 
     Null and empty texts come back as they are, and a text that only repeats others comes back empty. Rows without
     an id go, and rows that share one count as the one with the greatest text. A column called ``name`` is
-    replaced, and all others are kept.
+    replaced, and all others are kept. A very long text is compared whole, and an empty table stays empty.
     """
     limit_batches(docs.sparkSession)
     docs = one_row_per_id(docs.drop(name), "doc_id", "text")
@@ -81,14 +88,14 @@ def _later_units(docs: DataFrame, settings: RepeatSettings, rank: Column | None)
     if settings.sure_words is not None:
         shared = stash(shared)
         seeded = texts.join(stash(_seeds(shared, settings)), "doc_id")
-        ends = _shared_units(seeded, lambda _, words, rows: _around(words, rows["seeds"], settings), keeper)
-        shared = shared.unionByName(ends)
+        passages = _shared_units(seeded, lambda _, words, rows: _around(words, rows["seeds"], settings), keeper)
+        shared = shared.where(~F.col("is_seed")).unionByName(passages)
     return shared.where("later").select("doc_id", F.struct("first", "words", "kept_in").alias("unit"))
 
 
 def _shared_units(
     texts: DataFrame,
-    choose: Callable[[WordScanner, Words, pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    choose: Callable[[WordScanner, Words, pa.RecordBatch], _Units],
     keeper: Column,
 ) -> DataFrame:
     """Every occurrence of the chosen units that have several, and whether it is ``later`` than the one that stays."""
@@ -98,9 +105,9 @@ def _shared_units(
         for batch in batches:
             for part in slices(batch["text"]):
                 words = scanner.scan(batch["text"][part].to_pylist())
-                starts, ends = choose(scanner, words, batch[part])
+                starts, ends, is_seed = choose(scanner, words, batch[part])
                 text, digests = words.texts[starts], scanner.hash_spans(words.hashes, starts, ends)
-                codes, _ = pd.factorize(digests ^ mix(text.astype(np.uint64)))
+                codes, _ = pd.factorize(digests ^ mix((2 * text + is_seed).astype(np.uint64)))
                 first_end = np.full(len(codes), len(words.hashes))
                 np.minimum.at(first_end, codes, ends)
                 units = {
@@ -112,61 +119,67 @@ def _shared_units(
                     "words": (ends - starts).astype(np.int32),
                     "again": starts >= first_end[codes],
                     "ends_text": ends == words.bounds[text + 1],
+                    "is_seed": is_seed,
                 }
                 yield pa.record_batch(units)
 
     schema = "doc_id long, rank long, digest long, check int, first int, words int, again boolean, ends_text boolean"
-    units = stash(texts.mapInArrow(hash_units, schema))
+    units = stash(texts.mapInArrow(hash_units, f"{schema}, is_seed boolean"))
     shared = units.groupBy(*_DIGEST).agg(keeper.alias("kept_in"), F.count("*").alias("members"))
     occurrences = join_groups(units, shared.where("members > 1"), _DIGEST, "doc_id")
     return occurrences.withColumn("later", F.col("again") | (F.col("doc_id") != F.col("kept_in"))).drop("rank", "again")
 
 
 def _seeds(shared: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """``doc_id`` and ``seeds``: the first words of all occurrences of the stretches from which a cut may grow.
+    """``doc_id`` and ``seeds``: the first words of all occurrences of the seeds whose passages must be compared.
 
-    Each word of a repeated passage of ``sure_words`` is within reach of a later stretch. So only the stretches
-    that reach beyond their run of later units need following, and a text that is repeated whole has none.
+    Equal passages choose the same seed, so a repeated passage holds a later seed. Passages within a run of later
+    units would add nothing to it, so a text that is repeated whole has no seed to follow.
     """
-    first, end, reach = F.col("first"), F.col("first") + F.col("words"), settings.sure_words - settings.min_words
-    in_order, run = Window.partitionBy("doc_id").orderBy("first"), Window.partitionBy("doc_id", "run")
-    covered = F.coalesce(F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    later = shared.where("later").withColumn("run", F.when(first > covered, first))
+    first, end, is_unit = F.col("first"), F.col("first") + F.col("words"), ~F.col("is_seed")
+    in_order, run = Window.partitionBy("doc_id").orderBy("first", "is_seed"), Window.partitionBy("doc_id", "run")
+    unit_end = F.when(is_unit, F.when(F.col("ends_text"), 2**31 - 1).otherwise(end))
+    covered = F.coalesce(F.max(unit_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    later = shared.where("later").withColumn("run", F.when(is_unit & (first > covered), first))
     later = later.withColumn("run", F.max("run").over(in_order))
-    near_start = (F.col("run") > 0) & (first - F.col("run") < reach)
-    near_end = ~F.max("ends_text").over(run) & (F.max(end).over(run) - end < reach)
-    outer = later.withColumn("near", near_start | near_end).where(F.col("near") & (end - first == settings.min_words))
-    places = join_groups(shared.drop("members"), outer.select(*_DIGEST, "members").distinct(), _DIGEST, "doc_id")
+    within = (F.greatest(first - settings.reach, F.lit(0)) >= F.col("run")) & (
+        end + settings.reach <= F.max(unit_end).over(run)
+    )
+    outer = later.withColumn("within", F.coalesce(within, F.lit(False))).where("is_seed AND NOT within")
+    places = shared.where("is_seed").drop("members")
+    places = join_groups(places, outer.select(*_DIGEST, "members").distinct(), _DIGEST, "doc_id")
     return places.groupBy("doc_id").agg(F.collect_list("first").alias("seeds"))
 
 
-def _around(words: Words, seeds: pa.ListArray, settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_units``, for every stretch that lies in one passage of ``sure_words`` with a seed."""
-    text, reach = owners(seeds.value_lengths().to_numpy()), settings.sure_words - settings.min_words
+def _around(words: Words, seeds: pa.ListArray, settings: RepeatSettings) -> _Units:
+    """Every passage of ``sure_words`` that holds one of the seeds."""
+    text = owners(seeds.value_lengths().to_numpy())
     at = words.bounds[text] + seeds.flatten().to_numpy()
-    lowest = np.maximum(at - reach, words.bounds[text])
-    highest = np.minimum(at + reach, words.bounds[text + 1] - settings.min_words)
+    lowest = np.maximum(at - settings.reach, words.bounds[text])
+    highest = np.minimum(at, words.bounds[text + 1] - settings.sure_words)
     starts, _ = tally(ranges(lowest, highest - lowest + 1))
-    return starts, starts + settings.min_words
+    return starts, starts + settings.sure_words, np.zeros(len(starts), bool)
 
 
-def _units(scanner: WordScanner, words: Words, settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each unit, and the word after its last."""
+def _units(scanner: WordScanner, words: Words, settings: RepeatSettings) -> _Units:
+    """The lines or paragraphs, and the seeds of all passages."""
     n_words = len(words.hashes)
     breaks = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.points == 10)), minlength=n_words + 1)
     opens = breaks >= _LINE_BREAKS[settings.unit]
     opens[words.bounds] = True
     edges = np.flatnonzero(opens)
     if settings.sure_words is None or n_words < settings.sure_words:
-        return edges[:-1], edges[1:]
+        return edges[:-1], edges[1:], np.zeros(len(edges) - 1, bool)
     # Winnowing (Schleimer, Wilkerson and Aiken, 2003): each passage chooses its stretch of least digest.
-    every = np.arange(n_words - settings.min_words + 1)
-    digests = scanner.hash_spans(words.hashes, every, every + settings.min_words)
-    least = sliding_window_view(digests, settings.sure_words - settings.min_words + 1).argmin(axis=1)
+    width = settings.sure_words - settings.reach
+    every = np.arange(n_words - width + 1)
+    digests = scanner.hash_spans(words.hashes, every, every + width)
+    least = sliding_window_view(digests, settings.reach + 1).argmin(axis=1)
     passages = ranges(words.bounds[:-1], np.maximum(words.counts - settings.sure_words + 1, 0))
     chosen = passages + least[passages]
     chosen = chosen[run_starts(chosen)]
-    return np.concatenate([edges[:-1], chosen]), np.concatenate([edges[1:], chosen + settings.min_words])
+    starts, ends = np.concatenate([edges[:-1], chosen]), np.concatenate([edges[1:], chosen + width])
+    return starts, ends, np.arange(len(starts)) >= len(edges) - 1
 
 
 def _cut(scanner: WordScanner, texts: pa.Array, units: pa.ListArray, min_words: int) -> pa.StructArray:

@@ -1,13 +1,15 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import random
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from phreatic.llm.queries import repeated_passages
 from phreatic.llm.repeats import RepeatSettings, remove_repeats
 from tests.llm.corpora import documents, prose, with_clashes, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 EVERY_LINE = RepeatSettings(min_words=1, sure_words=None)
 
@@ -41,7 +43,7 @@ def test_a_passage_inside_a_line_is_cut_and_nothing_else(spark):
             continue
         [cut] = row.removed
         gone = texts[row.doc_id][cut.start : cut.end].strip()
-        assert cut.kept_in == row.doc_id % 20 and gone in prose(cut.kept_in, 50) and len(gone.split()) >= 32
+        assert cut.kept_in == row.doc_id % 20 and gone == prose(cut.kept_in, 50)
         assert row.text == without(texts[row.doc_id], [cut])
 
 
@@ -53,7 +55,7 @@ def test_passages_are_cut_to_their_ends(spark, sign):
         for piece in range(3):
             at = chance.randrange(1400)
             text += [f"own{doc}.{piece}.{n}" for n in range(chance.choice([0, 1, 25]))]
-            text += source[at : at + chance.randrange(50, 100)]
+            text += source[at : at + chance.randrange(30, 100)]
     texts += [texts[0], [*words("twice", 60), "and", *words("twice", 60), "end"]]
 
     def repeated(width: int) -> set[tuple[int, int]]:
@@ -71,7 +73,22 @@ def test_passages_are_cut_to_their_ends(spark, sign):
         assert row.text == without(text, row.removed)
         for cut in row.removed:
             gone.update((row.doc_id, at) for at in range(len(text[: cut.start].split()), len(text[: cut.end].split())))
-    assert repeated(50) <= gone <= repeated(32)
+    assert gone == repeated(50) != repeated(32)
+
+
+def test_the_sample_corpus_equals_comparing_every_line_and_passage(spark, data_dir):
+    earliest, expected = {}, []
+    for doc in sorted(read_rows(data_dir, "documents"), key=lambda doc: doc["doc_id"]):
+        text, folded = doc["text"].split(), doc["text"].lower().split()
+        lines = pairwise(accumulate((len(line.split()) for line in doc["text"].split("\n")), initial=0))
+        repeated = set()
+        for start, end in [*lines, *((at, at + 50) for at in range(len(text) - 49))]:
+            if earliest.setdefault(" ".join(folded[start:end]), (doc["doc_id"], end)) <= (doc["doc_id"], start):
+                repeated.update(range(start, end))
+        runs = [(is_repeated, list(run)) for is_repeated, run in groupby(range(len(text)), repeated.__contains__)]
+        kept = [text[at] for is_repeated, run in runs if not is_repeated or len(run) < 32 for at in run]
+        expected.append((doc["doc_id"], kept))
+    assert_same_rows([(row.doc_id, row.text.split()) for row in repeated_passages(spark, data_dir).collect()], expected)
 
 
 def test_short_lines_go_where_they_add_up(spark):
@@ -93,7 +110,7 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, " \n "), (4, long), (4, long), (5, long), (None, "no id"), (6, "ha " * 500)]
     cleaned = remove_repeats(with_clashes(documents(spark, rows)))
     assert cleaned.select("rank", "`a.b`").distinct().collect() == [("rank", "a.b")]
-    expected = [(1, None), (2, ""), (3, " \n "), (4, long), (5, ""), (6, " ".join(["ha"] * 32))]
+    expected = [(1, None), (2, ""), (3, " \n "), (4, long), (5, ""), (6, " ".join(["ha"] * 50))]
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
