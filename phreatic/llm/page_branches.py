@@ -15,27 +15,31 @@ CHROME_WORDS = frozenset(
     "contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that say where or in what form something stands, but not what it is, as in "sidebar-left".
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry form icons inline inner item "
+    "left links list main outer page post posts primary reader right secondary section site slot top unit user wrap "
+    "wrapper".split()
+)
+# What is marked with one of these words is never the article, even if it calls itself one.
+_NEVER_ARTICLE = frozenset("comment comments hidden replies".split())
 # Class names that describe a page and not the element that bears them, as in "has-sidebar".
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 _SENTENCES = HEADINGS | {"p", "li", "dt", "dd", "tr", "td", "th", "caption", "figcaption", "blockquote", "pre"}
 _PROSE = _SENTENCES | {"ul", "ol", "dl", "table", "thead", "tbody"}
-# Deeper elements are merged into their ancestor's node of the style tree.
-_TREE_DEPTH = 48
-# Siblings that look alike are told apart by their place among the first few, unless they are running text.
-_PLACES = 8
+# Siblings that look alike are told apart by their place, unless they are running text.
 _RUNNING_TEXT = _SENTENCES - {"tr", "td"}
 _NUMBERS = re.compile(r"[0-9]+")
 
 
 def node_keys(page: Page, host: str) -> list[int]:
     """Each element's node in the style tree. Elements merge if host and the path of tags, names and places agree."""
-    keys, depths, siblings = [_digest(host)], [0], Counter()
+    keys, siblings = [_digest(host)], Counter()
     for element in page.elements[1:]:
-        depths.append(depths[element.parent] + 1)
         key, label = keys[element.parent], " ".join((element.tag, *element.names))
-        if element.tag not in INLINE and depths[-1] <= _TREE_DEPTH:
+        if element.tag not in INLINE:
             siblings[element.parent, label] += element.tag not in _RUNNING_TEXT
-            key = _digest(f"{min(siblings[element.parent, label], _PLACES)} {label}", key)
+            key = _digest(f"{siblings[element.parent, label]} {label}", key)
         keys.append(key)
     return keys
 
@@ -61,7 +65,7 @@ def main_text(page: Page, keys: list[int], importance: Mapping[int, float], thre
 
     A node that the site does not list has importance 1. Plain paragraphs, lists and tables share the fate of the
     article they stand in, so a sentence that many articles repeat is not cut out of them. With ``hints``, a branch
-    that the markup shows to be no part of the article has importance 0.
+    that the markup shows to be no part of the article has importance 0. Of equally rich nodes the first counts.
     """
     elements = page.elements
     own = [0] * len(elements)
@@ -89,7 +93,10 @@ def main_text(page: Page, keys: list[int], importance: Mapping[int, float], thre
 
 
 def _chrome(elements: list[Element], own: list[int]) -> list[bool]:
-    """Whether each element lies in a list of links, or in a branch that is marked as surroundings."""
+    """Whether each element lies in a list of links, or in a branch that is marked as surroundings.
+
+    No mark counts on the way down to the article, which is a declared one that outweighs all unmarked text.
+    """
     size, linked = own.copy(), [count * element.in_link for element, count in zip(elements, own)]
     holds = [{element.tag} if element.tag in ("h1", "p", "main") else set() for element in elements]
     for at in range(len(elements) - 1, 0, -1):
@@ -98,16 +105,33 @@ def _chrome(elements: list[Element], own: list[int]) -> list[bool]:
         linked[parent] += linked[at]
         holds[parent] |= holds[at]
 
-    chrome, in_article, in_listing = [False], [False], [False]
+    marked, in_article, in_listing, is_excluded = [False], [False], [False], [False]
     for at, element in enumerate(elements[1:], 1):
         in_article.append(_is_article(element) or in_article[element.parent])
         in_listing.append(element.tag == "pre" or in_listing[element.parent])
-        marked = _is_marked(element) and not in_listing[at]
+        marks = set() if in_listing[at] else _marks(element, in_article[at], "p" in holds[at])
+        is_excluded.append(is_excluded[element.parent] or not marks.isdisjoint(_NEVER_ARTICLE))
         is_menu = element.tag not in INLINE and element.tag not in _SENTENCES and linked[at] > 0.7 * size[at]
         has_most = 2 * (size[at] - linked[at]) > size[0] - linked[0]
         wraps_article = "main" in holds[at] or "h1" in holds[at] and (in_article[at] or "p" in holds[at] and has_most)
-        chrome.append(chrome[element.parent] or (marked or is_menu and "p" not in holds[at]) and not wraps_article)
-    return chrome
+        marked.append((bool(marks) or is_menu and "p" not in holds[at]) and not wraps_article)
+
+    chrome = _inherited(elements, marked)
+    unmarked = sum(count for element, count, lost in zip(elements, own, chrome) if not lost and not element.in_link)
+    declared = (at for at, lost in enumerate(chrome) if lost and _is_article(elements[at]) and not is_excluded[at])
+    at = max(declared, key=lambda at: size[at] - linked[at], default=0)
+    if not at or size[at] - linked[at] <= unmarked:
+        return chrome
+    while at:
+        marked[at], at = False, elements[at].parent
+    return _inherited(elements, marked)
+
+
+def _inherited(elements: list[Element], flags: list[bool]) -> list[bool]:
+    flags = flags.copy()
+    for at, element in enumerate(elements):
+        flags[at] |= flags[element.parent]
+    return flags
 
 
 def _articles(elements: list[Element], keys: list[int], chrome: list[bool], richest: int) -> set[int]:
@@ -130,11 +154,22 @@ def _articles(elements: list[Element], keys: list[int], chrome: list[bool], rich
     return set()
 
 
-def _is_marked(element: Element) -> bool:
-    """A heading's names do not count, because they are often made from its words."""
-    names = [name.rstrip("0123456789") for name in element.names if not name.startswith(_DESCRIPTIVE)]
-    is_named = any(CHROME_WORDS.intersection(re.split("[-_]", name)) for name in names)
-    return element.tag in CHROME_TAGS or is_named and element.tag not in HEADINGS
+def _marks(element: Element, in_article: bool, holds_prose: bool) -> set[str]:
+    """The tag and the words by which an element is marked as surroundings.
+
+    Of a heading or inline text only hiding counts, because their names are often made from their words. So are those
+    of a passage of the article, where a name counts only if it says nothing else, unlike "social-security". A header
+    within the article is the article's own.
+    """
+    marks = {element.tag} & CHROME_TAGS
+    for name in element.names:
+        words = set(re.split("[-_]", name.rstrip("0123456789"))) - {""}
+        says_more = in_article and holds_prose and words - CHROME_WORDS - LAYOUT_WORDS and not words & _NEVER_ARTICLE
+        if not says_more and not name.startswith(_DESCRIPTIVE):
+            marks |= words & CHROME_WORDS
+    if element.tag in HEADINGS or element.tag in INLINE:
+        return marks & {"hidden"}
+    return marks - {"header"} if in_article else marks
 
 
 def _is_article(element: Element) -> bool:

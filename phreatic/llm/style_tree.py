@@ -17,11 +17,12 @@ from phreatic.frames import stash
 from phreatic.llm.arrays import slices
 from phreatic.llm.dom import parse
 from phreatic.llm.keys import join_groups
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.page_branches import features, main_text, node_keys, shape_key
 
 _OBSERVATIONS = pa.schema(
     dict.fromkeys(["node", "feature", "chars", "pages"], pa.int64())
-    | {"host": pa.string(), "ancestors": pa.list_(pa.int64())}
+    | {"host": pa.string(), "jumps": pa.list_(pa.int64())}
     | {"digest": pa.binary(), "shape": pa.int64(), "nodes": pa.list_(pa.int64())}
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -51,8 +52,10 @@ def extract_main_text(pages: DataFrame, settings: StyleTreeSettings = StyleTreeS
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order by one space.
     Null html gives an empty text. A page whose url is null or has no host belongs to no site and is judged by its
-    markup alone. Repeated rows and rows without an id are kept. Other columns are ignored.
+    markup alone. Repeated rows and rows without an id are kept. A page is read whole, however long, deep or wide.
+    An empty table gives no rows, and other columns are ignored.
     """
+    limit_batches(pages.sparkSession)
     seen, pages = _observations(pages), _with_host(pages)
     hosts = pages.groupBy("host").agg(F.count("*").alias("members"))
     templates = _importance(seen, settings).where(F.col("importance") < settings.threshold)
@@ -102,17 +105,29 @@ def _importance(seen: DataFrame, settings: StyleTreeSettings) -> DataFrame:
         F.sum(chars).alias("chars"),
         (F.sum(chars) - F.coalesce(F.try_divide(F.sum(chars * F.log(count)), F.log(m)), F.lit(0))).alias("novel"),
     )
-    nodes = stash(nodes.join(seen.where("host IS NOT NULL").select("node", "host", "ancestors").distinct(), "node"))
+    nodes = stash(nodes.join(seen.where("host IS NOT NULL").select("node", "host", "jumps").distinct(), "node"))
 
-    below = nodes.select(F.explode(F.array_append("ancestors", F.col("node"))).alias("node"), "chars", "novel")
-    below = below.where("chars > 0").groupBy("node")
-    below = below.agg((F.sum("novel") / F.sum("chars")).alias("content"), F.max(F.expr("novel / chars")).alias("best"))
-    judged = nodes.where("pages > 1").join(below, "node")
+    judged = nodes.where("pages > 1").join(_content_below(nodes), "node")
     weight = F.pow(F.lit(settings.attenuation), "layouts")
     importance = F.round(F.greatest((1 - weight) * F.col("presentation") + weight * F.col("content"), "best"), 6)
     return judged.select("host", "node", importance.alias("importance"), "pages")
 
 
+def _content_below(nodes: DataFrame) -> DataFrame:
+    """For each node with text in its branch, the ``content`` of all that text and of its ``best`` part.
+
+    A node's ``jumps`` are its ancestors at 1, 2, 4 and more steps. It hands its totals to each of them in turn, and
+    each turn doubles the depth that the totals cover.
+    """
+    totals = nodes.select("node", "jumps", "chars", "novel", F.try_divide("novel", "chars").alias("best"))
+    for turn in range(nodes.agg(F.max(F.size("jumps"))).first()[0] or 0):
+        receivers = F.array_compact(F.array("node", F.get("jumps", turn)))
+        handed = totals.withColumn("receiver", F.explode(receivers)).groupBy(F.col("receiver").alias("node"))
+        own_jumps = F.max(F.when(F.col("receiver") == F.col("node"), F.col("jumps")))
+        totals = handed.agg(own_jumps, F.sum("chars"), F.sum("novel"), F.max("best")).toDF(*totals.columns)
+    return totals.where("chars > 0").select("node", (F.col("novel") / F.col("chars")).alias("content"), "best")
+
+
 def _by_page(seen: DataFrame, templates: DataFrame) -> DataFrame:
     """The ``digest`` of each page with any of these nodes, its ``own`` map of them, and its copies as ``members``."""
     shapes = seen.where("nodes IS NOT NULL").select("shape", "nodes").dropDuplicates(["shape"])
@@ -156,7 +171,10 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places[keys[0]] = (host, [])
             for element, key in zip(page.elements, keys):
                 if key not in places:
-                    places[key] = (host, [*places[keys[element.parent]][1], keys[element.parent]])
+                    jumps = [keys[element.parent]]
+                    while len(onward := places[jumps[-1]][1]) >= len(jumps):
+                        jumps.append(onward[len(jumps) - 1])
+                    places[key] = (host, jumps)
         observed = [(*feature, count, *places.pop(feature[0], (None, None))) for feature, count in counts.items()]
         yield pa.record_batch([*map(list, zip(*observed)), *[[None] * len(observed)] * 3], schema=_OBSERVATIONS)
         yield pa.RecordBatch.from_pylist(shaped, _OBSERVATIONS)

@@ -1,7 +1,9 @@
 """Extracting articles. The sites and their broken markup are made up for the tests."""
 
 import math
+import random
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pytest
@@ -50,6 +52,39 @@ def test_siblings_that_look_alike_are_judged_apart(spark, tag):
     assert_same_rows(extracted, [(n, prose(n, 9)) for n in range(5)])
 
 
+def test_neither_depth_nor_many_siblings_hide_a_template(spark):
+    boxes = "".join(f"<div>Box {letter}</div>" for letter in "abcdefghijkl")
+    pages = [(n, "//example.org", f"{'<div>' * 70}{boxes}<div>{prose(n, 9)}</div><div>Imprint") for n in range(5)]
+    extracted = extract_main_text(frame(spark, SCHEMAS["pages"], pages)).drop("url")
+    assert_same_rows(extracted, [(n, prose(n, 9)) for n in range(5)])
+
+
+def test_importances_equal_those_of_a_tree_merged_page_by_page(spark):
+    chance, layouts, texts, keys = random.Random(6), defaultdict(Counter), defaultdict(Counter), {}
+
+    def branch(path: tuple[str, ...]) -> str:
+        tags = [tag for tag in ("div", "section") if len(path) < 7 and chance.random() < 0.7]
+        text = prose(chance.randrange(1 + len(path) % 3 * 4), 2)
+        layouts[path][tuple(tags)] += 1
+        texts[path][text] += 1
+        keys[path] = node_keys(parse("".join(f"<{tag}>" for tag in path)), "example.org")[-1]
+        return text + "".join(f"<{tag}>{branch((*path, tag))}</{tag}>" for tag in tags)
+
+    def content(*paths: tuple[str, ...]) -> float:
+        spreads = [(len(text) * n, n, layouts[path].total()) for path in paths for text, n in texts[path].items()]
+        return sum(size * (1 - math.log(n, max(m, 2))) for size, n, m in spreads) / sum(size for size, _, _ in spreads)
+
+    def importance(path: tuple[str, ...]) -> float:
+        m, below = layouts[path].total(), [other for other in keys if other[: len(path)] == path]
+        presentation = -sum(n / m * math.log(n / m, m) for n in layouts[path].values())
+        weight = 0.9 ** len(layouts[path])
+        return max((1 - weight) * presentation + weight * content(*below), *map(content, below))
+
+    pages = frame(spark, SCHEMAS["pages"], [(n, "//example.org", branch(())) for n in range(12)])
+    expected = [(key, importance(path)) for path, key in keys.items() if layouts[path].total() > 1]
+    assert_same_rows(node_importance(pages).select("node", "importance"), expected, 1e-6)
+
+
 def test_importance_is_one_less_the_entropy_of_the_spread(spark):
     pages = [(at, "//example.org", f"<h1>{a}</h1><h2>{b}</h2><p>c") for at, (a, b) in enumerate(zip("wxyz", "aaab"))]
     importance = dict(node_importance(frame(spark, SCHEMAS["pages"], pages)).select("node", "importance").collect())
@@ -71,8 +106,13 @@ def test_importance_is_one_less_the_entropy_of_the_spread(spark):
         ("<h2 id=related-work>Related work</h2><pre>x <span class=comment># y</span></pre>", "Related work x # y"),
         ("<nav>Only a menu", ""),
         ("<div>" * 5000 + "deep &#" + "1" * 5000, "deep \ufffd"),
+        ("<div class=content-sidebar-wrap><article><h2>T</h2><p>Body</article><aside>no</aside></div>", "T Body"),
+        ("<aside><article><p>Teaser</article></aside><div><p>The whole post</div>", "The whole post"),
+        ("<p>Shares rose to <span class=share-price>42</span> today.<i hidden>no</i>", "Shares rose to 42 today."),
+        ("<article><section id=social-security><p>Law</section><div class=share-box><p>no</div></article>", "Law"),
+        ("<header>no</header><article><header><h2>T</h2><p>Lead</header><p>Body</article>", "T Lead Body"),
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert alone(html) == text
