@@ -29,14 +29,14 @@ _STANDING_WEIGHT = 0.25
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    At most ``max_examples`` labelled documents, chosen by a hash of their ids, and at most ``max_terms`` terms
-    make the model; together they bound its size. A term is used if its G-statistic against the label is at least
-    ``min_significance`` (19.5 is p = 0.00001) and it changes the odds by a factor of ``min_odds_ratio`` either way.
+    At most ``max_examples`` labelled documents, chosen by a hash of their ids, make the model and bound its size.
+    Every term of theirs is used that changes the odds by a factor of ``min_odds_ratio`` either way, and whose
+    G-statistic against the label is at least ``min_significance`` (19.5 is p = 0.00001). With few labels no term
+    gets that far, so half the statistic of the most telling term is always enough.
     """
 
     neighbours: int = 9
     max_examples: int = 50_000
-    max_terms: int = 2_000
     min_significance: float = 19.5
     min_odds_ratio: float = 10.0
 
@@ -110,7 +110,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     then voted on by the others, and a logistic curve through those votes calibrates the score (Platt, 1999).
 
     Labels with a null id, or a value other than 0 and 1, are ignored. Labelled copies of a text are one example,
-    which is toxic if any of them is. Without examples every text scores 0. Other columns are ignored.
+    which is toxic if any of them is. Without examples every text scores 0. Texts are read whole, however long. Of
+    equally near examples the one that the index lists first votes, in an order that only their texts decide. Other
+    columns are ignored.
     """
     limit_batches(docs.sparkSession)
     examples = _examples(docs, labels, settings.max_examples)
@@ -222,9 +224,9 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     significance = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     odds_ratio = (toxic + 0.5) * (n_clean - clean + 0.5) / ((clean + 0.5) * (n_toxic - toxic + 0.5))
     strong = F.greatest(odds_ratio, 1 / odds_ratio) >= settings.min_odds_ratio
-    telling = counts.where(strong & (significance >= settings.min_significance))
-    best = telling.orderBy(significance.desc(), "term").limit(settings.max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
+    tested = stash(counts.where(strong).select("term", significance.alias("significance")))
+    needed = F.least(F.lit(settings.min_significance), tested.select(F.max("significance") / 2).scalar())
+    return np.sort(tested.where(F.col("significance") >= needed).toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
