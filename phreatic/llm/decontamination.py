@@ -62,7 +62,8 @@ def with_leaks(
 
     Every row is judged alone, also a repeated one or one without an id. Null texts, questions and answers are
     empty; an empty part has a null share, and an empty item never leaks. Repeated items count once. A column
-    called ``name`` is replaced, and all others are kept.
+    called ``name`` is replaced, and all others are kept. A very long text is searched whole. An empty corpus gives
+    no rows, and an empty benchmark no leaks.
     """
     limit_batches(docs.sparkSession)
     parts = [F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")]
@@ -83,10 +84,20 @@ def with_leaks(
     return found
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows of ``docs`` that quote no item, unchanged."""
-    name = unused_name(docs, "leaks")
-    return with_leaks(docs, items, settings, name).where(F.size(name) == 0).drop(name)
+def drop_leaks(
+    docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that quote no item, unchanged.
+
+    ``originals`` holds ``doc_id, text`` from before the documents were edited. An id then goes if any of its texts,
+    old or new, quotes an item.
+    """
+    if originals is None:
+        name = unused_name(docs, "leaks")
+        return with_leaks(docs, items, settings, name).where(F.size(name) == 0).drop(name)
+    versions = docs.select("doc_id", "text").union(originals.select("doc_id", "text"))
+    leaked = stash(with_leaks(versions, items, settings).where(F.size("leaks") > 0).select("doc_id").distinct())
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
