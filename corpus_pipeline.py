@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark.
 All but the last return the rows and columns of ``docs`` that stay. A null text is treated as an empty one, extra
-columns pass through, and an empty table stays empty. From the second stage on, ids are unique and never null.
+columns pass through, a very long text is judged whole, and an empty table stays empty. From the second stage on, ids
+are unique and never null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,22 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stood earlier, correct ``n_chars``, and drop the documents of which nothing is left."""
+    """Cut passages that stood earlier, correct any ``n_chars``, and drop the documents of which nothing is left."""
     cuts = unused_name(docs, "removed")
     was_cut = F.size(cuts) > 0
     cleaned = remove_repeats(docs, name=cuts).where(~was_cut | (F.col("text") != ""))
-    return cleaned.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))).drop(cuts)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+    return cleaned.drop(cuts)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
-    return drop_leaks(docs, split_items(read_corpus(spark, sf_dir, "benchmark")))
+    """Drop the documents that quote an item of the folder's benchmark, now or in the folder's own text of their id.
+
+    Cutting repeats can leave too little of a quotation to recognise, and yet its answer.
+    """
+    items = split_items(read_corpus(spark, sf_dir, "benchmark"))
+    return drop_leaks(docs, items, originals=read_corpus(spark, sf_dir, "documents"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
