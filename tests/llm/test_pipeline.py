@@ -6,7 +6,7 @@ import corpus_pipeline
 from phreatic.frames import stash
 from phreatic.llm import queries
 from phreatic.llm.tables import read_corpus
-from tests.llm.corpora import documents, prose, with_clashes, write_corpus
+from tests.llm.corpora import documents, prose, with_clashes, words, write_corpus
 
 
 def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
@@ -42,6 +42,15 @@ def test_no_word_of_an_item_quoted_twice_reaches_packing(spark, tmp_path):
     assert left == {n: f"{prose(n, 80)} {prose(n + 100, 80)}" for n in range(10, 20)}
 
 
+def test_a_quotation_whose_start_stood_earlier_still_goes(spark, tmp_path):
+    item = words("item", 74)
+    texts = [f"{prose(0, 80)} {' '.join(item[:50])}", f"{prose(1, 80)} {' '.join(item)}", prose(2, 80)]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=[(1, " ".join(item))])
+    cut = stash(corpus_pipeline.without_repeats(spark, documents(spark, enumerate(texts)), folder))
+    assert dict(cut.collect())[1] == f"{prose(1, 80)} {' '.join(item[50:])}"
+    assert corpus_pipeline.without_leaks(spark, cut, folder).collect() == [(2, texts[2])]
+
+
 @pytest.mark.parametrize(
     "query",
     [
