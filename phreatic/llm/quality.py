@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.frames import materialize, spread, stash
-from phreatic.llm.arrays import bounds_of, owners
+from phreatic.llm.arrays import bounds_of, owners, run_starts
 from phreatic.llm.memory import limit_batches
 from phreatic.llm.ngrams import NgramHasher
 
@@ -116,7 +116,10 @@ def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -
 
 
 def hashed_examples(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each distinct example's ``block``, ``digest``, ``sign`` (1 if good, else -1) and 32-bit ``buckets``."""
+    """Each distinct example's ``block``, ``digest``, ``sign`` (1 if good, else -1) and 32-bit ``buckets``.
+
+    The rows of a block lie together and in order, so that no round has to shuffle them.
+    """
 
     def list_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = NgramHasher(settings.bits)
@@ -131,10 +134,11 @@ def hashed_examples(docs: DataFrame, labels: DataFrame, settings: QualitySetting
     copies = docs.select("doc_id", "text").join(sample, "doc_id").where(F.col("text") != "")
     texts = stash(copies.groupBy(F.xxhash64("text").alias("digest"), "text").agg(F.min("sign").alias("sign")))
     # The bound also holds if many texts share a labelled id.
-    chosen = texts.select("digest", F.octet_length("text").alias("bytes")).orderBy("digest").limit(settings.max_examples)
-    last, n_bytes = chosen.agg(F.max("digest"), F.sum("bytes")).first()
+    sizes = texts.select("digest", F.octet_length("text").alias("bytes")).orderBy("digest")
+    last, n_bytes = sizes.limit(settings.max_examples).agg(F.max("digest"), F.sum("bytes")).first()
     block = F.pmod(F.xxhash64("digest"), F.lit(math.ceil((n_bytes or 1) / settings.block_bytes))).alias("block")
     blocks = spread(texts.where(F.col("digest") <= F.lit(last)).select("*", block), "block")
+    blocks = blocks.sortWithinPartitions("block", "digest")
     buckets = F.arrow_udf(list_buckets, "binary")("text").alias("buckets")
     return materialize(blocks.select("block", "digest", "sign", buckets))
 
@@ -195,16 +199,25 @@ def _propose(
 ) -> tuple[float, pd.Series, np.ndarray]:
     """The hinge loss of ``model``, and the changes to the duals and to the weights that the blocks ask for."""
 
-    def descend(block: pa.Table) -> pa.Table:
-        return _descend(block.sort_by("digest"), model, duals, cost)
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole_blocks(batches):
+            yield from _descend(block, model, duals, cost).to_batches()
 
-    reports = examples.groupBy("block").applyInArrow(descend, "kind int, key bigint, value double")
+    reports = examples.mapInArrow(descend, "kind int, key bigint, value double")
     totals = reports.groupBy("kind", "key").sum("value").toArrow().sort_by("key")
     kinds, keys, values = (column.to_numpy() for column in totals.columns)
     changes = np.bincount(keys[kinds == 2], values[kinds == 2], len(model.ratios) + 1)
     return values[kinds == 0].sum(), pd.Series(values[kinds == 1], keys[kinds == 1]), changes
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def cut_at_blocks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [batch[start:stop] for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)])]
+
+    runs = (run for batch in batches for run in cut_at_blocks(batch))
+    return (pa.Table.from_batches(own) for _, own in groupby(runs, lambda run: run["block"][0]))
+
+
 def _descend(block: pa.Table, model: QualityModel, duals: pd.Series, cost: float) -> pa.Table:
     """Rows of three kinds: a block's hinge loss, the changes to its duals, and those to the weights and bias."""
     digests, signs, lists = block["digest"].to_numpy(), block["sign"].to_numpy(), _bucket_lists(block)
