@@ -5,13 +5,15 @@ far a level moves from an *origin*, an earlier day whose level is known. Test da
 as origin. Training days have origins at intervals of one horizon, so they teach the same task.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from phreatic.sources.tables import open_table, write_table
 _TRAILING_DAYS = (3, 7, 15, 30, 60, 120)
 # Last year's level is a mean over so many days on either side.
 _YEAR_SMOOTHING = 10
+# An input is held within so many deviations of its mean, both measured anew so many times on what is then held.
+_DEVIATIONS, _CLIPPING_PASSES = 3, 4
 
 
 @dataclass(frozen=True)
@@ -32,14 +36,14 @@ class LevelSettings:
     """How the level model is fitted.
 
     Training origins lie ``horizon`` days apart. ``ridge`` penalises the squares of the standardised coefficients.
-    After a first fit, ``refits`` more give a row less weight the more its error exceeds ``tolerance`` metres, so that
-    a few misread levels do not decide the model.
+    The model is fitted ``fits`` times. Each fit gives a row less weight the more its error so far exceeds a tolerance,
+    which shrinks to ``tolerance`` metres, so that a few misread levels do not decide the model.
     """
 
     horizon: int = 61
     ridge: float = 0.02
-    refits: int = 3
-    tolerance: float = 0.01
+    fits: int = 4
+    tolerance: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -62,11 +66,12 @@ class LevelModel:
 
     def movement(self) -> Column:
         """For a row of ``model_inputs``, how far its level is predicted to lie above that of its origin."""
-        terms = [
-            f"{term['coefficient']!r}D * least(greatest(`{term['input']}`, {term['low']!r}D), {term['high']!r}D)"
-            for term in self.terms.to_pylist()
-        ]
-        return F.expr(" + ".join(["0D", *terms]))
+        terms = zip(*self.terms.select(["coefficient", "input", "low", "high"]).to_pydict().values())
+        return F.expr(" + ".join(f"{coefficient!r}D * {_held(*term)}" for coefficient, *term in terms))
+
+
+def _held(name: str, low: float, high: float) -> str:
+    return f"least(greatest(`{name}`, {low!r}D), {high!r}D)"
 
 
 def model_inputs(tables: FeatureTables, horizon: int) -> tuple[DataFrame, list[str]]:
@@ -128,27 +133,47 @@ def _inputs(trailing: Sequence[str], conditions: Sequence[str], n_clusters: int,
 
 
 def fit_level_model(training: DataFrame, inputs: Sequence[str], settings: LevelSettings) -> LevelModel:
-    """Ridge regression of the movement on the ``inputs``, reweighted towards Huber's loss."""
-    rows = training.withColumn("movement", F.col("level") - F.col("origin_level"))
-    ranges = [F.array(F.min(name), F.max(name)) for name in inputs]
-    spread, *bounds = rows.agg(F.stddev_pop("movement"), *ranges).first()
-    low, high = np.array([(1, 1), *bounds], float).T
+    """Ridge regression of the movement on the ``inputs``, reweighted towards Huber's loss.
+
+    If no training level ever moves, all coefficients are 0.
+    """
+    rows = _with_constant(training).withColumn("movement", F.col("level") - F.col("origin_level"))
+    names, spread = ["constant", *inputs], rows.agg(F.stddev_pop("movement")).first()[0]
+    ranges = [(1.0, 1.0), *(_usual_ranges(rows, inputs) if spread else [(0.0, 0.0)] * len(inputs))]
 
     def with_coefficients(coefficients: Sequence[float]) -> LevelModel:
-        terms = {"input": ["constant", *inputs], "coefficient": coefficients}
-        return LevelModel(pa.table(terms | {"low": np.nan_to_num(low), "high": np.nan_to_num(high)}))
-
-    model = with_coefficients(np.zeros(len(inputs) + 1))
-    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(_with_constant(rows))
-    for _ in range(settings.refits + 1 if spread else 0):
-        error = F.abs(F.col("movement") - model.movement())
-        weighted = vectors.withColumn("weight", settings.tolerance / F.greatest(error, F.lit(settings.tolerance)))
+        return LevelModel(pa.table([names, coefficients, *zip(*ranges)], ["input", "coefficient", "low", "high"]))
+
+    model = with_coefficients(np.zeros(len(names)))
+    vectors = rows.withColumn("features", _vector(inputs, ranges[1:]))
+    for tolerance in np.geomspace(spread, settings.tolerance, settings.fits).tolist() if spread else []:
+        weight = tolerance / F.greatest(F.abs(F.col("movement") - model.movement()), F.lit(tolerance))
         regression = LinearRegression(labelCol="movement", weightCol="weight", solver="normal")
-        fitted = regression.setRegParam(settings.ridge * spread).fit(weighted)
+        fitted = regression.setRegParam(settings.ridge * spread).fit(vectors.withColumn("weight", weight))
         model = with_coefficients([fitted.intercept, *fitted.coefficients])
     return model
 
 
+def _vector(inputs: Sequence[str], ranges: Sequence[tuple[float, float]]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(_held(name, *bounds) for name, bounds in zip(inputs, ranges))})"))
+
+
+def _usual_ranges(rows: DataFrame, inputs: Sequence[str]) -> list[tuple[float, float]]:
+    """For each input, a range with 0 and all but the wildest other values.
+
+    A wild input would bend its coefficient without ever showing a large error. Moments find such values whatever the
+    order of the rows, which approximate quantiles do not.
+    """
+    ranges = [(-sys.float_info.max, sys.float_info.max)] * len(inputs)
+    for _ in range(_CLIPPING_PASSES):
+        moments = Summarizer.metrics("numNonZeros", "sum", "normL2").summary(_vector(inputs, ranges))
+        counts, sums, norms = (moment.toArray() for moment in rows.select(moments).first()[0])
+        means, squares = np.array([sums, norms**2]) / np.maximum(counts, 1)
+        reaches = _DEVIATIONS * np.sqrt(np.maximum(squares - means**2, 0))
+        ranges = list(zip(np.minimum(means - reaches, 0).tolist(), np.maximum(means + reaches, 0).tolist()))
+    return ranges
+
+
 def predict_levels(rows: DataFrame, model: LevelModel) -> DataFrame:
     """For rows of ``model_inputs``: the ``actual`` level, the ``last_level`` known, and the predicted ``yhat``."""
     levels = F.col("level").alias("actual"), F.col("origin_level").alias("last_level")
