@@ -98,6 +98,11 @@ def test_a_station_on_the_wells_spot_wins_whatever_it_misses(spark, tmp_path):
     assert_same_rows(spatial.best_station(spark, folder), [(well, "59", 0.0, 2, 2, 0.0) for well in wells])
 
 
+def test_many_stations_without_a_well_give_no_rows(spark, scattered_dir):
+    wells, stations = search_inputs(spark, scattered_dir)
+    assert best_stations(wells.where("well_id = 'too late'"), stations).collect() == []
+
+
 def test_the_best_stations_take_under_thirty_jobs(spark, scattered_dir):
     context = spark.sparkContext
     context.setJobGroup("matching", "")
