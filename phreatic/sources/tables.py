@@ -75,12 +75,16 @@ def read_days(spark: SparkSession, folder: str, name: str, kind: StationKind) ->
 
     Fails if the stored table lacks a column, which the declared schema would silently read as null.
     """
-    stored = open_table(spark, folder, name).columns
-    if missing := [column for column in kind.columns if column not in stored]:
-        raise ValueError(f"table {name} in {folder} lacks the columns {', '.join(missing)}")
+    require_columns(open_table(spark, folder, name), kind, f"table {name} in {folder}")
     return open_table(spark, folder, name, kind.schema)
 
 
+def require_columns(rows: DataFrame, kind: StationKind, description: str) -> None:
+    """Fail unless ``rows`` have all columns of their kind of station."""
+    if missing := [column for column in kind.columns if column not in rows.columns]:
+        raise ValueError(f"{description} lacks the columns {', '.join(missing)}")
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``frame`` as the table ``name`` and return it as read back.
 

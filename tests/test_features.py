@@ -176,9 +176,11 @@ def test_workbooks_give_the_features_of_the_refreshed_stores(spark, tmp_path):
         name = f"{kind.consolidated_table}.parquet"
         Path(data, name).symlink_to(work / "runs" / str(INGESTION.run_date) / name)
     assert_same_rows(result.groupBy("level").count(), [(1.0, 10), (2.0, 6)])
-    assert_same_rows(result, feature_queries.feature_table(spark, data))
+    features = feature_queries.feature_table(spark, data)
+    assert_same_rows(FeatureTables.read(spark, str(work / "runs" / str(INGESTION.run_date))).all_data, features)
+    assert_same_rows(result, features.drop("presion"))
     wide = feature_queries.wide_feature_export(spark, data)
-    assert_same_rows(wide, result.select(*wide.columns))
+    assert_same_rows(wide, features.select(*wide.columns))
 
 
 def test_a_staging_folder_leads_to_training_and_test_rows(spark, tmp_path):
