@@ -52,7 +52,7 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
 
     A text with fewer words than a shingle is one shingle, so it links only to its copies. Null and empty texts are
     copies of each other. Rows without an id go, and rows that share one count as the one with the greatest text.
-    An empty table gives no rows. Other columns are ignored.
+    A very long text is shingled whole. An empty table gives no rows. Other columns are ignored.
     """
     search = _search(one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text"), settings, clique_around)
     cliques = search.cores.groupBy("core").agg(F.sum("copies").alias("documents"), F.count("*").alias("members"))

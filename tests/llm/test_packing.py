@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -36,6 +37,18 @@ def test_the_plan_fills_windows_that_best_fit_alone_would_not():
     assert plan_patterns({4: 10**12, 3: 2 * 10**12}, 10) == {(4, 3, 3): 10**12}
 
 
+@settings(deadline=None, max_examples=60, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=7))
+def test_the_plan_needs_at_most_one_window_more_than_the_best_order(lengths):
+    def windows(order: tuple[int, ...]) -> int:
+        count = room = 0
+        for length in order:
+            count, room = (count, room - length) if length <= room else (count + 1, 20 - length)
+        return count
+
+    assert 0 <= sum(plan_patterns(Counter(lengths), 20).values()) - min(map(windows, permutations(lengths))) <= 1
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**9) | st.integers(1, 5)), st.integers(1, 3))
 def test_every_plan_uses_each_piece_once(histogram, depth):

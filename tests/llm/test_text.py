@@ -1,5 +1,8 @@
 """Words and token ids against their plain definitions, and the joins that all operators share."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -68,3 +71,14 @@ def test_components_follow_long_chains(spark):
     edges = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(101, 100), (101, 100), (102, 100)]
     found = connected_components(frame(spark, "node bigint, parent bigint", edges))
     assert_same_rows(found, [(node, 0) for node in range(1, 23)] + [(101, 100), (102, 100)])
+
+
+def test_a_text_of_32_megabytes_is_scanned_whole_in_moderate_memory():
+    sentence, times = "Words of several lengths, again. ", 1_000_000
+    scanner = WordScanner(is_visible)
+    tracemalloc.start()
+    hashes = scanner.scan([sentence * times]).hashes
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(hashes, np.tile(scanner.scan([sentence]).hashes, times))
+    assert peak < 20 * len(sentence) * times
