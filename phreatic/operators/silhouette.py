@@ -25,6 +25,7 @@ _LEAST_TILE_ROWS = 2048
 # Distances are computed for so many rows and columns at a time, which stay in the processor's cache.
 _STRIP_ROWS = 384
 _DRAW_PARTS = 64
+_GROUP = ["labelling", "label"]
 
 
 def silhouettes(
@@ -145,7 +146,7 @@ class _Members:
     def __init__(self, profiles: pa.Table):
         listed = profiles["stands_for"].combine_chunks()
         self._profiles = profiles["profile"]
-        self.groups = pa.Table.from_struct_array(listed.flatten()).group_by(["labelling", "label"]).aggregate([])
+        self.groups = pa.table(listed.flatten().flatten(), _GROUP).group_by(_GROUP, use_threads=False).aggregate([])
         self.weights = self._holds(listed) * profiles["weight"].to_numpy()[:, None].astype(float)
 
     def report(self, series: pa.Table, totals: np.ndarray) -> pa.Table:
@@ -166,9 +167,9 @@ class _Members:
 
     def _holds(self, listed: pa.ListArray) -> np.ndarray:
         """Whether each list holds each of the ``groups``."""
-        entries = pa.Table.from_struct_array(listed.flatten()).append_column("row", listed.value_parent_indices())
+        entries = pa.table(listed.flatten().flatten(), _GROUP).append_column("row", listed.value_parent_indices())
         numbered = self.groups.append_column("column", pa.array(np.arange(self.groups.num_rows)))
-        found = entries.join(numbered, ["labelling", "label"], join_type="inner", use_threads=False)
+        found = entries.join(numbered, _GROUP, join_type="inner", use_threads=False)
         holds = np.zeros((len(listed), self.groups.num_rows), bool)
         holds[found["row"].to_numpy(), found["column"].to_numpy()] = True
         return holds
