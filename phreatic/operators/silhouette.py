@@ -80,9 +80,9 @@ def _profile_silhouettes(series: DataFrame, is_exact: bool, tile_rows: int | Non
     count, n_members, length, n_groups = profiles.select("z", "stands_for", F.posexplode("groups")).agg(*sizes).first()
     tile_rows = tile_rows or _tile_rows(count, (length or 1) + n_groups, spread_count(series.sparkSession))
 
-    group = profiles.schema["groups"].dataType.elementType.simpleString()
-    sums = f"struct<group: {group}, own: boolean, total: double, size: double>"
-    schema = f"profile string, weight bigint, sums array<{sums}>"
+    group = {field.name: field.dataType.simpleString() for field in profiles.schema["groups"].dataType.elementType}
+    lists = group | {"own": "boolean", "total": "double", "size": "double"}
+    schema = ", ".join(["profile string, weight bigint", *[f"{name} array<{held}>" for name, held in lists.items()]])
     if is_exact:
         tiles = map_own_tiles(profiles, "profile", math.ceil(count / tile_rows), _sum_both_ways, schema)
     else:
@@ -92,8 +92,8 @@ def _profile_silhouettes(series: DataFrame, is_exact: bool, tile_rows: int | Non
     is_own, own, other = F.col("own"), F.col("own_distance"), F.col("other_distance")
     return (
         tiles.repartition("profile")
-        .select("profile", "weight", F.inline("sums"))
-        .groupBy("profile", "weight", "group.labelling", "group.label", is_own)
+        .select("profile", "weight", F.inline(F.arrays_zip(*lists)))
+        .groupBy("profile", "weight", *_GROUP, is_own)
         .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
         .groupBy("profile", "weight", "labelling")
         .agg(
@@ -146,7 +146,8 @@ class _Members:
     def __init__(self, profiles: pa.Table):
         listed = profiles["stands_for"].combine_chunks()
         self._profiles = profiles["profile"]
-        self.groups = pa.table(listed.flatten().flatten(), _GROUP).group_by(_GROUP, use_threads=False).aggregate([])
+        distinct = pa.table(listed.flatten().flatten(), _GROUP).group_by(_GROUP, use_threads=False).aggregate([])
+        self.groups = distinct.sort_by([(name, "ascending") for name in _GROUP])
         self.weights = self._holds(listed) * profiles["weight"].to_numpy()[:, None].astype(float)
 
     def report(self, series: pa.Table, totals: np.ndarray) -> pa.Table:
@@ -154,16 +155,15 @@ class _Members:
         sizes = np.tile(self.weights.sum(axis=0), (series.num_rows, 1))
         places = pc.index_in(series["profile"], self._profiles).fill_null(-1).to_numpy()
         sizes[places >= 0] -= self.weights[places[places >= 0]] > 0
-        groups = self.groups.to_struct_array().combine_chunks()
-        fields = {
-            "group": groups.take(np.tile(np.arange(len(groups)), series.num_rows)),
+        groups = self.groups.take(np.tile(np.arange(self.groups.num_rows), series.num_rows))
+        cells = {name: groups[name].combine_chunks() for name in _GROUP} | {
             "own": self._holds(series["groups"].combine_chunks()).ravel(),
             "total": totals.ravel(),
             "size": sizes.ravel(),
         }
-        bounds = np.arange(series.num_rows + 1) * len(groups)
-        sums = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-        return pa.Table.from_batches(series.select(["profile", "weight"]).append_column("sums", sums).to_batches(1024))
+        bounds = np.arange(series.num_rows + 1) * self.groups.num_rows
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in cells.items()}
+        return pa.table({"profile": series["profile"], "weight": series["weight"], **lists})
 
     def _holds(self, listed: pa.ListArray) -> np.ndarray:
         """Whether each list holds each of the ``groups``."""
