@@ -5,8 +5,8 @@ square root is the DTW distance. Cells on one anti-diagonal of the cost table do
 other, so each step fills a whole anti-diagonal for a whole chunk of pairs.
 
 Given a limit per pair, a cell is dead once its cost plus a lower bound on the rest of the path exceeds the limit. A
-pair without a live cell is abandoned, and the rows and columns in which no pair has one are no longer filled. Costs
-within the limit are exactly those of the full table.
+pair without a live cell is abandoned, and the rows and columns in which no pair has one are no longer filled. That
+screening runs in single precision, with room for its errors, and the few pairs that pass it get their exact cost.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ _CACHED_CELLS = 32_768
 # Cells whose best move an alignment may remember at a time.
 _REMEMBERED_CELLS = 32_000_000
 # Dead cells are looked for once in so many anti-diagonals.
-_PRUNING_STRIDE = 12
+_PRUNING_STRIDE = 32
 # Limits are loosened by this share, so that rounding cannot cost a result.
 _ROUNDING = 1e-9
 
@@ -37,9 +37,9 @@ def _warp(
     whether from ``(i - 1, j)``.
     """
     n_pairs, length = left.shape
-    allowed = None if limits is None else limits * (1 + _ROUNDING) - _remaining_floors(left, right)
+    allowed = None if limits is None else limits - _remaining_floors(left, right)
     left, reverse = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T[::-1])
-    before, previous, current = np.full((3, length + 1, n_pairs), np.inf)
+    before, previous, current = np.full((3, length + 1, n_pairs), np.inf, left.dtype)
     previous[1] = (left[0] - reverse[-1]) ** 2
     costs, alive, scratch = np.full(n_pairs, np.inf), np.arange(n_pairs), np.empty_like(left)
     first_row = first_column = 0
@@ -87,12 +87,29 @@ def pair_costs(
     left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, limits: np.ndarray | None = None
 ) -> np.ndarray:
     """The cost of ``left[left_rows[p]]`` against ``right[right_rows[p]]``; infinity if it exceeds ``limits[p]``."""
-    costs = np.empty(len(left_rows))
-    # Most pairs with a limit are soon abandoned, so more of them start together.
-    for chunk in _chunks(len(costs), _CACHED_CELLS * (1 if limits is None else 8) // left.shape[1]):
-        own_limits = None if limits is None else limits[chunk]
-        costs[chunk] = _warp(left[left_rows[chunk]], right[right_rows[chunk]], own_limits)
-    return costs
+    costs, hopeful, length = np.full(len(left_rows), np.inf), np.arange(len(left_rows)), left.shape[1]
+    if limits is not None:
+        hopeful = np.flatnonzero(_screen(left, right, left_rows, right_rows, limits))
+    for chunk in _chunks(len(hopeful), _CACHED_CELLS // length):
+        costs[hopeful[chunk]] = _warp(left[left_rows[hopeful[chunk]]], right[right_rows[hopeful[chunk]]])
+    return costs if limits is None else np.where(costs <= limits, costs, np.inf)
+
+
+def _screen(
+    left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Whether each pair may keep its limit; true for all that do.
+
+    With values scaled to at most 1, each of a path's differences is off by at most twice the precision, and each of
+    its additions by that share of the sum.
+    """
+    scale, n_steps = max(np.abs(left).max(initial=1), np.abs(right).max(initial=1)), 2 * left.shape[1]
+    precision, passes = float(np.finfo(np.float32).eps), np.empty(len(limits), bool)
+    loosened = (np.sqrt(limits) / scale + 2 * precision * n_steps**0.5) ** 2 * (1 + 4 * precision * n_steps)
+    left, right, loosened = (values.astype(np.float32) for values in (left / scale, right / scale, loosened))
+    for chunk in _chunks(len(limits), 4 * _CACHED_CELLS // left.shape[1]):
+        passes[chunk] = np.isfinite(_warp(left[left_rows[chunk]], right[right_rows[chunk]], loosened[chunk]))
+    return passes
 
 
 def cost_floors(series: np.ndarray, centroids: np.ndarray) -> np.ndarray:
