@@ -95,14 +95,17 @@ class Encoder(WordEncoder):
         super().__init__(token_bytes)
 
     def _tokenise(self, words: pa.LargeStringArray) -> np.ndarray:
-        """The tokenizer is faster on one long text than on its words, so words stay joined where that is safe."""
-        data, offsets = _bytes_of(words)
-        cuts = offsets[~_safe_cuts(data)[offsets]]
-        parts = _between(data, cuts).to_pylist()
+        parts = join_words(words).to_pylist()
         [encoding] = self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
 
+def join_words(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """The words, joined wherever that changes no token. A tokenizer is faster on one long text than on its words."""
+    data, offsets = _bytes_of(words)
+    return _between(data, offsets[~_safe_cuts(data)[offsets]])
+
+
 def cut_between_words(texts: pa.LargeStringArray, size: int) -> tuple[pa.LargeStringArray, np.ndarray]:
     """Non-empty texts in parts of about ``size`` bytes that no token straddles, and the bounds between the texts."""
     data, offsets = _bytes_of(texts)

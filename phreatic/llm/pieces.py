@@ -2,14 +2,14 @@
 
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from phreatic.llm.bpe import WordEncoder
+from phreatic.llm.bpe import WordEncoder, join_words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's spelling of a space.
@@ -37,18 +37,22 @@ class PieceEncoder(WordEncoder):
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._tokens, self._n_lead = _token_bytes(self._processor), len(self._processor.encode(_LEAD))
-        self.lossy = len(self._tokens)
-        super().__init__(np.array([*map(len, self._tokens), 1]))
+        tokens = _token_bytes(self._processor)
+        self._tokens, self._n_lead = pa.array(tokens, pa.binary()), len(self._processor.encode(_LEAD))
+        self.lossy = len(tokens)
+        super().__init__(np.array([*map(len, tokens), 1]))
 
     def _tokenise(self, words: pa.LargeStringArray) -> np.ndarray:
-        def checked(word: bytes, ids: list[int]) -> list[int]:
-            own = ids[self._n_lead :]
-            return own if b"".join(map(self._tokens.__getitem__, own)) == word else [self.lossy] * len(word)
-
-        texts = words.to_pylist()
-        encoded = self._processor.encode([_LEAD + text for text in texts], num_threads=1)
-        return np.fromiter(chain.from_iterable(map(checked, map(str.encode, texts), encoded)), np.uint32)
+        """Many words are encoded and checked together. Only if that fails are they halved, down to the lossy ones."""
+        parts, ids = join_words(words).to_pylist(), []
+        for part in parts:
+            ids += self._processor.encode(_LEAD + part)[self._n_lead :]
+        ids, text = np.array(ids, np.uint32), "".join(parts).encode()
+        if pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], self._tokens.take(ids)), b"")[0].as_py() == text:
+            return ids
+        if len(words) == 1:
+            return np.full(len(text), self.lossy, np.uint32)
+        return np.concatenate([self._tokenise(words[: len(words) // 2]), self._tokenise(words[len(words) // 2 :])])
 
 
 def _token_bytes(processor: SentencePieceProcessor) -> list[bytes]:
