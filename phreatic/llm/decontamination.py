@@ -4,6 +4,8 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -17,14 +19,18 @@ from phreatic.frames import stash
 from phreatic.llm.arrays import bounds_of, owners, ranges, slices, tally
 from phreatic.llm.bm25 import Bm25Index, Statistics, count_terms
 from phreatic.llm.keys import unused_name
-from phreatic.llm.memory import BATCH_BYTES, limit_batches
+from phreatic.llm.memory import limit_batches
 from phreatic.llm.postings import BlockMaxIndex
+from phreatic.llm.shelf import CHUNKS, Shelf, in_chunks
 from phreatic.llm.words import Words, WordScanner, is_letter
+from phreatic.session import scratch_folder
 
 _SHARES = ["score", "overlap", "question_overlap", "answer_overlap"]
 _LEAKS = pa.list_(
     pa.struct([(name, pa.int64()) for name in ("item_id", "start", "end")] + [(name, pa.float64()) for name in _SHARES])
 )
+# So many slices, about 16 MiB of text, wait in a task while the indexes take their turns.
+_WAITING_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,9 @@ def with_leaks(
     Each leak has the ``item_id``, the code points ``start`` and ``end`` between which it lies, its BM25 ``score``,
     and the shares of the item, its question and its answer that were found. Case and punctuation do not matter.
     The score is null if only a verbatim run, and no retrieved entry, led to the item.
-    The corpus is searched where it lies. A benchmark too large for one index is split by hash, and costs one
-    more pass over the corpus per part. Terms are weighted over all items, so the split changes no score.
+    The corpus is read and split into words once, where it lies. The benchmark is split by hash into indexes, which
+    tasks build in the shared folder and load one at a time. Terms are weighted over all items, so the split changes
+    no score. Leaks are in the order of their items.
 
     Every row is judged alone, also a repeated one or one without an id. Null texts, questions and answers are
     empty; an empty part has a null share, and an empty item never leaks. Repeated items count once. A column
@@ -71,17 +78,7 @@ def with_leaks(
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     n_indexes = -(-size // settings.index_bytes)
     indexes = _indexes(items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))), settings)
-
-    def search(number: int) -> Column:
-        chunks = indexes.where(F.col("part") == number).toArrow().sort_by("offset")["chunk"].to_pylist()
-        if not chunks:
-            return F.array().cast(from_arrow_type(_LEAKS))
-        return _Benchmark.loads(b"".join(chunks), settings).leaks("text")
-
-    found = docs.withColumn(name, search(0))
-    for number in range(1, n_indexes):
-        found = stash(found).withColumn(name, F.array_sort(F.concat(name, search(number))))
-    return found
+    return docs.withColumn(name, F.sort_array(_leaks("text", indexes, settings)))
 
 
 def drop_leaks(
@@ -108,8 +105,28 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def _indexes(items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Each ``part`` of the items, indexed in a task with the statistics of all parts, and pickled in chunks."""
+def _leaks(text: str, indexes: Shelf, settings: LeakSettings) -> Column:
+    """The array of a text's leaks from all ``indexes``."""
+
+    def find_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner, turns = WordScanner(is_letter), list(indexes.parts)
+        load = lru_cache(1)(lambda part: _Benchmark.loads(indexes.read(part), settings))
+        sliced = (texts[part].to_pylist() for texts in batches for part in slices(texts))
+        scanned = (_Passages(scanner, texts, settings) for texts in sliced)
+        for waiting in batched(scanned, _WAITING_SLICES if len(turns) > 1 else 1):
+            for part in turns:
+                for passages in waiting:
+                    load(part).search(scanner, passages)
+            # The index that is still loaded goes first next time.
+            turns.reverse()
+            yield pa.array([leaks for passages in waiting for leaks in passages.leaks], _LEAKS)
+
+    # Marked non-deterministic only so that a filter on the result does not compute it a second time.
+    return F.arrow_udf(find_leaks, from_arrow_type(_LEAKS)).asNondeterministic()(text)
+
+
+def _indexes(items: DataFrame, settings: LeakSettings) -> Shelf:
+    """Each ``part`` of the items, indexed in a task with the statistics of all parts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,13 +145,10 @@ def _indexes(items: DataFrame, settings: LeakSettings) -> DataFrame:
     def build(share: pa.Table, vocabulary: pa.Table) -> pa.Table:
         order = np.argsort(vocabulary["term"].to_numpy().view(np.uint64))
         whole = Statistics(n_entries, n_words, vocabulary["frequency"].to_numpy()[order])
-        pickled = _Benchmark(share, settings, whole).dumps()
-        offsets = list(range(0, len(pickled), BATCH_BYTES))
-        chunks = [pickled[offset : offset + BATCH_BYTES] for offset in offsets]
-        return pa.table({"part": pa.repeat(share["part"][0], len(chunks)), "offset": offsets, "chunk": chunks})
+        return in_chunks(share["part"][0].as_py(), _Benchmark(share, settings, whole).dumps())
 
     parts = items.groupBy("part").cogroup(vocabularies.groupBy("part"))
-    return stash(parts.applyInArrow(build, "part bigint, offset bigint, chunk binary"))
+    return Shelf.write(parts.applyInArrow(build, CHUNKS), scratch_folder(items.sparkSession))
 
 
 def _scan(items: pa.Table | pa.RecordBatch) -> Words:
@@ -160,6 +174,21 @@ def _runs(scanner: WordScanner, hashes: np.ndarray, bounds: np.ndarray, width: i
     return scanner.hash_spans(hashes, starts, starts + width), starts, owners(counts)
 
 
+class _Passages:
+    """What every index needs of some texts: their words, passages and runs. It gathers each text's ``leaks``."""
+
+    def __init__(self, scanner: WordScanner, texts: list[str | None], settings: LeakSettings):
+        words, stride = scanner.scan(texts), settings.entry_words
+        self.hashes, self.word_starts, self.word_ends = words.hashes, words.starts, words.ends
+        self.origins = words.origins
+        counts = np.maximum(-(-words.counts // stride) - 1, 1)
+        self.texts = owners(counts)
+        self.starts = words.bounds[self.texts] + ranges(0, counts) * stride
+        self.sizes = np.minimum(words.bounds[self.texts + 1] - self.starts, 2 * stride)
+        self.runs = _runs(scanner, words.hashes, words.bounds, settings.run_words)
+        self.leaks: list[list[dict]] = [[] for _ in texts]
+
+
 class _Benchmark:
     """The words of some items, the BM25 index of their entries and the digests of their runs."""
 
@@ -186,54 +215,35 @@ class _Benchmark:
         benchmark, state = cls.__new__(cls), pickle.loads(pickled)
         lists = {name: BlockMaxIndex(**state["_index"][name]) for name in ("postings", "maxima")}
         vars(benchmark).update(state, _settings=settings, _index=Bm25Index(**state["_index"] | lists))
+        benchmark._vocabulary, benchmark._known_runs = pd.Index(benchmark._index.terms), pd.Index(state["_run_digests"])
         return benchmark
 
-    def leaks(self, text: str) -> Column:
-        """The array of a text's leaks, in the order of the items."""
-
-        def find_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scanner, vocabulary = WordScanner(is_letter), pd.Index(self._index.terms)
-            runs = pd.Index(self._run_digests)
-            for texts in batches:
-                found = (self._search(scanner, vocabulary, runs, texts[part].to_pylist()) for part in slices(texts))
-                yield pa.array([leaks for part in found for leaks in part], _LEAKS)
-
-        # Marked non-deterministic only so that a filter on the result does not compute it a second time.
-        return F.arrow_udf(find_leaks, from_arrow_type(_LEAKS)).asNondeterministic()(text)
-
-    def _search(
-        self, scanner: WordScanner, vocabulary: pd.Index, runs: pd.Index, texts: list[str | None]
-    ) -> list[list[dict]]:
-        words, stride = scanner.scan(texts), self._settings.entry_words
-        counts = np.maximum(-(-words.counts // stride) - 1, 1)
-        text_of = owners(counts)
-        starts = words.bounds[text_of] + ranges(0, counts) * stride
-        sizes = np.minimum(words.bounds[text_of + 1] - starts, 2 * stride)
-        terms = vocabulary.get_indexer(words.hashes)[ranges(starts, sizes)]
+    def search(self, scanner: WordScanner, passages: _Passages) -> None:
+        """Add the leaks of these items to those of the ``passages``."""
+        starts, sizes, hashes = passages.starts, passages.sizes, passages.hashes
+        terms = self._vocabulary.get_indexer(hashes)[ranges(starts, sizes)]
 
         retrieved: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
         for passage, entry, score in self._index.search(owners(sizes)[terms >= 0], terms[terms >= 0]):
-            retrieved[text_of[passage], self._entry_items[entry]].append((passage, score))
+            retrieved[passages.texts[passage], self._entry_items[entry]].append((passage, score))
 
-        leaks: list[list[dict]] = [[] for _ in texts]
-        quoted = self._verbatim(scanner, runs, words)
+        quoted = self._verbatim(passages)
         for text, item in sorted(retrieved.keys() | quoted.keys()):
             hits, firsts = retrieved[text, item], np.array(quoted.get((text, item), []), np.int64)
-            passages = [passage for passage, _ in hits]
-            widths = np.minimum(np.diff(firsts, append=len(words.hashes)), self._settings.run_words)
-            positions, _ = tally(np.concatenate([ranges(starts[passages], sizes[passages]), ranges(firsts, widths)]))
-            if leak := self._verify(scanner, item, words.hashes, positions, firsts):
+            own = [passage for passage, _ in hits]
+            widths = np.minimum(np.diff(firsts, append=len(hashes)), self._settings.run_words)
+            positions, _ = tally(np.concatenate([ranges(starts[own], sizes[own]), ranges(firsts, widths)]))
+            if leak := self._verify(scanner, item, hashes, positions, firsts):
                 first, last, shares = leak
-                origin = words.origins[text]
-                span = {"start": words.starts[first] - origin, "end": words.ends[last] - origin}
+                origin = passages.origins[text]
+                span = {"start": passages.word_starts[first] - origin, "end": passages.word_ends[last] - origin}
                 best = max((round(score, 9) for _, score in hits), default=None)
-                leaks[text].append({"item_id": self._item_ids[item], "score": best, **span, **shares})
-        return leaks
+                passages.leaks[text].append({"item_id": self._item_ids[item], "score": best, **span, **shares})
 
-    def _verbatim(self, scanner: WordScanner, runs: pd.Index, words: Words) -> dict[tuple[int, int], list[int]]:
+    def _verbatim(self, passages: _Passages) -> dict[tuple[int, int], list[int]]:
         """Per text and item, the first words of the text's runs whose digest the item has too."""
-        digests, firsts, texts = _runs(scanner, words.hashes, words.bounds, self._settings.run_words)
-        codes, quoted = runs.get_indexer(digests), defaultdict(list)
+        digests, firsts, texts = passages.runs
+        codes, quoted = self._known_runs.get_indexer(digests), defaultdict(list)
         for at in np.flatnonzero(codes >= 0):
             for item in self._run_items[self._run_bounds[codes[at]] : self._run_bounds[codes[at] + 1]]:
                 quoted[texts[at], item].append(firsts[at])

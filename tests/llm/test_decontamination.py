@@ -90,6 +90,23 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     assert sorted(several) == sorted(one)
 
 
+def test_the_corpus_is_read_once_however_many_indexes_there_are(spark, monkeypatch):
+    monkeypatch.setattr("phreatic.llm.decontamination._WAITING_SLICES", 2)
+    items = frame(spark, ITEMS, [(n, prose(("item", n), 30), None) for n in range(20)])
+    texts = [(n, f"{prose(('item', n + 1), 30)} {prose(n, 20_000)} {prose(('item', n), 30)}") for n in range(19)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, texts).repartition(1)
+    found = with_leaks(docs.mapInArrow(counted, docs.schema), items, LeakSettings(index_bytes=800))
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == {n: [n, n + 1] for n in range(19)}
+    assert n_read.value == len(texts) and not found.inputFiles()
+
+
 def test_the_sample_corpus_leaks_where_it_quotes(spark, data_dir):
     items = [item["text"] for item in read_rows(data_dir, "benchmark")]
     quotes = [(doc["doc_id"], any(item in doc["text"] for item in items)) for doc in read_rows(data_dir, "documents")]
