@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from phreatic.frames import stash, with_columns_once
+from phreatic.frames import empty_frame, stash, with_columns_once
 from phreatic.llm.arrays import owners, ranges
 from phreatic.llm.keys import one_row_per_id
 from phreatic.operators.tiling import map_tiles
 
-# This share of the items, the longest, is searched first.
-_LEADING_SHARE = 0.02
+# The items searched so far grow by this factor with each band.
+_BAND_GROWTH = 4
 _STRIP = 512
 # Integer scores beyond this are held at it while the search runs.
 _LARGEST = 2**63 - 1
@@ -28,9 +28,10 @@ def top_inner_products(
     """For each of ``queries``, the ``k`` of ``items`` with the greatest inner product; both are ``vec_id, embedding``.
 
     Returns ``query_id, rank, vec_id, score``, with ties going to the smaller id. Scores are integers if both sides
-    are. With ``skip_own``, a query does not find the item of its own id. Each block of queries meets each block of
-    items in a ``tile`` of about that many rows, and only a tile's best ``k`` per query leave it. The longest items
-    go first, and the scores they give rule out queries, items and pairs before the rest is searched.
+    are. With ``skip_own``, a query does not find the item of its own id. Items are searched in bands of falling
+    length, and each query carries its k-th score from band to band. It retires once no shorter item can reach that
+    score, so its later tiles are never formed. Within a band, each block of the remaining queries meets each block
+    of items in a ``tile`` of about that many rows, and only a tile's best ``k`` per query leave it.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Every other does, however
     long, and the search fails only if a score that it must return is too great for its type. Rows that share an id
@@ -45,21 +46,36 @@ def top_inner_products(
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    cut = items.agg(F.percentile_approx("length", 1 - _LEADING_SHARE)).first()[0] or 0.0
-    unbounded, reach = queries.withColumn("floor", F.lit(-np.inf)), F.col("length") * (1 + _ROUNDING)
-    leading = stash(best_of(_search_tiles(unbounded, items.where(F.col("length") >= cut), k, skip_own, tile)))
-
-    floors = leading.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    bounded = unbounded.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
-    unsettled = stash(bounded.where(reach * cut >= F.col("floor")))
-    shortest = unsettled.agg(F.min(F.zeroifnull(F.try_divide("floor", "length")))).first()[0]
-    rest = items.where((F.col("length") < cut) & (reach >= F.lit(shortest)))
-    best = best_of(leading.drop("rank").union(_search_tiles(unsettled, rest, k, skip_own, tile)))
+    best = empty_frame(items.sparkSession, f"query_id bigint, vec_id bigint, score {kind}")
+    pending, reach = queries.withColumn("floor", F.lit(-np.inf)), F.col("length") * (1 + _ROUNDING)
+    for cut in _band_ends(items, tile[1]):
+        band = items.where(F.col("length") >= cut)
+        best = best_of(best.drop("rank").union(_search_tiles(pending, band, k, skip_own, tile)))
+        if not cut:
+            break
+        best = stash(best)
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        raised = pending.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("score", "floor")).drop("score")
+        pending = stash(raised.where(reach * cut >= F.col("floor")))
+        shortest = pending.agg(F.min(F.zeroifnull(F.try_divide("floor", "length")))).first()[0]
+        if shortest is None:
+            break
+        items = items.where((F.col("length") < cut) & (reach >= shortest))
     overflow = F.raise_error(F.format_string("the product of the vectors %d and %d overflows", "query_id", "vec_id"))
     fits = F.abs("score") < (_LARGEST if whole else np.inf)
     return best.withColumn("score", F.when(fits, F.col("score")).otherwise(overflow))
 
 
+def _band_ends(items: DataFrame, first_rows: int) -> list[float]:
+    """The least length in each band, falling to 0. The first band has about ``first_rows`` items."""
+    share, quantiles = first_rows / max(items.count(), 1), []
+    while share < 1:
+        quantiles.append(1 - share)
+        share *= _BAND_GROWTH
+    ends = items.agg(F.percentile_approx("length", quantiles)).first()[0] if quantiles else []
+    return sorted({*ends, 0.0}, reverse=True)
+
+
 def _search_tiles(queries: DataFrame, items: DataFrame, k: int, skip_own: bool, tile: tuple[int, int]) -> DataFrame:
     def search_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         query_ids, item_ids, floors = ours["vec_id"].to_numpy(), theirs["vec_id"].to_numpy(), ours["floor"].to_numpy()

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from phreatic.llm.queries import best_inner_products
 from phreatic.llm.queries_sql import BEST_INNER_PRODUCTS
 from phreatic.llm.top_k import search, top_inner_products
+from phreatic.operators.tiling import map_tiles
 from tests.llm.corpora import corpus_sql, with_clashes, write_corpus
 from tests.support import assert_same_rows, frame
 
@@ -37,6 +38,29 @@ def test_tiles_merge_to_the_overall_best(spark, centre):
     assert_same_rows(found, best_by_definition(vectors[:30], vectors, 3))
 
 
+def test_settled_queries_skip_the_tiles_of_shorter_items(spark, monkeypatch):
+    chance = np.random.default_rng(10)
+    vectors = chance.normal(2, size=(1600, 6)) * chance.lognormal(0, 0.5, (1600, 1))
+    items, n_tiles = frame(spark, "vec_id bigint, embedding array<double>", enumerate(vectors.tolist())), []
+
+    def counting_tiles(left, right, left_id, right_id, parts, *rest):
+        n_tiles.append(parts[0] * parts[1])
+        return map_tiles(left, right, left_id, right_id, parts, *rest)
+
+    monkeypatch.setattr("phreatic.llm.top_k.map_tiles", counting_tiles)
+    found = top_inner_products(items.where("vec_id < 40"), items, 3, tile=(8, 10))
+    assert_same_rows(found, best_by_definition(vectors[:40], vectors, 3))
+    assert sum(n_tiles) < 0.1 * (40 / 8) * (1600 / 10)
+
+
+def test_ties_zero_vectors_and_negative_scores_survive_the_bands(spark):
+    vectors = np.random.default_rng(11).integers(0, 3, (120, 3))
+    vectors[:3] = [[0, 0, 0], [-2, -2, -2], [1, 0, 0]]
+    items = frame(spark, "vec_id bigint, embedding array<bigint>", enumerate(vectors.tolist()))
+    found = top_inner_products(items.where("vec_id < 8"), items, 7, tile=(8, 5))
+    assert_same_rows(found, best_by_definition(vectors[:8], vectors, 7))
+
+
 def test_the_sample_vectors_match_their_sql(spark, data_dir):
     assert_same_rows(best_inner_products(spark, data_dir), corpus_sql(data_dir, BEST_INNER_PRODUCTS))
 
