@@ -18,9 +18,12 @@ from phreatic.llm.keys import join_groups, one_row_per_id
 from phreatic.llm.memory import limit_batches
 from phreatic.llm.overlaps import clique_around, component_around, intersections, least_reachable, linked_pairs
 from phreatic.llm.words import WordScanner, is_visible
+from phreatic.operators.tiling import split_crowds, tiled_join
 
 # From a block's intersections, the row of its home and the threshold: the texts that need not meet each other.
 _CoreRule = Callable[[np.ndarray, int, float], np.ndarray]
+# The blocks at a trie node are paired in squares of about this many a side.
+_BLOCKS_PER_KEY = 128
 
 
 @dataclass(frozen=True)
@@ -180,13 +183,16 @@ def _cores(crowds: DataFrame, texts: DataFrame, settings: JaccardSettings, rule:
 def _meetings(candidates: DataFrame) -> DataFrame:
     """Each ``block`` and ``partner`` that have nodes ``shared``, unless they belong to one core.
 
-    A block first chooses among the cores at a node, so the pairs of blocks within a core are never formed.
+    A block first chooses among the cores at a node, so the pairs of blocks within a core are never formed. Both
+    joins split a crowded node, so no task forms all of its pairs.
     """
     seats = stash(candidates.select(F.explode("nodes").alias("node"), "in_core", "core", "block").distinct())
     others = seats.select("node", F.struct("core").alias("side"), F.col("block").alias("partner"))
-    sides = seats.join(others.select("node", "side").distinct(), "node")
+    seats, choices = split_crowds(seats, others.select("node", "side").distinct(), "node", "block", _BLOCKS_PER_KEY)
+    sides = seats.join(choices, ["node", "_part"])
     foreign = sides.where(~(F.col("in_core") & F.col("core").eqNullSafe(F.col("side.core"))))
-    meetings = foreign.join(others, ["node", "side"]).groupBy("block", "partner")
+    visits, square = stash(foreign.select("node", "side", "block")), (_BLOCKS_PER_KEY, _BLOCKS_PER_KEY)
+    meetings = tiled_join(visits, others, ["node", "side"], "block", "partner", tile=square).groupBy("block", "partner")
     return meetings.agg(F.collect_list("node").alias("shared"))
 
 

@@ -33,7 +33,9 @@ def test_the_sample_corpus_loses_no_link(spark, data_dir):
     assert_same_rows(near_duplicate_classes(spark, data_dir), classes_by_definition(texts))
 
 
-def test_a_crowd_of_near_copies_is_verified_across_blocks(spark):
+@pytest.mark.parametrize("blocks_per_key", [128, 2], ids=["whole nodes", "split nodes"])
+def test_a_crowd_of_near_copies_is_verified_across_blocks(spark, monkeypatch, blocks_per_key):
+    monkeypatch.setattr("phreatic.llm.near_duplicates._BLOCKS_PER_KEY", blocks_per_key)
     chance = random.Random(2)
 
     def edited(edits: int) -> str:
