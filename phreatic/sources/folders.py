@@ -99,7 +99,8 @@ def _read_mounted(spark: SparkSession, root: str, only: DataFrame | None, page_e
 def _read_stored(spark: SparkSession, root: str, uri: str, page_entries: int) -> DataFrame:
     """A store hands out its listing page after page, and each page goes straight to the shared folder.
 
-    Spark reads no hidden file, so those are tried with the executors' own credentials and else have a null body.
+    Bodies come straight from Spark's scan and are not shuffled. The listing supplies only the files that the scan
+    passes over. Of these, the hidden ones are tried with the executors' own credentials and else have a null body.
     """
     listing, entries = scratch_folder(spark), walk(spark, root)
     spark.createDataFrame(_LISTING.empty_table()).write.parquet(listing)
@@ -116,11 +117,13 @@ def _read_stored(spark: SparkSession, root: str, uri: str, page_entries: int) ->
 
         return pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
 
-    visible = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "content")
-    path = F.substr("path", F.lit(len(root) + 2)).alias("file_path")
-    hidden = F.arrow_udf(read_hidden, "binary")(F.when(F.col("content").isNull() & (F.col("n_bytes") > 0), path))
-    body = F.when(F.col("n_bytes") == 0, F.lit(b"")).otherwise(F.coalesce("content", hidden)).alias("body")
-    return spark.read.parquet(listing).join(visible, "path", "left").select(path, "milliseconds", "n_bytes", body)
+    scanned = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    passed_over = spark.read.parquet(listing).join(scanned.select("path"), "path", "left_anti")
+    path, is_empty = F.substr("path", F.lit(len(root) + 2)).alias("file_path"), F.col("n_bytes") == 0
+    hidden = F.arrow_udf(read_hidden, "binary")(F.when(~is_empty, path))
+    body = F.when(is_empty, F.lit(b"")).otherwise(hidden).alias("body")
+    others = spread(passed_over, F.xxhash64("path")).select(path, "milliseconds", "n_bytes", body)
+    return others.union(scanned.select(path, F.unix_millis("modificationTime"), "length", "content"))
 
 
 def file_name(text: Column, limit: int = 200) -> Column:

@@ -36,6 +36,15 @@ def test_every_file_is_read_with_its_date(spark, tmp_path, address):
     assert read_folder(spark, address(tmp_path / "nothing")).collect() == []
 
 
+def test_bodies_are_never_shuffled_or_broadcast(spark, tmp_path, address):
+    (tmp_path / "a.xlsx").write_bytes(b"1")
+    nodes = [read_folder(spark, address(tmp_path))._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    exchanged = [node.schema().catalogString() for node in nodes if "Exchange" in node.nodeName()]
+    assert exchanged and not any("binary" in schema for schema in exchanged)
+
+
 def test_archives_replace_their_own_files_and_no_others(spark, tmp_path, address):
     (tmp_path / "wells").mkdir()
     for name in ("old.xlsx", "notes.txt"):
