@@ -3,12 +3,14 @@
 from dataclasses import replace
 from datetime import datetime, time
 
+from pyspark.sql import functions as F
+
 from phreatic.cli import main
 from phreatic.plans.consolidation import read_weather
 from phreatic.plans.weather import WeatherBranch
 from phreatic.queries.defaults import PREPARATION
 from phreatic.queries.features import all_variable_features
-from phreatic.sources.tables import read_table, write_table
+from phreatic.sources.tables import open_table, read_table, write_table
 from tests.support import assert_same_rows, day, read_rows, write_tables
 from tests.workbooks import serial, workbook
 
@@ -28,6 +30,17 @@ def test_every_sheet_with_training_values_reaches_the_wells(spark, tmp_path):
     assert "presion" in {row["variable"] for row in read_rows(str(tmp_path), "forecast_metrics")}
 
 
+def test_temperatures_forecast_from_raw_sheets_beat_their_training_mean(spark, data_dir, tmp_path):
+    rows = all_variable_features(spark, data_dir, str(tmp_path)).where("variable = 't_prom'")
+    days = rows.select("meteo_id", "ds", "history", "forecast").distinct()
+    trained = days.groupBy("meteo_id").agg(F.avg("history").alias("mean"), F.count("history").alias("n_train"))
+    tested = days.where("forecast IS NOT NULL").join(open_table(spark, str(tmp_path), "meteo_data"), ["meteo_id", "ds"])
+    own_error, plain_error = (F.avg(F.abs(F.col(guess) - F.col("t_prom"))) for guess in ("forecast", "mean"))
+    series = tested.where("t_prom IS NOT NULL").join(trained.where("n_train >= 700"), "meteo_id").groupBy("meteo_id")
+    ratios = [ratio for _, ratio in series.agg(own_error / plain_error).collect()]
+    assert sum(ratio <= 0.6 for ratio in ratios) > len(ratios) / 2, ratios
+
+
 def test_two_thousand_variables_cost_only_the_series_that_exist(spark, tmp_path):
     own = {"A": ["snow", *(f"v{number:04}" for number in range(1990))], "B": ["snow", *(f"w{n}" for n in range(9))]}
     values = {name: float(number) for number, name in enumerate({*own["A"], *own["B"]})}
