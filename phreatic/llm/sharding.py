@@ -11,6 +11,7 @@ from phreatic.llm.keys import unused_name
 HASH_BITS = 62
 # A pass counts bytes this many bits deeper, so a window sees at most 1,024 cells.
 _BITS_PER_PASS = 10
+_SHARDS_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,16 @@ class ShardDirectory:
         return rows.join(directory, found, "left").withColumn(name, bucket.shard).drop(entry)
 
     def write(self, rows: DataFrame, folder: str, name: str = "shard") -> DataFrame:
-        """Write one Parquet file per shard under the new ``folder``, and return the rows as read back."""
-        assigned = self.assign(rows, name)
-        assigned.repartition(name).write.partitionBy(name).parquet(folder)
+        """Write one Parquet file per shard under the new ``folder``, and return the rows as read back.
+
+        The tasks grow in number with the shards, and each takes an equal stretch of the hash space. What one task
+        writes therefore does not grow with the table.
+        """
+        assigned, n_shards = self.assign(rows, name), self.buckets.count()
+        n_tasks = max(n_shards // _SHARDS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+        shard = F.col(f"`{name}`")
+        place = F.zeroifnull(shard / F.pow(2, F.length(F.bin(shard)) - 1) - 1)
+        assigned.repartitionById(n_tasks, (place * n_tasks).cast("int")).write.partitionBy(name).parquet(folder)
         return rows.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """Extendible hashing against splitting one bucket at a time."""
 
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     assert nothing.write(docs.limit(0), str(tmp_path / "none")).collect() == nothing.buckets.collect() == []
 
 
+def test_more_shards_get_more_tasks(spark, tmp_path):
+    docs = documents(spark, [(number, "x" * 10) for number in range(800)])
+    build_directory(docs, IDENTITY, F.octet_length("text"), limit=100).write(docs, str(tmp_path / "shards"))
+    shards_per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("shards/*/*.parquet"))
+    assert shards_per_task.total() > 100 and max(shards_per_task.values()) <= 4
+
+
 def test_the_sample_corpus_is_stored_whole(spark, data_dir):
     sizes = [(doc["doc_id"], len(doc["text"].encode())) for doc in read_rows(data_dir, "documents")]
     assert_same_rows(document_shards(spark, data_dir).select("doc_id", "bytes"), sizes)
