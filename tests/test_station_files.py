@@ -1,6 +1,7 @@
 """Exporting one workbook per station, and running on a store of workbooks."""
 
 import os
+import re
 import time
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -70,3 +71,13 @@ def test_a_store_is_filled_and_a_second_run_fetches_only_what_failed(spark, tmp_
     assert all(row["reason"] for row in read_rows(str(tmp_path / "reports"), "missing_stations"))
     tables = ["wells_data", "meteo_data", "skipped_files"]
     assert [len(read_rows(f"{tmp_path}/preprocessed-data", name)) for name in tables] == [3, 3, 1]
+
+
+def test_exported_workbooks_are_never_broadcast(spark, tmp_path, capsys):
+    levels = [f"rand({seed}) AS {name}" for seed, name in enumerate(WELLS.columns[4:])]
+    keys = "string(id % 2) AS well_id", "date_from_unix_date(int(id)) AS ds", "'S' AS system", "'T' AS subsystem"
+    exported = export_workbooks([(WELLS, spark.range(10_000).selectExpr(*keys, *levels))], str(tmp_path))
+    exported.explain("formatted")
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", capsys.readouterr().out)
+    assert not any("body#" in columns for columns in broadcast)
+    assert_same_rows(exported.groupBy("station_id").max("day_pos"), [("0", 5000), ("1", 5000)])
