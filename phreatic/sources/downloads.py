@@ -1,5 +1,6 @@
 """Where workbooks come from: the publishers' servers, or a table that mirrors them."""
 
+import heapq
 import http.client
 import math
 import re
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ from phreatic.functions.failures import FAILURE_TYPE, failed
 _ANSWER_SCHEMA = f"url string, body binary, failure {FAILURE_TYPE}"
 # Client errors that asking again may cure: request timeout and too many requests.
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
+# How a host asks for fewer requests: too many requests and service unavailable.
+_OVERLOAD_ERRORS = (429, 503)
 _TRANSPORT_ERRORS = (OSError, ValueError, http.client.HTTPException)
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 # A host's connections are dealt out in shares of this many, each to one task.
@@ -111,7 +114,7 @@ class HttpSource:
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             downloader = Downloader(*open_transports(), timeout, retries)
             requests = ((row.pop("url"), Share(**row)) for batch in batches for row in batch.to_pylist())
-            for answers in answer_in_turn(requests, downloader.answer, connections):
+            for answers in answer_in_turn(requests, downloader.attempt, connections):
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         n_shares = math.ceil(self.host_connections / _SHARE_CONNECTIONS)
@@ -136,16 +139,24 @@ class Share(NamedTuple):
     size: int
 
 
+class Retry(NamedTuple):
+    """A download that goes on with ``resume`` once ``pause`` seconds have passed."""
+
+    pause: float
+    resume: Callable[[], "dict | Retry"]
+
+
 def answer_in_turn(
-    requests: Iterable[tuple[str | None, Share]], answer: Callable[[str | None], dict], connections: int
+    requests: Iterable[tuple[str | None, Share]], answer: Callable[[str | None], dict | Retry], connections: int
 ) -> Iterator[list[dict]]:
     """The answers to URLs as they come, with no more under way than ``connections`` and than each share allows.
 
-    A connection takes its next URL as soon as it is free, so a slow URL holds up nothing but itself.
+    A connection takes its next URL as soon as it is free, so a slow URL holds up nothing but itself. A URL that
+    pauses before a ``Retry`` holds no connection, and is first in its share's line afterwards.
     """
     requests, waiting, claimed, ready = iter(requests), defaultdict(deque), Counter(), deque()
     running: dict[Future, Share] = {}
-    n_unanswered = 0
+    paused, serials, n_unanswered = [], count(), 0
 
     def admit(share: Share) -> None:
         if waiting[share] and claimed[share] < share.size:
@@ -158,19 +169,33 @@ def answer_in_turn(
         while True:
             for url, share in islice(requests, _LOOKAHEAD - n_unanswered):
                 n_unanswered += 1
-                waiting[share].append(url)
+                waiting[share].append(partial(answer, url))
+                admit(share)
+            while paused and paused[0][0] <= time.monotonic():
+                *_, resume, share = heapq.heappop(paused)
+                waiting[share].appendleft(resume)
                 admit(share)
             while ready and len(running) < connections:
-                url, share = ready.popleft()
-                running[pool.submit(answer, url)] = share
-            if not running:
+                attempt, share = ready.popleft()
+                running[pool.submit(attempt)] = share
+            if not running and not paused:
                 return
-            finished = wait(running, return_when=FIRST_COMPLETED).done
-            for share in map(running.pop, finished):
+            until_due = max(paused[0][0] - time.monotonic(), 0) if paused else None
+            if not running:
+                time.sleep(until_due)
+                continue
+            answers = []
+            for future in wait(running, until_due, FIRST_COMPLETED).done:
+                share, outcome = running.pop(future), future.result()
                 claimed[share] -= 1
                 admit(share)
-            n_unanswered -= len(finished)
-            yield [future.result() for future in finished]
+                if isinstance(outcome, Retry):
+                    heapq.heappush(paused, (time.monotonic() + outcome.pause, next(serials), outcome.resume, share))
+                else:
+                    answers.append(outcome)
+            if answers:
+                n_unanswered -= len(answers)
+                yield answers
 
 
 @dataclass(frozen=True)
@@ -189,23 +214,41 @@ class Downloader:
 
     def answer(self, url: str | None) -> dict:
         """The row for one URL; a failure is a result, never an exception."""
+        outcome = self.attempt(url)
+        while isinstance(outcome, Retry):
+            time.sleep(outcome.pause)
+            outcome = outcome.resume()
+        return outcome
+
+    def attempt(self, url: str | None, number: int = 0) -> dict | Retry:
+        """``answer`` up to its next pause, which is left to the caller.
+
+        Only if the host is overloaded is the pause spent here, so that no other URL takes the connection meanwhile.
+        """
         if not re.match(r"(?i)https?://[^/?#]+", url or ""):
             return {"url": url, "failure": ("unreachable", "the catalog gives no HTTP URL")}
+        if number > self.retries:
+            return self._fall_back(url)
+        try:
+            return self._read(self.transport, url)
+        except _TRANSPORT_ERRORS as error:
+            if _is_final(error):
+                return self._fall_back(url)
+            pause = self.backoff * 2**number
+            if isinstance(error, urllib.error.HTTPError) and error.code in _OVERLOAD_ERRORS:
+                time.sleep(pause)
+                pause = 0
+            return Retry(pause, partial(self.attempt, url, number + 1))
+
+    def _fall_back(self, url: str) -> dict:
         try:
-            return {"url": url, "body": self._read(urllib.parse.quote(url, _URL_PUNCTUATION))}
+            return self._read(self.fallback, url)
         except _TRANSPORT_ERRORS as error:
             status = "timeout" if isinstance(getattr(error, "reason", error), TimeoutError) else "unreachable"
             return {"url": url, "failure": (status, str(error))}
 
-    def _read(self, url: str) -> bytes:
-        for attempt in range(self.retries + 1):
-            try:
-                return self.transport(url, self.timeout)
-            except _TRANSPORT_ERRORS as error:
-                if _is_final(error):
-                    break
-                time.sleep(self.backoff * 2**attempt)
-        return self.fallback(url, self.timeout)
+    def _read(self, transport: Transport, url: str) -> dict:
+        return {"url": url, "body": transport(urllib.parse.quote(url, _URL_PUNCTUATION), self.timeout)}
 
 
 def _is_final(error: Exception) -> bool:

@@ -195,6 +195,36 @@ def test_a_host_never_has_more_connections_than_its_budget_and_every_url_gets_it
     assert 3 < most_at_once("one.example") <= 9 and most_at_once("two.example") <= 9
 
 
+def test_a_pausing_url_frees_its_connection_and_keeps_all_attempts_and_pauses(spark):
+    def open_transports():
+        calls = {}
+
+        def refusing(url: str, timeout: float) -> bytes:
+            calls.setdefault(url, []).append(time.monotonic())
+            raise ConnectionRefusedError
+
+        def reporting(url: str, timeout: float) -> bytes:
+            return " ".join(map(str, [*calls[url], time.monotonic()])).encode()
+
+        return refusing, reporting
+
+    urls = frame(spark, "url string", [(f"https://one.example/{number}",) for number in range(6)])
+    answers = HttpSource(open_transports, host_connections=1).fetch(urls, 15, 4).collect()
+    calls = [list(map(float, answer.body.split())) for answer in answers]
+    assert [len(moments) for moments in calls] == [6] * 6
+    assert all(moments[at + 1] - moments[at] >= 0.05 * 2**at for moments in calls for at in range(5))
+    assert max(moments[0] for moments in calls) < min(moments[-1] for moments in calls)
+
+
+def test_an_overloaded_host_gets_its_pause_on_the_connection():
+    def overloaded(url: str, timeout: float) -> bytes:
+        raise urllib.error.HTTPError(url, 429, "too many requests", None, None)
+
+    began = time.monotonic()
+    retry = Downloader(overloaded, overloaded, timeout=15, retries=4).attempt("https://one.example/a")
+    assert retry.pause == 0 and time.monotonic() - began >= 0.05
+
+
 def test_a_slow_url_holds_up_no_other():
     others_done = threading.Event()
     requests = [(url, Share("host", 0, 2)) for url in ["slow", *map(str, range(50))]]
