@@ -4,9 +4,11 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from phreatic.cli import main
+from phreatic.operators.encoding import indicator_arrays, indicator_columns
 from phreatic.plans.end_to_end import EndToEnd
 from phreatic.plans.features import FeatureTables, run_preparation
 from phreatic.plans.wide_export import WideExport, export_wide
@@ -100,6 +102,25 @@ def test_every_indicator_of_a_large_network_can_be_reached(spark, output, tmp_pa
     assert_same_rows(export.group(90), expected)
 
 
+@pytest.mark.parametrize("condition", ["true", "false"])
+def test_wide_export_is_the_same_on_every_store(spark, output, tmp_path, address, condition):
+    tables = FeatureTables.read(spark, output)
+    rows = tables.all_data.where(condition).repartition(3)
+    names = [row["name"] for row in read_rows(output, "indicator_names")]
+    wide = export_wide(replace(tables, all_data=rows), address(tmp_path)).features
+    expected = rows.selectExpr(*wide.columns[: -len(names)], *indicator_columns(names))
+    assert wide.dtypes == expected.dtypes
+    assert_same_rows(wide, expected)
+
+
+def test_the_zeros_of_wide_rows_take_no_memory():
+    layout = [f"meteo_id_{number}" for number in range(1000)]
+    dummies = [[layout[0], layout[row // 3], layout[row // 3], "other"] if row % 7 else [] for row in range(3000)]
+    columns = indicator_arrays(pa.array(dummies), layout)
+    assert [column.to_numpy().tolist() for column in columns] == [[name in row for row in dummies] for name in layout]
+    assert pa.table(columns, layout).get_total_buffer_size() <= 2 * 8 * len(dummies)
+
+
 def small_network(folder: Path) -> str:
     """A well and a weather station with new workbooks, a well whose URL is dead, and ten stored days of each."""
     days = [day(at) for at in range(360, 370)]
