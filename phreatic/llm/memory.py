@@ -4,20 +4,10 @@ import ctypes
 import sys
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-BATCH_BYTES = 4 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from phreatic.session import BATCH_BYTES, BATCH_SETTING, limit_batches
 
-
-def limit_batches(spark: SparkSession) -> None:
-    """Make the session hand rows to Python in batches of about ``BATCH_BYTES``, unless it sets a size itself.
-
-    A task holds each batch several times over, outside the heap. No text is cut: a longer one just ends its batch.
-    The setting stays, because it is read only when a plan runs.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+__all__ = ["BATCH_BYTES", "BATCH_SETTING", "limit_batches", "release_freed_memory"]
 
 
 def release_freed_memory() -> None:

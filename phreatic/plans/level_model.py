@@ -3,24 +3,28 @@
 Wells differ by hundreds of metres in height and by centimetres in what is to be predicted. So the model predicts how
 far a level moves from an *origin*, an earlier day whose level is known. Test days have their well's last training day
 as origin. Training days have origins at intervals of one horizon, so they teach the same task.
+
+A fit passes over all training days many times. So Spark brings each well's days together once and keeps them as one
+packed row. In every pass the tasks add up moments of their wells, and only these sums are collected.
 """
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from phreatic.frames import stash
+from phreatic.frames import spread, stash
+from phreatic.kernels.arrays import to_matrix
 from phreatic.operators.features import DERIVED_FEATURES
 from phreatic.operators.forecasting import YEAR, score_forecasts
 from phreatic.plans.features import FeatureTables
+from phreatic.session import limit_batches
 from phreatic.sources.tables import open_table, write_table
 
 # The lengths in days of the trailing means of a well's level that it is compared with at the origin.
@@ -29,6 +33,12 @@ _TRAILING_DAYS = (3, 7, 15, 30, 60, 120)
 _YEAR_SMOOTHING = 10
 # An input is held within so many deviations of its mean, both measured anew so many times on what is then held.
 _DEVIATIONS, _CLIPPING_PASSES = 3, 4
+# A variance below this share of the mean square is rounding error.
+_ROUNDING = 1e-12
+_CODEC = "lz4"
+_PACKED = pa.schema(
+    {"well_id": pa.string(), "split": pa.string(), "n_days": pa.int64(), "n_bytes": pa.int64(), "packed": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -64,72 +74,117 @@ class LevelModel:
         """Store the model as the table ``level_model``."""
         write_table(spark.createDataFrame(self.terms).coalesce(1), folder, "level_model")
 
-    def movement(self) -> Column:
-        """For a row of ``model_inputs``, how far its level is predicted to lie above that of its origin."""
-        terms = zip(*self.terms.select(["coefficient", "input", "low", "high"]).to_pydict().values())
-        return F.expr(" + ".join(f"{coefficient!r}D * {_held(*term)}" for coefficient, *term in terms))
-
-
-def _held(name: str, low: float, high: float) -> str:
-    return f"least(greatest(`{name}`, {low!r}D), {high!r}D)"
+    def arranged(self, inputs: Sequence[str]) -> list[np.ndarray]:
+        """The coefficients, lows and highs of ``inputs``, in that order."""
+        stored = self.terms["input"].to_pylist()
+        terms = self.terms.take([stored.index(name) for name in inputs])
+        return [terms[name].to_numpy() for name in ("coefficient", "low", "high")]
 
 
 def model_inputs(tables: FeatureTables, horizon: int) -> tuple[DataFrame, list[str]]:
-    """The training rows with a level and the test rows of their wells, and the names of the inputs among the columns.
+    """The training days with a level and the test days of their wells, and the names of the inputs that they give.
 
-    The other columns are ``well_id``, ``ds``, ``split``, ``level`` and ``origin_level``. The inputs say how the
+    There is one row per ``well_id`` and ``split``, with ``n_days`` that are ``packed``. The inputs say how the
     origin's level stands to its trailing means and to the year before, how the level moved over the same days of that
     year, and what the day's weather, season and cluster are. No input reads a level of a test day.
     """
+    limit_batches(tables.train.sparkSession)
+    conditions, is_training = [*tables.variables, *DERIVED_FEATURES], F.col("split") == "train"
     rows = tables.train.where(F.col("level").isNotNull()).union(tables.test)
-    n_clusters = 1 + (tables.train.agg(F.max("cluster")).first()[0] or 0)
-    day, known = F.col("day"), F.when(F.col("split") == "train", F.col("level"))
-    well, by_day = Window.partitionBy("well_id"), Window.partitionBy("well_id").orderBy(day)
-
-    def mean(first: int, last: int) -> Column:
-        """From running totals, because a sliding frame would add up its days anew for every row."""
-        until, before = (by_day.rangeBetween(Window.unboundedPreceding, end) for end in (last, first - 1))
-        total = F.sum("height").over(until) - F.zeroifnull(F.sum("height").over(before))
-        return F.try_divide(total, F.count("height").over(until) - F.count("height").over(before))
-
-    trailing = {f"mean_{days}": mean(1 - days, 0) for days in _TRAILING_DAYS}
-    history = (
-        rows.withColumn("day", F.unix_date("ds"))
-        .withColumn("height", known - F.first(known).over(by_day))
-        .withColumns({**trailing, "year_before": mean(-YEAR - _YEAR_SMOOTHING, -YEAR + _YEAR_SMOOTHING)})
-    )
+    n_rows, last_cluster = rows.agg(F.count("*"), F.max(F.when(is_training, F.col("cluster")))).first()
     # Origins fall on other days for every well, or the model would mistake the season for the horizon.
-    is_due = F.pmod(F.pmod(F.xxhash64("well_id"), F.lit(horizon)) + day, F.lit(horizon)) == 0
-    is_edge = (day == F.min(day).over(well)) | (day == F.max(F.when(known.isNotNull(), day)).over(well))
-    conditions = [*tables.variables, *DERIVED_FEATURES]
-    facts = F.struct("day", "level", "height", "year_before", *trailing)
-    offered = F.when(known.isNotNull() & (is_due | is_edge), facts)
-    origin = F.coalesce(F.last(offered, True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), offered)
-    inputs = _inputs(list(trailing), conditions, n_clusters, (day - F.col("origin.day")) / horizon)
-    described = history.withColumn("origin", origin).where(F.col("origin").isNotNull())
-    values = [F.zeroifnull(value.cast("double")).alias(name) for name, value in inputs.items()]
-    origin_level = F.col("origin.level").alias("origin_level")
-    return described.select("well_id", "ds", "split", "level", origin_level, *values), list(inputs)
-
-
-def _inputs(trailing: Sequence[str], conditions: Sequence[str], n_clusters: int, lead: Column) -> dict[str, Column]:
+    is_due = F.pmod(F.pmod(F.xxhash64("well_id"), F.lit(horizon)) + F.unix_date("ds"), F.lit(horizon)) == 0
+    facts = F.unix_date("ds"), F.col("level"), is_training, is_due, F.col("cluster"), *map(F.col, conditions)
+    days = rows.select("well_id", F.array(*[fact.cast("double") for fact in facts]).alias("facts"))
+
+    def pack(well: pa.Table) -> pa.Table:
+        well_id, matrix = well["well_id"][0].as_py(), to_matrix(well["facts"])
+        splits = _against_origins(matrix[matrix[:, 0].argsort()].T, horizon)
+        packed = [
+            (well_id, split, own.shape[1], own.nbytes, pa.compress(own.tobytes(), _CODEC, asbytes=True))
+            for split, own in splits.items()
+            if own.size
+        ]
+        return pa.Table.from_pylist([dict(zip(_PACKED.names, row)) for row in packed], _PACKED)
+
+    wells = spread(days, "well_id", n_rows=n_rows).groupBy("well_id").applyInArrow(pack, from_arrow_schema(_PACKED))
+    return wells, _input_names(conditions, 1 + (last_cluster or 0))
+
+
+def _against_origins(facts: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
+    """Per split, what ``_unpack`` needs of the days that have an origin. A well's days are the columns, in order."""
+    day, level, in_training, is_due, cluster, *conditions = facts
+    is_known, place = in_training == 1, np.arange(len(day))
+    known = np.where(is_known, level, np.nan)
+    height = known - known[0]
+    totals, counts = np.append(0, np.nancumsum(height)), np.append(0, np.cumsum(~np.isnan(height)))
+
+    def mean(first: int, last: int) -> np.ndarray:
+        before, until = np.searchsorted(day, day + first), np.searchsorted(day, day + last, "right")
+        n_values = counts[until] - counts[before]
+        return (totals[until] - totals[before]) / np.where(n_values > 0, n_values, np.nan)
+
+    is_edge = (place == 0) | (place == place[is_known].max(initial=0))
+    offered = np.where(is_known & ((is_due == 1) | is_edge), place, -1)
+    earlier = np.append(-1, np.maximum.accumulate(offered)[:-1])
+    origin = np.where(earlier >= 0, earlier, offered)
+
+    trailing = {days: mean(1 - days, 0)[origin] for days in _TRAILING_DAYS}
+    year_before = mean(-YEAR - _YEAR_SMOOTHING, -YEAR + _YEAR_SMOOTHING)
+    lead, gaps = (day - day[origin]) / horizon, [means - height[origin] for means in trailing.values()]
+    last_year = [np.isnan(year_before[origin]), year_before - year_before[origin]]
+    factors = np.array([lead, *last_year, *gaps, trailing[15] - year_before[origin], *conditions])
+    described = np.vstack([day, level, level[origin], cluster, np.where(np.isnan(factors), 0, factors)])
+    return {"train": described[:, is_known & (origin >= 0)], "test": described[:, ~is_known & (origin >= 0)]}
+
+
+def _input_names(conditions: Sequence[str], n_clusters: int) -> list[str]:
+    """In the order in which ``_unpack`` gives their values."""
+    gaps, clusters = [f"mean_{days}" for days in _TRAILING_DAYS], [f"cluster_{number}" for number in range(n_clusters)]
+    drifts = [*gaps, *[f"{name}_in_first_year" for name in gaps], "yearly_change", *conditions, *clusters]
+    steady = ["constant", *[f"gap_to_{name}" for name in gaps], "movement_last_year"]
+    return [*steady, "lead", *[f"lead_times_{name}" for name in drifts]]
+
+
+class _Days(NamedTuple):
+    """Some days of a well; ``values`` has a row for each input."""
+
+    day: np.ndarray
+    level: np.ndarray
+    origin_level: np.ndarray
+    values: np.ndarray
+
+    @property
+    def movement(self) -> np.ndarray:
+        return self.level - self.origin_level
+
+    def held(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return self.values.clip(low[:, None], high[:, None])
+
+
+def _unpack(wells: pa.RecordBatch, n_inputs: int) -> Iterator[_Days]:
     """Whatever makes a level drift is multiplied by the ``lead``, the share of the horizon that has passed."""
-    origin = F.col("origin")
-    gaps = {name: origin[name] - origin["height"] for name in trailing}
-    lacks_year = origin["year_before"].isNull().cast("int")
-    drifts = {
-        **gaps,
-        **{f"{name}_in_first_year": gap * lacks_year for name, gap in gaps.items()},
-        "yearly_change": origin["mean_15"] - origin["year_before"],
-        **{name: F.col(name) for name in conditions},
-        **{f"cluster_{number}": (F.col("cluster") == number).cast("int") for number in range(n_clusters)},
-    }
-    return {
-        **{f"gap_to_{name}": gap for name, gap in gaps.items()},
-        "movement_last_year": F.col("year_before") - origin["year_before"],
-        "lead": lead,
-        **{f"lead_times_{name}": lead * drift for name, drift in drifts.items()},
-    }
+    for packed, n_days, n_bytes in zip(wells["packed"], wells["n_days"].to_pylist(), wells["n_bytes"].to_pylist()):
+        numbers = np.frombuffer(pa.decompress(packed.as_buffer(), n_bytes, _CODEC))
+        day, level, origin_level, cluster, lead, lacks_year, last_year, *rest = numbers.reshape(-1, n_days)
+        gaps, others = np.array(rest[: len(_TRAILING_DAYS)]), rest[len(_TRAILING_DAYS) :]
+        leading, drifts = [np.ones(len(day)), *gaps, last_year, lead], [*gaps, *(gaps * lacks_year), *others]
+        clusters = cluster == np.arange(n_inputs - len(leading) - len(drifts))[:, None]
+        values = np.array([*leading, *drifts, *clusters])
+        values[len(leading) :] *= lead
+        yield _Days(day, level, origin_level, values)
+
+
+def _sum_over_wells(wells: DataFrame, n_inputs: int, statistics: Callable[[_Days], np.ndarray]) -> np.ndarray:
+    """The flattened sum of the ``statistics`` of all rows of ``model_inputs``; empty if there is none."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(statistics(days) for batch in batches for days in _unpack(batch, n_inputs))
+        if np.ndim(total):
+            yield pa.record_batch({"place": np.arange(total.size), "total": total.ravel()})
+
+    partials = wells.mapInArrow(sum_partition, "place bigint, total double")
+    return partials.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
 
 
 def fit_level_model(training: DataFrame, inputs: Sequence[str], settings: LevelSettings) -> LevelModel:
@@ -137,52 +192,86 @@ def fit_level_model(training: DataFrame, inputs: Sequence[str], settings: LevelS
 
     If no training level ever moves, all coefficients are 0.
     """
-    rows = _with_constant(training).withColumn("movement", F.col("level") - F.col("origin_level"))
-    names, spread = ["constant", *inputs], rows.agg(F.stddev_pop("movement")).first()[0]
-    ranges = [(1.0, 1.0), *(_usual_ranges(rows, inputs) if spread else [(0.0, 0.0)] * len(inputs))]
+    n_inputs = len(inputs)
+    add_up = partial(_sum_over_wells, training, n_inputs)
+    powers = add_up(lambda days: np.array([len(days.day), days.movement.sum(), days.movement @ days.movement]))
+    deviation = np.sqrt(max(powers[2] / powers[0] - (powers[1] / powers[0]) ** 2, 0)) if len(powers) else 0
+    low, high = _usual_ranges(training, n_inputs) if deviation else np.zeros((2, n_inputs))
+    low[0] = high[0] = 1
 
-    def with_coefficients(coefficients: Sequence[float]) -> LevelModel:
-        return LevelModel(pa.table([names, coefficients, *zip(*ranges)], ["input", "coefficient", "low", "high"]))
+    coefficients = np.zeros(n_inputs)
+    for tolerance in np.geomspace(deviation, settings.tolerance, settings.fits) if deviation else []:
+        products = add_up(partial(_weighted_products, coefficients, low, high, tolerance))
+        coefficients = solve_ridge(products.reshape(n_inputs + 1, -1), settings.ridge * deviation)
+    return LevelModel(pa.table([list(inputs), coefficients, low, high], ["input", "coefficient", "low", "high"]))
 
-    model = with_coefficients(np.zeros(len(names)))
-    vectors = rows.withColumn("features", _vector(inputs, ranges[1:]))
-    for tolerance in np.geomspace(spread, settings.tolerance, settings.fits).tolist() if spread else []:
-        weight = tolerance / F.greatest(F.abs(F.col("movement") - model.movement()), F.lit(tolerance))
-        regression = LinearRegression(labelCol="movement", weightCol="weight", solver="normal")
-        fitted = regression.setRegParam(settings.ridge * spread).fit(vectors.withColumn("weight", weight))
-        model = with_coefficients([fitted.intercept, *fitted.coefficients])
-    return model
 
+def _weighted_products(
+    coefficients: np.ndarray, low: np.ndarray, high: np.ndarray, tolerance: float, days: _Days
+) -> np.ndarray:
+    values = np.vstack([days.held(low, high), days.movement])
+    values *= np.sqrt(tolerance / np.maximum(np.abs(values[-1] - coefficients @ values[:-1]), tolerance))
+    return values @ values.T
 
-def _vector(inputs: Sequence[str], ranges: Sequence[tuple[float, float]]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(_held(name, *bounds) for name, bounds in zip(inputs, ranges))})"))
 
+def solve_ridge(products: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and coefficients from the weighted sums of ``products`` among 1, the inputs and the target.
 
-def _usual_ranges(rows: DataFrame, inputs: Sequence[str]) -> list[tuple[float, float]]:
-    """For each input, a range with 0 and all but the wildest other values.
+    ``penalty`` means what ``regParam`` does in Spark's ``LinearRegression``. An input that never varies gets 0.
+    """
+    moments = products / products[0, 0]
+    means = moments[0]
+    covariances = moments - np.outer(means, means)
+    varies = np.diag(covariances) > _ROUNDING * np.diag(moments)
+    coefficients, used = np.zeros(len(means) - 1), np.flatnonzero(varies[:-1])
+    if varies[-1]:
+        scales, ridge = np.sqrt(covariances[used, used]), penalty / np.sqrt(covariances[-1, -1])
+        system = covariances[np.ix_(used, used)] / np.outer(scales, scales) + ridge * np.eye(len(used))
+        coefficients[used] = np.linalg.lstsq(system, covariances[used, -1] / scales)[0] / scales
+    coefficients[0] = means[-1] - coefficients @ means[:-1]
+    return coefficients
+
+
+def _usual_ranges(wells: DataFrame, n_inputs: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each input, the ends of a range with 0 and all but the wildest other values.
 
     A wild input would bend its coefficient without ever showing a large error. Moments find such values whatever the
     order of the rows, which approximate quantiles do not.
     """
-    ranges = [(-sys.float_info.max, sys.float_info.max)] * len(inputs)
+
+    def moments(low: np.ndarray, high: np.ndarray, days: _Days) -> np.ndarray:
+        held = days.held(low, high)
+        return np.array([np.count_nonzero(held, axis=1), held.sum(axis=1), np.vecdot(held, held)])
+
+    low, high = np.full(n_inputs, -np.inf), np.full(n_inputs, np.inf)
     for _ in range(_CLIPPING_PASSES):
-        moments = Summarizer.metrics("numNonZeros", "sum", "normL2").summary(_vector(inputs, ranges))
-        counts, sums, norms = (moment.toArray() for moment in rows.select(moments).first()[0])
-        means, squares = np.array([sums, norms**2]) / np.maximum(counts, 1)
+        counts, *sums = _sum_over_wells(wells, n_inputs, partial(moments, low, high)).reshape(3, -1)
+        means, squares = sums / np.maximum(counts, 1)
         reaches = _DEVIATIONS * np.sqrt(np.maximum(squares - means**2, 0))
-        ranges = list(zip(np.minimum(means - reaches, 0).tolist(), np.maximum(means + reaches, 0).tolist()))
-    return ranges
+        low, high = np.minimum(means - reaches, 0), np.maximum(means + reaches, 0)
+    return low, high
+
 
+def predict_levels(wells: DataFrame, inputs: Sequence[str], model: LevelModel) -> DataFrame:
+    """For each day of ``model_inputs``: the ``actual`` level, the ``last_level`` known, and the predicted ``yhat``."""
+    coefficients, low, high = model.arranged(inputs)
 
-def predict_levels(rows: DataFrame, model: LevelModel) -> DataFrame:
-    """For rows of ``model_inputs``: the ``actual`` level, the ``last_level`` known, and the predicted ``yhat``."""
-    levels = F.col("level").alias("actual"), F.col("origin_level").alias("last_level")
-    predicted = (F.col("origin_level") + model.movement()).alias("yhat")
-    return _with_constant(rows).select("well_id", "ds", *levels, predicted)
+    def predict_well(well_id: pa.Scalar, days: _Days) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "well_id": pa.repeat(well_id, len(days.day)),
+                "ds": pa.array(days.day.astype(np.int32)).cast(pa.date32()),
+                "actual": pa.array(days.level, mask=np.isnan(days.level)),
+                "last_level": days.origin_level,
+                "yhat": days.origin_level + coefficients @ days.held(low, high),
+            }
+        )
 
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(predict_well, batch["well_id"], _unpack(batch, len(inputs)))
 
-def _with_constant(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("constant", F.lit(1.0))
+    return wells.mapInArrow(predict, "well_id string, ds date, actual double, last_level double, yhat double")
 
 
 def train_and_predict(tables: FeatureTables, folder: str, settings: LevelSettings = LevelSettings()) -> DataFrame:
@@ -191,9 +280,9 @@ def train_and_predict(tables: FeatureTables, folder: str, settings: LevelSetting
     Writes and returns ``level_predictions``, and writes ``level_metrics``.
     """
     spark, (rows, inputs) = tables.train.sparkSession, model_inputs(tables, settings.horizon)
-    rows, is_training = stash(rows), F.col("split") == "train"
+    rows, is_training = stash(rows, "none"), F.col("split") == "train"
     fit_level_model(rows.where(is_training), inputs, settings).write(spark, folder)
-    predicted = predict_levels(rows.where(~is_training), LevelModel.read(spark, folder))
+    predicted = predict_levels(rows.where(~is_training), inputs, LevelModel.read(spark, folder))
     predictions = write_table(predicted, folder, "level_predictions")
     scores = score_forecasts(predictions.withColumn("variable", F.lit("level")), "well_id")
     write_table(scores.drop("variable", "error_rank"), folder, "level_metrics")

@@ -4,15 +4,18 @@ import math
 from dataclasses import replace
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from phreatic.operators.features import DERIVED_FEATURES
 from phreatic.plans.features import FeatureTables
-from phreatic.plans.level_model import train_and_predict
+from phreatic.plans.level_model import model_inputs, solve_ridge, train_and_predict
 from phreatic.queries.features import train_level_model
 from phreatic.stations import WEATHER_VARIABLES
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +60,22 @@ def test_one_training_day_without_weather_predicts_its_level(spark, output, tmp_
         replace(tables, train=tables.train.where("ds = '2024-12-30'").withColumns(blank)), str(tmp_path)
     ).collect()
     assert predictions and all(row.yhat == row.last_level for row in predictions)
+
+
+def test_a_fit_passes_over_one_row_per_well_that_holds_all_its_training_days(spark, output):
+    tables = FeatureTables.read(spark, output)
+    training = model_inputs(tables, 61)[0].where("split = 'train'")
+    expected = tables.train.where("level IS NOT NULL").groupBy("well_id").count()
+    assert training.count() == expected.count()
+    assert_same_rows(training.select("well_id", "n_days"), expected)
+
+
+def test_ridge_from_sums_of_products_equals_that_of_spark(spark):
+    random = np.random.default_rng(1)
+    inputs, weights = random.normal(2, 1, (60, 4)) * [1, 100, 0, 0.01], random.uniform(0.1, 1, 60)
+    target = inputs @ [1, 0.02, 5, -30] + random.normal(size=60)
+    rows = frame(spark, "inputs array<double>, label double, weight double", zip(inputs.tolist(), target, weights))
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.3)
+    fitted = regression.fit(rows.withColumn("features", array_to_vector("inputs")))
+    values = np.column_stack([np.ones(60), inputs, target])
+    assert solve_ridge(values.T * weights @ values, 0.3) == pytest.approx([fitted.intercept, *fitted.coefficients])
