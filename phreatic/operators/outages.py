@@ -43,20 +43,25 @@ def sweep_gap_limits(panel: DataFrame, key: str, column: str, largest: int) -> D
 
     A run is a station's cut for exactly the limits that are below its length and not below that of
     any later run. So a station contributes one row per limit, not one per limit and day.
+    The days are sorted once; only those that end a run or a station's calendar are then ordered backwards.
     """
-    later = Window.partitionBy(key).orderBy(F.desc("ds")).rowsBetween(Window.unboundedPreceding, -1)
-    is_null = F.col(column).isNull()
+    station = Window.partitionBy(key)
+    later = station.orderBy(F.desc("ds")).rowsBetween(Window.unboundedPreceding, -1)
+    is_null, is_last = F.col(column).isNull(), F.col("null_follows").isNull()
     days = panel.select(
         key,
         "ds",
-        column,
         _days_missing(key, column).alias("run"),
-        (F.row_number().over(by_day(key)) == 1).alias("is_first"),
-    ).withColumns(
+        F.count(F.lit(1)).over(so_far(key)).alias("days_so_far"),
+        F.count_if(is_null).over(so_far(key)).alias("nulls_so_far"),
+        F.lead(is_null).over(by_day(key)).alias("null_follows"),
+    )
+    ends = days.where(is_last | ((F.col("run") > 0) & ~F.col("null_follows"))).withColumns(
         {
             "longest_later": F.coalesce(F.max("run").over(later), F.lit(0)),
-            "days_later": F.count(F.lit(1)).over(later),
-            "nulls_later": F.count_if(is_null).over(later),
+            "longest": F.max("run").over(station),
+            "days_later": F.max("days_so_far").over(station) - F.col("days_so_far"),
+            "nulls_later": F.max("nulls_so_far").over(station) - F.col("nulls_so_far"),
         }
     )
 
@@ -70,15 +75,10 @@ def sweep_gap_limits(panel: DataFrame, key: str, column: str, largest: int) -> D
         )
 
     cut_here = outcome(F.col("longest_later"), F.col("run") - 1, True, F.col("days_later"), F.col("nulls_later"))
-    uncut = outcome(
-        F.greatest("longest_later", "run"),
-        F.when(F.col("is_first"), largest).otherwise(0),
-        False,
-        F.col("days_later") + 1,
-        F.col("nulls_later") + is_null.cast("int"),
-    )
+    if_last = F.when(is_last, largest).otherwise(0)
+    uncut = outcome(F.col("longest"), if_last, False, F.col("days_so_far"), F.col("nulls_so_far"))
     outcomes = (
-        days.select(F.inline(F.array(cut_here, uncut)))
+        ends.select(F.inline(F.array(cut_here, uncut)))
         .where(F.col("low") <= F.col("high"))
         .select(F.explode(F.sequence("low", "high")).alias("max_days"), "is_cut", "n_days", "n_nulls")
     )

@@ -56,6 +56,13 @@ def test_operators_share_their_shuffles_and_fit_each_model_once(plan_of, query,
     assert "SinglePartition" not in plan
 
 
+def test_the_gap_sweep_sorts_backwards_only_the_ends_of_runs(plan_of):
+    steps = plan_of(wells.gap_limit_sweep).split("\n\n")
+    [backwards] = [at for at, step in enumerate(steps) if re.match(r"\(\d+\) Sort", step) and " DESC " in step]
+    forwards = max(at for at, step in enumerate(steps[:backwards]) if re.match(r"\(\d+\) Window", step))
+    assert count_nodes("\n".join(steps[forwards:backwards]), "Filter") == 1
+
+
 def test_grid_search_uses_equi_joins_only(plan_of):
     plan = plan_of(spatial.nearby_pair_coverage)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
