@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from phreatic.frames import materialize, spread
 from phreatic.functions.parsing import finite
 from phreatic.operators.series import leading_nulls, to_days
+from phreatic.session import limit_batches
 
 # A series that varies less than this is a stuck sensor and has no shape.
 _FLAT = 1e-9
@@ -47,6 +48,7 @@ def standardise(series: DataFrame, key: str, segment_days: int = 1) -> Shapes:
     Every ``segment_days`` shared dates are averaged into one point. Points are then centred and divided by
     their population standard deviation; a flat series is all 0.
     """
+    limit_batches(series.sparkSession)
     # What is collected and broadcast here has one row per date, however many stations there are.
     shared = date_coverage(series).where(F.col("n_absent") == 0).toArrow().sort_by("ds")
     dates = shared["ds"].to_pylist()

@@ -2,6 +2,8 @@
 
 import pytest
 
+from phreatic.kernels.arrays import to_vectors
+from phreatic.operators.seasonal import impute_series
 from phreatic.session import BATCH_BYTES, BATCH_SETTING
 from phreatic.sources.folders import write_archives
 from phreatic.sources.workbooks import scan_sheets
@@ -28,3 +30,21 @@ def test_workbooks_are_handled_a_few_at_a_time(spark, monkeypatch, tmp_path, ste
     monkeypatch.setattr(type(files), "mapInArrow", in_one_task)
     handled = scan_sheets(files, "file_path") if step == "unpacked" else write_archives(files, str(tmp_path))
     assert handled.count() == 100
+
+
+@pytest.fixture
+def crowded_task(spark, monkeypatch):
+    """Ten megabytes of series in one partition, whose task fails if it is handed them all at once."""
+
+    def checked(column):
+        if column.nbytes > 1.5 * BATCH_BYTES:
+            raise MemoryError(f"a batch of {column.nbytes} bytes")
+        return to_vectors(column)
+
+    monkeypatch.setattr("phreatic.operators.seasonal.to_vectors", checked)
+    values = "transform(sequence(1, 5000), at -> if(at = 9, null, double(id + at))) AS values"
+    return spark.range(250, numPartitions=1).selectExpr("id", "'a' AS variable", "date'2010-01-01' first_day", values)
+
+
+def test_series_are_imputed_a_few_at_a_time(crowded_task):
+    assert impute_series(crowded_task, (), 0.5).groupBy().sum("n_filled").first()[0] == 250
