@@ -3,7 +3,7 @@
 import pytest
 
 from phreatic.kernels.arrays import to_vectors
-from phreatic.operators.seasonal import impute_series
+from phreatic.operators.seasonal import decompose_series, impute_series
 from phreatic.session import BATCH_BYTES, BATCH_SETTING
 from phreatic.sources.folders import write_archives
 from phreatic.sources.workbooks import scan_sheets
@@ -48,3 +48,7 @@ def crowded_task(spark, monkeypatch):
 
 def test_series_are_imputed_a_few_at_a_time(crowded_task):
     assert impute_series(crowded_task, (), 0.5).groupBy().sum("n_filled").first()[0] == 250
+
+
+def test_series_are_decomposed_a_few_at_a_time(crowded_task):
+    assert decompose_series(crowded_task, "id").where("abs(remainder) < 1e-6").count() == 250 * 5000
