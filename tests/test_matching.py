@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from phreatic.frames import spread
 from phreatic.operators.matching import attach_weather, best_stations, station_coverage
 from phreatic.operators.panel import calendar_spans
 from phreatic.operators.proximity import locate
@@ -51,6 +52,12 @@ def test_grid_searches_miss_no_pair(spark, scattered_dir, name):
     )
 
 
+def test_the_distance_table_misses_no_pair(spark, scattered_dir):
+    assert_matches_sql(
+        spatial.station_distances(spark, scattered_dir), scattered_dir, spatial_sql.STATION_DISTANCES, 1e-4
+    )
+
+
 def search_inputs(spark, folder: str) -> tuple:
     catalog = read_table(spark, folder, "station_catalog")
     spans = calendar_spans(read_table(spark, folder, "well_days"), "well_id")
@@ -133,6 +140,34 @@ def test_tiling_spreads_a_crowded_key_and_keeps_every_pair(spark, capsys):
     assert shuffles and all("_tile_row" in line for line in shuffles)
 
 
+def test_the_shuffle_of_a_crowded_key_grows_with_its_rows_not_its_pairs(spark, monkeypatch):
+    def shuffled_rows(size: int) -> int:
+        counts = []
+
+        def counting_spread(rows, *keys):
+            counts.append(rows.count())
+            return spread(rows, *keys)
+
+        monkeypatch.setattr("phreatic.operators.tiling.spread", counting_spread)
+        left = spark.range(size).select((F.col("id") < 0).alias("key"), F.col("id").alias("a"))
+        joined = tiled_join(left, left.toDF("key", "b"), ["key"], "a", "b", tile=(1, 1))
+        assert_same_rows(joined.agg(F.count("*"), F.count_distinct("a", "b")), [(size**2, size**2)])
+        return sum(counts)
+
+    assert shuffled_rows(600) < 3.5 * shuffled_rows(200)
+
+
+def test_grown_tiles_emit_every_pair_a_narrow_strip_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("phreatic.operators.tiling._TILES_PER_PARTITION", 1)
+    rows = [*(("crowd", number) for number in range(200)), ("crowd", 7), ("crowd", None), ("lone", 0), (None, 0)]
+    left = frame(spark, "key string, a int", rows + [("left only", number) for number in range(9)])
+    right = frame(spark, "key string, b int", rows + [("right only", number) for number in range(9)])
+    pairs = tiled_join(left, right, ["key"], "a", "b", tile=(4, 2), in_strips=True).collect()
+    assert_same_rows(pairs, left.join(right, "key"))
+    n_runs = sum(pair.a != following.a for pair, following in zip(pairs, pairs[1:]))
+    assert len(pairs) < 4 * n_runs
+
+
 def test_rows_are_copied_to_a_crowd_of_receivers_in_parts(spark):
     receivers = spark.range(100).select((F.col("id") < 98).alias("url"), F.col("id").alias("station"))
     rows = spark.range(10).select((F.col("id") < 5).alias("url"), F.col("id").alias("reading"))
