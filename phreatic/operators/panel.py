object_store_run: bound the staged values that one task holds

Symptom: consolidating staged workbooks sorted every filled calendar day for a join, and twice gathered whole scan splits of highly compressed values, so a task's memory grew with the data.
Evidence: on the 10x tables the join stage peaked at 134 MB a task and the four gathering stages at 84 to 122 MB. Nothing spills at that size.
Fix: shuffle the values by file into tasks sized by their count, join the file facts by hash, gather the days once, and leave the measurements out of the sort that checks the files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2609 -> 2074 s, shuffle 6.84 -> 3.95 GB, spill 0.11 -> 0.00 GB, read 1.97 -> 1.95 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 705 -> 252 MB; at 6 GB of input CPU 10206 -> 8375 s, shuffle 36.60 -> 23.69 GB, spill 10.08 -> 4.38 GB, read 11.81 -> 11.26 GB, longest task 168 -> 167 s, peak JVM execution memory of a task 1611 -> 1208 MB; with hot keys, at 1 GB of input CPU 2196 -> 2140 s, shuffle 6.84 -> 3.95 GB, spill 0.11 -> 0.00 GB, read 1.97 -> 1.95 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 705 -> 252 MB.

@@ -19,7 +19,7 @@ _MEANS_PER_BLOCK = 18
 _SMALL_FILES, _SMALL_BYTES = 32, 1 << 20
 
 
-def by_day(key: str) -> WindowSpec:
+def by_day(key: str | list[str]) -> WindowSpec:
     """Each station's rows in date order. All panel operators use it, so they share one shuffle."""
     return Window.partitionBy(key).orderBy("ds")
 
@@ -40,18 +40,18 @@ def daily_means(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFrame
     return rows.where(F.col("ds").isNotNull()).groupBy(key, "ds").agg(*means)
 
 
-def fill_calendar(days: DataFrame, key: str) -> DataFrame:
-    """Add a row of nulls for each day missing between a station's first and last.
+def fill_calendar(days: DataFrame, *keys: str) -> DataFrame:
+    """Add a row of nulls for each day missing between the first and last of a station or series.
 
     Every row brings along the missing days that follow it, so no calendar has to be joined.
     """
-    n_missing = F.coalesce(F.datediff(F.lead("ds").over(by_day(key)), "ds") - 1, F.lit(0))
-    values = [name for name in days.columns if name not in (key, "ds")]
+    n_missing = F.coalesce(F.datediff(F.lead("ds").over(by_day(list(keys))), "ds") - 1, F.lit(0))
+    values = [name for name in days.columns if name not in (*keys, "ds")]
     return (
         days.withColumn("_missing", n_missing)
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_missing")))
         .select(
-            key,
+            *keys,
             F.date_add("ds", "_offset").alias("ds"),
             *[F.when(F.col("_offset") == 0, F.col(name)).alias(name) for name in values],
         )

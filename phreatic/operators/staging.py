@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.frames import spread
 from phreatic.functions.cells import cell_day, cell_number, cell_text, header_position, is_filled
 from phreatic.operators.panel import fill_calendar
 from phreatic.operators.sheets import rows_with_cells
@@ -69,8 +70,10 @@ def check_staged_files(rows: DataFrame) -> DataFrame:
     is_dated = F.col("ds").isNotNull()
     has_bad_number = F.exists("measurements", lambda found: found["is_filled"] & found["value"].isNull())
     earliest = F.min(F.when(is_dated, F.struct("ds", "row_no", "station_id", "system", "reference_level")))
-    files = rows.groupBy("file_path", "station_type", "error", "has_ds").agg(
-        F.bool_or(F.when(is_dated, has_bad_number).otherwise(F.col("has_date"))).alias("has_bad_cell"),
+    # The aggregation sorts its input, which is far smaller with this flag than with the measurements.
+    flagged = rows.withColumn("has_bad_cell", F.when(is_dated, has_bad_number).otherwise(F.col("has_date")))
+    files = flagged.groupBy("file_path", "station_type", "error", "has_ds").agg(
+        F.bool_or("has_bad_cell").alias("has_bad_cell"),
         F.count("ds").alias("n_rows"),
         F.max("ds").alias("last_day"),
         earliest.alias("earliest"),
@@ -100,18 +103,15 @@ def check_staged_files(rows: DataFrame) -> DataFrame:
 def consolidate_staged(rows: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per usable file, variable and calendar day, with the day's mean ``value``.
 
-    The reference height is the earliest row's on all days.
+    The reference height is the earliest row's on all days. The measurements are counted at once and shuffled a single
+    time, by file, into as many tasks as their number calls for. The filled calendars are neither shuffled nor sorted.
     """
-    days = (
-        rows.where(F.col("ds").isNotNull())
-        .select("file_path", "ds", F.inline("measurements"))
-        .groupBy(F.struct("file_path", "variable").alias("series"), "ds")
-        .agg(F.avg("value").alias("value"))
-    )
+    values = rows.where(F.col("ds").isNotNull()).select("file_path", "ds", F.inline("measurements"))
+    by_file = spread(values, "file_path", n_rows=values.count())
+    days = by_file.groupBy("file_path", "variable", "ds").agg(F.avg("value").alias("value"))
     value = F.when(F.col("variable") == "reference_level", F.col("reference_level")).otherwise(F.col("value"))
     return (
-        fill_calendar(days, "series")
-        .select("series.*", "ds", "value")
-        .join(checked.where(F.col("status") == "ok"), "file_path")
+        fill_calendar(days, "file_path", "variable")
+        .join(checked.where(F.col("status") == "ok").hint("shuffle_hash"), "file_path")
         .select("file_path", "ds", "variable", "station_type", "station_id", "system", value.alias("value"))
     )
