@@ -107,12 +107,13 @@ class KeyedStore:
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/data/{commit.name}" for commit in commits])
 
     def _current(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(commits)
         if len(commits) <= 1:
-            return rows
+            return self._scan(commits)
+        # Nothing has replaced the rows of the last folder, so they need not go through the join.
+        rows, last = self._scan(commits[:-1]), self._scan(commits[-1:])
         newest = self._scan(commits[1:]).groupBy(*self.keys).agg(F.max("version").alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col("version") == F.col("_newest"))
-        return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns)
+        return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns).union(last)
 
 
 def greatest_per_station(store: KeyedStore, key: str, column: str) -> DataFrame:
