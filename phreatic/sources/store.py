@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,16 +28,25 @@ class KeyedStore:
     no folder per key and no rewrite of untouched rows. Beyond ``max_folders``, the recent folders are
     merged into one, which bounds the work of readers. Nothing is ever deleted; ``obsolete_paths`` lists
     what a retention job may remove.
+
+    ``one_row_per_key`` says that no write repeats a key. It changes no result, but lets readers spare a scan.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], max_folders: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_folders: int = 32,
+        one_row_per_key: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_folders = max_folders
+        self.one_row_per_key = one_row_per_key
 
     def version(self) -> int:
         """Number of the last completed write, or -1 before the first."""
@@ -85,10 +94,13 @@ class KeyedStore:
 
     def _merge(self, live: Sequence[_Commit]) -> None:
         """Leave alone the folders that outweigh all later ones, so that a row is rewritten only a few times."""
-        sizes = [total_bytes(self.spark, f"{self.folder}/data/{commit.name}") for commit in live]
+        sizes = self._sizes(live)
         start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
         self._write(self._current(live[start:]), live[start].first, live[-1].last)
 
+    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
+        return [total_bytes(self.spark, f"{self.folder}/data/{commit.name}") for commit in commits]
+
     def _commits(self) -> list[_Commit]:
         names = list_markers(self.spark, f"{self.folder}/commits")
         return [_Commit(*map(int, name.split("-")[:2]), name) for name in names]
@@ -109,12 +121,23 @@ class KeyedStore:
     def _current(self, commits: Sequence[_Commit]) -> DataFrame:
         if len(commits) <= 1:
             return self._scan(commits)
+        if self.one_row_per_key:
+            sizes = self._sizes(commits)
+            # The join pays off only if it can spare the first or the last folder a shuffle, and that is most rows.
+            if 2 * max(sizes[0], sizes[-1]) < sum(sizes):
+                return self._current_in_one_scan(commits)
         # Nothing has replaced the rows of the last folder, so they need not go through the join.
         rows, last = self._scan(commits[:-1]), self._scan(commits[-1:])
         newest = self._scan(commits[1:]).groupBy(*self.keys).agg(F.max("version").alias("_newest"))
         is_current = F.col("_newest").isNull() | (F.col("version") == F.col("_newest"))
         return rows.join(newest, self.keys, "left").where(is_current).select(*rows.columns).union(last)
 
+    def _current_in_one_scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """As in the join, a key that holds a null equals no other, so its rows are never replaced."""
+        rows = self._scan(commits).withColumn("_newest", F.max("version").over(Window.partitionBy(*self.keys)))
+        has_null = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        return rows.where(has_null | (F.col("version") == F.col("_newest"))).drop("_newest")
+
 
 def greatest_per_station(store: KeyedStore, key: str, column: str) -> DataFrame:
     """The greatest ``column`` that was written for each ``key``, without reading the store's whole history.

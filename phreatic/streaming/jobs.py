@@ -54,5 +54,5 @@ def for_each_change(changes: DataFrame, store: KeyedStore, apply: Callable[[Data
 
 def upsert(changes: DataFrame, folder: str, keys: Sequence[str]) -> StreamingJob:
     """Keep the latest row per key of an updating stream in a store."""
-    store = KeyedStore(changes.sparkSession, folder, changes.schema, keys)
+    store = KeyedStore(changes.sparkSession, folder, changes.schema, keys, one_row_per_key=True)
     return StreamingJob([for_each_change(changes, store, store.replace)], store.read)

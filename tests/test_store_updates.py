@@ -1,7 +1,9 @@
 """What is shuffled and scanned when a keyed store is read after updates."""
 
 from phreatic.sources.store import KeyedStore
-from tests.support import assert_same_rows, frame
+from phreatic.streaming.wells import daily_logger_levels
+from tests.support import assert_same_rows, day, frame
+from tests.test_streaming import Inbox, at
 
 SCHEMA = "id string, value double"
 
@@ -21,3 +23,24 @@ def test_the_last_write_is_read_past_the_join(spark, tmp_path, capsys):
     assert "Union" in plan_text(store.read(), capsys).partition("Join")[0]
     kept = [("a", 1.0), ("b", 2.0), *[("c", 3.0), ("d", 4.0)] * 2, (None, 1.0), (None, 3.0), (None, 4.0)]
     assert_same_rows(store.read(), kept)
+
+
+def test_daily_levels_from_batches_of_like_size_are_read_in_one_scan(spark, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path, "logger_readings")
+    job = daily_logger_levels(inbox.stream, str(tmp_path))
+    for level in "123":
+        inbox.deliver(*[(well, at(0), level, at(1)) for well in ("W", "W", None, f"only {level}")])
+        job.catch_up()
+    assert plan_text(job.table(), capsys).count("FileScan") == 1
+    once = [(f"only {n}", day(0), 1, float(n), float(n), float(n)) for n in (1, 2, 3)]
+    without_id = [(None, day(0), n, (n + 1) / 2, 1.0, float(n)) for n in (1, 2, 3)]
+    assert_same_rows(job.table(), [("W", day(0), 6, 2.0, 1.0, 3.0), *once, *without_id])
+
+
+def test_small_updates_of_a_large_store_are_still_joined(spark, tmp_path, capsys):
+    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["id"], one_row_per_key=True)
+    store.replace(spark.range(20_000).selectExpr("string(id) AS id", "double(id) AS value"))
+    store.replace(frame(spark, SCHEMA, [("7", -1.0)]))
+    store.replace(frame(spark, SCHEMA, []))
+    assert "Window" not in plan_text(store.read(), capsys)
+    assert_same_rows(store.read().where("id IN ('7', '8')"), [("7", -1.0), ("8", 8.0)])
